@@ -1,0 +1,32 @@
+"""Quoting for expressions written as Spark SQL.
+
+Expressions with one term per category or feature are written as SQL text: Spark parses them in a
+single call, where the Column API would need several calls into the JVM for every term.
+"""
+
+import math
+from collections.abc import Iterable
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: object) -> str:
+    """A text, number, null or list of those as a literal. Floats keep every bit."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, Iterable):
+        return f"array({listed(value)})"
+    return str(value)
+
+
+def listed(values: Iterable) -> str:
+    """Comma-separated literals, as used by ``IN`` and ``array``."""
+    return ", ".join(map(literal, values))
