@@ -33,6 +33,8 @@ _MOST_TASKS = 50_000
 # The most partial results that one task, or the caller, combines.
 FAN_IN = 128
 
+_MOST_SWEPT_OBJECTS = 20_000
+
 _PACKED = StructType().add("block", LongType()).add("payload", BinaryType())
 
 
@@ -107,8 +109,8 @@ def _pack(table: pa.Table) -> pa.Table:
 
 def _measure(measure: Callable, height: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     # A Python worker collects garbage after every task, which takes longer than a short pass unless
-    # the objects of the imported libraries are exempted once.
-    if not gc.get_freeze_count():
+    # the many lasting objects of the imported libraries are exempted.
+    if len(gc.get_objects()) > _MOST_SWEPT_OBJECTS:
         gc.freeze()
     for batch in batches:
         for number, payload in zip(batch["block"].to_pylist(), batch["payload"], strict=True):

@@ -21,6 +21,8 @@ LINEAR, NETWORK = "linear", "network"
 # The names of each layer's weights and bias, by family.
 TENSORS = {LINEAR: [("weights", "bias")], NETWORK: [("w1", "b1"), ("w2", "b2")]}
 
+_PER_MODEL = "array<array<double>>"
+
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
@@ -106,13 +108,13 @@ def _per_model(values: Sequence, kind: str) -> str:
 def _with_probabilities(rows: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     require_columns(rows, list(dict.fromkeys(c for model in models for c in model.space.columns)))
     if not models:
-        nothing = "CAST(NULL AS array<double>) AS probabilities"
-        return rows.where("false").selectExpr("*", "0 AS model_no", nothing)
+        nothing = F.array().cast(_PER_MODEL)
+        return rows.select("*", F.posexplode(nothing).alias("model_no", "probabilities"))
     inputs = shared_inputs(model.space for model in models)
     scorers = [(model.space.encoder(inputs), model.layers) for model in models]
     widths = [len(model.classes) for model in models]
 
-    @F.arrow_udf("array<array<double>>")
+    @F.arrow_udf(_PER_MODEL)
     def probabilities(*columns: pa.Array) -> pa.Array:
         matrix = as_matrix(columns)
         pieces = [
