@@ -47,13 +47,24 @@ def checked_time(column: str) -> Column:
     """The timestamp of a text that has already passed `is_standard_time`."""
     text = quoted(column)
     month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    year_and_clock = f"substring_index(substring_index({text}, '/', -1), ' ', 2)"
+    clock = f"substr(substring_index(substring_index({text}, '/', -1), ' ', 2), 5)"
     dashed = f"""IF(contains({text}, '/'),
-        concat(substr({year_and_clock}, 1, 4), '-', {month_and_day}, substr({year_and_clock}, 5)),
-        replace({text}, 't', 'T'))"""
-    half_days = f"""IF(substr({text}, -1) IN ('M', 'm'),
-        int(substr({text}, -2, 1) IN ('P', 'p')) - int(contains({text}, ' 12:')), 0)"""
-    return F.expr(f"try_cast({dashed} AS timestamp_ntz) + {half_days} * INTERVAL 12 HOURS")
+        concat({_year_digits(text)}, '-', {month_and_day}, {clock}), replace({text}, 't', 'T'))"""
+    return F.expr(f"try_cast({dashed} AS timestamp_ntz) + {_half_days(text)} * INTERVAL 12 HOURS")
+
+
+def checked_time_fields(column: str) -> dict[str, Column]:
+    """``occurred_at``, ``year`` and ``hour`` of a text that has already passed `is_standard_time`.
+
+    Year and hour are read straight off the text, at a quarter of the cost of a timestamp.
+    """
+    text = quoted(column)
+    written_hour = f"try_cast(substr(substring_index({text}, ':', 1), -2) AS int)"
+    return {
+        "occurred_at": checked_time(column),
+        "year": F.expr(f"try_cast({_year_digits(text)} AS int)"),
+        "hour": F.expr(f"{written_hour} + 12 * {_half_days(text)}"),
+    }
 
 
 def standard_time(column: str) -> Column:
@@ -80,3 +91,13 @@ def cyclic(column: str, period: int = 24) -> dict[str, Column]:
     """Sine and cosine columns that place the end of a period next to its start."""
     angle = f"2 * pi() * {quoted(column)} / {period}"
     return {f"{column}_sin": F.expr(f"sin({angle})"), f"{column}_cos": F.expr(f"cos({angle})")}
+
+
+def _year_digits(text: str) -> str:
+    return f"substr(substring_index({text}, '/', -1), 1, 4)"
+
+
+def _half_days(text: str) -> str:
+    """From the written hour to the 24-hour clock: +1 for 1 to 11 PM, -1 for 12 AM, otherwise 0."""
+    return f"""IF(endswith({text}, 'M') OR endswith({text}, 'm'),
+        int(substr({text}, -2, 1) IN ('P', 'p')) - int(contains({text}, ' 12:')), 0)"""

@@ -7,7 +7,7 @@ Values outside the list get no cell, but they do count towards their group's tot
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.functions.sql_text import literal, quoted
@@ -21,7 +21,7 @@ def frequency_table(
 ) -> DataFrame:
     """One row per level that occurs: its count, percentage and rank, ties in the levels' order."""
     return (
-        _tallied(rows, [], column, levels)
+        rows.agg(*_total_and_counts(column, levels))
         .selectExpr("*", "posexplode(counts) AS (position, accidents)")
         .where("accidents > 0")
         .select(
@@ -45,7 +45,7 @@ def crosstab(
     With ``by_levels`` exactly those groups appear; one without rows has null percentages.
     """
     return (
-        _tallied(_with_groups(rows, by, column, by_levels), [by], column, levels)
+        _tallies_by(rows, by, column, levels, by_levels)
         .selectExpr(quoted(by), "total", "posexplode(counts) AS (position, accidents)")
         .select(
             quoted(by),
@@ -58,7 +58,7 @@ def crosstab(
 
 def percent_table(rows: DataFrame, by: str, column: str, headings: Mapping[object, str]) -> DataFrame:
     """The wide form of `crosstab`: one row per group, one percentage column per level."""
-    return _tallied(rows.dropna(subset=[column]), [by], column, list(headings)).selectExpr(
+    return _tallies_by(rows, by, column, list(headings)).selectExpr(
         quoted(by),
         *(
             f"100D * counts[{position}] / total AS {quoted(heading)}"
@@ -110,7 +110,7 @@ def count_correlations(
     (``<prefix>_a``, ``<prefix>_b``); a cell is null when either series of counts is constant.
     """
     size, prefix = len(levels), prefix or column
-    series = _tallied(_with_groups(rows, over, column, over_levels), [over], column, levels)
+    series = _tallies_by(rows, over, column, levels, over_levels)
     # Aggregates skip the extra null tally, which keeps the matrix complete when there are no rows.
     blank = rows.sparkSession.sql("SELECT CAST(NULL AS array<bigint>) AS counts")
     return (
@@ -138,19 +138,18 @@ def stack_columns(
     return rows.selectExpr(stacked, *map(quoted, keep)).where("value IS NOT NULL")
 
 
-def _tallied(rows: DataFrame, by: Sequence[str], column: str, levels: Sequence) -> DataFrame:
-    keys = list(map(quoted, by))
-    return (
-        rows.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.expr(f"count({quoted(column)}) AS total"), tally(column, levels).alias("counts"))
-    )
+def _total_and_counts(column: str, levels: Sequence) -> list[Column]:
+    return [F.expr(f"count({quoted(column)}) AS total"), tally(column, levels).alias("counts")]
 
 
-def _with_groups(rows: DataFrame, by: str, column: str, by_levels: Sequence | None) -> DataFrame:
-    """The rows to count, plus one row without a value for each group that must appear."""
-    pairs = rows.selectExpr(quoted(by), quoted(column)).dropna()
-    if by_levels is None:
-        return pairs
-    groups = rows.sparkSession.sql(f"SELECT explode({literal(by_levels)}), NULL")
-    return pairs.where(one_of(by, by_levels)).union(groups)
+def _tallies_by(
+    rows: DataFrame, by: str, column: str, levels: Sequence, by_levels: Sequence | None = None
+) -> DataFrame:
+    """One tally for each of ``by_levels`` or, without them, for each group that has a value."""
+    pairs = rows.selectExpr(quoted(by), quoted(column))
+    wanted = F.expr(f"{quoted(by)} IS NOT NULL AND total > 0")
+    if by_levels is not None:
+        # A row without a value makes its group appear and adds to no count.
+        pairs = pairs.union(rows.sparkSession.sql(f"SELECT explode({literal(by_levels)}), NULL"))
+        wanted = one_of(by, by_levels)
+    return pairs.groupBy(quoted(by)).agg(*_total_and_counts(column, levels)).where(wanted)

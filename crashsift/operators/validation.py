@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crashsift.errors import ValidationError
 from crashsift.functions.free_form_times import free_form_time
 from crashsift.functions.sql_text import literal
-from crashsift.functions.times import checked_time, is_standard_time, time_bin
+from crashsift.functions.times import checked_time_fields, is_standard_time, time_bin
 from crashsift.functions.values import one_of, within
 from crashsift.operators.selection import require_columns
 from crashsift.rules import DEFAULT_RULES, STUDY_COLUMNS, StudyRules
@@ -134,5 +134,6 @@ def _passing(reports: DataFrame, rules: StudyRules, types: tuple[str, ...]) -> D
         & _inside_bounds(rules)
         & _readable_time(rules)
     )
-    parse = free_form_time if rules.free_form_times else checked_time
-    return with_time_fields(passing, parse("datetime_pst"))
+    if rules.free_form_times:
+        return with_time_fields(passing, free_form_time("datetime_pst"))
+    return passing.withColumns(checked_time_fields("datetime_pst")).withColumn("time_bin", time_bin())

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -94,12 +95,19 @@ class OutputFolder:
         self.spark = spark
         self.path = str(location).rstrip("/") if location else files.scratch_folder(spark, job)
         self.progress = Progress(spark, f"{self.path}/_progress")
-        log.info("%s writes to %s", job, self.path)
+        if not location:
+            log.info("%s keeps its tables in %s until the application ends", job, self.path)
 
     def require_apart_from(self, folder: str) -> None:
         """Fail if this is ``folder``, whose tables the job would otherwise replace."""
         if files.full_address(self.spark, self.path) == files.full_address(self.spark, str(folder)):
-            raise InputError(f"the output folder must not be {folder}, which holds the saved models")
+            raise InputError(f"the output folder must not be {folder}, which holds the job's input")
+
+    def holds(self, frame: DataFrame) -> bool:
+        """Whether ``frame`` is read from tables of this folder alone."""
+        inside = f"{urlsplit(files.full_address(self.spark, self.path)).path}/"
+        paths = [unquote(urlsplit(file).path) for file in frame.inputFiles()]
+        return bool(paths) and all(path.startswith(inside) for path in paths)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write the table ``name``, replacing an earlier one, and return it as stored."""

@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -26,33 +28,47 @@ def _statement(name: str) -> str | None:
 
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
+DATA_SETS = {
+    "awkward": awkward_tables(),
+    "identical_rows": {"accident_reports": numbered([accident(x=121.03)] * 3), **saved_models()},
+    "no_rows": saved_models(),
+    "no_models": {name: rows for name, rows in awkward_tables().items() if not name.endswith("_models")},
+}
+
+# A data set that differs from another only in some tables is tried on the jobs that read those.
+CONCERNED = {"identical_rows": "accident_reports", "no_models": "_models"}
+
+CASES = [
+    (data, name)
+    for data in ("sample", *DATA_SETS)
+    for name, sql in STATEMENTS.items()
+    if CONCERNED.get(data, "") in sql
+]
 
-def compare(spark, folder: str, name: str) -> None:
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = database.sql(STATEMENTS[name]).to_arrow_table().to_pylist()
-    assert_same_rows(rows_of(JOBS[name](spark, folder)), expected)
 
+@pytest.fixture(scope="module")
+def folders(sample_data, tmp_path_factory) -> dict[str, str]:
+    built = {name: data_folder(tmp_path_factory.mktemp(name), **tables) for name, tables in DATA_SETS.items()}
+    return {"sample": str(sample_data / "sf0.01"), **built}
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "identical_rows", "no_rows"])
-def folder(request, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(request.getfixturevalue("sample_data") / "sf0.01")
-    tables = {
-        "awkward": awkward_tables(),
-        "identical_rows": {"accident_reports": numbered([accident(x=121.03)] * 3), **saved_models()},
-        "no_rows": saved_models(),
-    }
-    return data_folder(tmp_path_factory.mktemp(request.param), **tables[request.param])
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected jobs run a few at a time, since each alone leaves most cores idle."""
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, folder, name):
-    compare(spark, folder, name)
+    def run(data: str, name: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, folders[data]))
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if "_models" in sql])
-def test_job_matches_its_sql_without_saved_models(spark, tmp_path, name):
-    tables = {table: rows for table, rows in awkward_tables().items() if not table.endswith("_models")}
-    compare(spark, data_folder(tmp_path, **tables), name)
+
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_job_matches_its_sql(folders, results, data, name):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folders[data]}/{table}.parquet").create_view(table)
+        expected = database.sql(STATEMENTS[name]).to_arrow_table().to_pylist()
+    assert_same_rows(results[data, name].result(), expected)
