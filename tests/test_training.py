@@ -10,7 +10,7 @@ import pytest
 from crashsift.learning import blocks, experiments
 from crashsift.learning.classifiers import LINEAR, NETWORK, score
 from crashsift.learning.features import FeatureSpace
-from crashsift.learning.mini_batch import Epoch, Fit, Settings, train
+from crashsift.learning.mini_batch import Fit, Settings, train
 from crashsift.learning.softmax import backward, forward, initial_layers, targets
 from crashsift.operators.scaling import Scaler
 from crashsift.plans import training
@@ -62,9 +62,9 @@ def test_starting_weights_have_the_stated_spread():
 def test_a_tie_is_no_improvement_and_the_best_weights_are_kept():
     fit, stops = Fit(Settings(patience=3), 1, ()), []
     for number, accuracy in enumerate([0.0, 0.0, 0.5, 0.4, 0.5, 0.5], 1):
-        fit.layers = [number]
-        stops.append(fit.close_epoch(Epoch(1, 1, 1, accuracy)))
-    assert (stops, fit.best_epoch, fit.best_layers) == ([False] * 5 + [True], 3, [3])
+        fit.advance([number], carried=0.5, train_figures=(1, 1))
+        stops.append(fit.close_epoch(1, accuracy))
+    assert (stops, fit.best_epoch, fit.best_layers) == ([False] * 5 + [True], 3, [3.5])
 
 
 def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spark, monkeypatch):
@@ -79,7 +79,7 @@ def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spa
     starts = [[part for layer in fit.layers for part in (layer.T[:-1], layer.T[-1])] for fit in fits]
     with blocks.row_blocks(rows, inputs, len(records)) as packed:
         tables = packed.aggregate(lambda _, matrix: [matrix.T], lambda a, b: a + b)
-        list(train(packed, fits, {1: encode, 2: encode}, {1: weights, 2: weights}, seed=3))
+        list(train(packed, fits, dict.fromkeys((1, 2), (encode, weights)), seed=3))
     for fit, start in zip(fits, starts, strict=True):
         outcomes, sizes, figures = [], [], []
         for block, table in enumerate(tables):
