@@ -175,9 +175,9 @@ def test_a_restarted_search_trains_only_unfinished_settings(spark, folder, tmp_p
     unbroken, trained = rows_of(training.tune_linear_classifier(spark, folder, grid=grid)), []
     assert [(row["config_no"], row["is_best"]) for row in unbroken] == [(1, False), (2, True)]
 
-    def stop_once(packed, fits, *rest):
+    def stop_once(packed, fits, *rest, **options):
         trained.append({fit.settings for fit in fits})
-        for fit in train(packed, fits, *rest):
+        for fit in train(packed, fits, *rest, **options):
             if fit.settings == BRIEF and len(trained) == 1:
                 raise InterruptedError
             yield fit
