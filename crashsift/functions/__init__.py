@@ -1 +1 @@
-"""Column expressions. They take column names, return a Column and start no job."""
+"""Column expressions. Like Spark's own functions they take columns or names, and start no job."""

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
+from crashsift.functions.values import ColumnOrName, as_column
 
 # Standard forms of direction tags, district, road type and city, with the words they replace.
 STANDARD_WORDS = {
@@ -17,33 +17,28 @@ STANDARD_WORDS = {
 }
 
 
-def has_word(column: str) -> Column:
+def has_word(column: ColumnOrName) -> Column:
     """Whether a text holds anything but spaces, tabs and line breaks; null for null."""
-    return F.expr(rf"{quoted(column)} RLIKE '[^ \t\r\n]'")
+    return as_column(column).rlike(r"[^ \t\r\n]")
 
 
-def capitalized_words(column: str) -> Column:
+def capitalized_words(column: ColumnOrName) -> Column:
     """A text's words, each with only its first character in upper case, between single spaces."""
-    return F.expr(f"array_join(array_remove({_capitalized_pieces(column)}, ''), ' ')")
+    return F.initcap(F.trim(F.regexp_replace(column, r"[ \t\r\n]{2,}|[\t\r\n]", " ")))
 
 
 def standard_address(
-    column: str, standard_words: Mapping[str, Sequence[str]] = STANDARD_WORDS
+    column: ColumnOrName, standard_words: Mapping[str, Sequence[str]] = STANDARD_WORDS
 ) -> Column:
     """Capitalized words with known abbreviations replaced, whole words only and in any case.
 
     Standardizing a second time changes nothing.
     """
-    cases = " ".join(
-        f"WHEN word IN ({', '.join(f'initcap({literal(variant)})' for variant in variants)}) "
-        f"THEN {literal(standard)}"
+    replacements = {
+        variant.capitalize(): standard
         for standard, variants in standard_words.items()
-    )
-    replaced = f"CASE WHEN word = '' THEN NULL {cases} ELSE word END"
-    return F.expr(f"array_join(transform({_capitalized_pieces(column)}, word -> {replaced}), ' ')")
-
-
-def _capitalized_pieces(column: str) -> str:
-    """The words of a text, with an empty piece for each surplus separator."""
-    spaced = rf"replace(replace(replace({quoted(column)}, '\t', ' '), '\r', ' '), '\n', ' ')"
-    return f"split(initcap({spaced}), ' ')"
+        for variant in variants
+    }
+    lookup = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
+    words = F.split(capitalized_words(column), " ")
+    return F.array_join(F.transform(words, lambda word: F.coalesce(lookup[word], word)), " ")

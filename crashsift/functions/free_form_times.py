@@ -8,8 +8,8 @@ accident at midnight and distort every hourly table.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
 from crashsift.functions.times import standard_time
+from crashsift.functions.values import ColumnOrName, as_column, first_match, ordinal
 
 # English month names; any start of three letters or more is accepted.
 _MONTHS = (
@@ -57,42 +57,47 @@ _FIELDS = ("year", "month", "day", "hour", "minute", "second", "half")
 _CENTURY_PIVOT = 69
 
 
-def time_layout(column: str) -> Column:
+def time_layout(column: ColumnOrName) -> Column:
     """The name of the first layout that a text matches; null if there is none."""
-    return F.expr(_by_layout(column, {name: literal(name) for name in _LAYOUTS}))
+    text = as_column(column)
+    return first_match((text.rlike(pattern), name) for name, pattern in _LAYOUTS.items())
 
 
-def free_form_time(column: str) -> Column:
+def free_form_time(column: ColumnOrName) -> Column:
     """The timestamp of a text in any known layout; null unless it names a real date and time."""
-    template = literal(",".join(f"{field}:${{{field}}}" for field in _FIELDS))
-    fields = _by_layout(
-        column,
-        {
-            name: f"regexp_replace({quoted(column)}, {literal(pattern)}, {template})"
-            for name, pattern in _LAYOUTS.items()
-        },
+    text = as_column(column)
+    template = ",".join(f"{field}:${{{field}}}" for field in _FIELDS)
+    labelled = first_match(
+        (text.rlike(pattern), F.regexp_replace(text, pattern, template))
+        for pattern in _LAYOUTS.values()
     )
-    named_months = " ".join(
-        f"WHEN f.month RLIKE '(?i)^{month[:3]}' THEN {number}"
-        for number, month in enumerate(_MONTHS, 1)
-    )
-    century = f"IF(int(f.year) < {_CENTURY_PIVOT}, 2000, 1900)"
-    timestamp = f"""try_make_timestamp_ntz(
-        IF(length(f.year) = 2, {century} + int(f.year), IF(f.year = '0000', NULL, int(f.year))),
-        CASE {named_months} ELSE try_cast(f.month AS int) END,
-        int(f.day),
-        CASE WHEN f.half = '' THEN int(f.hour)
-             WHEN int(f.hour) >= 1 AND int(f.hour) <= 12
-             THEN int(f.hour) % 12 + IF(f.half IN ('P', 'p'), 12, 0) END,
-        coalesce(try_cast(f.minute AS int), 0),
-        coalesce(try_cast(f.second AS decimal(8, 6)), 0))"""
-    inferred = F.expr(f"transform(array(str_to_map({fields})), f -> {timestamp})[0]")
-    return F.coalesce(standard_time(column), inferred)
-
-
-def _by_layout(column: str, results: dict[str, str]) -> str:
-    cases = (
-        f"WHEN {quoted(column)} RLIKE {literal(_LAYOUTS[name])} THEN {result}"
-        for name, result in results.items()
+    # As the argument of a lambda, the match is made once and not again for every field.
+    inferred = F.transform(F.array(F.str_to_map(labelled)), _timestamp)[0]
+    return F.coalesce(standard_time(text), inferred)
+
+
+def _timestamp(fields: Column) -> Column:
+    return F.try_make_timestamp_ntz(
+        _full_year(fields["year"]),
+        _month_number(fields["month"]),
+        fields["day"].cast("int"),
+        _hour_of_day(fields["hour"].cast("int"), F.lower(fields["half"])),
+        F.zeroifnull(fields["minute"].try_cast("int")),
+        F.zeroifnull(fields["second"].try_cast("decimal(8, 6)")),
     )
-    return f"CASE {' '.join(cases)} END"
+
+
+def _full_year(digits: Column) -> Column:
+    year = digits.cast("int")
+    century = F.when(year < _CENTURY_PIVOT, 2000).otherwise(1900)
+    return F.when(F.length(digits) == 2, century + year).when(year > 0, year)
+
+
+def _month_number(month: Column) -> Column:
+    by_name = ordinal(F.lower(F.substring(month, 1, 3)), [name[:3] for name in _MONTHS])
+    return F.coalesce(by_name, month.try_cast("int"))
+
+
+def _hour_of_day(written: Column, half: Column) -> Column:
+    on_the_full_clock = written % 12 + F.when(half == "p", 12).otherwise(0)
+    return F.when(half == "", written).when(written.between(1, 12), on_the_full_clock)

@@ -2,54 +2,58 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from crashsift.functions.sql_text import literal, quoted
+from crashsift.functions.values import ColumnOrName, clipped, ordinal
 
 # Probabilities are kept this far from 0 and 1 before their logarithm is taken.
 PROBABILITY_MARGIN = 1e-8
 
 
-def are_probabilities(column: str, count: int) -> Column:
+def are_probabilities(values: ColumnOrName, count: int) -> Column:
     """Whether an array holds exactly ``count`` numbers, each within 0..1."""
-    values = quoted(column)
-    filled = " AND ".join(f"get({values}, {position}) IS NOT NULL" for position in range(count))
-    in_range = f"array_min({values}) >= 0 AND array_max({values}) <= 1"
-    return F.expr(f"size({values}) = {count} AND {filled} AND {in_range}")
+    filled = reduce(and_, (F.isnotnull(F.get(values, position)) for position in range(count)))
+    in_range = (F.array_min(values) >= 0) & (F.array_max(values) <= 1)
+    return (F.size(values) == count) & filled & in_range
 
 
-def cross_entropy(probabilities: str, actual: str, classes: Sequence[str]) -> Column:
+def cross_entropy(
+    probabilities: ColumnOrName, actual: ColumnOrName, classes: Sequence[str]
+) -> Column:
     """Minus the logarithm of the actual class's probability, clipped and not renormalized."""
-    position = f"int(array_position({literal(classes)}, {quoted(actual)})) - 1"
-    chance = f"get({quoted(probabilities)}, {position})"
-    low, high = literal(PROBABILITY_MARGIN), literal(1 - PROBABILITY_MARGIN)
-    return F.expr(f"IF({chance} IS NULL, NULL, -ln(least(greatest({chance}, {low}), {high})))")
+    chance = F.get(probabilities, ordinal(actual, classes) - 1)
+    return -F.ln(clipped(chance, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
 
 
 def chi_square_tail(statistic: float, dof: int) -> float:
-    """The chance that a chi-square variable with ``dof`` degrees of freedom exceeds ``statistic``.
+    """The chance that chi-square with ``dof`` degrees of freedom exceeds ``statistic``.
 
     For whole degrees of freedom this is a finite sum of Poisson-like terms (Abramowitz and Stegun,
     26.4.4 and 26.4.5). Terms more than twelve deviations from the largest are too small to count.
     """
     if dof == 0 or statistic <= 0:
         return 1.0
-    half, offset = statistic / 2, dof % 2 / 2
-    peak, reach = min(int(half), dof // 2), int(12 * math.sqrt(min(half, dof))) + 60
-    powers = (step + offset for step in range(max(0, peak - reach), min(dof // 2, peak + reach)))
+    half, term_count, is_odd = statistic / 2, dof // 2, dof % 2
+    largest = min(int(half), term_count)
+    reach = int(12 * math.sqrt(min(half, dof))) + 60
+    steps = range(max(0, largest - reach), min(term_count, largest + reach))
+    powers = (step + is_odd / 2 for step in steps)
     terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if offset else 0.0))
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if is_odd else 0.0))
 
 
-def p_value(statistic: str, dof: str) -> Column:
+def p_value(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
     """`chi_square_tail` as a column; it runs in Python, once per test rather than per record."""
 
     @F.arrow_udf(DoubleType())
     def tails(statistics: pa.Array, dofs: pa.Array) -> pa.Array:
-        return pa.array(map(chi_square_tail, statistics.to_pylist(), dofs.to_pylist()), pa.float64())
+        chances = map(chi_square_tail, statistics.to_pylist(), dofs.to_pylist())
+        return pa.array(chances, pa.float64())
 
     return tails(statistic, dof)

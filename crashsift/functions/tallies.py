@@ -1,64 +1,65 @@
 """Tallies: arrays that hold one count per level of a closed list, such as the 24 hours.
 
 A tally is a fixed-size aggregate, so it is combined before the shuffle however large its group is,
-and it keeps a zero for every level that never occurs.
+and it keeps a zero for every level that never occurs. Where rows have been counted already,
+``weight`` names the column that says how many each of them stands for.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
+from crashsift.functions.values import ColumnOrName, as_column
 
 # Below this, a direction or its distance from midnight is floating-point noise.
 _NOISE = 1e-9
 
 
-def tally(column: str, levels: Sequence) -> Column:
+def rows_where(condition: Column, weight: str | None = None) -> Column:
+    """Aggregate: how many rows meet ``condition``."""
+    if weight is None:
+        return F.count(F.when(condition, 1))
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
+def tally(column: ColumnOrName, levels: Sequence, weight: str | None = None) -> Column:
     """Aggregate: how many rows hold each of ``levels``."""
-    counts = (f"count(IF({quoted(column)} = {literal(level)}, 1, NULL))" for level in levels)
-    return F.expr(f"array({', '.join(counts)})")
+    value = as_column(column)
+    return F.array(*(rows_where(value == level, weight) for level in levels))
 
 
-def sum_of_tallies(column: str, size: int) -> Column:
+def sum_of_tallies(tallies: ColumnOrName, size: int) -> Column:
     """Aggregate: the level-by-level sum of tallies with ``size`` levels."""
-    sums = (f"sum({quoted(column)}[{position}])" for position in range(size))
-    return F.expr(f"array({', '.join(sums)})")
+    counts = as_column(tallies)
+    return F.array(*(F.sum(F.get(counts, position)) for position in range(size)))
 
 
-def tally_total(column: str) -> Column:
+def tally_total(counts: ColumnOrName) -> Column:
     """The sum of a tally's counts."""
-    return F.expr(_total(column))
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
 
 
-def tally_percents(column: str) -> Column:
+def tally_percents(counts: ColumnOrName) -> Column:
     """Each count as a percentage of the tally's total."""
-    return F.expr(f"transform({quoted(column)}, n -> try_divide(100D * n, {_total(column)}))")
+    total = tally_total(counts)
+    return F.transform(counts, lambda count: F.try_divide(100.0 * count, total))
 
 
-def circular_mean(column: str, period: int = 24) -> Column:
+def circular_mean(counts: ColumnOrName, period: int = 24) -> Column:
     """The mean on a clock face of a tally over 0..period-1, so that hours 23 and 1 give 0.
 
     The result lies from 0 up to but excluding ``period``. It is null when the values cancel out.
     """
-    angles = [2 * math.pi * step / period for step in range(period)]
-    east = _weighted_mean(column, [math.sin(angle) for angle in angles])
-    north = _weighted_mean(column, [math.cos(angle) for angle in angles])
-    on_the_clock = f"pmod(atan2(v.east, v.north) * {period} / (2 * pi()), {period})"
-    return F.expr(
-        f"""transform(array(named_struct('east', {east}, 'north', {north})), v ->
-            CASE WHEN hypot(v.east, v.north) >= {_NOISE} THEN
-                IF(least({on_the_clock}, {period} - {on_the_clock}) <= {_NOISE}, 0D, {on_the_clock})
-            END)[0]"""
-    )
-
-
-def _total(column: str) -> str:
-    return f"aggregate({quoted(column)}, 0L, (so_far, term) -> so_far + term)"
+    step = 2 * math.pi / period
 
+    def component(wave: Callable[[Column], Column]) -> Column:
+        terms = F.transform(counts, lambda count, level: count * wave(level * step))
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
-def _weighted_mean(column: str, values: Sequence[float]) -> str:
-    terms = f"zip_with({quoted(column)}, {literal(values)}, (n, value) -> n * value)"
-    return f"try_divide(aggregate({terms}, 0D, (so_far, term) -> so_far + term), {_total(column)})"
+    east, north = component(F.sin), component(F.cos)
+    has_direction = F.try_divide(F.hypot(east, north), tally_total(counts)) >= _NOISE
+    from_midnight = F.atan2(east, north) / step
+    on_the_clock = F.when(F.abs(from_midnight) > _NOISE, F.pmod(from_midnight, period))
+    return F.when(has_direction, on_the_clock.otherwise(0.0))

@@ -4,12 +4,13 @@ The spellings are ``yyyy-MM-dd HH:mm:ss`` (with a space or T), ``M/d/yyyy H:mm``
 ``M/d/yyyy h:mm:ss AM``. Results carry no zone, so the session's time zone never shifts them.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
+from crashsift.functions.values import ColumnOrName, as_column, first_match, level_at
 from crashsift.rules import TIME_BINS, WEEKDAYS
 
 
@@ -34,70 +35,57 @@ _HALF_DAY_CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 # The pattern knows the calendar. Validation is then one match per row, and a job that needs no
 # time field never builds a timestamp.
 _STANDARD_TIME = (
-    rf"^(?:{_DASHED_DATE}[ Tt]{_FULL_CLOCK}|{_SLASHED_DATE} (?:{_SHORT_CLOCK}|{_HALF_DAY_CLOCK}))\z"
+    rf"^(?:{_DASHED_DATE}[ Tt]{_FULL_CLOCK}"
+    rf"|{_SLASHED_DATE} (?:{_SHORT_CLOCK}|{_HALF_DAY_CLOCK}))\z"
 )
 
 
-def is_standard_time(column: str) -> Column:
+def is_standard_time(column: ColumnOrName) -> Column:
     """Whether a text names a real date and time in a standard spelling, with nothing around it."""
-    return F.expr(f"{quoted(column)} RLIKE {literal(_STANDARD_TIME)}")
+    return F.rlike(column, F.lit(_STANDARD_TIME))
 
 
-def checked_time(column: str) -> Column:
-    """The timestamp of a text that has already passed `is_standard_time`."""
-    text = quoted(column)
-    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    clock = f"substr(substring_index(substring_index({text}, '/', -1), ' ', 2), 5)"
-    dashed = f"""IF(contains({text}, '/'),
-        concat({_year_digits(text)}, '-', {month_and_day}, {clock}), replace({text}, 't', 'T'))"""
-    return F.expr(f"try_cast({dashed} AS timestamp_ntz) + {_half_days(text)} * INTERVAL 12 HOURS")
-
+def standard_time(column: ColumnOrName) -> Column:
+    """The timestamp of a text in a standard spelling; null for any other text."""
+    return F.when(is_standard_time(column), checked_time(column))
 
-def checked_time_fields(column: str) -> dict[str, Column]:
-    """``occurred_at``, ``year`` and ``hour`` of a text that has already passed `is_standard_time`.
 
-    Year and hour are read straight off the text, at a quarter of the cost of a timestamp.
-    """
-    text = quoted(column)
-    written_hour = f"try_cast(substr(substring_index({text}, ':', 1), -2) AS int)"
-    return {
-        "occurred_at": checked_time(column),
-        "year": F.expr(f"try_cast({_year_digits(text)} AS int)"),
-        "hour": F.expr(f"{written_hour} + 12 * {_half_days(text)}"),
-    }
+def checked_time(column: ColumnOrName) -> Column:
+    """The timestamp of a text that has already passed `is_standard_time`."""
+    text = as_column(column)
+    return (
+        F.when(text.contains("-"), F.replace(text, F.lit("t"), F.lit("T")).cast("timestamp_ntz"))
+        .when(_has_half_day(text), F.to_timestamp_ntz(text, F.lit("M/d/yyyy h:mm:ss a")))
+        .otherwise(F.to_timestamp_ntz(text, F.lit("M/d/yyyy H:mm")))
+    )
 
 
-def standard_time(column: str) -> Column:
-    """The timestamp of a text in a standard spelling; null for any other text."""
-    return F.when(is_standard_time(column), checked_time(column))
+def checked_hour(column: ColumnOrName) -> Column:
+    """The hour of `checked_time`, read straight off the text at half the cost."""
+    text = as_column(column)
+    written = F.substring(F.substring_index(text, ":", 1), -2, 2).try_cast("int")
+    afternoon = F.substring(text, -2, 1).isin("P", "p").cast("int")
+    return F.when(_has_half_day(text), written % 12 + 12 * afternoon).otherwise(written)
 
 
-def time_bin(column: str = "hour", bins: Mapping[str, tuple[int, int]] = TIME_BINS) -> Column:
-    """The label of the bin that an hour falls in, lower edge included; null outside all bins."""
-    hour = quoted(column)
-    cases = (
-        f"WHEN {hour} >= {start} AND {hour} < {end} THEN {literal(label)}"
-        for label, (start, end) in bins.items()
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")
+def time_bin(
+    column: ColumnOrName = "hour", bins: Mapping[str, tuple[int, int]] = TIME_BINS
+) -> Column:
+    """The label of the bin that a whole hour falls in, lower edge included; else null."""
+    hour = as_column(column)
+    return first_match((hour.between(start, end - 1), name) for name, (start, end) in bins.items())
 
 
-def weekday_name(column: str) -> Column:
+def weekday_name(timestamp: ColumnOrName) -> Column:
     """The English name of a timestamp's day of the week."""
-    return F.expr(f"get({literal(WEEKDAYS)}, weekday({quoted(column)}))")
+    return level_at(F.weekday(timestamp), WEEKDAYS)
 
 
-def cyclic(column: str, period: int = 24) -> dict[str, Column]:
+def cyclic(name: str, period: int = 24) -> dict[str, Column]:
     """Sine and cosine columns that place the end of a period next to its start."""
-    angle = f"2 * pi() * {quoted(column)} / {period}"
-    return {f"{column}_sin": F.expr(f"sin({angle})"), f"{column}_cos": F.expr(f"cos({angle})")}
-
-
-def _year_digits(text: str) -> str:
-    return f"substr(substring_index({text}, '/', -1), 1, 4)"
+    angle = 2 * math.pi * F.col(name) / period
+    return {f"{name}_sin": F.sin(angle), f"{name}_cos": F.cos(angle)}
 
 
-def _half_days(text: str) -> str:
-    """From the written hour to the 24-hour clock: +1 for 1 to 11 PM, -1 for 12 AM, otherwise 0."""
-    return f"""IF(endswith({text}, 'M') OR endswith({text}, 'm'),
-        int(substr({text}, -2, 1) IN ('P', 'p')) - int(contains({text}, ' 12:')), 0)"""
+def _has_half_day(text: Column) -> Column:
+    return text.endswith("M") | text.endswith("m")

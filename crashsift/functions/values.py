@@ -1,61 +1,77 @@
-"""Ranges, shares and closed lists of labels."""
+"""Shares, correlations, random keys and closed lists of labels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import listed, literal, quoted
+ColumnOrName = Column | str
 
 
-def within(column: str, limits: tuple[float, float]) -> Column:
-    """Whether a number lies within inclusive limits: false for NaN, null for null."""
-    low, high = map(literal, limits)
-    return F.expr(f"{quoted(column)} >= {low} AND {quoted(column)} <= {high}")
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
 
 
-def one_of(column: str, levels: Sequence) -> Column:
-    """Whether a value is exactly one of ``levels``; null for null."""
-    return F.expr(f"{quoted(column)} IN ({listed(levels)})")
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The result of the first (condition, result) pair whose condition holds; else null."""
+    (condition, result), *others = cases
+    chain = F.when(condition, result)
+    for condition, result in others:
+        chain = chain.when(condition, result)
+    return chain
 
 
-def ordinal(column: str, levels: Sequence) -> Column:
+def ordinal(column: ColumnOrName, levels: Sequence) -> Column:
     """The position of a value among ``levels``, counted from 1; null for any other value."""
-    cases = " ".join(f"WHEN {literal(level)} THEN {i}" for i, level in enumerate(levels, 1))
-    return F.expr(f"CASE {quoted(column)} {cases} END")
+    position = F.array_position(F.lit(list(levels)), as_column(column))
+    return F.nullifzero(position).cast("int")
 
 
-def level_at(column: str, levels: Sequence) -> Column:
-    """The entry of ``levels`` at the position that ``column`` holds, counted from 0."""
-    return F.expr(f"get({literal(levels)}, {quoted(column)})")
+def level_at(position: ColumnOrName, levels: Sequence) -> Column:
+    """The entry of ``levels`` at a position counted from 0; null outside the list."""
+    return F.get(F.lit(list(levels)), position)
 
 
-def level_of_largest(column: str, levels: Sequence) -> Column:
-    """The level whose entry in an array is largest: the first on ties, never a null entry."""
-    values = quoted(column)
-    return F.expr(f"get({literal(levels)}, int(array_position({values}, array_max({values}))) - 1)")
+def position_of_largest(values: ColumnOrName) -> Column:
+    """Where an array's largest entry is, from 0: the first on ties, never a null entry."""
+    return F.array_position(values, F.array_max(values)).cast("int") - 1
 
 
-def percent(part: str, whole: str) -> Column:
+def level_of_largest(values: ColumnOrName, levels: Sequence) -> Column:
+    """The level whose entry in an array is largest, the first on ties."""
+    return level_at(position_of_largest(values), levels)
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null when the whole is 0."""
-    return F.expr(f"try_divide(100D * {quoted(part)}, {quoted(whole)})")
+    return F.try_divide(100.0 * as_column(part), whole)
+
 
+def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` over ``whole``, or 0 when the whole is 0."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-def correlation(first: str, second: str) -> Column:
+
+def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Aggregate: Pearson's correlation, null for a constant column or fewer than two rows.
 
     Spark's own ``corr`` fails on a constant column in ANSI mode. Rows must hold both values or
     neither.
     """
-    a, b = quoted(first), quoted(second)
-    ratio = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-    varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
-    return F.expr(f"CASE WHEN {varies} THEN greatest(-1D, least(1D, {ratio})) END")
+    ratio = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    return F.when(both_vary, clipped(ratio, -1.0, 1.0))
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
+    """``value`` moved into ``low``..``high``; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def shuffle_key(column: str, seed: int, purpose: str) -> Column:
+def shuffle_key(identifier: ColumnOrName, seed: int, purpose: str) -> Column:
     """A repeatable random 64-bit key for an identifier, independent for each ``purpose``.
 
     On whole numbers the hash is one-to-one, so different identifiers never tie.
     """
-    return F.expr(f"xxhash64({literal(purpose)}, {seed}L, {quoted(column)})")
+    return F.xxhash64(F.lit(purpose), F.lit(seed).cast("long"), identifier)

@@ -1,22 +1,23 @@
-"""Rows packed for algorithms that pass over them hundreds of times."""
+"""Rows packed into matrices, for algorithms that pass over them hundreds of times."""
 
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from crashsift.functions.values import shuffle_key
-from crashsift.learning.features import as_matrix
+from crashsift.learning.features import Input, as_matrix, input_columns
 from crashsift.rules import SEED
 from crashsift.session import cached, checkpointed
 
@@ -28,14 +29,14 @@ LEAST_BLOCK_ROWS = 2_000
 _WAVE = 8
 
 # With more blocks than this, a task takes several.
-_MOST_TASKS = 50_000
+MOST_TASKS = 20_000
 
 # The most partial results that one task, or the caller, combines.
 FAN_IN = 128
 
 _MOST_SWEPT_OBJECTS = 20_000
 
-_PACKED = StructType().add("block", LongType()).add("payload", BinaryType())
+_NUMBERED_BYTES = StructType().add("number", LongType()).add("payload", BinaryType())
 
 
 def add(first: Any, second: Any) -> Any:
@@ -47,10 +48,10 @@ def add(first: Any, second: Any) -> Any:
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """A DataFrame in which each row is one block: a matrix of ``inputs`` by records."""
+    """A DataFrame in which each row is one of ``count`` blocks: a matrix of records by inputs."""
 
     frame: DataFrame
-    inputs: list[str]
+    inputs: list[Input]
     count: int
 
     def aggregate(
@@ -58,16 +59,34 @@ class RowBlocks:
     ) -> Any:
         """One pass: apply ``measure`` to each block's number and matrix, and merge the results.
 
-        Results are merged as a tree and always in block order, so the outcome is the same to the
-        last bit whichever executors ran the tasks.
+        Results are merged within each task and then as a tree, always in the same order. The
+        outcome is thus the same to the last bit whichever executors ran the tasks.
         """
-        partials = self.frame.mapInArrow(partial(_measure, measure, len(self.inputs)), _PACKED)
-        remaining = self.count
+        width = len(self.inputs)
+
+        def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _exempt_libraries_from_collection()
+            total = None
+            for number, matrix in _unpack(batches, width):
+                result = measure(number, matrix)
+                total = result if total is None else merge(total, result)
+            if total is not None:
+                yield _numbered(TaskContext.get().partitionId(), pickle.dumps(total))
+
+        def merge_in_order(table: pa.Table) -> Any:
+            return reduce(merge, map(pickle.loads, table.sort_by("number")["payload"].to_pylist()))
+
+        def merge_siblings(table: pa.Table) -> pa.Table:
+            parent = table["parent"][0].as_py()
+            return pa.table(_numbered(parent, pickle.dumps(merge_in_order(table))))
+
+        partials = self.frame.mapInArrow(measure_task, _NUMBERED_BYTES)
+        remaining = min(self.count, MOST_TASKS)
         while remaining > FAN_IN:
-            parents = partials.withColumn("parent", F.expr(f"block DIV {FAN_IN}")).groupBy("parent")
-            partials = parents.applyInArrow(lambda table: _merge(merge, table), _PACKED)
+            siblings = partials.withColumn("parent", F.floor(F.col("number") / FAN_IN))
+            partials = siblings.groupBy("parent").applyInArrow(merge_siblings, _NUMBERED_BYTES)
             remaining = math.ceil(remaining / FAN_IN)
-        return reduce(merge, (pickle.loads(payload) for _, payload in sorted(partials.collect())))
+        return merge_in_order(partials.toArrow())
 
 
 def block_count(row_count: int) -> int:
@@ -79,45 +98,43 @@ def block_count(row_count: int) -> int:
 
 @contextmanager
 def row_blocks(
-    rows: DataFrame, inputs: Sequence[str], row_count: int, id_column: str = "row_id"
+    rows: DataFrame, inputs: Sequence[Input], row_count: int, id_column: str = "row_id"
 ) -> Iterator[RowBlocks]:
-    """Deal at least one row into cached blocks of the numeric expressions ``inputs``.
+    """Deal about ``row_count`` rows, at least one, into cached blocks of their ``inputs``.
 
     A hash of the unique identifier picks a row's block and its place there. Blocks are therefore
     equally large random samples whatever the data's skew or layout. They are checkpointed, so a
     lost executor's blocks are read back rather than rebuilt from the raw table.
     """
     count = block_count(row_count)
+    key = shuffle_key(id_column, SEED, "block")
+    number = F.pmod(key, count).cast("int")
     packed = (
-        rows.select(
-            shuffle_key(id_column, SEED, "block").alias("key"),
-            *(F.expr(f"{expression} AS input_{i}") for i, expression in enumerate(inputs)),
-        )
-        .selectExpr(f"int(pmod(key, {count})) AS block", "*")
-        .repartitionById(min(count, _MOST_TASKS), "block")
-        .groupBy("block")
-        .applyInArrow(_pack, _PACKED)
+        rows.select(number.alias("number"), key.alias("key"), *input_columns(rows, inputs))
+        .repartitionById(min(count, MOST_TASKS), "number")
+        .groupBy("number")
+        .applyInArrow(_pack, _NUMBERED_BYTES)
     )
     with cached(checkpointed(packed)) as frame:
         yield RowBlocks(frame, list(inputs), count)
 
 
-def _pack(table: pa.Table) -> pa.Table:
-    matrix = as_matrix(table.sort_by("key").columns[2:])
-    return pa.table({"block": [table["block"][0].as_py()], "payload": [matrix.tobytes()]})
+def _numbered(number: int, payload: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "payload": [payload]})
 
 
-def _measure(measure: Callable, height: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    # A Python worker collects garbage after every task, which takes longer than a short pass unless
-    # the many lasting objects of the imported libraries are exempted.
-    if len(gc.get_objects()) > _MOST_SWEPT_OBJECTS:
-        gc.freeze()
+def _pack(block: pa.Table) -> pa.Table:
+    matrix = as_matrix(block.sort_by("key").drop_columns(["number", "key"]).columns)
+    return pa.table(_numbered(block["number"][0].as_py(), matrix.tobytes("F")))
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for number, payload in zip(batch["block"].to_pylist(), batch["payload"], strict=True):
-            result = measure(number, np.frombuffer(payload.as_buffer()).reshape(height, -1))
-            yield pa.record_batch({"block": [number], "payload": [pickle.dumps(result)]})
+        for number, payload in zip(batch["number"], batch["payload"], strict=True):
+            yield number.as_py(), np.frombuffer(payload.as_buffer()).reshape(-1, width, order="F")
 
 
-def _merge(merge: Callable, table: pa.Table) -> pa.Table:
-    merged = reduce(merge, map(pickle.loads, table.sort_by("block")["payload"].to_pylist()))
-    return pa.table({"block": [table["parent"][0].as_py()], "payload": [pickle.dumps(merged)]})
+def _exempt_libraries_from_collection() -> None:
+    """Spare the worker's sweep after every task, which would take longer than a short pass."""
+    if len(gc.get_objects()) > _MOST_SWEPT_OBJECTS:
+        gc.freeze()

@@ -5,23 +5,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.errors import ModelShapeError
 from crashsift.functions.probabilities import cross_entropy
-from crashsift.functions.sql_text import literal, quoted
-from crashsift.learning.features import FeatureSpace, as_matrix, shared_inputs, slices
+from crashsift.functions.values import position_of_largest
+from crashsift.learning.features import (
+    FeatureSpace,
+    as_matrix,
+    input_columns,
+    shared_inputs,
+    slices,
+)
 from crashsift.learning.softmax import Layers, forward
-from crashsift.operators.selection import require_columns
-from crashsift.session import small_frame
+from crashsift.session import one_row
 
 LINEAR, NETWORK = "linear", "network"
 
 # The names of each layer's weights and bias, by family.
 TENSORS = {LINEAR: [("weights", "bias")], NETWORK: [("w1", "b1"), ("w2", "b2")]}
 
-_PER_MODEL = "array<array<double>>"
+_PROBABILITIES_BY_MODEL = "array<array<double>>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,9 +39,9 @@ class Classifier:
     layers: Layers
 
     def __post_init__(self) -> None:
-        expected = [self.space.size, *(layer.shape[0] for layer in self.layers)]
-        actual = [*(layer.shape[1] - 1 for layer in self.layers), len(self.classes)]
-        if expected != actual:
+        offered = [self.space.size, *(layer.shape[1] for layer in self.layers)]
+        taken = [*(layer.shape[0] - 1 for layer in self.layers), len(self.classes)]
+        if offered != taken:
             raise ModelShapeError(
                 f"the layers of model {self.name} do not lead from "
                 f"{self.space.size} features to {len(self.classes)} classes"
@@ -48,82 +53,80 @@ class Classifier:
         return LINEAR if len(self.layers) == 1 else NETWORK
 
 
-def label_input(column: str, classes: Sequence[str]) -> str:
-    """The expression that hands a row's class to tasks, counted from 0; other labels are an error."""
-    cases = " ".join(f"WHEN {literal(name)} THEN {code}D" for code, name in enumerate(classes))
-    complaint = literal(f"column {column} holds a label that is none of the model's classes")
-    return f"CASE {quoted(column)} {cases} ELSE raise_error({complaint}) END"
+def once_per_model(rows: DataFrame, models: Sequence[Classifier]) -> DataFrame:
+    """Repeat each row for every model, adding its ``family`` and ``model_name``."""
+    names = F.lit([[model.family, model.name] for model in models]).cast("array<array<string>>")
+    return (
+        rows.withColumn("model", F.explode(names))
+        .withColumns({"family": F.get("model", 0), "model_name": F.get("model", 1)})
+        .drop("model")
+    )
 
 
 def score(rows: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     """One row per input row and model, without a shuffle.
 
-    Adds ``family``, ``model_name``, ``probabilities``, ``predicted_type`` (the most probable class,
+    Adds ``probabilities``, ``family``, ``model_name``, ``predicted_type`` (the most probable class,
     the first on ties) and its probability as ``confidence``.
     """
-    return _with_probabilities(rows, models).selectExpr(
-        "* EXCEPT (model_no)",
-        f"{_per_model([model.family for model in models], 'string')} AS family",
-        f"{_per_model([model.name for model in models], 'string')} AS model_name",
-        f"""element_at({_per_model([model.classes for model in models], "array<string>")},
-                       int(array_position(probabilities, array_max(probabilities))))
-            AS predicted_type""",
-        "array_max(probabilities) AS confidence",
-    )
+
+    def of_model(values: list, kind: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), "model_no")
+
+    classes = of_model([list(model.classes) for model in models], "array<string>")
+    decision = {
+        "family": of_model([model.family for model in models], "string"),
+        "model_name": of_model([model.name for model in models], "string"),
+        "predicted_type": F.get(classes, position_of_largest("probabilities")),
+        "confidence": F.array_max("probabilities"),
+    }
+    by_model = F.posexplode(_probabilities(rows, models)).alias("model_no", "probabilities")
+    return rows.select("*", by_model).withColumns(decision).drop("model_no")
 
 
 def evaluate(
     rows: DataFrame, models: Sequence[Classifier], label: str = "collision_type"
 ) -> DataFrame:
-    """Accuracy and mean clipped cross-entropy of models with the same classes; null without rows."""
-    if len({model.classes for model in models}) > 1:
+    """Accuracy and mean clipped cross-entropy of models with equal classes; null without rows."""
+    classes, *other_classes = {model.classes for model in models} or [()]
+    if other_classes:
         raise ModelShapeError("models that are evaluated together must have the same classes")
     scored = score(rows, models).select(
         "family",
         "model_name",
-        F.expr(f"predicted_type = {quoted(label)} AS is_right"),
-        cross_entropy("probabilities", label, models[0].classes if models else ()).alias("loss"),
-    )
-    every_model = small_frame(
-        rows.sparkSession,
-        [(model.family, model.name, None, None) for model in models],
-        "family string, model_name string, is_right boolean, loss double",
+        (F.col("predicted_type") == F.col(label)).alias("is_right"),
+        cross_entropy("probabilities", label, classes).alias("loss"),
     )
+    # A row without a result makes its model appear and adds to no figure.
+    every_model = once_per_model(one_row(rows.sparkSession), models).select("family", "model_name")
     return (
-        scored.union(every_model)
+        scored.unionByName(every_model, allowMissingColumns=True)
         .groupBy("family", "model_name")
         .agg(
-            F.expr("count(is_right) AS accidents"),
-            F.expr("count_if(is_right) AS correct"),
-            F.expr("try_divide(count_if(is_right), count(is_right)) AS accuracy"),
-            F.expr("avg(loss) AS loss"),
+            F.count("is_right").alias("accidents"),
+            F.count_if("is_right").alias("correct"),
+            F.avg(F.col("is_right").cast("double")).alias("accuracy"),
+            F.avg("loss").alias("loss"),
         )
     )
 
 
-def _per_model(values: Sequence, kind: str) -> str:
-    return f"CAST({literal(values)} AS array<{kind}>)[model_no]"
-
-
-def _with_probabilities(rows: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    require_columns(rows, list(dict.fromkeys(c for model in models for c in model.space.columns)))
+def _probabilities(rows: DataFrame, models: Sequence[Classifier]) -> Column:
     if not models:
-        nothing = F.array().cast(_PER_MODEL)
-        return rows.select("*", F.posexplode(nothing).alias("model_no", "probabilities"))
+        return F.array().cast(_PROBABILITIES_BY_MODEL)
     inputs = shared_inputs(model.space for model in models)
     scorers = [(model.space.encoder(inputs), model.layers) for model in models]
     widths = [len(model.classes) for model in models]
 
-    @F.arrow_udf(_PER_MODEL)
+    @F.arrow_udf(_PROBABILITIES_BY_MODEL)
     def probabilities(*columns: pa.Array) -> pa.Array:
         matrix = as_matrix(columns)
         pieces = [
-            np.vstack([forward(layers, encode(records))[1] for encode, layers in scorers]).T
+            np.hstack([forward(layers, encode(records))[1] for encode, layers in scorers])
             for records in slices(matrix)
         ]
-        ends = np.append(0, np.tile(widths, matrix.shape[1]).cumsum())
+        ends = np.append(0, np.tile(widths, len(matrix)).cumsum())
         per_model = pa.ListArray.from_arrays(ends, np.concatenate(pieces, axis=None))
         return pa.ListArray.from_arrays(np.arange(0, len(ends), len(widths)), per_model)
 
-    scores = F.posexplode(probabilities(*map(F.expr, inputs)))
-    return rows.select("*", scores.alias("model_no", "probabilities"))
+    return probabilities(*input_columns(rows, inputs))

@@ -5,13 +5,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashsift.errors import ModelShapeError
 from crashsift.functions.tallies import tally, tally_percents
-from crashsift.learning.features import FeatureSpace, as_matrix, shared_inputs, slices
-from crashsift.operators.selection import require_columns
+from crashsift.functions.values import percent
+from crashsift.learning.features import (
+    FeatureSpace,
+    as_matrix,
+    input_columns,
+    shared_inputs,
+    slices,
+)
 from crashsift.operators.summaries import clock_centres
 from crashsift.rules import COLLISION_TYPES, HOURS, SEVERITIES
 from crashsift.session import small_frame
@@ -40,10 +46,10 @@ class ClusterModel:
 
 
 def squared_distances(points: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """From each row of ``points`` to each record; equal vectors are at distance exactly 0."""
-    distances = np.zeros((len(points), features.shape[1]))
+    """A matrix of ``points`` by records, in which equal vectors are at distance exactly 0."""
+    distances = np.zeros((len(points), len(features)))
     for axis in range(points.shape[1]):
-        gaps = features[axis] - points[:, axis, None]
+        gaps = features[:, axis] - points[:, axis, None]
         distances += np.square(gaps, out=gaps)
     return distances
 
@@ -52,32 +58,10 @@ def assign(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """One row per input row and model ``k``, without a shuffle.
 
     Adds ``cluster``, the nearest centre (the lowest on ties), and the ``squared_distance`` to it.
-    Written out as columns, this many distances make methods too long for the JVM to compile, and
-    run some twenty times slower than on Arrow batches.
+    Written out as columns, this many distances make methods too long for the JVM to compile, so
+    they are taken on Arrow batches.
     """
-    require_columns(rows, list(dict.fromkeys(c for model in models for c in model.space.columns)))
-    if not models:
-        return rows.selectExpr("*", f"inline(CAST(array() AS {_MEMBERSHIPS}))")
-    inputs = shared_inputs(model.space for model in models)
-    labellers = [(model.space.encoder(inputs), model.centres) for model in models]
-    sizes = [model.k for model in models]
-
-    @F.arrow_udf(_MEMBERSHIPS)
-    def memberships(*columns: pa.Array) -> pa.Array:
-        matrix, clusters, gaps = as_matrix(columns), [], []
-        for records in slices(matrix):
-            tables = [squared_distances(centres, encode(records)) for encode, centres in labellers]
-            clusters.append(np.column_stack([table.argmin(axis=0) + 1 for table in tables]))
-            gaps.append(np.column_stack([table.min(axis=0) for table in tables]))
-        fields = {
-            "k": np.tile(sizes, matrix.shape[1]),
-            "cluster": np.concatenate(clusters, axis=None, dtype=np.int32),
-            "squared_distance": np.concatenate(gaps, axis=None),
-        }
-        entries = pa.StructArray.from_arrays(fields.values(), list(fields))
-        return pa.ListArray.from_arrays(np.arange(0, len(entries) + 1, len(sizes)), entries)
-
-    return rows.select("*", F.inline(memberships(*map(F.expr, inputs))))
+    return rows.select("*", F.inline(_memberships(rows, models)))
 
 
 def centre_table(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFrame:
@@ -92,57 +76,80 @@ def centre_table(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFra
 
 def describe_clusters(assigned: DataFrame) -> DataFrame:
     """Size, place, hours, and severity and type shares of each cluster that has rows."""
+    size = F.count("*")
     return (
         assigned.groupBy("k", "cluster")
         .agg(
-            F.expr("count(*) AS accidents"),
-            F.expr("avg(x) AS x_mean"),
-            F.expr("avg(y) AS y_mean"),
-            F.expr("stddev_samp(x) AS x_std"),
-            F.expr("stddev_samp(y) AS y_std"),
+            size.alias("accidents"),
+            percent(size, F.sum(size).over(Window.partitionBy("k"))).alias("percent"),
+            F.avg("x").alias("x_mean"),
+            F.avg("y").alias("y_mean"),
+            F.stddev_samp("x").alias("x_std"),
+            F.stddev_samp("y").alias("y_std"),
             tally("hour", HOURS).alias("hours"),
             tally("severity", SEVERITIES).alias("severities"),
             tally("collision_type", COLLISION_TYPES).alias("types"),
         )
         .withColumns(clock_centres("hours"))
-        .select(
-            "k",
-            "cluster",
-            "accidents",
-            F.expr("100D * accidents / sum(accidents) OVER (PARTITION BY k) AS percent"),
-            "x_mean",
-            "y_mean",
-            "x_std",
-            "y_std",
-            "modal_hour",
-            "circular_mean_hour",
-            tally_percents("severities").alias("severity_percents"),
-            tally_percents("types").alias("type_percents"),
-        )
+        .withColumn("severity_percents", tally_percents("severities"))
+        .withColumn("type_percents", tally_percents("types"))
+        .drop("hours", "severities", "types")
     )
 
 
 def cluster_quality(assigned: DataFrame) -> DataFrame:
     """Each model's sum of squares, its drop from the next smaller ``k``, and its cluster sizes."""
-    return (
+    per_model = (
         assigned.groupBy("k", "cluster")
-        .agg(F.expr("count(*) AS members"), F.expr("sum(squared_distance) AS wcss"))
+        .agg(F.count("*").alias("members"), F.sum("squared_distance").alias("wcss"))
         .groupBy("k")
         .agg(
-            F.expr("sum(wcss) AS wcss"),
-            F.expr("count(*) AS used_clusters"),
-            F.expr("min(members) AS min_cluster_size"),
-            F.expr("max(members) AS max_cluster_size"),
+            F.sum("wcss").alias("wcss"),
+            F.count("*").alias("used_clusters"),
+            F.min("members").alias("min_cluster_size"),
+            F.max("members").alias("max_cluster_size"),
         )
-        .selectExpr("sort_array(collect_list(struct(*))) AS models")
-        .selectExpr("models", "posexplode(models) AS (position, model)")
-        .selectExpr("model.*", "get(models, position - 1).wcss AS previous")
-        .selectExpr(
-            "k",
-            "wcss",
-            "try_divide(100 * (previous - wcss), previous) AS wcss_reduction_percent",
-            "used_clusters",
-            "min_cluster_size",
-            "max_cluster_size",
+    )
+    previous = F.get("models", F.col("position") - 1)
+    return (
+        per_model.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("models"))
+        .select("models", F.posexplode("models").alias("position", "model"))
+        .select(
+            "model.k",
+            "model.wcss",
+            wcss_reduction(F.col("model.wcss"), previous.wcss),
+            "model.used_clusters",
+            "model.min_cluster_size",
+            "model.max_cluster_size",
         )
     )
+
+
+def wcss_reduction(wcss: Column, previous: Column) -> Column:
+    """``wcss_reduction_percent``: how far the sum of squares lies below the previous one."""
+    return percent(previous - wcss, previous).alias("wcss_reduction_percent")
+
+
+def _memberships(rows: DataFrame, models: Sequence[ClusterModel]) -> Column:
+    if not models:
+        return F.array().cast(_MEMBERSHIPS)
+    inputs = shared_inputs(model.space for model in models)
+    labellers = [(model.space.encoder(inputs), model.centres) for model in models]
+    sizes = [model.k for model in models]
+
+    @F.arrow_udf(_MEMBERSHIPS)
+    def memberships(*columns: pa.Array) -> pa.Array:
+        matrix, clusters, gaps = as_matrix(columns), [], []
+        for records in slices(matrix):
+            tables = [squared_distances(centres, encode(records)) for encode, centres in labellers]
+            clusters.append(np.column_stack([table.argmin(axis=0) + 1 for table in tables]))
+            gaps.append(np.column_stack([table.min(axis=0) for table in tables]))
+        fields = {
+            "k": np.tile(sizes, len(matrix)),
+            "cluster": np.concatenate(clusters, axis=None, dtype=np.int32),
+            "squared_distance": np.concatenate(gaps, axis=None),
+        }
+        entries = pa.StructArray.from_arrays(fields.values(), list(fields))
+        return pa.ListArray.from_arrays(np.arange(0, len(entries) + 1, len(sizes)), entries)
+
+    return memberships(*input_columns(rows, inputs))

@@ -1,36 +1,60 @@
 """How table columns become a model's features.
 
-Matrices hold one feature per row and one record per column, which keeps sums over a handful of
-classes or centres running along long, contiguous rows.
+Matrices have one row per record. They are laid out column by column, as Arrow delivers them, so
+that arithmetic on a feature runs over contiguous memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
+from crashsift.functions.values import ordinal
 from crashsift.operators.encoding import flag_names
 from crashsift.operators.scaling import Scaler
+from crashsift.operators.selection import require_columns
 from crashsift.rules import SEVERITIES
 
+# Turns a matrix of inputs into a matrix of features with a last column of ones.
 Encoder = Callable[[np.ndarray], np.ndarray]
 
 COORDINATES = ("x", "y")
 
 # Clusters take the severity flags from the mildest to the gravest, classifiers alphabetically.
-CLUSTER_FEATURES = (*COORDINATES, "hour_sin", "hour_cos", *flag_names("severity", SEVERITIES))
-CLASSIFIER_FEATURES = (*CLUSTER_FEATURES[:4], *sorted(CLUSTER_FEATURES[4:]))
+_PLACE_AND_HOUR = (*COORDINATES, "hour_sin", "hour_cos")
+CLUSTER_FEATURES = (*_PLACE_AND_HOUR, *flag_names("severity", SEVERITIES))
+CLASSIFIER_FEATURES = (*_PLACE_AND_HOUR, *flag_names("severity", sorted(SEVERITIES)))
 
 # Records per matrix product, few enough for the intermediate results to stay in the CPU cache.
 SLICE_RECORDS = 1_000
 
 
-@dataclass(frozen=True)
+class Input(NamedTuple):
+    """A number that Spark hands to tasks: a column's value, or its position among ``levels``.
+
+    Positions count from 0. An unlisted value gets -1 or, if the list is ``closed``, fails the job.
+    """
+
+    column: str
+    levels: tuple[str, ...] | None = None
+    closed: bool = False
+
+    def expression(self) -> Column:
+        """The input as a column of doubles."""
+        if self.levels is None:
+            return F.col(self.column).cast("double")
+        complaint = f"column {self.column} holds a label that the model does not know"
+        unlisted = F.raise_error(complaint) if self.closed else F.lit(-1)
+        return F.coalesce(ordinal(self.column, self.levels) - 1, unlisted).cast("double")
+
+
+@dataclass(frozen=True, eq=False)
 class FeatureSpace:
-    """Numeric columns, standardized where ``scaler`` knows them, then one flag per category value."""
+    """Numeric columns, standardized where ``scaler`` knows them, then a flag per category value."""
 
     numeric: tuple[str, ...]
     scaler: Scaler
@@ -42,53 +66,47 @@ class FeatureSpace:
         return len(self.numeric) + sum(map(len, self.vocabularies.values()))
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        """The table columns that the features come from."""
-        return (*self.numeric, *self.vocabularies)
-
-    @property
-    def inputs(self) -> list[str]:
-        """The expressions that Spark hands to tasks. A category travels as one code, 0 if unknown."""
-        codes = [
-            f"double(coalesce(array_position({literal(values)}, {quoted(column)}), 0))"
-            for column, values in self.vocabularies.items()
-        ]
-        return [f"double({quoted(column)})" for column in self.numeric] + codes
-
-    def encoder(self, available: Sequence[str]) -> Encoder:
-        """A function from a matrix of the ``available`` inputs to features plus a last row of ones."""
-        places = [available.index(expression) for expression in self.inputs]
-        count = len(self.numeric)
-        return partial(
-            _encode,
-            places[:count],
-            np.array([[self.scaler.means.get(column, 0.0)] for column in self.numeric]),
-            np.array([[self.scaler.scales.get(column, 1.0)] for column in self.numeric]),
-            list(zip(places[count:], map(len, self.vocabularies.values()), strict=True)),
-        )
-
-
-def shared_inputs(spaces: Iterable[FeatureSpace]) -> list[str]:
+    def inputs(self) -> list[Input]:
+        """What tasks need to build the features. A category travels as a single number."""
+        categories = (Input(column, values) for column, values in self.vocabularies.items())
+        return [*map(Input, self.numeric), *categories]
+
+    def encoder(self, available: Sequence[Input]) -> Encoder:
+        """The encoder for matrices whose columns are the ``available`` inputs."""
+        places = [available.index(needed) for needed in self.inputs]
+        count, width = len(self.numeric), self.size + 1
+        means = np.array([self.scaler.means.get(column, 0.0) for column in self.numeric])
+        scales = np.array([self.scaler.scales.get(column, 1.0) for column in self.numeric])
+        first_flags = np.cumsum([count, *map(len, self.vocabularies.values())])[:-1]
+
+        def encode(matrix: np.ndarray) -> np.ndarray:
+            features = np.zeros((len(matrix), width), order="F")
+            features[:, :count] = (matrix[:, places[:count]] - means) / scales
+            for place, first_flag in zip(places[count:], first_flags, strict=True):
+                listed = matrix[:, place] >= 0
+                features[listed, first_flag + matrix[listed, place].astype(int)] = 1
+            features[:, -1] = 1
+            return features
+
+        return encode
+
+
+def shared_inputs(spaces: Iterable[FeatureSpace]) -> list[Input]:
     """The inputs that several models need, each only once."""
-    return list(dict.fromkeys(expression for space in spaces for expression in space.inputs))
+    return list(dict.fromkeys(needed for space in spaces for needed in space.inputs))
+
+
+def input_columns(rows: DataFrame, inputs: Sequence[Input]) -> list[Column]:
+    """The expressions of ``inputs``, after checking that ``rows`` has their columns."""
+    require_columns(rows, [needed.column for needed in inputs])
+    return [needed.expression().alias(f"input_{at}") for at, needed in enumerate(inputs)]
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns as the rows of a matrix."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+    """Arrow columns as the columns of a matrix."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
 def slices(matrix: np.ndarray, records: int = SLICE_RECORDS) -> Iterator[np.ndarray]:
     """All records of a matrix, a few at a time."""
-    return (matrix[:, start : start + records] for start in range(0, matrix.shape[1], records))
-
-
-def _encode(
-    numeric: list[int],
-    means: np.ndarray,
-    scales: np.ndarray,
-    categories: list[tuple[int, int]],
-    matrix: np.ndarray,
-) -> np.ndarray:
-    flags = [matrix[place] == np.arange(1, size + 1)[:, None] for place, size in categories]
-    return np.vstack([(matrix[numeric] - means) / scales, *flags, np.ones(matrix.shape[1])])
+    return (matrix[start : start + records] for start in range(0, len(matrix), records))

@@ -12,10 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal
-from crashsift.learning.blocks import add, row_blocks
-from crashsift.learning.classifiers import TENSORS, Classifier, label_input
-from crashsift.learning.features import Encoder, as_matrix, shared_inputs, slices
+from crashsift.learning.blocks import RowBlocks, add, row_blocks
+from crashsift.learning.classifiers import TENSORS, Classifier
+from crashsift.learning.features import (
+    Encoder,
+    Input,
+    as_matrix,
+    input_columns,
+    shared_inputs,
+    slices,
+)
 from crashsift.learning.softmax import Layers, backward, forward, losses_and_hits, targets
 from crashsift.operators.profiling import fingerprint
 from crashsift.session import cached, small_frame
@@ -23,8 +29,11 @@ from crashsift.sources.outputs import Progress
 
 SNAPSHOT_STEPS = 25
 
+# What a task needs of a model: its encoder, the place of its label among the inputs, its layers.
+_Learner = tuple[Encoder, int, Layers]
+
 _PARTIAL_SUMS = (
-    "model_name string, tensor string, i long, j long, value double, "
+    "model_name string, tensor string, i int, j int, value double, "
     "gradient double, loss double, hits double, records double"
 )
 
@@ -36,25 +45,27 @@ def gradient_step(
 
     ``loss`` and ``accuracy`` describe the model before the step. Biases have ``i`` = 0.
     """
-    inputs = _inputs(models, label) or ["0D"]
+    inputs = _inputs(models, label)
     learners = _learners(models, inputs, label)
-    names = [(model.name, TENSORS[model.family], model.layers) for model in models]
+    outlines = [(model.name, TENSORS[model.family], model.layers) for model in models]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = (_sums(learners, 0, as_matrix(batch.columns)) for batch in batches if len(batch))
+        sums = (_sums(learners, as_matrix(batch.columns)) for batch in batches if len(batch))
         if first := next(sums, None):
-            for name, (gradients, totals) in zip(names, reduce(add, sums, first), strict=True):
-                yield from _parameter_rows(*name, gradients, totals)
+            for outline, model_sums in zip(outlines, reduce(add, sums, first), strict=True):
+                yield from _parameter_rows(*outline, *model_sums)
 
+    records = F.sum("records")
+    gradient = F.sum("gradient") / records
     return (
-        rows.selectExpr(*(f"{expression} AS input_{i}" for i, expression in enumerate(inputs)))
+        rows.select(*input_columns(rows, inputs))
         .mapInArrow(partial_sums, _PARTIAL_SUMS)
-        .groupBy("model_name", "tensor", F.expr("int(i) AS i"), F.expr("int(j) AS j"))
+        .groupBy("model_name", "tensor", "i", "j")
         .agg(
-            F.expr("sum(gradient) / sum(records) AS gradient"),
-            F.expr(f"min(value) - {literal(rate)} * (sum(gradient) / sum(records)) AS new_value"),
-            F.expr("sum(loss) / sum(records) AS loss"),
-            F.expr("sum(hits) / sum(records) AS accuracy"),
+            gradient.alias("gradient"),
+            (F.min("value") - rate * gradient).alias("new_value"),
+            (F.sum("loss") / records).alias("loss"),
+            (F.sum("hits") / records).alias("accuracy"),
         )
     )
 
@@ -73,26 +84,22 @@ def descend(
     Returns the trained models, and their loss and accuracy after 0..``steps`` steps. With
     ``progress``, snapshots are kept from which a restart reaches exactly the same result.
     """
-    models, history = list(models), []
-    needed = dict.fromkeys(column for model in models for column in model.space.columns)
-    with cached(rows.select("row_id", label, *needed)) as rows:
-        data = fingerprint(rows)
-        key = (data, rate, [(model.space, model.classes, _listed(model)) for model in models])
+    inputs, models, history = _inputs(models, label), list(models), []
+    columns = dict.fromkeys(needed.column for needed in inputs)
+    with cached(rows.select("row_id", *columns)) as kept:
+        data = fingerprint(kept)
+        run = (data, rate, [(model.space, model.classes, _listed(model)) for model in models])
         if progress:
-            models, history = _restored(progress, key, models, steps)
+            models, history = _restored(progress, run, models, steps)
         if data.rows and models:
-            with row_blocks(rows, _inputs(models, label), data.rows) as blocks:
-                for step in range(len(history), steps + 1):
-                    sums = blocks.aggregate(partial(_sums, _learners(models, blocks.inputs, label)))
-                    history.append([(totals[:2] / data.rows).tolist() for _, totals in sums])
-                    if step == steps:
-                        break
-                    models = [
-                        _moved(model, gradients, rate / data.rows)
-                        for model, (gradients, _) in zip(models, sums, strict=True)
-                    ]
+            with row_blocks(kept, inputs, data.rows) as blocks:
+                while len(history) < steps:
+                    models, figures = _step(blocks, models, rate, label)
+                    history.append(figures)
                     if progress and len(history) % SNAPSHOT_STEPS == 0:
-                        progress.record((key, len(history)), [list(map(_listed, models)), history])
+                        progress.record((run, len(history)), [list(map(_listed, models)), history])
+                _, final_figures = _step(blocks, models, rate, label)
+                history.append(final_figures)
     curve = [
         (model.name, step, *figures[position])
         for position, model in enumerate(models)
@@ -102,15 +109,32 @@ def descend(
     return models, small_frame(rows.sparkSession, curve, schema)
 
 
+def _step(
+    blocks: RowBlocks, models: list[Classifier], rate: float, label: str
+) -> tuple[list[Classifier], list[list[float]]]:
+    """The models after one step, and the loss and accuracy of each before it."""
+    learners = _learners(models, blocks.inputs, label)
+    sums = blocks.aggregate(lambda _, matrix: _sums(learners, matrix))
+    moved, figures = [], []
+    for model, (gradients, (loss, hits, records)) in zip(models, sums, strict=True):
+        moves = [-rate * gradient / records for gradient in gradients]
+        moved.append(replace(model, layers=add(list(model.layers), moves)))
+        figures.append([loss / records, hits / records])
+    return moved, figures
+
+
 def _restored(
-    progress: Progress, key: object, models: list[Classifier], steps: int
+    progress: Progress, run: object, models: list[Classifier], steps: int
 ) -> tuple[list[Classifier], list]:
     """The models and history of the latest snapshot, or the starting point if there is none."""
     for step in range(steps - steps % SNAPSHOT_STEPS, 0, -SNAPSHOT_STEPS):
-        if snapshot := progress.recall((key, step)):
+        if snapshot := progress.recall((run, step)):
             saved_layers, history = snapshot
-            pairs = zip(models, saved_layers, strict=True)
-            return [replace(m, layers=list(map(np.array, layers))) for m, layers in pairs], history
+            restored = [
+                replace(model, layers=list(map(np.array, layers)))
+                for model, layers in zip(models, saved_layers, strict=True)
+            ]
+            return restored, history
     return models, []
 
 
@@ -118,34 +142,31 @@ def _listed(model: Classifier) -> list:
     return [layer.tolist() for layer in model.layers]
 
 
-def _moved(model: Classifier, gradients: Layers, factor: float) -> Classifier:
-    pairs = zip(model.layers, gradients, strict=True)
-    return replace(model, layers=[layer - factor * gradient for layer, gradient in pairs])
+def _label(model: Classifier, label: str) -> Input:
+    return Input(label, model.classes, closed=True)
 
 
-def _inputs(models: Sequence[Classifier], label: str) -> list[str]:
-    labels = dict.fromkeys(label_input(label, model.classes) for model in models)
+def _inputs(models: Sequence[Classifier], label: str) -> list[Input]:
+    labels = dict.fromkeys(_label(model, label) for model in models)
     return [*shared_inputs(model.space for model in models), *labels]
 
 
-def _learners(
-    models: Sequence[Classifier], inputs: list[str], label: str
-) -> list[tuple[Encoder, int, Layers]]:
+def _learners(models: Sequence[Classifier], inputs: list[Input], label: str) -> list[_Learner]:
     return [
-        (model.space.encoder(inputs), inputs.index(label_input(label, model.classes)), model.layers)
+        (model.space.encoder(inputs), inputs.index(_label(model, label)), model.layers)
         for model in models
     ]
 
 
-def _sums(learners: list[tuple[Encoder, int, Layers]], _: int, matrix: np.ndarray) -> list:
+def _sums(learners: list[_Learner], matrix: np.ndarray) -> list:
     """For each model, its layers' summed gradients, and its summed loss, hits and records."""
 
-    def over(encode: Encoder, label_row: int, layers: Layers, records: np.ndarray) -> list:
-        labels = records[label_row].astype(int)
+    def over(encode: Encoder, label_place: int, layers: Layers, records: np.ndarray) -> list:
+        labels = records[:, label_place].astype(int)
         signals, probabilities = forward(layers, encode(records))
-        totals = np.append(losses_and_hits(probabilities, labels).sum(axis=1), len(labels))
-        probabilities -= targets(labels, len(probabilities))
-        return [backward(layers, signals, probabilities), totals]
+        totals = np.append(losses_and_hits(probabilities, labels).sum(axis=1), len(records))
+        errors = probabilities - targets(labels, probabilities.shape[1])
+        return [backward(layers, signals, errors), totals]
 
     return [reduce(add, map(partial(over, *learner), slices(matrix))) for learner in learners]
 
@@ -153,9 +174,10 @@ def _sums(learners: list[tuple[Encoder, int, Layers]], _: int, matrix: np.ndarra
 def _parameter_rows(
     model_name: str, tensors: list, layers: Layers, gradients: Layers, totals: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    loss, hits, records = totals
     for (weights, bias), layer, gradient in zip(tensors, layers, gradients, strict=True):
-        j, i = np.indices(layer.shape).reshape(2, -1)
-        is_bias = i == layer.shape[1] - 1
+        i, j = np.indices(layer.shape, np.int32).reshape(2, -1)
+        is_bias = i == len(layer) - 1
         yield pa.record_batch(
             {
                 "model_name": [model_name] * layer.size,
@@ -164,8 +186,8 @@ def _parameter_rows(
                 "j": j,
                 "value": layer.ravel(),
                 "gradient": gradient.ravel(),
-                "loss": np.full(layer.size, totals[0]),
-                "hits": np.full(layer.size, totals[1]),
-                "records": np.full(layer.size, totals[2]),
+                "loss": np.full(layer.size, loss),
+                "hits": np.full(layer.size, hits),
+                "records": np.full(layer.size, records),
             }
         )

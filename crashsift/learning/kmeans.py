@@ -3,22 +3,35 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-
-from crashsift.learning.blocks import RowBlocks, add
-from crashsift.learning.clusters import ClusterModel, squared_distances
-from crashsift.learning.features import Encoder, FeatureSpace, slices
+from pyspark.sql import DataFrame
+
+from crashsift.errors import InputError
+from crashsift.learning.blocks import RowBlocks, row_blocks
+from crashsift.learning.clusters import ClusterModel
+from crashsift.learning.features import Encoder, FeatureSpace, shared_inputs, slices
+from crashsift.learning.seeding import spread_seeds
+from crashsift.operators.splitting import random_share
 from crashsift.rules import SEED
 
 STARTS = 20
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
+# On a large table the starts first settle on this share of the rows, kept within these sizes.
+PILOT_SHARE = 1 / 16
+LEAST_PILOT_ROWS = 20_000
+MOST_PILOT_ROWS = 2_000_000
+
 # Squared distances this close are a tie, which goes to the centre with the lower number.
 _TIE = 1e-12
 
+# Distances per matrix product, few enough to stay in the CPU cache.
+_SLICE_DISTANCES = 60_000
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -30,30 +43,62 @@ class Clustering:
     wcss: np.ndarray
 
 
+class _Members(NamedTuple):
+    """For each centre, its members' summed features, their number and their summed squares."""
+
+    sums: np.ndarray
+    sizes: np.ndarray
+    squares: np.ndarray
+
+    def means(self, centres: np.ndarray) -> np.ndarray:
+        """The members' means; a centre without members stays."""
+        sizes = self.sizes[:, None]
+        return np.divide(self.sums, sizes, out=centres.copy(), where=sizes > 0)
+
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        """The members' summed squared distances to their centres."""
+        towards = (centres * (self.sizes[:, None] * centres - 2 * self.sums)).sum(axis=1)
+        return np.maximum(self.squares + towards, 0)
+
+    def mean_variance(self) -> float:
+        """The mean of the features' population variances over all rows."""
+        size = self.sizes.sum()
+        total = self.squares.sum() / size - np.square(self.sums.sum(axis=0) / size).sum()
+        return max(total, 0) / self.sums.shape[1]
+
+
 def fit_kmeans(
-    blocks: RowBlocks,
+    rows: DataFrame,
+    row_count: int,
     spaces: Sequence[FeatureSpace],
     cluster_counts: Sequence[int],
     *,
     starts: int = STARTS,
     seed: int = SEED,
-) -> list[list[Clustering]]:
-    """For each space, the best of ``starts`` fits for each k, with the largest cluster first.
+) -> list[Clustering]:
+    """For each space and k, the best of ``starts`` fits, with the largest cluster first.
 
-    A k above the number of distinct feature vectors is left out.
+    A k above the number of distinct feature vectors is left out. Every start is seeded from all
+    rows and ends settled on all rows. In between, a pilot on a share of a large table moves the
+    centres most of the way, which saves most of the full passes.
     """
-    seeds = _spread_seeds(blocks, spaces, max(cluster_counts), starts, seed)
-    candidates = [
-        ClusterModel(space, start[:k])
-        for space, space_seeds in zip(spaces, seeds, strict=True)
-        for k in sorted(cluster_counts)
-        if k <= space_seeds.shape[1]
-        for start in space_seeds[: 1 if k == 1 else starts]
-    ]
-    rivals = {id(space): defaultdict(list) for space in spaces}
-    for clustering in settle(blocks, candidates):
-        rivals[id(clustering.model.space)][clustering.model.k].append(clustering)
-    return [[_best(fits) for fits in rivals[id(space)].values()] for space in spaces]
+    if min(cluster_counts, default=0) < 1:
+        raise InputError("a model needs at least one cluster")
+    if not row_count:
+        return []
+    inputs = shared_inputs(spaces)
+    pilot_rows = min(int(row_count * PILOT_SHARE), MOST_PILOT_ROWS)
+    with row_blocks(rows, inputs, row_count) as blocks:
+        models = _starting_models(blocks, spaces, cluster_counts, starts, seed)
+        if pilot_rows >= LEAST_PILOT_ROWS:
+            share = random_share(rows, pilot_rows / row_count, seed=seed)
+            with row_blocks(share, inputs, pilot_rows) as pilot:
+                models = [fit.model for fit in settle(pilot, models)]
+        fits = settle(blocks, models)
+    rivals = defaultdict(list)
+    for fit in fits:
+        rivals[fit.model.space, fit.model.k].append(fit)
+    return [_largest_first(min(each, key=_shortfall)) for each in rivals.values()]
 
 
 def settle(
@@ -68,112 +113,88 @@ def settle(
     A model is settled once its squared movements sum to at most ``tolerance`` times the features'
     mean variance. The next pass then only measures it.
     """
-    running = {number: (model, False) for number, model in enumerate(models)}
-    settled, iterations = {}, 0
+    running, settled, results = dict(enumerate(models)), set(), {}
+    iterations = 0
     while running:
-        measured = _measure(blocks, {number: model for number, (model, _) in running.items()})
-        for number, moments in measured.items():
-            model, is_final = running.pop(number)
-            sums, sizes, squares = moments[:, :-2], moments[:, -2], moments[:, -1]
-            means = np.divide(sums, sizes[:, None], model.centres.copy(), where=sizes[:, None] > 0)
-            movements = np.square(means - model.centres).sum(axis=1)
-            if is_final:
-                spreads = np.maximum(squares - sizes * np.square(means).sum(axis=1), 0)
-                wcss = spreads + sizes * movements
-                settled[number] = Clustering(model, iterations, sizes.astype(np.int64), wcss)
+        for number, members in _gather_members(blocks, running).items():
+            model = running.pop(number)
+            if number in settled:
+                wcss = members.squared_distances(model.centres)
+                results[number] = Clustering(model, iterations, members.sizes.astype(int), wcss)
                 continue
-            total_variance = (squares.sum() - np.square(sums.sum(axis=0)).sum() / sizes.sum()) / sizes.sum()
-            is_still = movements.sum() <= tolerance * max(total_variance, 0) / model.space.size
-            is_final = is_still or iterations + 1 >= max_iterations
-            running[number] = (ClusterModel(model.space, means), is_final)
+            means = members.means(model.centres)
+            movement = np.square(means - model.centres).sum()
+            if movement <= tolerance * members.mean_variance() or iterations + 1 >= max_iterations:
+                settled.add(number)
+            running[number] = ClusterModel(model.space, means)
         iterations += 1
-    return [settled[number] for number in range(len(models))]
+    return [results[number] for number in range(len(models))]
 
 
-def _best(fits: Sequence[Clustering]) -> Clustering:
-    best = min(fits, key=lambda fit: (not fit.sizes.all(), fit.wcss.sum()))
-    centres = best.model.centres
-    order = sorted(range(len(centres)), key=lambda i: (-best.sizes[i], centres[i].tolist()))
-    model = ClusterModel(best.model.space, centres[order])
-    return Clustering(model, best.iterations, best.sizes[order], best.wcss[order])
-
-
-def _measure(blocks: RowBlocks, models: dict[int, ClusterModel]) -> dict[int, np.ndarray]:
-    """For each model and centre: its members' summed features, their count, their summed squares."""
-    alike = defaultdict(lambda: defaultdict(list))
-    for number, model in models.items():
-        alike[id(model.space)][model.k].append(number)
-    groups = [list(by_k.values()) for by_k in alike.values()]
-    work = [
-        (
-            models[stacks[0][0]].space.encoder(blocks.inputs),
-            [np.stack([models[number].centres for number in stack]) for stack in stacks],
-        )
-        for stacks in groups
+def _starting_models(
+    blocks: RowBlocks, spaces: Sequence[FeatureSpace], counts: Sequence[int], starts: int, seed: int
+) -> list[ClusterModel]:
+    """A single cluster ends at the mean from anywhere, so it gets a single start."""
+    all_seeds = spread_seeds(blocks, spaces, max(counts), starts, seed)
+    return [
+        ClusterModel(space, start[:k])
+        for space, seeds in zip(spaces, all_seeds, strict=True)
+        for k in sorted(counts)
+        for start in (seeds[:1] if k == 1 else seeds)
+        if k <= len(start)
     ]
-    numbers = [number for stacks in groups for stack in stacks for number in stack]
-    sums = blocks.aggregate(partial(_block_moments, work))
-    return dict(zip(numbers, (each for space in sums for stack in space for each in stack), strict=True))
 
 
-def _block_moments(work: list[tuple[Encoder, list]], _: int, matrix: np.ndarray) -> list:
-    def over(encode: Encoder, stacks: list[np.ndarray], records: np.ndarray) -> list:
-        features = encode(records)
-        summands = np.vstack([features, np.square(features[:-1]).sum(axis=0)]).T
-        return [_nearest_flags(centres, features) @ summands for centres in stacks]
+def _shortfall(fit: Clustering) -> tuple[bool, float]:
+    return not fit.sizes.all(), fit.wcss.sum()
 
-    return [reduce(add, map(partial(over, *job), slices(matrix))) for job in work]
 
+def _largest_first(fit: Clustering) -> Clustering:
+    centres = fit.model.centres
+    order = sorted(range(fit.model.k), key=lambda at: (-fit.sizes[at], centres[at].tolist()))
+    model = ClusterModel(fit.model.space, centres[order])
+    return Clustering(model, fit.iterations, fit.sizes[order], fit.wcss[order])
 
-def _nearest_flags(centres: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """0/1 memberships by model, centre and record. |c|^2 - 2 c.x ranks centres as distance does."""
-    weights = np.concatenate([-2 * centres, np.square(centres).sum(axis=2, keepdims=True)], axis=2)
-    scores = weights @ features
-    nearest = scores <= scores.min(axis=1, keepdims=True) + _TIE
-    unclaimed = ~nearest[:, 0]
-    for centre in range(1, centres.shape[1]):
-        nearest[:, centre] &= unclaimed
-        unclaimed ^= nearest[:, centre]
-    scores[:] = nearest
-    return scores
 
+def _gather_members(blocks: RowBlocks, models: dict[int, ClusterModel]) -> dict[int, _Members]:
+    """One pass for all models. Those of one space and k are stacked into one matrix product."""
+    stacks = defaultdict(lambda: defaultdict(dict))
+    for number, model in models.items():
+        stacks[model.space][model.k][number] = model.centres
+    work = [
+        (space.encoder(blocks.inputs), [np.array(list(stack.values())) for stack in by_k.values()])
+        for space, by_k in stacks.items()
+    ]
+    numbers = (number for by_k in stacks.values() for stack in by_k.values() for number in stack)
+    totals = (total for stack in blocks.aggregate(partial(_sum_members, work)) for total in stack)
+    return {
+        number: _Members(total[:, :-2], total[:, -2], total[:, -1])
+        for number, total in zip(numbers, totals, strict=True)
+    }
 
-def _spread_seeds(
-    blocks: RowBlocks, spaces: Sequence[FeatureSpace], count: int, starts: int, seed: int
-) -> list[np.ndarray]:
-    """K-means++ seeds by space, start and centre, as many as the distinct vectors allow.
 
-    Each pass draws one more seed per start, with chances in proportion to the squared distance from
-    the seeds so far. The first k seeds of a start are thus a k-means++ start for every k.
-    """
-    encoders = [space.encoder(blocks.inputs) for space in spaces]
-    seeds = [np.empty((starts, 0, space.size)) for space in spaces]
-    for step in range(count):
-        draws = blocks.aggregate(partial(_draw, encoders, seeds, (seed, step)), _higher_bids)
-        seeds = [
-            np.concatenate([known, draw[:, None, :-1]], axis=1) if draw[:, -1].all() else known
-            for known, draw in zip(seeds, draws, strict=True)
-        ]
-    return seeds
-
-
-def _draw(
-    encoders: list[Encoder], seeds: list[np.ndarray], seed: tuple, block: int, matrix: np.ndarray
+def _sum_members(
+    work: list[tuple[Encoder, list[np.ndarray]]], _block: int, matrix: np.ndarray
 ) -> list[np.ndarray]:
-    """Each record bids its weight over an exponential variate; the highest bid is a weighted draw."""
-    random = np.random.default_rng([*seed, block])
-
-    def winners(records: np.ndarray) -> list[np.ndarray]:
-        waits, found = random.standard_exponential((len(seeds[0]), records.shape[1])), []
-        for encode, known in zip(encoders, seeds, strict=True):
-            features = encode(records)[:-1]
-            distances = [squared_distances(points, features) for points in known.swapaxes(0, 1)]
-            bids = (reduce(np.minimum, distances) if distances else 1) / waits
-            found.append(np.column_stack([features[:, bids.argmax(axis=1)].T, bids.max(axis=1)]))
-        return found
-
-    return reduce(_higher_bids, map(winners, slices(matrix)))
-
-
-def _higher_bids(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-    return [np.where(a[:, -1:] >= b[:, -1:], a, b) for a, b in zip(first, second, strict=True)]
+    totals = []
+    for encode, stacks in work:
+        features = encode(matrix)
+        summands = np.column_stack([features, np.square(features[:, :-1]).sum(axis=1)])
+        totals += [_sum_by_nearest(centres, summands) for centres in stacks]
+    return totals
+
+
+def _sum_by_nearest(centres: np.ndarray, summands: np.ndarray) -> np.ndarray:
+    """By model and centre, the sum of the rows (x, 1, |x|^2) that are nearest to it."""
+    models, k, _ = centres.shape
+    points = centres.swapaxes(0, 1).reshape(k * models, -1)
+    # |x - c|^2 is -2 c.x + |c|^2 + |x|^2, and the last term is the same for every centre.
+    weights = np.column_stack([-2 * points, np.square(points).sum(axis=1)])
+    total = np.zeros((k * models, summands.shape[1]))
+    for records in slices(summands, max(1, _SLICE_DISTANCES // len(points))):
+        distances = (weights @ records[:, :-1].T).reshape(k, -1)
+        is_nearest = distances <= distances.min(axis=0) + _TIE
+        if np.count_nonzero(is_nearest) > models * len(records):
+            is_nearest = is_nearest.argmax(axis=0) == np.arange(k)[:, None]
+        total += is_nearest.reshape(k * models, -1).astype(float) @ records
+    return total.reshape(k, models, -1).swapaxes(0, 1)

@@ -4,6 +4,7 @@ Spark ML's evaluator uses squared distances, which gives a different number; thi
 proper, with Euclidean distances. Its cost grows with the square of the rows, hence the sample.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.values import shuffle_key
+from crashsift.errors import InputError
 from crashsift.learning.clusters import ClusterModel, squared_distances
-from crashsift.learning.features import as_matrix, shared_inputs
+from crashsift.learning.features import as_matrix, input_columns, shared_inputs, slices
+from crashsift.operators.splitting import random_sample
 from crashsift.rules import SEED
 
 SAMPLE_ROWS = 3_000
@@ -35,50 +37,45 @@ def sampled_silhouettes(
 ) -> DataFrame:
     """One row per model: its position as ``model_no``, ``k``, ``sample_rows`` and ``silhouette``.
 
-    The sample is the rows with the lowest seeded hash. The silhouette is null when the sample has
-    fewer than two clusters.
+    The silhouette is null when the sample has fewer than two clusters.
     """
-    if sample_rows > MOST_SAMPLE_ROWS:
-        raise ValueError(f"the sample may have at most {MOST_SAMPLE_ROWS:,} rows")
-    inputs = shared_inputs(model.space for model in models) or ["0D"]
-    keyed = rows.select(
-        shuffle_key(id_column, seed, "sample").alias("key"),
-        *(F.expr(f"{expression} AS input_{i}") for i, expression in enumerate(inputs)),
-    )
-    sample = as_matrix(keyed.orderBy("key").limit(sample_rows).toArrow().columns[1:])
-    size = sample.shape[1]
+    if not 0 < sample_rows <= MOST_SAMPLE_ROWS:
+        raise InputError(f"the sample must have from 1 to {MOST_SAMPLE_ROWS:,} rows")
+    inputs = shared_inputs(model.space for model in models)
+    needed = rows.select(id_column, *input_columns(rows, inputs))
+    drawn = random_sample(needed, sample_rows, id_column=id_column, seed=seed)
+    sample = as_matrix(drawn.toArrow().columns[1:])
+    shares = max(1, math.ceil(len(sample) / _ROWS_PER_TASK))
     labellers = [(model.space.encoder(inputs), model.centres) for model in models]
 
     def score_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            share = np.arange(start, min(start + _ROWS_PER_TASK, size))
+        for share in (share for batch in batches for share in batch["id"].to_pylist()):
+            positions = np.arange(share, len(sample), shares)
             for number, (encode, centres) in enumerate(labellers):
-                total = _summed_scores(encode(sample)[:-1], centres, share)
-                yield pa.record_batch(
-                    {"model_no": [number], "k": [len(centres)], "total": pa.array([total], "double")}
-                )
+                total = pa.array([_summed_scores(encode(sample), centres, positions)], pa.float64())
+                yield pa.record_batch({"model_no": [number], "k": [len(centres)], "total": total})
 
-    starts = range(0, max(size, 1), _ROWS_PER_TASK)
+    size = F.lit(len(sample)).cast("long")
     return (
-        rows.sparkSession.range(starts.start, starts.stop, starts.step, len(starts))
+        rows.sparkSession.range(0, shares, numPartitions=shares)
         .mapInArrow(score_shares, "model_no long, k long, total double")
         .groupBy("model_no", "k")
-        .agg(F.expr(f"{size}L AS sample_rows"), F.expr(f"try_divide(sum(total), {size}) AS silhouette"))
+        .agg(size.alias("sample_rows"), F.try_divide(F.sum("total"), size).alias("silhouette"))
     )
 
 
-def _summed_scores(features: np.ndarray, centres: np.ndarray, share: np.ndarray) -> float | None:
-    """The sum of the silhouettes of the sample's records at the positions ``share``."""
+def _summed_scores(features: np.ndarray, centres: np.ndarray, scored: np.ndarray) -> float | None:
+    """The sum of the silhouettes of the sample's records at the positions ``scored``."""
     nearest = squared_distances(centres, features).argmin(axis=0)
     used, clusters, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
     if len(used) < 2:
         return None
     members = np.eye(len(used))[clusters]
-    steps = np.array_split(share, range(_ROWS_PER_STEP, len(share), _ROWS_PER_STEP))
-    sums = np.vstack([np.sqrt(squared_distances(features.T[at], features)) @ members for at in steps])
-    own, peers = members[share] > 0, sizes[clusters[share]] - 1
-    inside = sums[own] / np.maximum(peers, 1)
-    outside = np.where(own, np.inf, sums / sizes).min(axis=1)
+    steps = slices(features[scored, :-1], _ROWS_PER_STEP)
+    sums = np.vstack([np.sqrt(squared_distances(points, features)) @ members for points in steps])
+    is_own, peers = members[scored] > 0, sizes[clusters[scored]] - 1
+    inside = sums[is_own] / np.maximum(peers, 1)
+    outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
     wider = np.maximum(inside, outside)
     counted = (peers > 0) & (wider > 0)
     return float(((outside - inside)[counted] / wider[counted]).sum())

@@ -1,7 +1,7 @@
 """The arithmetic of a softmax classifier with any number of ReLU layers, none included.
 
-A layer is a matrix of units by inputs whose last column is the bias. Leading axes stack several
-models of the same shape.
+A layer is a matrix of inputs by units whose last row is the bias, so whatever it receives ends in
+a column of ones. Leading axes stack several models of the same shape.
 """
 
 from collections.abc import Sequence
@@ -18,10 +18,10 @@ _LINEAR_DEVIATION = 0.01
 def initial_layers(
     features: int, hidden_size: int | None, classes: int, random: np.random.Generator
 ) -> list[np.ndarray]:
-    """Normal weights and zero biases: variance 2 / inputs for a network, small for a linear model."""
+    """Zero biases and normal weights: small if linear, of variance 2 / inputs in a network."""
 
     def layer(inputs: int, units: int, deviation: float) -> np.ndarray:
-        return np.hstack([random.normal(0, deviation, (units, inputs)), np.zeros((units, 1))])
+        return np.vstack([random.normal(0, deviation, (inputs, units)), np.zeros(units)])
 
     if hidden_size is None:
         return [layer(features, classes, _LINEAR_DEVIATION)]
@@ -33,35 +33,36 @@ def forward(layers: Layers, features: np.ndarray) -> tuple[list[np.ndarray], np.
     """What each layer receives, and the class probabilities, which stay finite for any score."""
     signals = [features]
     for layer in layers[:-1]:
-        hidden = np.empty((*layer.shape[:-2], layer.shape[-2] + 1, features.shape[-1]), layer.dtype)
-        hidden[..., -1, :] = 1
-        np.matmul(layer, signals[-1], out=hidden[..., :-1, :])
-        signals.append(np.maximum(hidden, 0, out=hidden))
-    scores = layers[-1] @ signals[-1]
+        shape = (features.shape[-2], layer.shape[-1] + 1)
+        hidden = np.ones(layer.shape[:-2] + shape, layer.dtype)
+        np.matmul(signals[-1], layer, out=hidden[..., :-1])
+        signals.append(np.maximum(hidden, np.zeros(shape, layer.dtype), out=hidden))
+    # With one row per class, the sums over a handful of classes run along contiguous records.
+    scores = layers[-1].mT @ signals[-1].mT
     scores -= scores.max(axis=-2, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=-2, keepdims=True)
-    return signals, scores
+    return signals, scores.mT
 
 
 def backward(layers: Layers, signals: Layers, errors: np.ndarray) -> list[np.ndarray]:
     """Each layer's gradient, summed over the records, for the given errors of the class scores."""
-    gradients = [errors @ signals[-1].mT]
+    gradients = [signals[-1].mT @ errors]
     for depth in range(len(layers) - 1, 0, -1):
-        errors = layers[depth].mT @ errors
+        errors = errors @ layers[depth].mT
         errors *= signals[depth] > 0
-        errors = errors[..., :-1, :]
-        gradients.insert(0, errors @ signals[depth - 1].mT)
+        errors = errors[..., :-1]
+        gradients.insert(0, signals[depth - 1].mT @ errors)
     return gradients
 
 
 def targets(labels: np.ndarray, classes: int) -> np.ndarray:
-    """One-hot targets in the shape of the probabilities."""
-    return labels[..., None, :] == np.arange(classes)[:, None]
+    """One-hot targets, in the shape and memory order of the probabilities."""
+    return (labels[..., None, :] == np.arange(classes)[:, None]).mT
 
 
 def losses_and_hits(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each record's clipped cross-entropy, and whether its first most probable class is right."""
-    chances = np.take_along_axis(probabilities, labels[..., None, :], axis=-2)[..., 0, :]
-    clipped = np.clip(chances, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN, dtype=float)
-    return np.array([-np.log(clipped), probabilities.argmax(axis=-2) == labels])
+    chances = (probabilities * targets(labels, probabilities.shape[-1])).sum(axis=-1, dtype=float)
+    losses = -np.log(chances.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
+    return np.array([losses, probabilities.argmax(axis=-1) == labels])

@@ -3,6 +3,9 @@
 The counted column has a closed list of levels, so each table is one combining aggregation into
 tallies, and levels that never occur keep their zeros. Rows without a group or a value are left out.
 Values outside the list get no cell, but they do count towards their group's total.
+
+Where the rows are counts themselves, ``weight`` names the column that holds them. Many tables can
+then be derived from one pass over the reports.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,88 +13,96 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
-from crashsift.functions.tallies import tally
-from crashsift.functions.values import correlation, level_at, one_of, percent
+from crashsift.functions.tallies import rows_where, tally
+from crashsift.functions.values import correlation, level_at, percent
 from crashsift.rules import COLLISION_TYPES
+from crashsift.session import one_row
 
 
 def frequency_table(
-    rows: DataFrame, column: str = "collision_type", levels: Sequence = COLLISION_TYPES
+    rows: DataFrame,
+    column: str = "collision_type",
+    levels: Sequence = COLLISION_TYPES,
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per level that occurs: its count, percentage and rank, ties in the levels' order."""
+
+    def entry(count: Column, position: Column) -> Column:
+        return F.struct(-count, position.alias("position"), count.alias("accidents"))
+
+    ranked = F.sort_array(F.transform("counts", entry))
     return (
-        rows.agg(*_total_and_counts(column, levels))
-        .selectExpr("*", "posexplode(counts) AS (position, accidents)")
-        .where("accidents > 0")
+        rows.agg(*_total_and_counts(column, levels, weight))
+        .select("total", F.posexplode(ranked).alias("place", "entry"))
         .select(
-            level_at("position", levels).alias(column),
-            "accidents",
-            percent("accidents", "total").alias("percent"),
-            F.expr(
-                """size(filter(counts, (n, i) -> n > accidents OR n = accidents AND i <= position))
-                   AS frequency_rank"""
-            ),
+            level_at(F.col("entry.position"), levels).alias(column),
+            "entry.accidents",
+            percent("entry.accidents", "total").alias("percent"),
+            (F.col("place") + 1).alias("frequency_rank"),
         )
-        .sortWithinPartitions("frequency_rank")
+        .where(F.col("accidents") > 0)
     )
 
 
 def crosstab(
-    rows: DataFrame, by: str, column: str, levels: Sequence, *, by_levels: Sequence | None = None
+    rows: DataFrame,
+    by: str,
+    column: str,
+    levels: Sequence,
+    *,
+    by_levels: Sequence | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and level, with its count and its percentage of the group.
 
     With ``by_levels`` exactly those groups appear; one without rows has null percentages.
     """
+    cells = F.arrays_zip(F.lit(list(levels)), "counts")
     return (
-        _tallies_by(rows, by, column, levels, by_levels)
-        .selectExpr(quoted(by), "total", "posexplode(counts) AS (position, accidents)")
-        .select(
-            quoted(by),
-            level_at("position", levels).alias(column),
-            "accidents",
-            percent("accidents", "total").alias("percent"),
-        )
+        _tallies_by(rows, by, column, levels, by_levels, weight)
+        .select(by, "total", F.inline(cells).alias(column, "accidents"))
+        .select(by, column, "accidents", percent("accidents", "total").alias("percent"))
     )
 
 
-def percent_table(rows: DataFrame, by: str, column: str, headings: Mapping[object, str]) -> DataFrame:
+def percent_table(
+    rows: DataFrame,
+    by: str,
+    column: str,
+    headings: Mapping[object, str],
+    *,
+    weight: str | None = None,
+) -> DataFrame:
     """The wide form of `crosstab`: one row per group, one percentage column per level."""
-    return _tallies_by(rows, by, column, list(headings)).selectExpr(
-        quoted(by),
-        *(
-            f"100D * counts[{position}] / total AS {quoted(heading)}"
-            for position, heading in enumerate(headings.values())
-        ),
+    percents = (
+        percent(F.get("counts", position), "total").alias(heading)
+        for position, heading in enumerate(headings.values())
     )
+    return _tallies_by(rows, by, column, list(headings), None, weight).select(by, *percents)
 
 
-def composition(rows: DataFrame, by: Sequence[str], dimensions: Mapping[str, Sequence]) -> DataFrame:
+def composition(
+    rows: DataFrame, by: Sequence[str], dimensions: Mapping[str, Sequence]
+) -> DataFrame:
     """Several crosstabs of the same groups from one pass, stacked by ``dimension``."""
     tallies = (
         F.struct(
-            F.expr(f"{literal(column)} AS dimension"),
-            F.expr(f"{literal(map(str, levels))} AS categories"),
-            F.expr(f"count({quoted(column)}) AS total"),
-            tally(column, levels).alias("counts"),
+            F.lit(column).alias("dimension"),
+            F.lit([str(level) for level in levels]).alias("categories"),
+            *_total_and_counts(column, levels),
         )
         for column, levels in dimensions.items()
     )
-    keys = list(map(quoted, by))
+    cells = F.inline(F.arrays_zip("categories", "counts")).alias("category", "accidents")
     return (
-        rows.dropna(subset=keys)
-        .groupBy(*keys)
+        rows.dropna(subset=list(by))
+        .groupBy(*by)
         .agg(F.array(*tallies).alias("tallies"))
-        .selectExpr(*keys, "inline(tallies)")
-        .selectExpr("*", "posexplode(counts) AS (position, accidents)")
-        .selectExpr(
-            *keys,
-            "dimension",
-            "categories[position] AS category",
-            "accidents",
-            "try_divide(100D * accidents, total) AS percent",
-        )
+        .select(*by, F.inline("tallies"))
+        .select(*by, "dimension", cells, "total")
+        .withColumn("percent", percent("accidents", "total"))
+        .drop("total")
     )
 
 
@@ -102,28 +113,25 @@ def count_correlations(
     over: str,
     *,
     over_levels: Sequence | None = None,
-    prefix: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The correlation matrix of the levels' counts across the values of ``over``, in long form.
 
     ``over_levels`` makes values without rows count as zeros. The result has one row per cell
-    (``<prefix>_a``, ``<prefix>_b``); a cell is null when either series of counts is constant.
+    (``<column>_a``, ``<column>_b``); a cell is null when either series of counts is constant.
     """
-    size, prefix = len(levels), prefix or column
-    series = _tallies_by(rows, over, column, levels, over_levels)
-    # Aggregates skip the extra null tally, which keeps the matrix complete when there are no rows.
-    blank = rows.sparkSession.sql("SELECT CAST(NULL AS array<bigint>) AS counts")
+    series = _tallies_by(rows, over, column, levels, over_levels, weight).select("counts")
+    # Aggregates skip this tally of nulls, which keeps the matrix complete when there are no rows.
+    blank = one_row(rows.sparkSession).select(F.array_repeat(F.lit(None), len(levels)))
     return (
-        series.select("counts")
-        .union(blank)
-        .selectExpr("counts", f"explode(sequence(0, {size * size - 1})) AS cell")
-        .selectExpr(f"int(cell DIV {size}) AS a", f"cell % {size} AS b", "counts")
-        .selectExpr("a", "b", "counts[a] AS count_a", "counts[b] AS count_b")
+        series.union(blank)
+        .select("counts", F.posexplode("counts").alias("a", "count_a"))
+        .select("a", "count_a", F.posexplode("counts").alias("b", "count_b"))
         .groupBy("a", "b")
         .agg(correlation("count_a", "count_b").alias("correlation"))
         .select(
-            level_at("a", levels).alias(f"{prefix}_a"),
-            level_at("b", levels).alias(f"{prefix}_b"),
+            level_at("a", levels).alias(f"{column}_a"),
+            level_at("b", levels).alias(f"{column}_b"),
             "correlation",
         )
     )
@@ -133,23 +141,29 @@ def stack_columns(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str], name: str
 ) -> DataFrame:
     """One row per filled cell of ``columns``: the column's ``name`` and its ``value`` as text."""
-    pairs = ", ".join(f"{literal(column)}, string({quoted(column)})" for column in columns)
-    stacked = f"stack({len(columns)}, {pairs}) AS ({quoted(name)}, value)"
-    return rows.selectExpr(stacked, *map(quoted, keep)).where("value IS NOT NULL")
+    as_text = rows.withColumns({column: F.col(column).cast("string") for column in columns})
+    return as_text.unpivot(list(keep), list(columns), name, "value").where(F.isnotnull("value"))
 
 
-def _total_and_counts(column: str, levels: Sequence) -> list[Column]:
-    return [F.expr(f"count({quoted(column)}) AS total"), tally(column, levels).alias("counts")]
+def _total_and_counts(column: str, levels: Sequence, weight: str | None = None) -> list[Column]:
+    total = rows_where(F.isnotnull(column), weight)
+    return [total.alias("total"), tally(column, levels, weight).alias("counts")]
 
 
 def _tallies_by(
-    rows: DataFrame, by: str, column: str, levels: Sequence, by_levels: Sequence | None = None
+    rows: DataFrame,
+    by: str,
+    column: str,
+    levels: Sequence,
+    by_levels: Sequence | None,
+    weight: str | None,
 ) -> DataFrame:
     """One tally for each of ``by_levels`` or, without them, for each group that has a value."""
-    pairs = rows.selectExpr(quoted(by), quoted(column))
-    wanted = F.expr(f"{quoted(by)} IS NOT NULL AND total > 0")
-    if by_levels is not None:
+    if by_levels is None:
+        wanted = F.isnotnull(by) & (F.col("total") > 0)
+    else:
         # A row without a value makes its group appear and adds to no count.
-        pairs = pairs.union(rows.sparkSession.sql(f"SELECT explode({literal(by_levels)}), NULL"))
-        wanted = one_of(by, by_levels)
-    return pairs.groupBy(quoted(by)).agg(*_total_and_counts(column, levels)).where(wanted)
+        groups = one_row(rows.sparkSession).select(F.explode(F.lit(list(by_levels))).alias(by))
+        rows = rows.unionByName(groups, allowMissingColumns=True)
+        wanted = F.array_contains(F.lit(list(by_levels)), F.col(by))
+    return rows.groupBy(by).agg(*_total_and_counts(column, levels, weight)).where(wanted)

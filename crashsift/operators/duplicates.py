@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import quoted
-from crashsift.operators.selection import floating_columns, select_required
+from crashsift.operators.selection import (
+    column_named,
+    floating_columns,
+    nan_as_null,
+    select_required,
+)
 
 # One salt per bit of a long, so that the salts of a group fit in a fixed-size aggregate.
 _SALTS = 64
@@ -15,24 +19,20 @@ _SALTS = 64
 def count_repeats(rows: DataFrame, columns: Sequence[str], *, by_digest: bool = False) -> DataFrame:
     """One row: the sets of rows equal in ``columns``, their members, and those beyond the first.
 
-    ``by_digest`` compares SHA-256 digests of the values. Use it for wide rows: 32 bytes per row are
-    then shuffled instead of the whole table.
+    ``by_digest`` compares SHA-256 digests of the values. Use it for wide rows: 32 bytes per row
+    are then shuffled instead of the whole table.
     """
-    keys = select_required(rows, columns)
-    if by_digest:
-        floating = floating_columns(keys)
-        # Adding zero turns -0.0 into 0.0.
-        values = (f"{quoted(name)} + 0D" if name in floating else quoted(name) for name in columns)
-        fields = ", ".join(f"'{position}', {value}" for position, value in enumerate(values))
-        keys = keys.selectExpr(f"unhex(sha2(to_json(named_struct({fields})), 256)) AS digest")
+    compared = select_required(rows, columns)
+    keys = [_digest(compared)] if by_digest else map(column_named, columns)
+    size = F.col("group_size")
     return (
-        keys.groupBy(*map(quoted, keys.columns))
+        compared.groupBy(*keys)
         .agg(F.count("*").alias("group_size"))
-        .where("group_size > 1")
-        .selectExpr(
-            "count(*) AS repeated_groups",
-            "coalesce(sum(group_size), 0L) AS member_rows",
-            "coalesce(sum(group_size - 1), 0L) AS extra_rows",
+        .where(size > 1)
+        .agg(
+            F.count("*").alias("repeated_groups"),
+            F.zeroifnull(F.sum(size)).alias("member_rows"),
+            F.zeroifnull(F.sum(size - 1)).alias("extra_rows"),
         )
     )
 
@@ -44,25 +44,33 @@ def repeated_rows(rows: DataFrame, columns: Sequence[str], id_column: str = "row
     with a large share of the table is spread over many tasks. A group is repeated only for the
     salts its members drew, which keeps the small side no larger than the result.
     """
-    salted = select_required(rows, rows.columns).withColumn(
-        "salt", F.expr(f"int(pmod(xxhash64({quoted(id_column)}), {_SALTS}))")
-    )
     first_id = f"first_{id_column}"
+    salted = nan_as_null(rows).withColumn("salt", F.pmod(F.xxhash64(id_column), _SALTS).cast("int"))
+    salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), "salt")
+    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    drawn_salts = F.filter(all_salts, lambda salt: F.bit_get("salt_bits", salt) == 1)
     groups = (
-        salted.groupBy(*map(quoted, columns))
+        salted.groupBy(*columns)
         .agg(
             F.count("*").alias("group_size"),
             F.min(id_column).alias(first_id),
-            F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
-        )
-        .where("group_size > 1")
-        .selectExpr(
-            "*", f"explode(filter(sequence(0, {_SALTS - 1}), s -> bit_get(salts, s) = 1)) AS salt"
+            F.bit_or(salt_bit).alias("salt_bits"),
         )
+        .where(F.col("group_size") > 1)
+        .withColumn("salt", F.explode(drawn_salts))
     )
-    same_key = " AND ".join(f"m.{name} <=> g.{name}" for name in map(quoted, (*columns, "salt")))
+    same_key = [F.equal_null(f"member.{name}", f"group.{name}") for name in (*columns, "salt")]
     return (
-        salted.alias("m")
-        .join(groups.alias("g"), F.expr(same_key))
-        .selectExpr(*(f"m.{quoted(name)}" for name in rows.columns), "group_size", quoted(first_id))
+        salted.alias("member")
+        .join(groups.alias("group"), same_key)
+        .select("member.*", "group_size", first_id)
+        .drop("salt")
     )
+
+
+def _digest(rows: DataFrame) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    signless = {name: column_named(name) + 0.0 for name in floating_columns(rows)}
+    values = (signless.get(name, column_named(name)) for name in rows.columns)
+    numbered = (value.alias(str(position)) for position, value in enumerate(values))
+    return F.unhex(F.sha2(F.to_json(F.struct(*numbered)), 256))

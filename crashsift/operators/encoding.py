@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
 from crashsift.functions.times import cyclic
 from crashsift.operators.selection import require_columns
 from crashsift.rules import SEVERITIES
@@ -21,12 +20,12 @@ def flag_names(prefix: str, levels: Sequence[str]) -> tuple[str, ...]:
     return tuple(f"{prefix}_{re.sub(r'[^0-9a-z]+', '_', level.lower())}" for level in levels)
 
 
-def flag_columns(column: str, levels: Sequence[str], prefix: str | None = None) -> dict[str, Column]:
+def flag_columns(
+    column: str, levels: Sequence[str], prefix: str | None = None
+) -> dict[str, Column]:
     """One flag per level of a fixed list, whether it occurs or not; null gives all zeros."""
-    return {
-        name: F.expr(f"double({quoted(column)} <=> {literal(level)})")
-        for name, level in zip(flag_names(prefix or column, levels), levels, strict=True)
-    }
+    names = flag_names(prefix or column, levels)
+    return {name: _flag(column, level) for name, level in zip(names, levels, strict=True)}
 
 
 def with_model_inputs(rows: DataFrame) -> DataFrame:
@@ -37,14 +36,14 @@ def with_model_inputs(rows: DataFrame) -> DataFrame:
 def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
     """The distinct non-null values of each text column in code-point order, from one pass."""
     require_columns(rows, columns)
-    values = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (at, value)")
+    values = rows.select(F.posexplode(F.array(*columns)).alias("source", "value"))
     found = collect_at_most(
-        values.where("value IS NOT NULL").distinct(),
+        values.dropna().distinct(),
         MOST_VOCABULARY_VALUES,
         f"distinct values to encode in {', '.join(columns)}",
     )
     return {
-        column: tuple(sorted(value for at, value in found if at == position))
+        column: tuple(sorted(value for source, value in found if source == position))
         for position, column in enumerate(columns)
     }
 
@@ -59,13 +58,18 @@ def one_hot(
     """
     flags = []
     for column, vocabulary in vocabularies.items():
-        names = [f"{column}_{value}" for value in vocabulary]
         if wide:
-            flags += [
-                F.expr(f"double({quoted(column)} <=> {literal(value)})").alias(name)
-                for name, value in zip(names, vocabulary, strict=True)
-            ]
+            flags += [_flag(column, value).alias(f"{column}_{value}") for value in vocabulary]
         else:
-            array = f"transform({literal(vocabulary)}, known -> double(known <=> {quoted(column)}))"
-            flags.append(F.expr(array).alias(f"{column}_flags", metadata={"names": names}))
+            flags.append(_flag_array(column, vocabulary))
     return rows.select("*", *flags).drop(*vocabularies)
+
+
+def _flag(column: str, level: Column | str) -> Column:
+    return F.equal_null(column, F.lit(level)).cast("double")
+
+
+def _flag_array(column: str, vocabulary: Sequence[str]) -> Column:
+    names = [f"{column}_{value}" for value in vocabulary]
+    flags = F.transform(F.lit(list(vocabulary)), lambda value: _flag(column, value))
+    return flags.alias(f"{column}_flags", metadata={"names": names})

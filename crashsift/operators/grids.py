@@ -4,17 +4,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
-from crashsift.functions.values import within
+from crashsift.errors import InputError
+from crashsift.functions.values import percent
 from crashsift.operators.ranking import with_bucket
 from crashsift.operators.selection import select_required
 
 GRID_BINS = 30
 HEXAGONS_ACROSS = 45
 
+# The columns that name a cell of the square grid.
+CELL = ("x_index", "y_index")
+
 
 @dataclass(frozen=True)
 class Extent:
@@ -28,19 +32,24 @@ class Extent:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows inside the box, which leaves out those with a missing coordinate."""
-        return rows.where(within(self.x, self.x_range) & within(self.y, self.y_range))
+        x, y = F.col(self.x), F.col(self.y)
+        return rows.where(x.between(*self.x_range) & y.between(*self.y_range))
 
 
 def measure_extent(rows: DataFrame, x: str = "x", y: str = "y") -> Extent:
     """Find the extent in one pass; grids that share it have the same cells."""
-    points = select_required(rows, [x, y]).toDF("x", "y").dropna()
-    *limits, count = points.selectExpr("min(x)", "max(x)", "min(y)", "max(y)", "count(*)").first()
+    points = select_required(rows, [x, y]).dropna()
+    *limits, count = points.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count("*")).first()
     x_low, x_high, y_low, y_high = (float(limit or 0) for limit in limits)
+    if not math.isfinite(x_high - x_low) or not math.isfinite(y_high - y_low):
+        raise InputError("a grid needs finite coordinates")
     return Extent(x, y, (x_low, x_high), (y_low, y_high), count)
 
 
 def bin_edges(limits: tuple[float, float], bins: int) -> list[float]:
     """The ``bins + 1`` edges of equal-width bins. A lone value gets half a unit on either side."""
+    if bins < 1:
+        raise InputError("a grid needs at least one bin per axis")
     low, high = limits
     if low == high:
         low, high = low - 0.5, high + 0.5
@@ -60,59 +69,57 @@ def with_cell(rows: DataFrame, extent: Extent, bins: int = GRID_BINS) -> DataFra
 
 def cell_counts(rows: DataFrame, extent: Extent, bins: int = GRID_BINS) -> DataFrame:
     """Every cell of the grid with its count and edges, empty cells included."""
-    every_cell = rows.sparkSession.range(0, bins * bins if extent.points else 0, numPartitions=1)
-    x_edges, y_edges = (literal(bin_edges(r, bins)) for r in (extent.x_range, extent.y_range))
-    return (
-        with_cell(rows.select(extent.x, extent.y), extent, bins)
-        .selectExpr("x_index", "y_index", "1L AS accidents")
-        .union(every_cell.selectExpr(f"int(id DIV {bins})", f"int(id % {bins})", "0L"))
-        .groupBy("x_index", "y_index")
-        .agg(F.sum("accidents").alias("accidents"))
-        .selectExpr(
-            "*",
-            f"{x_edges}[x_index] AS x_min",
-            f"{x_edges}[x_index + 1] AS x_max",
-            f"{y_edges}[y_index] AS y_min",
-            f"{y_edges}[y_index + 1] AS y_max",
-        )
+    cell_numbers = rows.sparkSession.range(0, bins * bins if extent.points else 0, numPartitions=1)
+    every_cell = cell_numbers.select(
+        (F.col("id") / bins).cast("int").alias("x_index"),
+        (F.col("id") % bins).cast("int").alias("y_index"),
     )
+    counts = every_cell.join(_occupied_cells(rows, extent, bins), list(CELL), "left")
+    return _with_edges(counts.fillna(0, ["accidents"]), extent, bins)
 
 
 def fullest_cell(rows: DataFrame, extent: Extent, bins: int = GRID_BINS) -> DataFrame:
     """The cell with most rows, with its centre; ties go to the lowest x index, then y index."""
-    return (
-        cell_counts(rows, extent, bins)
-        .orderBy(F.desc("accidents"), "x_index", "y_index")
-        .limit(1)
-        .selectExpr(
-            "x_index",
-            "y_index",
-            "accidents",
-            "(x_min + x_max) / 2 AS x_center",
-            "(y_min + y_max) / 2 AS y_center",
-            "x_min",
-            "x_max",
-            "y_min",
-            "y_max",
-        )
+    fullest = _occupied_cells(rows, extent, bins).orderBy(F.desc("accidents"), *CELL).limit(1)
+    return _with_edges(fullest, extent, bins).select(
+        *CELL,
+        "accidents",
+        ((F.col("x_min") + F.col("x_max")) / 2).alias("x_center"),
+        ((F.col("y_min") + F.col("y_max")) / 2).alias("y_center"),
+        "x_min",
+        "x_max",
+        "y_min",
+        "y_max",
     )
 
 
+def is_in_cell(cell: Row | None, extent: Extent) -> Column:
+    """Whether a point lies in a cell that is given by its edges; false without a cell."""
+    if cell is None:
+        return F.lit(False)
+
+    def between(column: str, low: float, high: float, last_edge: float) -> Column:
+        value = F.col(column)
+        return (value >= low) & (value <= high if high == last_edge else value < high)
+
+    in_column = between(extent.x, cell.x_min, cell.x_max, extent.x_range[1])
+    return in_column & between(extent.y, cell.y_min, cell.y_max, extent.y_range[1])
+
+
 def fullest_cell_by(
     rows: DataFrame, extent: Extent, by: Sequence[str], bins: int = GRID_BINS
 ) -> DataFrame:
-    """Each group's fullest cell on one common grid, its share, and how many cells the group uses."""
+    """Each group's fullest cell on one common grid, its share, and how many cells it occupies."""
     return (
-        with_cell(rows.select(*by, extent.x, extent.y), extent, bins)
-        .groupBy(*by, "x_index", "y_index")
-        .agg(F.count("*").alias("accidents"))
+        _occupied_cells(rows, extent, bins, by)
         .groupBy(*by)
         .agg(
-            F.expr("min(struct(-accidents, x_index, y_index, accidents)) AS top"),
-            F.expr("100D * max(accidents) / sum(accidents) AS percent"),
-            F.expr("count(*) AS occupied_cells"),
+            F.min(F.struct(-F.col("accidents"), *CELL)).alias("fullest"),
+            F.max("accidents").alias("accidents"),
+            percent(F.max("accidents"), F.sum("accidents")).alias("percent"),
+            F.count("*").alias("occupied_cells"),
         )
-        .select(*by, "top.x_index", "top.y_index", "top.accidents", "percent", "occupied_cells")
+        .select(*by, "fullest.x_index", "fullest.y_index", "accidents", "percent", "occupied_cells")
     )
 
 
@@ -122,42 +129,50 @@ def hexagon_counts(rows: DataFrame, extent: Extent, across: int = HEXAGONS_ACROS
     Hexagon centres form two rectangular lattices, the second offset by half a step. A point goes to
     the nearer of its closest centres in each, and to lattice 2 on a tie.
     """
+    if across < 2:
+        raise InputError("a hexagonal grid needs at least two hexagons across")
     (left, right), (bottom, top) = _opened(extent.x_range), _opened(extent.y_range)
     # The outer hexagons end exactly at the x limits; a hair's breadth keeps points off that border.
     margin = 1e-9 * (right - left)
     left, right = left - margin, right + margin
     x_step, y_step = (right - left) / across, (top - bottom) / int(across / math.sqrt(3))
-    left, bottom, x_step, y_step = map(literal, (left, bottom, x_step, y_step))
+    u, v = (F.col(extent.x) - left) / x_step, (F.col(extent.y) - bottom) / y_step
+    to_first = (u - F.rint(u)) ** 2 + 3 * (v - F.rint(v)) ** 2
+    to_second = (u - F.floor(u) - 0.5) ** 2 + 3 * (v - F.floor(v) - 0.5) ** 2
+    in_first = to_first < to_second
+    offset = (F.col("lattice") - 1) / 2
     return (
         extent.restrict(rows)
-        .selectExpr(
-            f"({quoted(extent.x)} - {left}) / {x_step} AS u",
-            f"({quoted(extent.y)} - {bottom}) / {y_step} AS v",
-        )
-        .selectExpr(
-            "*",
-            """IF(pow(u - rint(u), 2) + 3 * pow(v - rint(v), 2)
-                  < pow(u - floor(u) - 0.5D, 2) + 3 * pow(v - floor(v) - 0.5D, 2), 1, 2)
-               AS lattice""",
-        )
         .groupBy(
-            "lattice",
-            F.expr("int(IF(lattice = 1, rint(u), floor(u))) AS i"),
-            F.expr("int(IF(lattice = 1, rint(v), floor(v))) AS j"),
+            F.when(in_first, 1).otherwise(2).alias("lattice"),
+            F.when(in_first, F.rint(u)).otherwise(F.floor(u)).cast("int").alias("i"),
+            F.when(in_first, F.rint(v)).otherwise(F.floor(v)).cast("int").alias("j"),
         )
         .agg(F.count("*").alias("accidents"))
-        .selectExpr(
+        .select(
             "lattice",
             "i",
             "j",
-            f"{left} + (i + (lattice - 1) / 2) * {x_step} AS x_center",
-            f"{bottom} + (j + (lattice - 1) / 2) * {y_step} AS y_center",
+            (left + (F.col("i") + offset) * x_step).alias("x_center"),
+            (bottom + (F.col("j") + offset) * y_step).alias("y_center"),
             "accidents",
-            "log10(accidents) AS log_accidents",
+            F.log10("accidents").alias("log_accidents"),
         )
     )
 
 
+def _occupied_cells(rows: DataFrame, extent: Extent, bins: int, by: Sequence[str] = ()) -> DataFrame:
+    return with_cell(rows, extent, bins).groupBy(*by, *CELL).agg(F.count("*").alias("accidents"))
+
+
+def _with_edges(cells: DataFrame, extent: Extent, bins: int) -> DataFrame:
+    limits = {}
+    for axis, span in (("x", extent.x_range), ("y", extent.y_range)):
+        edges, index = F.lit(np.array(bin_edges(span, bins))), F.col(f"{axis}_index")
+        limits |= {f"{axis}_min": F.get(edges, index), f"{axis}_max": F.get(edges, index + 1)}
+    return cells.withColumns(limits)
+
+
 def _opened(limits: tuple[float, float]) -> tuple[float, float]:
     """Limits that enclose some room: equal ones move outward by a tenth of their value."""
     low, high = limits

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from crashsift.functions.probabilities import p_value
 from crashsift.functions.tallies import sum_of_tallies, tally, tally_total
-from crashsift.functions.values import level_at, one_of
 from crashsift.operators.selection import require_columns
 from crashsift.rules import COLLISION_TYPES
 
+# The usual thresholds: the test's level, a residual worth noting, the smallest sound expectation.
 SIGNIFICANCE = 0.05
 NOTABLE_RESIDUAL = 2
 LEAST_EXPECTED = 5
@@ -36,51 +36,50 @@ def contingency_cells(
     require_columns(rows, [*by, column, outcome])
     observed = (
         rows.dropna(subset=[*by, column])
-        .where(one_of(outcome, levels))
+        .where(F.col(outcome).isin(*levels))
         .groupBy(*by, column)
         .agg(tally(outcome, levels).alias("counts"))
     )
     totals = observed.groupBy(*by).agg(sum_of_tallies("counts", len(levels)).alias("totals"))
-    with_totals = observed.join(totals, list(by)) if by else observed.withColumn("totals", totals.scalar())
+    table = observed.join(totals, list(by)) if by else observed.withColumn("totals", totals.scalar())
+    cells = F.inline(F.arrays_zip(F.lit(list(levels)), "counts", "totals"))
+    expected = F.col("value_total").cast("double") * F.col("outcome_total") / F.col("grand_total")
     return (
-        with_totals.withColumns({"size": tally_total("counts"), "all_rows": tally_total("totals")})
-        .selectExpr("*", "posexplode(counts) AS (position, observed)")
-        .where("totals[position] > 0")
-        .select(
-            *by,
-            column,
-            level_at("position", levels).alias(outcome),
-            "observed",
-            F.expr("double(size) * totals[position] / all_rows AS expected"),
-        )
-        .withColumn("residual", F.expr("(observed - expected) / sqrt(expected)"))
-        .withColumn("notable", F.expr(f"abs(residual) > {NOTABLE_RESIDUAL}"))
+        table.withColumn("value_total", tally_total("counts"))
+        .withColumn("grand_total", tally_total("totals"))
+        .select("*", cells.alias(outcome, "observed", "outcome_total"))
+        .where(F.col("outcome_total") > 0)
+        .select(*by, column, outcome, "observed", expected.alias("expected"))
+        .withColumn("residual", (F.col("observed") - F.col("expected")) / F.sqrt("expected"))
+        .withColumn("notable", F.abs("residual") > NOTABLE_RESIDUAL)
     )
 
 
 def chi_square_tests(
-    cells: DataFrame, by: Sequence[str] = (), significance: float = SIGNIFICANCE
+    cells: DataFrame,
+    outcome: str = "collision_type",
+    *,
+    by: Sequence[str] = (),
+    significance: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """One row per test of `contingency_cells`: statistic, p-value, assumption check and decision."""
-    outcome = cells.columns[len(by) + 1]
+    """One row per test of `contingency_cells`: statistic, p-value, assumption check, decision."""
     per_outcome = cells.groupBy(*by, outcome).agg(
-        F.expr("count(*) AS height"),
-        F.expr("sum(observed) AS observed"),
-        F.expr("sum(pow(observed - expected, 2) / expected) AS deviation"),
-        F.expr("min(expected) AS min_expected"),
-        F.expr(f"count_if(expected < {LEAST_EXPECTED}) AS thin_cells"),
+        F.count("*").alias("values"),
+        F.sum("observed").alias("observed"),
+        F.sum(F.col("residual") ** 2).alias("deviation"),
+        F.min("expected").alias("min_expected"),
+        F.count_if(F.col("expected") < LEAST_EXPECTED).alias("thin_cells"),
+    )
+    dof = (F.max("values") - 1) * (F.count("*") - 1)
+    tests = per_outcome.groupBy(*by).agg(
+        F.sum("observed").alias("accidents"),
+        F.when(dof == 0, 0.0).otherwise(F.sum("deviation")).alias("chi_square"),
+        dof.alias("dof"),
+        F.min("min_expected").alias("min_expected"),
+        F.sum("thin_cells").alias("cells_below_five"),
     )
     return (
-        per_outcome.groupBy(*by)
-        .agg(
-            F.expr("sum(observed) AS accidents"),
-            F.expr("sum(deviation) AS chi_square"),
-            F.expr("(max(height) - 1) * (count(*) - 1) AS dof"),
-            F.expr("min(min_expected) AS min_expected"),
-            F.expr("sum(thin_cells) AS cells_below_five"),
-        )
-        .where("accidents > 0")
-        .withColumn("chi_square", F.expr("IF(dof = 0, 0D, chi_square)"))
+        tests.where(F.col("accidents") > 0)
         .withColumn("p_value", p_value("chi_square", "dof"))
         .select(
             *by,
@@ -90,7 +89,7 @@ def chi_square_tests(
             "p_value",
             "min_expected",
             "cells_below_five",
-            F.expr("cells_below_five = 0 AS assumption_met"),
+            (F.col("cells_below_five") == 0).alias("assumption_met"),
             (F.col("p_value") < significance).alias("associated"),
         )
     )

@@ -1,19 +1,18 @@
 """How good classifiers' decisions are.
 
 The input has one row per model and record, with ``model_name``, ``actual_type`` and
-``predicted_type``. Everything is derived from per-model tallies, so a model with most of the rows
+``predicted_type``. Everything is derived from per-model counts, so a model with most of the rows
 costs no more in the shuffle than any other. A ratio whose divisor is 0 counts as 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.functions.probabilities import are_probabilities, cross_entropy
-from crashsift.functions.sql_text import literal
-from crashsift.functions.tallies import tally, tally_total
-from crashsift.functions.values import level_of_largest, one_of, ordinal
+from crashsift.functions.tallies import rows_where, tally
+from crashsift.functions.values import level_of_largest, ratio_or_zero
 from crashsift.operators.selection import require_columns
 from crashsift.rules import COLLISION_TYPES
 
@@ -30,14 +29,11 @@ def usable_scores(scores: DataFrame, classes: Sequence[str] = COLLISION_TYPES) -
     """
     require_columns(scores, ["model_name", "actual_type", "probabilities"])
     return (
-        scores.where(one_of("actual_type", classes) & are_probabilities("probabilities", len(classes)))
+        scores.where(F.col("actual_type").isin(*classes))
+        .where(are_probabilities("probabilities", len(classes)))
         .withColumn("predicted_type", level_of_largest("probabilities", classes))
-        .withColumns(
-            {
-                "is_right": F.expr("predicted_type = actual_type"),
-                "loss": cross_entropy("probabilities", "actual_type", classes),
-            }
-        )
+        .withColumn("is_right", F.col("predicted_type") == F.col("actual_type"))
+        .withColumn("loss", cross_entropy("probabilities", "actual_type", classes))
     )
 
 
@@ -49,76 +45,85 @@ def scored_once(scores: DataFrame, *columns: str) -> DataFrame:
     return scores.select("model_name", "row_id", *columns).distinct()
 
 
+def prior_corrected_type(class_counts: Mapping[str, int]) -> Column:
+    """The class whose probability over its count is highest, the first on ties.
+
+    ``class_counts`` follows the order of the probabilities. A class without rows is never chosen.
+    """
+    ratios = (
+        F.try_divide(F.get("probabilities", position), F.lit(count))
+        for position, count in enumerate(class_counts.values())
+    )
+    return level_of_largest(F.array(*ratios), list(class_counts))
+
+
 def accuracy_and_loss() -> list[Column]:
     """Aggregates over `usable_scores`: ``scored_rows``, ``accuracy`` and mean ``loss``."""
     return [
-        F.expr("count(*) AS scored_rows"),
-        F.expr("count_if(is_right) / count(*) AS accuracy"),
-        F.expr("avg(loss) AS loss"),
+        F.count("*").alias("scored_rows"),
+        F.avg(F.col("is_right").cast("double")).alias("accuracy"),
+        F.avg("loss").alias("loss"),
     ]
 
 
 def confusion_counts(decisions: DataFrame) -> DataFrame:
     """For each model, the full square over the classes that are actual or predicted in its rows."""
+    pairs = F.map_keys("cells")
+    labels = F.sort_array(F.array_union(pairs.actual_type, pairs.predicted_type))
     return (
-        decisions.groupBy("model_name", "actual_type", "predicted_type")
-        .agg(F.count("*").alias("accidents"))
-        .groupBy("model_name")
-        .agg(F.expr("collect_list(struct(actual_type, predicted_type, accidents)) AS cells"))
-        .selectExpr("*", "sort_array(array_union(cells.actual_type, cells.predicted_type)) AS labels")
-        .selectExpr("*", "explode(labels) AS actual")
-        .selectExpr("*", "explode(labels) AS predicted")
-        .selectExpr(
-            "model_name",
-            "actual AS actual_type",
-            "predicted AS predicted_type",
-            """aggregate(filter(cells, c -> c.actual_type = actual AND c.predicted_type = predicted),
-                         0L, (so_far, c) -> so_far + c.accidents) AS accidents""",
-        )
+        _confusion_cells(decisions)
+        .withColumn("actual_type", F.explode(labels))
+        .withColumn("predicted_type", F.explode(labels))
+        .withColumn("accidents", _cell_count(F.col("actual_type"), F.col("predicted_type")))
+        .drop("cells")
     )
 
 
 def confusion_squares(decisions: DataFrame, classes: Sequence[str] = COLLISION_TYPES) -> DataFrame:
-    """One row per model with its confusion matrix over all classes: actual outside, predicted inside."""
-    size = len(classes)
-    cell = (ordinal("actual_type", classes) - 1) * size + ordinal("predicted_type", classes) - 1
-    matrix_rows = (f"slice(cells, {row * size + 1}, {size})" for row in range(size))
-    return (
-        decisions.withColumn("cell", cell)
-        .groupBy("model_name")
-        .agg(F.count("*").alias("scored_rows"), tally("cell", range(size * size)).alias("cells"))
-        .selectExpr("model_name", "scored_rows", f"array({', '.join(matrix_rows)}) AS confusion")
-    )
+    """Each model's ``confusion`` matrix over all classes: actual outside, predicted inside."""
+    labels = F.lit(list(classes))
+
+    def matrix_row(actual: Column) -> Column:
+        return F.transform(labels, lambda predicted: _cell_count(actual, predicted))
+
+    matrix = F.transform(labels, matrix_row)
+    return _confusion_cells(decisions).select("model_name", matrix.alias("confusion"))
 
 
 def decision_metrics(decisions: DataFrame, classes: Sequence[str] = COLLISION_TYPES) -> DataFrame:
     """One row per model: accuracy, balanced accuracy, and macro precision, recall and F1."""
-    return _scorecards(decisions, classes).selectExpr(
-        "model_name",
-        "scored_rows",
-        "accuracy",
-        f"{_mean('filter(labels, c -> c.support > 0).recall')} AS balanced_accuracy",
-        *(f"{_mean(f'labels.{ratio}')} AS macro_{ratio}" for ratio in _RATIOS),
+    by_model = _class_figures(decisions, classes).groupBy("model_name")
+    return by_model.agg(
+        F.sum("support").alias("scored_rows"),
+        _accuracy().alias("accuracy"),
+        F.avg(F.when(F.col("support") > 0, F.col("recall"))).alias("balanced_accuracy"),
+        *(F.avg(ratio).alias(f"macro_{ratio}") for ratio in _RATIOS),
     )
 
 
 def class_report(decisions: DataFrame, classes: Sequence[str] = COLLISION_TYPES) -> DataFrame:
-    """Precision, recall, F1 and support per model and class, followed by three summary rows."""
-    summaries = {
-        "accuracy": ["accuracy"] * len(_RATIOS),
-        "macro avg": [_mean(f"labels.{ratio}") for ratio in _RATIOS],
-        "weighted avg": [
-            f"{_sum(f'transform(labels, c -> c.{ratio} * c.support)')} / scored_rows"
-            for ratio in _RATIOS
-        ],
+    """Precision, recall, F1 and support per model and class, and three summary rows per model."""
+    support, all_rows = F.col("support"), F.sum("support")
+    averages = {
+        "accuracy": lambda _: _accuracy(),
+        "macro avg": F.avg,
+        "weighted avg": lambda ratio: F.sum(F.col(ratio) * support) / all_rows,
     }
-    summary_rows = ", ".join(
-        f"""struct('{label}' AS label, {precision} AS precision, {recall} AS recall, {f1} AS f1,
-                   scored_rows AS support, scored_rows AS predicted_rows)"""
-        for label, (precision, recall, f1) in summaries.items()
+    summary_lines = (
+        F.struct(
+            F.lit(label).alias("label"),
+            *(average(ratio).alias(ratio) for ratio in _RATIOS),
+            all_rows.alias("support"),
+            all_rows.alias("predicted_rows"),
+        )
+        for label, average in averages.items()
     )
-    return _scorecards(decisions, classes).selectExpr(
-        "model_name", f"inline(concat(labels, array({summary_rows})))"
+    class_lines = F.collect_list(F.struct("label", *_RATIOS, "support", "predicted_rows"))
+    return (
+        _class_figures(decisions, classes)
+        .groupBy("model_name")
+        .agg(F.concat(F.sort_array(class_lines), F.array(*summary_lines)).alias("lines"))
+        .select("model_name", F.inline("lines"))
     )
 
 
@@ -129,22 +134,21 @@ def acceptance_targets(
 
     ``beats_baseline`` is null when the model named ``baseline`` has no rows.
     """
-    cards = _scorecards(decisions, classes).withColumns(
-        {
-            "majority_type": level_of_largest("supports", classes),
-            "macro_f1": F.expr(_mean("labels.f1")),
-        }
+    support, hits, label = F.col("support"), F.col("hits"), F.col("label")
+    by_model = _class_figures(decisions, classes).groupBy("model_name")
+    cards = by_model.agg(
+        F.min_by(label, F.struct(-support, label)).alias("majority_type"),
+        (F.max(support) / F.sum(support)).alias("majority_accuracy"),
+        _accuracy().alias("accuracy"),
+        F.avg("f1").alias("macro_f1"),
+        (F.sum(hits) > F.max(support)).alias("beats_majority"),
+        F.collect_list(F.when((support > 0) & (hits == 0), label)).alias("missed"),
     )
-    target = cards.selectExpr(f"max(IF(model_name = {literal(baseline)}, macro_f1, NULL))")
-    return cards.withColumn("target", target.scalar()).selectExpr(
-        "model_name",
-        "majority_type",
-        "array_max(supports) / scored_rows AS majority_accuracy",
-        "accuracy",
-        "macro_f1",
-        "right_rows > array_max(supports) AS beats_majority",
-        f"macro_f1 > target + {literal(_SAME_SCORE)} AS beats_baseline",
-        "filter(labels, c -> c.support > 0 AND c.recall = 0).label AS missed_types",
+    target = cards.agg(F.max(F.when(F.col("model_name") == baseline, F.col("macro_f1"))))
+    return (
+        cards.withColumn("beats_baseline", F.col("macro_f1") > target.scalar() + _SAME_SCORE)
+        .withColumn("missed_types", F.sort_array("missed"))
+        .drop("missed")
     )
 
 
@@ -154,68 +158,56 @@ def pairwise_agreement(decisions: DataFrame) -> DataFrame:
     A record has at most one decision per model. Records with the same decisions are counted first,
     so models are paired once per distinct pattern of decisions and never once per record.
     """
-
-    def rows_where(condition: str, name: str) -> Column:
-        return F.expr(f"sum(IF({condition}, records, 0L)) AS {name}")
-
+    votes = F.sort_array(F.collect_set(F.struct("model_name", "predicted_type", "is_right")))
+    patterns = decisions.groupBy("row_id").agg(votes.alias("votes")).groupBy("votes").count()
+    a_right, b_right = F.col("a.is_right"), F.col("b.is_right")
+    same = rows_where(F.col("a.predicted_type") == F.col("b.predicted_type"), "count")
     return (
-        decisions.groupBy("row_id")
-        .agg(F.expr("sort_array(collect_set(struct(model_name, predicted_type, is_right))) AS votes"))
-        .groupBy("votes")
-        .agg(F.count("*").alias("records"))
-        .selectExpr("*", "posexplode(votes) AS (position, b)")
-        .selectExpr("records", "b", "explode(slice(votes, 1, position)) AS a")
-        .groupBy(F.expr("a.model_name AS model_a"), F.expr("b.model_name AS model_b"))
+        patterns.select("*", F.posexplode("votes").alias("position", "b"))
+        .withColumn("a", F.explode(F.slice("votes", 1, "position")))
+        .groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
         .agg(
-            F.sum("records").alias("shared_rows"),
-            rows_where("a.predicted_type = b.predicted_type", "same_prediction"),
-            rows_where("a.is_right AND b.is_right", "both_right"),
-            rows_where("a.is_right AND NOT b.is_right", "only_a_right"),
-            rows_where("NOT a.is_right AND b.is_right", "only_b_right"),
-            rows_where("NOT a.is_right AND NOT b.is_right", "neither_right"),
-        )
-        .selectExpr(
-            "model_a",
-            "model_b",
-            "shared_rows",
-            "same_prediction",
-            "same_prediction / shared_rows AS agreement",
-            "both_right",
-            "only_a_right",
-            "only_b_right",
-            "neither_right",
+            F.sum("count").alias("shared_rows"),
+            same.alias("same_prediction"),
+            (same / F.sum("count")).alias("agreement"),
+            rows_where(a_right & b_right, "count").alias("both_right"),
+            rows_where(a_right & ~b_right, "count").alias("only_a_right"),
+            rows_where(~a_right & b_right, "count").alias("only_b_right"),
+            rows_where(~a_right & ~b_right, "count").alias("neither_right"),
         )
     )
 
 
-def _scorecards(decisions: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """One row per model; ``labels`` holds the figures of each class it has met or predicted."""
-    labels = f"""filter(
-        transform({literal(classes)}, (label, i) -> named_struct(
-            'label', label,
-            'precision', hits[i] / greatest(predictions[i], 1),
-            'recall', hits[i] / greatest(supports[i], 1),
-            'f1', 2 * hits[i] / greatest(predictions[i] + supports[i], 1),
-            'support', supports[i],
-            'predicted_rows', predictions[i])),
-        c -> c.support + c.predicted_rows > 0)"""
-    return (
-        decisions.withColumn("hit", F.expr("IF(actual_type = predicted_type, actual_type, NULL)"))
-        .groupBy("model_name")
-        .agg(
-            F.count("*").alias("scored_rows"),
-            tally("actual_type", classes).alias("supports"),
-            tally("predicted_type", classes).alias("predictions"),
-            tally("hit", classes).alias("hits"),
-        )
-        .withColumns({"labels": F.expr(labels), "right_rows": tally_total("hits")})
-        .withColumn("accuracy", F.expr("right_rows / scored_rows"))
-    )
+def _confusion_cells(decisions: DataFrame) -> DataFrame:
+    """One row per model; ``cells`` maps each occurring (actual, predicted) pair to its count."""
+    counts = decisions.groupBy("model_name", "actual_type", "predicted_type").count()
+    entries = F.collect_list(F.struct(F.struct("actual_type", "predicted_type"), "count"))
+    return counts.groupBy("model_name").agg(F.map_from_entries(entries).alias("cells"))
+
 
+def _cell_count(actual: Column, predicted: Column) -> Column:
+    pair = F.struct(actual.alias("actual_type"), predicted.alias("predicted_type"))
+    return F.zeroifnull(F.col("cells")[pair])
 
-def _sum(values: str) -> str:
-    return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"
+
+def _class_figures(decisions: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """One row per model and ``label`` that it has met or predicted, with its counts and ratios."""
+    actual, predicted = F.col("actual_type"), F.col("predicted_type")
+    tallies = decisions.groupBy("model_name").agg(
+        tally(actual, classes).alias("support"),
+        tally(predicted, classes).alias("predicted_rows"),
+        tally(F.when(actual == predicted, actual), classes).alias("hits"),
+    )
+    lines = F.arrays_zip(F.lit(list(classes)).alias("label"), "support", "predicted_rows", "hits")
+    involved_rows = F.col("support") + F.col("predicted_rows")
+    ratios = {
+        "precision": ratio_or_zero("hits", "predicted_rows"),
+        "recall": ratio_or_zero("hits", "support"),
+        "f1": ratio_or_zero(2 * F.col("hits"), involved_rows),
+    }
+    per_class = tallies.select("model_name", F.inline(lines))
+    return per_class.where(involved_rows > 0).withColumns(ratios)
 
 
-def _mean(values: str) -> str:
-    return f"{_sum(values)} / size({values})"
+def _accuracy() -> Column:
+    return F.sum("hits") / F.sum("support")

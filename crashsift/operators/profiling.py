@@ -1,12 +1,14 @@
 """What a raw table holds, before anything is removed."""
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
-from crashsift.operators.selection import select_required
+from crashsift.functions.tallies import rows_where
+from crashsift.functions.values import percent
+from crashsift.operators.selection import column_named, nan_as_null, select_required
 from crashsift.operators.validation import invalid_coordinates
 from crashsift.rules import DEFAULT_RULES, STUDY_COLUMNS, StudyRules
 
@@ -18,24 +20,44 @@ class Fingerprint(NamedTuple):
     """Tells whether two tables hold the same rows, in whatever order."""
 
     rows: int
-    checksum: int
+    checksum: int | None
 
 
 def fingerprint(rows: DataFrame) -> Fingerprint:
     """Count and hash a table whose rows are all different."""
-    return Fingerprint(*rows.selectExpr("count(*)", "coalesce(bit_xor(xxhash64(*)), 0)").first())
+    return Fingerprint(*rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
+def aggregate_each_column(
+    rows: DataFrame, figures: Callable[[str, Column], Mapping[str, Column]]
+) -> DataFrame:
+    """One row per column, from one pass. ``figures`` gives the aggregates for a name and column.
+
+    NaN counts as null.
+    """
+
+    def entry(name: str) -> Column:
+        aggregates = figures(name, column_named(name))
+        return F.struct(*(figure.alias(heading) for heading, figure in aggregates.items()))
+
+    entries = F.array(*map(entry, rows.columns))
+    return nan_as_null(rows).agg(entries.alias("entries")).select(F.inline("entries"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its position, type, and how many values are filled or missing."""
-    entries = ", ".join(
-        f"""struct({literal(name)} AS column_name, {position} AS position,
-                   {literal(kind)} AS data_type, count({quoted(name)}) AS filled_rows,
-                   count(*) - count({quoted(name)}) AS missing_rows)"""
-        for position, (name, kind) in enumerate(rows.dtypes, 1)
-    )
-    totals = select_required(rows, rows.columns).selectExpr(f"array({entries}) AS entries")
-    return totals.selectExpr("inline(entries)")
+    names, kinds, row_count = rows.columns, dict(rows.dtypes), F.count("*")
+
+    def figures(name: str, values: Column) -> dict[str, Column]:
+        return {
+            "column_name": F.lit(name),
+            "position": F.lit(names.index(name) + 1),
+            "data_type": F.lit(kinds[name]),
+            "filled_rows": F.count(values),
+            "missing_rows": row_count - F.count(values),
+        }
+
+    return aggregate_each_column(rows, figures)
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
@@ -44,18 +66,16 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
     Only fixed-size HyperLogLog sketches are shuffled. They are fed 64-bit hashes, which treat all
     types alike and let empty text count as a value.
     """
-    entries = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS filled_rows,
-                   hll_sketch_agg(IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})),
-                                  {_SKETCH_BITS}) AS sketch)"""
-        for name in rows.columns
-    )
-    totals = select_required(rows, rows.columns).selectExpr(f"array({entries}) AS entries")
-    return totals.selectExpr("inline(entries)").selectExpr(
-        "column_name",
-        "filled_rows",
-        "least(hll_sketch_estimate(sketch), filled_rows) AS distinct_values",
-    )
+
+    def figures(name: str, values: Column) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(values), F.xxhash64(values)), _SKETCH_BITS)
+        return {
+            "column_name": F.lit(name),
+            "filled_rows": F.count(values),
+            "distinct_values": F.least(F.hll_sketch_estimate(sketch), F.count(values)),
+        }
+
+    return aggregate_each_column(rows, figures)
 
 
 def audit(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
@@ -63,24 +83,16 @@ def audit(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
 
     Counting the repeats takes one shuffle; every other figure is read off its result.
     """
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(copies) FILTER (WHERE {condition}), 0L)"
-
-    unstated = rows_where(f"collision_type = {literal(rules.unstated)}")
-    return (
-        select_required(reports, STUDY_COLUMNS)
-        .groupBy(*STUDY_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("misplaced", invalid_coordinates(rules))
-        .selectExpr(
-            "coalesce(sum(copies), 0L) AS row_count",
-            *(f"{rows_where(f'{name} IS NULL')} AS missing_{name}" for name in STUDY_COLUMNS),
-            "coalesce(sum(copies - 1), 0L) AS duplicate_rows",
-            "sort_array(collect_set(severity)) AS severity_values",
-            "sort_array(collect_set(collision_type)) AS collision_type_values",
-            f"{unstated} AS unstated_rows",
-            f"100D * {unstated} / sum(copies) AS unstated_percent",
-            f"{rows_where('misplaced')} AS invalid_coordinate_rows",
-        )
+    combinations = select_required(reports, STUDY_COLUMNS).groupBy(*STUDY_COLUMNS).count()
+    row_count = F.zeroifnull(F.sum("count"))
+    unstated = rows_where(F.col("collision_type") == rules.unstated, "count")
+    return combinations.agg(
+        row_count.alias("row_count"),
+        *(rows_where(F.isnull(name), "count").alias(f"missing_{name}") for name in STUDY_COLUMNS),
+        (row_count - F.count("*")).alias("duplicate_rows"),
+        F.sort_array(F.collect_set("severity")).alias("severity_values"),
+        F.sort_array(F.collect_set("collision_type")).alias("collision_type_values"),
+        unstated.alias("unstated_rows"),
+        percent(unstated, row_count).alias("unstated_percent"),
+        rows_where(invalid_coordinates(rules), "count").alias("invalid_coordinate_rows"),
     )

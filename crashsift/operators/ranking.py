@@ -1,14 +1,16 @@
 """Positions in sorted order, found without sorting the table."""
 
+import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
+from crashsift.session import small_frame
 
 # Histogram bins that one pass collects, and the fewest that any one range is cut into.
 _BINS_PER_PASS = 8_192
@@ -25,19 +27,20 @@ class _Range(NamedTuple):
     low: float
     high: float
     below: int = 0
-    size: float = float("inf")
+    size: float = math.inf
 
     def value_at(self, rank: int) -> float | None:
+        """The value at a rank inside this range, if its limits alone tell."""
         if rank == self.below or self.low == self.high:
             return self.low
         return self.high if rank == self.below + self.size - 1 else None
 
 
 class RankedValues:
-    """Exact order statistics of a numeric column within each of a few groups.
+    """Exact order statistics of a double or bigint column within each of a few groups.
 
     Each pass builds a histogram over the ranges that still hold a wanted rank and narrows them to
-    one bin, at least a thousandth as wide. Only bin counts are shuffled, equal values cost nothing
+    one bin, at most a thousandth as wide. Only bin counts are shuffled, equal values cost nothing
     extra, and a trillion evenly spread rows take about four passes. Cache ``rows`` beforehand.
     """
 
@@ -49,7 +52,8 @@ class RankedValues:
         bounds: Mapping[Hashable, tuple[float, float]],
     ):
         """``bounds`` names the groups, each with finite limits that enclose its values."""
-        self._rows = rows.selectExpr(f"{quoted(group_column)} AS g", f"{quoted(column)} AS v")
+        self._rows = rows.select(group_column, column).toDF("group", "value")
+        self._group_type, self._value_type = (kind for _, kind in self._rows.dtypes)
         self._bins = self._cut([_Range(group, *limits) for group, limits in bounds.items()])
         self.sizes = {group: sum(part.size for part in self._bins[group]) for group in bounds}
 
@@ -59,15 +63,16 @@ class RankedValues:
         if any(not 0 <= rank < self.sizes[group] for group, rank in pending):
             raise IndexError("a rank lies outside its group")
         while pending:
-            unresolved = set()
+            too_wide = set()
             for group, rank in pending:
-                holder = bins[group][bisect_right(bins[group], rank, key=lambda r: r.below) - 1]
+                passed = bisect_right(bins[group], rank, key=lambda part: part.below)
+                holder = bins[group][passed - 1]
                 if (value := holder.value_at(rank)) is None:
-                    unresolved.add(holder)
+                    too_wide.add(holder)
                 else:
                     found[group, rank] = value
             pending -= found.keys()
-            bins = self._cut(sorted(unresolved))
+            bins = self._cut(sorted(too_wide))
         return found
 
     def _cut(self, ranges: Sequence[_Range]) -> dict[Hashable, list[_Range]]:
@@ -75,53 +80,55 @@ class RankedValues:
         bins = defaultdict(list)
         if not ranges:
             return bins
-        share = max(_LEAST_BINS, _BINS_PER_PASS // len(ranges))
-        counts = [_FINEST_BINS if part.size <= share else share for part in ranges]
-        if isinstance(ranges[0].low, int):
-            widths = [(r.high - r.low) // n + 1 for r, n in zip(ranges, counts, strict=True)]
-            bin_number = f"v DIV {literal(widths)}[part]"
-        else:
-            lows, spans = [r.low for r in ranges], [r.high - r.low or 1.0 for r in ranges]
-            fraction = f"(v - {literal(lows)}[part]) / {literal(spans)}[part]"
-            bin_number = f"floor({fraction} * {literal(counts)}[part])"
-        cases = " ".join(
-            f"WHEN v >= {literal(r.low)} AND v <= {literal(r.high)} AND g = {literal(r.group)} "
-            f"THEN {part}"
-            for part, r in enumerate(ranges)
-        )
         histogram = (
-            self._rows.selectExpr("v", f"CASE {cases} END AS part")
-            .where("part IS NOT NULL")
-            .groupBy("part", F.expr(bin_number))
-            .agg(F.expr("min(v) AS low"), F.expr("max(v) AS high"), F.expr("count(*) AS size"))
-            .selectExpr("part", "low", "high", "size")
+            self._rows.join(F.broadcast(self._range_table(ranges)), "group")
+            .where(F.col("value").between(F.col("low"), F.col("high")))
+            .groupBy("range_no", self._bin_number())
+            .agg(F.min("value"), F.max("value"), F.count("*"))
         )
         below = [part.below for part in ranges]
-        for part, low, high, size in sorted(histogram.collect()):
-            group = ranges[part].group
-            bins[group].append(_Range(group, low, high, below[part], size))
-            below[part] += size
+        for number, _, low, high, size in sorted(histogram.collect()):
+            group = ranges[number].group
+            bins[group].append(_Range(group, low, high, below[number], size))
+            below[number] += size
         return bins
 
+    def _range_table(self, ranges: Sequence[_Range]) -> DataFrame:
+        share, kind = max(_LEAST_BINS, _BINS_PER_PASS // len(ranges)), self._value_type
+
+        def bin_width(part: _Range) -> float:
+            span, bins = part.high - part.low, _FINEST_BINS if part.size <= share else share
+            return span // bins + 1 if kind == "bigint" else max(span / bins, math.ulp(0))
+
+        return small_frame(
+            self._rows.sparkSession,
+            [(at, part.group, part.low, part.high, bin_width(part)) for at, part in enumerate(ranges)],
+            f"range_no int, group {self._group_type}, low {kind}, high {kind}, width {kind}",
+        )
+
+    def _bin_number(self) -> Column:
+        if self._value_type == "bigint":
+            # Ordinary division would round 64-bit values to doubles.
+            return F.expr("value DIV width")
+        return F.floor((F.col("value") - F.col("low")) / F.col("width"))
+
 
 def with_bucket(rows: DataFrame, column: str, edges: Sequence[float], name: str) -> DataFrame:
     """Add ``name``: how many of the ascending ``edges`` lie at or below the row's value."""
-    return _binary_search(rows, column, literal(edges), len(edges), name)
+    return with_bucket_among(rows, column, F.lit(np.array(edges, float)), len(edges), name)
 
 
 def with_bucket_among(
-    rows: DataFrame, column: str, edges_column: str, most_edges: int, name: str
+    rows: DataFrame, column: str, edges: Column, most_edges: int, name: str
 ) -> DataFrame:
-    """Like `with_bucket`, with each row's own ascending edges in an array column."""
-    return _binary_search(rows, column, quoted(edges_column), most_edges, name)
-
-
-def _binary_search(rows: DataFrame, column: str, edges: str, size: int, name: str) -> DataFrame:
-    """One small projection per halving keeps the search inside whole-stage code generation."""
-    steps, so_far = [], "0"
-    for bit in reversed(range(size.bit_length())):
-        reached = f"get({edges}, {so_far} + {2**bit - 1}) <= {quoted(column)}"
-        steps.append(f"{so_far} + IF({reached}, {2**bit}, 0) AS search_{bit}")
-        so_far = f"search_{bit}"
-    kept = map(quoted, rows.columns)
-    return rows.selectExpr("*", *steps).selectExpr(*kept, f"{so_far} AS {quoted(name)}")
+    """Like `with_bucket`, where each row may have its own array of edges.
+
+    This is a binary search. One small projection per halving keeps it in generated code.
+    """
+    value, passed = F.col(column), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_edges.bit_length())):
+        further = passed + 2**bit
+        is_reached = F.try_element_at(edges, further) <= value
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(passed))
+    return rows

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
 from crashsift.session import collect_at_most, small_frame
 
+# One row of moments per part is collected.
 MOST_PARTS = 1_000
 
 
@@ -27,7 +27,7 @@ class Scaler:
     def apply(self, column: str) -> Column:
         """``column`` standardized, named ``<column>_scaled``, with the fit in its metadata."""
         mean, scale = self.means[column], self.scales[column]
-        scaled = F.expr(f"double(({quoted(column)} - {literal(mean)}) / {literal(scale)})")
+        scaled = (F.col(column).cast("double") - F.lit(mean)) / F.lit(scale)
         fit = {} if mean is None else {"mean": mean, "scale": scale}
         return scaled.alias(f"{column}_scaled", metadata=fit)
 
@@ -52,13 +52,17 @@ def fit_scalers_holding_out(
 
 
 def _moments(columns: Sequence[str]) -> list[Column]:
-    values = (f"nanvl(double({quoted(column)}), NULL)" for column in columns)
-    moments = ", ".join(
-        f"""struct(count({v}) AS size, avg({v}) AS mean, var_pop({v}) AS variance,
-                   min({v}) AS low, max({v}) AS high)"""
-        for v in values
+    moments = (
+        F.struct(
+            F.count(values).alias("size"),
+            F.avg(values).alias("mean"),
+            F.var_pop(values).alias("variance"),
+            F.min(values).alias("low"),
+            F.max(values).alias("high"),
+        )
+        for values in (F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in columns)
     )
-    return [F.expr("count(*) AS size"), F.expr(f"array({moments}) AS moments")]
+    return [F.count("*").alias("size"), F.array(*moments).alias("moments")]
 
 
 def _pooled(parts: Sequence[Row], columns: Sequence[str]) -> Scaler:

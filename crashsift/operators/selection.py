@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.errors import MissingColumnsError
-from crashsift.functions.sql_text import quoted
-from crashsift.functions.values import within
 from crashsift.rules import UNSTATED
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
     """Fail, naming all of them, if any of ``columns`` is absent. Like Spark, this ignores case."""
     present = {name.lower() for name in rows.columns}
-    absent = [name for name in columns if name.lower() not in present]
+    absent = [name for name in dict.fromkeys(columns) if name.lower() not in present]
     if absent:
         raise MissingColumnsError(absent)
 
@@ -27,19 +30,17 @@ def floating_columns(rows: DataFrame) -> list[str]:
 def select_required(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep exactly ``columns``, in that order, with NaN turned into null."""
     require_columns(rows, columns)
-    floating = {name.lower() for name in floating_columns(rows)}
-    return rows.selectExpr(
-        *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}"
-            if name.lower() in floating
-            else quoted(name)
-            for name in columns
-        )
-    )
+    return nan_as_null(rows.select(*map(column_named, columns)))
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null, so that aggregates and comparisons treat both as missing."""
+    floating = floating_columns(rows)
+    return rows.withColumns({name: F.nanvl(column_named(name), F.lit(None)) for name in floating})
 
 
 def columns_derived_from(rows: DataFrame, sources: Sequence[str]) -> list[str]:
-    """The columns that are one of ``sources`` or its flags (``<source>_<value>``), in table order."""
+    """The columns that are one of ``sources`` or a flag ``<source>_<value>``, in table order."""
     prefixes = tuple(f"{source}_" for source in sources)
     return [name for name in rows.columns if f"{name}_".startswith(prefixes)]
 
@@ -53,4 +54,4 @@ def without_label(
 
 def rows_outside(rows: DataFrame, column: str, limits: tuple[float, float]) -> DataFrame:
     """The rows whose value is not null and not within the inclusive ``limits``."""
-    return rows.where(~within(column, limits))
+    return rows.where(~F.col(column).between(*limits))

@@ -1,4 +1,4 @@
-"""Random splits and folds of exact size.
+"""Random splits, folds and samples of exact size.
 
 Rows are ordered by a seeded hash of their identifier and cut at exact ranks. Once the cutting
 keys are known, a row's part is a plain expression of that row. So the table is never sorted or
@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
-from crashsift.functions.values import shuffle_key
+from crashsift.errors import InputError
+from crashsift.functions.values import first_match, level_at, ordinal, shuffle_key
 from crashsift.operators.ranking import RankedValues
 from crashsift.rules import COLLISION_TYPES, SEED
 from crashsift.session import cached
@@ -21,7 +21,7 @@ from crashsift.session import cached
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 FOLDS = 5
 
-_ALL_KEYS = (-(2**63), 2**63 - 1)
+_LOWEST_KEY, _HIGHEST_KEY = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,11 @@ class Assignment:
 
     name: str
     sizes: Mapping[Hashable, int]
-    key: Column
     part: Column
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the column ``name`` to the rows that the rule was made for."""
-        keyed = rows.withColumn("shuffle_key", self.key)
-        return keyed.withColumn(self.name, self.part).drop("shuffle_key")
+        return rows.withColumn(self.name, self.part)
 
 
 def random_split(
@@ -48,14 +46,17 @@ def random_split(
     seed: int = SEED,
 ) -> Assignment:
     """Set aside test rows, then validation rows out of the rest; both sizes are rounded up."""
+    if not (0 <= test_percent <= 100 and 0 <= validation_percent <= 100):
+        raise InputError("the shares of test and validation rows must lie within 0..100 percent")
     key = shuffle_key(id_column, seed, "split")
-    with cached(rows.select(key.alias("shuffle_key"), F.lit(0).alias("everyone"))) as keys:
-        ranked = RankedValues(keys, "shuffle_key", "everyone", {0: _ALL_KEYS})
+    with cached(rows.select(key.alias("key"))) as keys:
+        ranked = _ranked_keys(keys.withColumn("group", F.lit(0)), "group", [0])
         total = ranked.sizes[0]
-        test = -(-total * test_percent // 100)
-        validation = -(-(total - test) * validation_percent // 100)
+        test = _percent_rounded_up(total, test_percent)
+        validation = _percent_rounded_up(total - test, validation_percent)
         sizes = {TEST: test, VALIDATION: validation, TRAIN: total - test - validation}
-        return Assignment("split", sizes, key, F.expr(_cutting_rules(ranked, {0: sizes})[0]))
+        (last_keys,) = _last_keys(ranked, {0: list(sizes.values())})
+    return Assignment("split", sizes, _part_of(key, F.lit(last_keys), list(sizes)))
 
 
 def deal_folds(
@@ -71,36 +72,59 @@ def deal_folds(
 
     Rows with a label outside ``classes`` get no fold.
     """
+    if folds < 2:
+        raise InputError("cross-validation needs at least two folds")
     key = shuffle_key(id_column, seed, "fold")
-    with cached(rows.select(key.alias("shuffle_key"), label)) as keys:
-        ranked = RankedValues(keys, "shuffle_key", label, dict.fromkeys(classes, _ALL_KEYS))
+    with cached(rows.select(key.alias("key"), label)) as keys:
+        ranked = _ranked_keys(keys, label, classes)
         quotas, dealt = {}, 0
         for name, size in ranked.sizes.items():
             # Each class starts at the fold where the one before stopped, which levels the totals.
-            quotas[name] = {
-                fold + 1: len(range((fold - dealt) % folds, size, folds)) for fold in range(folds)
-            }
+            first_turns = [(fold - dealt) % folds for fold in range(folds)]
+            quotas[name] = [len(range(turn, size, folds)) for turn in first_turns]
             dealt += size
-        rules = _cutting_rules(ranked, quotas)
-    cases = " ".join(f"WHEN {literal(name)} THEN {rule}" for name, rule in rules.items())
-    sizes = {fold: sum(quota[fold] for quota in quotas.values()) for fold in range(1, folds + 1)}
-    return Assignment("fold", sizes, key, F.expr(f"CASE {quoted(label)} {cases} END"))
-
-
-def _cutting_rules(
-    ranked: RankedValues, quotas: Mapping[Hashable, Mapping[Hashable, int]]
-) -> dict[Hashable, str]:
-    """For each group, SQL that hands its rows to the parts in key order, up to each one's quota."""
-    ends = {
-        group: dict(zip(quota, accumulate(quota.values()), strict=True))
-        for group, quota in quotas.items()
-    }
-    last_keys = ranked.at((group, end - 1) for group in ends for end in ends[group].values() if end)
-    rules = {}
-    for group in ends:
-        cases = (
-            f"WHEN shuffle_key <= {literal(last_keys.get((group, end - 1)))} THEN {literal(part)}"
-            for part, end in ends[group].items()
-        )
-        rules[group] = f"CASE {' '.join(cases)} END"
-    return rules
+        last_keys = level_at(ordinal(label, classes) - 1, _last_keys(ranked, quotas))
+    sizes = dict(enumerate(map(sum, zip(*quotas.values(), strict=True)), 1))
+    return Assignment("fold", sizes, _part_of(key, last_keys, list(sizes)))
+
+
+def random_share(
+    rows: DataFrame, share: float, *, id_column: str = "row_id", seed: int = SEED
+) -> DataFrame:
+    """About ``share`` of the rows. Unlike with ``sample``, the layout does not affect which."""
+    if share >= 1:
+        return rows
+    return rows.where(shuffle_key(id_column, seed, "sample") < _LOWEST_KEY + int(share * 2**64))
+
+
+def random_sample(
+    rows: DataFrame, size: int, *, id_column: str = "row_id", seed: int = SEED
+) -> DataFrame:
+    """A uniform sample of exactly ``size`` rows, or all of them if they are fewer.
+
+    A filter first lets through well over twice as many as are needed, so the final sort stays
+    small however many tasks feed it.
+    """
+    share = (2 * size + 200) / max(rows.count(), 1)
+    candidates = random_share(rows, share, id_column=id_column, seed=seed)
+    return candidates.orderBy(shuffle_key(id_column, seed, "sample")).limit(size)
+
+
+def _percent_rounded_up(count: int, percent: int) -> int:
+    return (count * percent + 99) // 100
+
+
+def _ranked_keys(keys: DataFrame, group_column: str, groups: Sequence) -> RankedValues:
+    bounds = dict.fromkeys(groups, (_LOWEST_KEY, _HIGHEST_KEY))
+    return RankedValues(keys, "key", group_column, bounds)
+
+
+def _last_keys(ranked: RankedValues, quotas: Mapping[Hashable, list[int]]) -> list[list]:
+    """By group and part, the key at which the part's quota is full; None before the first row."""
+    last_ranks = {group: [end - 1 for end in accumulate(quotas[group])] for group in quotas}
+    keys = ranked.at((group, rank) for group in quotas for rank in last_ranks[group] if rank >= 0)
+    return [[keys.get((group, rank)) for rank in last_ranks[group]] for group in quotas]
+
+
+def _part_of(key: Column, last_keys: Column, parts: Sequence) -> Column:
+    return first_match((key <= F.get(last_keys, at), part) for at, part in enumerate(parts))

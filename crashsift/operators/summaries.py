@@ -1,37 +1,49 @@
 """Centre and spread of numbers and of clock hours.
 
 Deviations are sample deviations. Exact quantile q interpolates linearly at position q * (n - 1) of
-the sorted values. Missing values and rows without a group are left out.
+the sorted values. Missing values and rows without a group are left out. Where the rows are counts
+themselves, ``weight`` names the column that holds them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crashsift.errors import InputError
-from crashsift.functions.sql_text import literal, quoted
-from crashsift.functions.tallies import circular_mean, tally
-from crashsift.functions.values import correlation, level_of_largest
+from crashsift.functions.tallies import circular_mean, rows_where, tally
+from crashsift.functions.values import correlation, position_of_largest
+from crashsift.operators.profiling import aggregate_each_column
 from crashsift.operators.ranking import RankedValues
 from crashsift.operators.selection import select_required
 from crashsift.rules import HOURS
 from crashsift.session import cached, small_frame
 
-_QUARTILES = (0.25, 0.5, 0.75)
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_AXIS_SCHEMA = (
+    "axis string, accidents bigint, mean double, median double, std double, "
+    "minimum double, maximum double, value_range double, iqr double"
+)
 
-def column_summary(rows: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:
+
+def column_summary(rows: DataFrame, columns: Sequence[str], heading: str = "feature") -> DataFrame:
     """One row per column: mean, deviation, extremes, and its missing and filled rows."""
-    entries = ", ".join(
-        f"""struct({literal(column)} AS {quoted(name)}, avg({v}) AS mean, stddev_samp({v}) AS std,
-                   double(min({v})) AS minimum, double(max({v})) AS maximum,
-                   count(*) - count({v}) AS missing_rows, count({v}) AS filled_rows)"""
-        for column, v in zip(columns, map(quoted, columns), strict=True)
-    )
-    totals = select_required(rows, columns).selectExpr(f"array({entries}) AS entries")
-    return totals.selectExpr("inline(entries)")
+
+    def figures(name: str, values: Column) -> dict[str, Column]:
+        numbers = values.cast("double")
+        return {
+            heading: F.lit(name),
+            "mean": F.avg(numbers),
+            "std": F.stddev_samp(numbers),
+            "minimum": F.min(numbers),
+            "maximum": F.max(numbers),
+            "missing_rows": rows_where(F.isnull(numbers)),
+            "filled_rows": F.count(numbers),
+        }
+
+    return aggregate_each_column(select_required(rows, columns), figures)
 
 
 def axis_statistics(rows: DataFrame, columns: Sequence[str] = ("x", "y")) -> DataFrame:
@@ -41,31 +53,22 @@ def axis_statistics(rows: DataFrame, columns: Sequence[str] = ("x", "y")) -> Dat
     """
     with cached(select_required(rows, columns)) as values:
         summaries = column_summary(values, columns, "axis").collect()
-        filled = {at: row for at, row in enumerate(summaries) if row.filled_rows}
-        if not all(math.isfinite(row.maximum - row.minimum) for row in filled.values()):
+        bounds = {row.axis: (row.minimum, row.maximum) for row in summaries if row.filled_rows}
+        if not all(math.isfinite(high - low) for low, high in bounds.values()):
             raise InputError("quantiles need finite values")
-        numbers = ", ".join(f"double({quoted(column)})" for column in columns)
-        ranked = RankedValues(
-            values.selectExpr(f"posexplode(array({numbers})) AS (at, value)"),
-            "value",
-            "at",
-            {at: (row.minimum, row.maximum) for at, row in filled.items()},
-        )
-        quartiles = _exact_quantiles(ranked, _QUARTILES)
-
-    def statistics(at: int) -> tuple:
-        if at not in filled:
-            return (columns[at], 0, *[None] * 7)
-        row, (q1, median, q3) = filled[at], quartiles[at]
-        extremes = (row.minimum, row.maximum, row.maximum - row.minimum)
-        return (row.axis, row.filled_rows, row.mean, median, row.std, *extremes, q3 - q1)
-
-    return small_frame(
-        rows.sparkSession,
-        map(statistics, range(len(columns))),
-        "axis string, accidents bigint, mean double, median double, std double, "
-        "minimum double, maximum double, value_range double, iqr double",
-    )
+        stacked = values.unpivot([], list(columns), "axis", "value")
+        stacked = stacked.withColumn("value", F.col("value").cast("double"))
+        quartiles = _exact_quartiles(RankedValues(stacked, "value", "axis", bounds))
+
+    def statistics(summary: Row) -> dict:
+        known = summary.asDict() | {"accidents": summary.filled_rows}
+        if not summary.filled_rows:
+            return known
+        q1, median, q3 = quartiles[summary.axis]
+        value_range = summary.maximum - summary.minimum
+        return known | {"median": median, "value_range": value_range, "iqr": q3 - q1}
+
+    return small_frame(rows.sparkSession, map(statistics, summaries), _AXIS_SCHEMA)
 
 
 def approximate_quartiles(
@@ -79,91 +82,109 @@ def approximate_quartiles(
     An estimate's rank is off by at most ``rank_error`` of the group's size.
     """
     accuracy = math.ceil(4 / rank_error)
-    sketches = ", ".join(
-        f"""struct({literal(column)} AS axis, count({quoted(column)}) AS accidents,
-            percentile_approx({quoted(column)}, {literal(_QUARTILES)}, {accuracy}) AS q)"""
+    sketches = (
+        F.struct(
+            F.lit(column).alias("axis"),
+            F.count(column).alias("accidents"),
+            F.percentile_approx(column, list(QUARTILES.values()), accuracy).alias("quartiles"),
+        )
         for column in columns
     )
     return (
         select_required(rows, [by, *columns])
         .dropna(subset=[by])
         .rollup(by)
-        .agg(F.expr(f"array({sketches}) AS sketches"))
-        .selectExpr(f"coalesce(string({quoted(by)}), 'all') AS {quoted(by)}", "inline(sketches)")
-        .selectExpr("* EXCEPT (q)", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.coalesce(F.col(by).cast("string"), F.lit("all")).alias(by), F.inline("sketches"))
+        .select(by, "axis", "accidents", *_named_quartiles("quartiles"))
     )
 
 
 def count_statistics(frequencies: DataFrame, column: str = "accidents") -> DataFrame:
     """One row that describes the counts of a frequency table; the mode is the smallest on ties."""
-    return frequencies.selectExpr(f"{quoted(column)} AS n").selectExpr(
-        "count(n) AS types",
-        "avg(n) AS mean",
-        "percentile(n, 0.5) AS median",
-        "mode(n, true) AS mode",
-        "stddev_samp(n) AS std",
-        "min(n) AS minimum",
-        "max(n) AS maximum",
-        "max(n) - min(n) AS count_range",
-        "percentile(n, 0.75) - percentile(n, 0.25) AS iqr",
+    return frequencies.agg(
+        F.count(column).alias("types"),
+        F.avg(column).alias("mean"),
+        F.median(column).alias("median"),
+        F.mode(column, deterministic=True).alias("mode"),
+        F.stddev_samp(column).alias("std"),
+        F.min(column).alias("minimum"),
+        F.max(column).alias("maximum"),
+        (F.max(column) - F.min(column)).alias("count_range"),
+        (F.percentile(column, 0.75) - F.percentile(column, 0.25)).alias("iqr"),
     )
 
 
-def describe_hours(rows: DataFrame, by: str = "collision_type", hour: str = "hour") -> DataFrame:
+def describe_hours(
+    rows: DataFrame, by: str = "collision_type", hour: str = "hour", *, weight: str | None = None
+) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each group's hours.
 
-    Spark's exact percentile keeps one counter per distinct value, which is at most 24 here.
+    Each group is first reduced to its counts of the 24 hours.
     """
+    counts = (
+        rows.groupBy(by, hour)
+        .agg(rows_where(F.isnotnull(by) & F.isnotnull(hour), weight).alias("count"))
+        .where(F.col("count") > 0)
+    )
+    value, count = F.col(hour), F.col("count")
+    size, total = F.sum(count), F.sum(count * value)
+    squares = F.sum(count * value * value) - total * (total / size)
     return (
-        rows.dropna(subset=[by])
-        .groupBy(by)
+        counts.groupBy(by)
         .agg(
-            F.count(hour).alias("accidents"),
-            F.avg(hour).alias("mean"),
-            F.stddev_samp(hour).alias("std"),
-            F.min(hour).alias("minimum"),
-            F.expr(f"percentile({quoted(hour)}, {literal(_QUARTILES)}) AS q"),
-            F.max(hour).alias("maximum"),
+            size.alias("accidents"),
+            (total / size).alias("mean"),
+            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
+            F.min(value).alias("minimum"),
+            F.percentile(value, list(QUARTILES.values()), count).alias("quartiles"),
+            F.max(value).alias("maximum"),
         )
-        .selectExpr("* EXCEPT (q, maximum)", "q[0] AS q1", "q[1] AS median", "q[2] AS q3", "maximum")
+        .select(by, "accidents", "mean", "std", "minimum", *_named_quartiles("quartiles"), "maximum")
     )
 
 
 def clock_centres(hour_tally: str) -> dict[str, Column]:
     """The commonest hour of a tally of hours, the earliest on ties, and its circular mean."""
     return {
-        "modal_hour": level_of_largest(hour_tally, HOURS),
+        "modal_hour": position_of_largest(hour_tally),
         "circular_mean_hour": circular_mean(hour_tally),
     }
 
 
-def hour_peaks(rows: DataFrame, by: str = "collision_type", hour: str = "hour") -> DataFrame:
+def hour_peaks(
+    rows: DataFrame, by: str = "collision_type", hour: str = "hour", *, weight: str | None = None
+) -> DataFrame:
     """Each group's commonest hour with its count, and its mean hour on the clock face."""
     return (
         rows.dropna(subset=[by])
         .groupBy(by)
-        .agg(tally(hour, HOURS).alias("hours"))
+        .agg(tally(hour, HOURS, weight).alias("hours"))
         .withColumns({**clock_centres("hours"), "modal_accidents": F.array_max("hours")})
-        .where("modal_accidents > 0")
+        .where(F.col("modal_accidents") > 0)
         .select(by, "modal_hour", "modal_accidents", "circular_mean_hour")
     )
 
 
 def corridor_shape(rows: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """One row: the correlation of longitude and latitude, and the aspect factor for a map."""
-    return (
-        select_required(rows, [x, y])
-        .dropna()
-        .agg(
-            F.count("*").alias("accidents"),
-            correlation(x, y).alias("correlation"),
-            F.expr(f"1 / cos(radians(avg({quoted(y)}))) AS aspect_factor"),
-        )
+    points = select_required(rows, [x, y]).dropna()
+    return points.agg(
+        F.count("*").alias("accidents"),
+        correlation(x, y).alias("correlation"),
+        (1 / F.cos(F.radians(F.avg(y)))).alias("aspect_factor"),
     )
 
 
-def _exact_quantiles(ranked: RankedValues, quantiles: Sequence[float]) -> dict[int, list[float]]:
-    spots = {group: [q * (size - 1) for q in quantiles] for group, size in ranked.sizes.items()}
+def _named_quartiles(column: str) -> list[Column]:
+    return [F.get(column, position).alias(name) for position, name in enumerate(QUARTILES)]
+
+
+def _exact_quartiles(ranked: RankedValues) -> dict[Hashable, list[float]]:
+    spots = {
+        group: [quantile * (size - 1) for quantile in QUARTILES.values()]
+        for group, size in ranked.sizes.items()
+    }
     values = ranked.at(
         (group, to_rank(spot))
         for group in spots
@@ -171,7 +192,7 @@ def _exact_quantiles(ranked: RankedValues, quantiles: Sequence[float]) -> dict[i
         for to_rank in (math.floor, math.ceil)
     )
 
-    def interpolated(group: int, spot: float) -> float:
+    def interpolated(group: Hashable, spot: float) -> float:
         below, above = values[group, math.floor(spot)], values[group, math.ceil(spot)]
         return below + (above - below) * (spot % 1)
 

@@ -3,14 +3,16 @@
 Faults and cleaning work row by row, on tables and streams alike.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.errors import ValidationError
 from crashsift.functions.free_form_times import free_form_time
-from crashsift.functions.sql_text import literal
-from crashsift.functions.times import checked_time_fields, is_standard_time, time_bin
-from crashsift.functions.values import one_of, within
+from crashsift.functions.times import checked_hour, checked_time, is_standard_time, time_bin
+from crashsift.functions.values import first_match
 from crashsift.operators.selection import require_columns
 from crashsift.rules import DEFAULT_RULES, STUDY_COLUMNS, StudyRules
 
@@ -28,11 +30,11 @@ def invalid_coordinates(rules: StudyRules = DEFAULT_RULES) -> Column:
 
 def failed_checks(rules: StudyRules = DEFAULT_RULES) -> dict[str, Column]:
     """For each check in order, a condition that is true for the rows failing it."""
-    absent = [f"{name} IS NULL" for name in STUDY_COLUMNS] + ["isnan(x)", "isnan(y)"]
+    gaps = [*map(F.isnull, STUDY_COLUMNS), F.isnan("x"), F.isnan("y")]
     return {
-        "bad_severity": ~one_of("severity", rules.severities),
-        "bad_collision_type": ~one_of("collision_type", (*rules.collision_types, rules.unstated)),
-        "missing_value": F.expr(" OR ".join(absent)),
+        "bad_severity": ~F.col("severity").isin(*rules.severities),
+        "bad_collision_type": ~F.col("collision_type").isin(*rules.allowed_types),
+        "missing_value": reduce(or_, gaps),
         "out_of_bounds": invalid_coordinates(rules),
         "bad_time": F.isnotnull("datetime_pst") & ~_readable_time(rules),
     }
@@ -41,18 +43,18 @@ def failed_checks(rules: StudyRules = DEFAULT_RULES) -> dict[str, Column]:
 def with_fault(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Add ``fault``: the first check that a row fails, or null."""
     require_columns(reports, STUDY_COLUMNS)
-    faults = (F.when(fails, name) for name, fails in failed_checks(rules).items())
-    return reports.withColumn("fault", F.coalesce(*faults))
+    fault = first_match((fails, name) for name, fails in failed_checks(rules).items())
+    return reports.withColumn("fault", fault)
 
 
 def faulty_rows(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The rows that fail a check, each with its ``fault``."""
-    return with_fault(reports, rules).where("fault IS NOT NULL")
+    return with_fault(reports, rules).where(F.isnotnull("fault"))
 
 
 def faultless_rows(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The rows that pass every check, unstated types included, with their time fields."""
-    return _passing(reports, rules, (*rules.collision_types, rules.unstated))
+    return _passing(reports, rules, rules.allowed_types)
 
 
 def clean_rows(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
@@ -60,51 +62,58 @@ def clean_rows(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFra
     return _passing(reports, rules, rules.collision_types)
 
 
-def with_time_fields(rows: DataFrame, timestamp: Column) -> DataFrame:
-    """Add ``timestamp`` as ``occurred_at``, with its ``year``, ``hour`` and ``time_bin``."""
+def with_time_fields(rows: DataFrame, timestamp: Column, hour: Column | None = None) -> DataFrame:
+    """Add ``timestamp`` as ``occurred_at``, with its ``year``, ``hour`` and ``time_bin``.
+
+    ``hour`` may offer a cheaper way to the timestamp's hour.
+    """
+    hour = F.hour("occurred_at") if hour is None else hour
     return (
         rows.withColumn("occurred_at", timestamp)
-        .withColumns({"year": F.expr("year(occurred_at)"), "hour": F.expr("hour(occurred_at)")})
+        .withColumns({"year": F.year("occurred_at"), "hour": hour})
         .withColumn("time_bin", time_bin())
     )
 
 
 def cleaning_counts(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """One row that accounts for every report as rejected, unstated or kept."""
-    unstated = f"collision_type = {literal(rules.unstated)}"
-    return with_fault(reports, rules).selectExpr(
-        "count(*) AS rows_read",
-        "count(fault) AS rejected",
-        f"count_if(fault IS NULL AND {unstated}) AS unstated",
-        f"count_if(fault IS NULL AND NOT {unstated}) AS kept",
+    faultless, unstated = F.isnull("fault"), F.col("collision_type") == rules.unstated
+    return with_fault(reports, rules).agg(
+        F.count("*").alias("rows_read"),
+        F.count("fault").alias("rejected"),
+        F.count_if(faultless & unstated).alias("unstated"),
+        F.count_if(faultless & ~unstated).alias("kept"),
     )
 
 
+def refused_labels(fault: str, is_refused: Column) -> Column:
+    """Aggregate: the distinct labels that the check ``fault`` refuses, in code-point order."""
+    if fault not in LABEL_FAULTS:
+        return F.array().cast("array<string>")
+    return F.sort_array(F.collect_set(F.when(is_refused, F.col(LABEL_FAULTS[fault]))))
+
+
 def verdict(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """One row per check: how many rows fail it, the refused labels, and whether it fails first.
 
     Checks are counted independently of each other, all in one pass.
     """
     require_columns(reports, STUDY_COLUMNS)
-    flagged = reports.withColumns(failed_checks(rules))
-    offenders = {
-        name: f"sort_array(collect_set({column}) FILTER (WHERE {name}))"
-        for name, column in LABEL_FAULTS.items()
-    }
-    results = ", ".join(
-        f"""struct('{name}' AS check_name, count_if({name}) AS failing_rows,
-                   {offenders.get(name, "CAST(array() AS array<string>)")} AS offenders)"""
-        for name in FAULTS
+    results = (
+        F.struct(
+            F.lit(number).alias("check_no"),
+            F.lit(name).alias("check_name"),
+            F.count_if(fails).alias("failing_rows"),
+            refused_labels(name, fails).alias("offenders"),
+        )
+        for number, (name, fails) in enumerate(failed_checks(rules).items(), 1)
     )
+    first_failure = F.get(F.filter("results", lambda result: result.failing_rows > 0), 0)
     return (
-        flagged.selectExpr(f"array({results}) AS results")
-        .selectExpr(
-            "array_position(transform(results, r -> r.failing_rows > 0), true) AS first_failure",
-            "posexplode(results) AS (position, result)",
-        )
-        .selectExpr(
-            "position + 1 AS check_no", "result.*", "position + 1 = first_failure AS stops_job"
-        )
+        reports.agg(F.array(*results).alias("results"))
+        .select(F.inline("results"), first_failure.check_no.alias("first_failure"))
+        .withColumn("stops_job", F.equal_null("check_no", "first_failure"))
+        .drop("first_failure")
     )
 
 
@@ -116,7 +125,7 @@ def require_valid(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> None
 
 
 def _inside_bounds(rules: StudyRules) -> Column:
-    return within("x", rules.x_range) & within("y", rules.y_range)
+    return F.col("x").between(*rules.x_range) & F.col("y").between(*rules.y_range)
 
 
 def _readable_time(rules: StudyRules) -> Column:
@@ -129,11 +138,11 @@ def _passing(reports: DataFrame, rules: StudyRules, types: tuple[str, ...]) -> D
     """Stated as plain conditions on stored columns, so that the scan itself can skip data."""
     require_columns(reports, STUDY_COLUMNS)
     passing = reports.where(
-        one_of("collision_type", types)
-        & one_of("severity", rules.severities)
+        F.col("collision_type").isin(*types)
+        & F.col("severity").isin(*rules.severities)
         & _inside_bounds(rules)
         & _readable_time(rules)
     )
     if rules.free_form_times:
         return with_time_fields(passing, free_form_time("datetime_pst"))
-    return passing.withColumns(checked_time_fields("datetime_pst")).withColumn("time_bin", time_bin())
+    return with_time_fields(passing, checked_time("datetime_pst"), checked_hour("datetime_pst"))

@@ -1,70 +1,95 @@
 """One current version for each report identifier.
 
 A message beats any archive row. Among messages the latest ``sent_at`` wins, then the highest
-``message_id``; among archive rows the highest ``row_id``. That order is stored with each version as
-``precedence``, so versions can be merged again, in pieces or in any order, with the same result.
+``message_id``; among archive rows the highest ``row_id``. That order is stored with each version
+as ``precedence``, so versions can be merged again, in pieces or in any order, with the same result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.operators.validation import faultless_rows
+from crashsift.operators.selection import require_columns
+from crashsift.operators.validation import faultless_rows, with_fault
 
 REPORT_ID = "incidentdetails_id"
 REPORT_VALUES = ("occurred_at", "severity", "x", "y", "collision_type")
 
-_VERSION = f"struct(precedence, {', '.join(REPORT_VALUES)})"
-
 
 def archive_versions(reports: DataFrame) -> DataFrame:
     """The archive rows that take part: those with an identifier and without a fault."""
-    return _versions(reports, from_feed=False, sent_at="CAST(NULL AS timestamp_ntz)", serial="row_id")
+    never_sent = F.lit(None).cast("timestamp_ntz")
+    return _versions(reports, from_feed=False, sent_at=never_sent, serial="row_id")
 
 
 def feed_versions(feed: DataFrame) -> DataFrame:
     """The messages that take part: those with an identifier and without a fault."""
-    return _versions(feed, from_feed=True, sent_at="sent_at", serial="message_id")
+    return _versions(feed, from_feed=True, sent_at=F.col("sent_at"), serial="message_id")
+
+
+def refused_messages(feed: DataFrame) -> DataFrame:
+    """The messages that take no part, each once, with their ``fault`` or ``missing_identifier``."""
+    reason = F.coalesce("fault", F.when(F.isnull(REPORT_ID), "missing_identifier"))
+    return with_fault(feed).withColumn("fault", reason).where(F.isnotnull("fault")).distinct()
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each report. Each task passes on only its own winner per report."""
     return (
         versions.groupBy(REPORT_ID)
-        .agg(F.expr("bool_or(archived) AS archived"), F.expr(f"max({_VERSION}) AS winner"))
+        .agg(F.bool_or("archived").alias("archived"), F.max(_version()).alias("winner"))
         .select(REPORT_ID, "archived", "winner.*")
     )
 
 
+def merge_versions(table: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Merge two tables of current versions.
+
+    Only the reports that ``arrivals`` touches are compared. When the arrivals are few enough for
+    Spark to broadcast them, the rest of the table passes through without a shuffle.
+    """
+    touched = table.join(arrivals, REPORT_ID, "left_semi")
+    untouched = table.join(arrivals, REPORT_ID, "left_anti")
+    return untouched.unionByName(current_versions(touched.unionByName(arrivals)))
+
+
+def with_outcome(current: DataFrame) -> DataFrame:
+    """Add ``outcome``: whether the feed has ``kept``, ``updated`` or ``inserted`` a report."""
+    from_feed = F.when(F.col("archived"), "updated").otherwise("inserted")
+    outcome = F.when(F.col("precedence.from_feed"), from_feed).otherwise("kept")
+    return current.withColumn("outcome", outcome)
+
+
 def version_changes(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """What ``arrivals`` (one version per report) change: ``change`` +1 enters, -1 is replaced.
 
     ``history`` may hold any earlier versions; only those of the arriving reports are combined.
     An arrival that is older than the current version, or a copy of it, changes nothing.
     """
-    earlier = history.join(arrivals, REPORT_ID, "left_semi")
+    earlier = current_versions(history.join(arrivals, REPORT_ID, "left_semi"))
+    old = earlier.select(REPORT_ID, _version().alias("old"))
+    new = arrivals.select(REPORT_ID, "archived", _version().alias("new"))
+    changes = F.create_map(F.lit(1), "new", F.lit(-1), "old")
     return (
-        earlier.selectExpr(REPORT_ID, f"{_VERSION} AS version", "false AS arrived")
-        .union(arrivals.selectExpr(REPORT_ID, f"{_VERSION} AS version", "true AS arrived"))
-        .groupBy(REPORT_ID)
-        .agg(
-            F.expr("max(version) FILTER (WHERE arrived) AS new"),
-            F.expr("max(version) FILTER (WHERE NOT arrived) AS old"),
-        )
-        .where("old IS NULL OR new.precedence > old.precedence")
-        .selectExpr(REPORT_ID, "stack(2, 1, new, -1, old) AS (change, version)")
-        .where("version IS NOT NULL")
-        .select(REPORT_ID, "change", "version.*")
+        new.join(old, REPORT_ID, "left")
+        .where(F.isnull("old") | (F.col("new.precedence") > F.col("old.precedence")))
+        .select(REPORT_ID, "archived", F.explode(changes).alias("change", "version"))
+        .where(F.isnotnull("version"))
+        .select(REPORT_ID, "archived", "version.*", "change")
     )
 
 
-def _versions(rows: DataFrame, *, from_feed: bool, sent_at: str, serial: str) -> DataFrame:
-    return (
-        faultless_rows(rows)
-        .where(f"{REPORT_ID} IS NOT NULL")
-        .selectExpr(
-            REPORT_ID,
-            f"{not from_feed} AS archived",
-            f"struct({from_feed} AS from_feed, {sent_at} AS sent_at, {serial} AS serial) AS precedence",
-            *REPORT_VALUES,
-        )
+def _version() -> Column:
+    return F.struct("precedence", *REPORT_VALUES)
+
+
+def _versions(rows: DataFrame, *, from_feed: bool, sent_at: Column, serial: str) -> DataFrame:
+    require_columns(rows, [REPORT_ID, serial])
+    precedence = F.struct(
+        F.lit(from_feed).alias("from_feed"), sent_at.alias("sent_at"), F.col(serial).alias("serial")
+    )
+    return faultless_rows(rows.where(F.isnotnull(REPORT_ID))).select(
+        REPORT_ID,
+        F.lit(not from_feed).alias("archived"),
+        precedence.alias("precedence"),
+        *REPORT_VALUES,
     )

@@ -7,18 +7,12 @@ from crashsift.functions.addresses import has_word, standard_address
 from crashsift.functions.free_form_times import free_form_time, time_layout
 from crashsift.functions.times import is_standard_time, standard_time
 from crashsift.functions.values import ordinal
-from crashsift.operators import validation
+from crashsift.operators import validation, versions
 from crashsift.operators.selection import select_required, without_label
-from crashsift.operators.versions import (
-    REPORT_ID,
-    REPORT_VALUES,
-    archive_versions,
-    current_versions,
-    feed_versions,
-)
+from crashsift.operators.versions import REPORT_ID, REPORT_VALUES
 from crashsift.plans.inputs import CLEAN_COLUMNS
 from crashsift.rules import SEVERITIES, STUDY_COLUMNS, StudyRules
-from crashsift.session import run_together
+from crashsift.session import cached, run_together
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_reports, read_table
 
@@ -64,10 +58,13 @@ def known_collision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_accident_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the standard spellings of local accident time and derive year, hour and time bin."""
     reports = select_required(read_reports(spark, data_dir), ["row_id", "datetime_pst"])
-    status = """CASE WHEN datetime_pst IS NULL THEN 'missing'
-                     WHEN occurred_at IS NULL THEN 'unparseable' ELSE 'parsed' END AS status"""
+    status = (
+        F.when(F.isnull("datetime_pst"), "missing")
+        .when(F.isnull("occurred_at"), "unparseable")
+        .otherwise("parsed")
+    )
     parsed = validation.with_time_fields(reports, standard_time("datetime_pst"))
-    return parsed.selectExpr("row_id", status, *_TIME_FIELDS)
+    return parsed.select("row_id", status.alias("status"), *_TIME_FIELDS)
 
 
 def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +80,7 @@ def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_standard_time("datetime_pst"), "standard")
         .otherwise("recovered")
     )
-    layout = F.when(F.expr("status = 'recovered'"), time_layout("datetime_pst"))
+    layout = F.when(F.col("status") == "recovered", time_layout("datetime_pst"))
     return (
         validation.with_time_fields(reports, free_form_time("datetime_pst"))
         .withColumn("status", status)
@@ -116,7 +113,7 @@ def clean_address_records(
 def upsert_accident_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and corrected reports into the archive, giving one current version per identifier.
+    """Merge new and corrected reports into the archive, giving each report's current version.
 
     The first run writes the archive's current versions as snapshot 0 of ``current_reports``. Every
     run merges the feed into the latest complete snapshot and writes the next, so a stop never
@@ -126,25 +123,23 @@ def upsert_accident_reports(
     output = OutputFolder(spark, output_dir, "upsert_accident_reports")
     snapshots = output.batches("current_reports")
     feed = read_table(spark, data_dir, "report_feed")
-    corrections = feed_versions(feed)
-
-    def merge() -> DataFrame:
-        latest = max(snapshots.finished(), default=None)
-        if latest is None:
-            latest = 0
-            snapshots.write(latest, current_versions(archive_versions(read_reports(spark, data_dir))))
-        table = snapshots.read([latest], corrections.schema)
-        return snapshots.write(latest + 1, current_versions(table.unionByName(corrections)))
-
-    def quarantine() -> DataFrame:
-        reason = F.expr(f"coalesce(fault, IF({REPORT_ID} IS NULL, 'missing_identifier', NULL))")
-        refused = validation.with_fault(feed).withColumn("fault", reason).where("fault IS NOT NULL")
-        return output.write("quarantined_messages", refused.distinct())
-
-    merged, _ = run_together(spark, [merge, quarantine])
-    outcome = """CASE WHEN NOT precedence.from_feed THEN 'kept'
-                      WHEN archived THEN 'updated' ELSE 'inserted' END AS outcome"""
-    return merged.selectExpr(REPORT_ID, outcome, *REPORT_VALUES)
+    finished = snapshots.finished()
+
+    def store_archive() -> None:
+        if not finished:
+            archive = versions.archive_versions(read_reports(spark, data_dir))
+            snapshots.write(0, versions.current_versions(archive))
+
+    def quarantine() -> None:
+        output.write("quarantined_messages", versions.refused_messages(feed))
+
+    with cached(versions.current_versions(versions.feed_versions(feed))) as arrivals:
+        # Counting fills the cache, from whose size Spark decides whether it may broadcast them.
+        run_together(spark, [store_archive, quarantine, arrivals.count])
+        latest = max(finished, default=0)
+        table = snapshots.read([latest], arrivals.schema)
+        merged = snapshots.write(latest + 1, versions.merge_versions(table, arrivals))
+    return versions.with_outcome(merged).select(REPORT_ID, "outcome", *REPORT_VALUES)
 
 
 def _study_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """What kinds of accident happen, when, and how grave they are."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashsift.functions.tallies import tally
-from crashsift.functions.values import level_of_largest
+from crashsift.functions.tallies import rows_where, tally
+from crashsift.functions.times import time_bin
+from crashsift.functions.values import percent, position_of_largest
 from crashsift.operators import crosstabs, grids, summaries
 from crashsift.operators.independence import chi_square_tests, contingency_cells
 from crashsift.operators.profiling import audit
@@ -26,37 +25,24 @@ def describe_accidents(
 ) -> DataFrame:
     """Run the whole exploratory study and return an overview by collision type.
 
-    The reports are audited, and cleaned once; the frequency, place, time and severity tables are
-    then written side by side, each under the name of the job that returns it on its own.
+    The reports are audited and cleaned once. The place tables come from the clean rows, all others
+    from ``accident_counts`` (by type, severity and hour). Each table is written under the name of
+    the job that returns it on its own.
     """
     output = OutputFolder(spark, output_dir, "describe_accidents")
     reports = read_reports(spark, data_dir)
-    needed = clean_rows(reports).select("collision_type", "severity", "x", "y", "hour", "time_bin")
+    needed = clean_rows(reports).select("collision_type", "severity", "hour", "x", "y")
     with cached(needed) as clean:
         extent = grids.measure_extent(clean)
-        tables = {
-            "overview": partial(_overview, extent=extent),
-            "audit_accidents": lambda _: audit(reports),
-            "coordinate_statistics": summaries.axis_statistics,
-            "coordinate_correlation": summaries.corridor_shape,
-            "densest_cell": lambda rows: grids.fullest_cell(rows, extent).drop("x_index", "y_index"),
-            "hexagon_density": partial(grids.hexagon_counts, extent=extent),
-            "collision_frequency": crosstabs.frequency_table,
-            "collision_count_statistics": _count_statistics,
-            "hour_statistics": summaries.describe_hours,
-            "peak_hours": summaries.hour_peaks,
-            "time_bin_distribution": _time_bin_shares,
-            "hourly_collision_profile": _hourly_profile,
-            "hourly_pattern_correlations": _hourly_correlations,
-            "severity_distribution": _severity_shares,
-            "severity_count_correlations": _severity_correlations,
-        }
-
-        def write(name: str) -> DataFrame:
-            return output.write(name, tables[name](clean))
-
-        overview, *_ = run_together(spark, (partial(write, name) for name in tables))
-        return overview
+        parts = [
+            lambda: _describe_categories(output, clean, extent),
+            lambda: output.write("audit_accidents", audit(reports)),
+            lambda: output.write("coordinate_statistics", summaries.axis_statistics(clean)),
+            lambda: output.write("coordinate_correlation", summaries.corridor_shape(clean)),
+            lambda: output.write("hexagon_density", grids.hexagon_counts(clean, extent)),
+        ]
+        overview, *_ = run_together(spark, parts)
+    return overview
 
 
 def collision_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +56,7 @@ def collision_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each collision type's hour of day: count, mean, deviation, extremes and quartiles."""
+    """Describe each collision type's hours: count, mean, deviation, extremes and quartiles."""
     return summaries.describe_hours(clean_reports(spark, data_dir))
 
 
@@ -80,7 +66,7 @@ def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_bin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare collision types by their shares of night, morning, afternoon and evening accidents."""
+    """Compare collision types by their shares of night, morning, afternoon and evening."""
     return _time_bin_shares(clean_reports(spark, data_dir))
 
 
@@ -112,62 +98,79 @@ def association_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.select("factor", "accidents", "chi_square", "dof", "p_value", "cells_below_five")
 
 
-def _count_statistics(clean: DataFrame) -> DataFrame:
-    return summaries.count_statistics(crosstabs.frequency_table(clean))
+def _describe_categories(output: OutputFolder, clean: DataFrame, extent: grids.Extent) -> DataFrame:
+    """Write the frequency, time and severity tables, and return the overview."""
+    hotspot = output.write("densest_cell", grids.fullest_cell(clean, extent).drop(*grids.CELL))
+    in_hotspot = grids.is_in_cell(hotspot.first(), extent)
+    by_category = clean.groupBy("collision_type", "severity", "hour").agg(
+        F.count("*").alias("reports"), rows_where(in_hotspot).alias("in_densest_cell")
+    )
+    counts = output.write("accident_counts", by_category.withColumn("time_bin", time_bin()))
+    summarizers = {
+        "collision_frequency": crosstabs.frequency_table,
+        "collision_count_statistics": _count_statistics,
+        "hour_statistics": summaries.describe_hours,
+        "peak_hours": summaries.hour_peaks,
+        "time_bin_distribution": _time_bin_shares,
+        "hourly_collision_profile": _hourly_profile,
+        "hourly_pattern_correlations": _hourly_correlations,
+        "severity_distribution": _severity_shares,
+        "severity_count_correlations": _severity_correlations,
+    }
+    tables = {name: summarize(counts, weight="reports") for name, summarize in summarizers.items()}
+    return output.write_all({"overview": _overview(counts, extent.points), **tables})["overview"]
+
+
+def _overview(counts: DataFrame, all_rows: int) -> DataFrame:
+    size = F.sum("reports")
+    night, *_ = TIME_BINS
+
+    def share(condition: Column) -> Column:
+        return percent(rows_where(condition, "reports"), size)
+
+    return counts.groupBy("collision_type").agg(
+        size.alias("accidents"),
+        percent(size, F.lit(all_rows)).alias("percent"),
+        (F.sum(F.col("hour") * F.col("reports")) / size).alias("mean_hour"),
+        position_of_largest(tally("hour", HOURS, "reports")).alias("modal_hour"),
+        share(F.col("time_bin") == night).alias("night_percent"),
+        share(F.col("severity") == "Injury").alias("injury_percent"),
+        share(F.col("severity") == "Fatal").alias("fatal_percent"),
+        F.sum("in_densest_cell").alias("densest_cell_accidents"),
+    )
+
 
+def _count_statistics(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    return summaries.count_statistics(crosstabs.frequency_table(rows, weight=weight))
 
-def _time_bin_shares(clean: DataFrame) -> DataFrame:
+
+def _time_bin_shares(rows: DataFrame, weight: str | None = None) -> DataFrame:
     headings = {label: f"{label.split()[0].lower()}_percent" for label in TIME_BINS}
-    return crosstabs.percent_table(clean, "collision_type", "time_bin", headings)
+    return crosstabs.percent_table(rows, "collision_type", "time_bin", headings, weight=weight)
 
 
-def _hourly_profile(clean: DataFrame) -> DataFrame:
-    grid = crosstabs.crosstab(clean, "collision_type", "hour", HOURS, by_levels=COLLISION_TYPES)
-    return grid.selectExpr("hour", "collision_type", "accidents", "percent AS percent_of_type")
+def _hourly_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    grid = crosstabs.crosstab(
+        rows, "collision_type", "hour", HOURS, by_levels=COLLISION_TYPES, weight=weight
+    )
+    of_type = F.col("percent").alias("percent_of_type")
+    return grid.select("hour", "collision_type", "accidents", of_type)
 
 
-def _hourly_correlations(clean: DataFrame) -> DataFrame:
-    return crosstabs.count_correlations(
-        clean, "collision_type", COLLISION_TYPES, "hour", over_levels=HOURS, prefix="type"
+def _hourly_correlations(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    matrix = crosstabs.count_correlations(
+        rows, "collision_type", COLLISION_TYPES, "hour", over_levels=HOURS, weight=weight
     )
+    return matrix.toDF("type_a", "type_b", "correlation")
 
 
-def _severity_shares(clean: DataFrame) -> DataFrame:
+def _severity_shares(rows: DataFrame, weight: str | None = None) -> DataFrame:
     by_share = Window.partitionBy("severity").orderBy("percent", "collision_type")
-    shares = crosstabs.crosstab(clean, "collision_type", "severity", SEVERITIES)
+    shares = crosstabs.crosstab(rows, "collision_type", "severity", SEVERITIES, weight=weight)
     return shares.withColumn("share_rank", F.row_number().over(by_share))
 
 
-def _severity_correlations(clean: DataFrame) -> DataFrame:
-    return crosstabs.count_correlations(clean, "severity", SEVERITIES, "collision_type")
-
-
-def _overview(clean: DataFrame, extent: grids.Extent) -> DataFrame:
-    hotspot = grids.fullest_cell(clean, extent).first()
-    in_hotspot = f"x_index = {hotspot.x_index} AND y_index = {hotspot.y_index}" if hotspot else "false"
-    night, *_ = TIME_BINS
-    shares = {
-        "night_percent": f"time_bin = '{night}'",
-        "injury_percent": "severity = 'Injury'",
-        "fatal_percent": "severity = 'Fatal'",
-    }
-    return (
-        grids.with_cell(clean, extent)
-        .groupBy("collision_type")
-        .agg(
-            F.expr("count(*) AS accidents"),
-            F.expr("avg(hour) AS mean_hour"),
-            tally("hour", HOURS).alias("hours"),
-            *(F.expr(f"100D * count_if({test}) / count(*) AS {name}") for name, test in shares.items()),
-            F.expr(f"count_if({in_hotspot}) AS densest_cell_accidents"),
-        )
-        .select(
-            "collision_type",
-            "accidents",
-            F.expr(f"100D * accidents / {extent.points} AS percent"),
-            "mean_hour",
-            level_of_largest("hours", HOURS).alias("modal_hour"),
-            *shares,
-            "densest_cell_accidents",
-        )
+def _severity_correlations(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    return crosstabs.count_correlations(
+        rows, "severity", SEVERITIES, "collision_type", weight=weight
     )

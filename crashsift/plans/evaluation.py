@@ -7,21 +7,17 @@ probabilities within 0..1. A row's prediction is its most probable type, the fir
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal
-from crashsift.functions.tallies import tally
-from crashsift.functions.values import level_of_largest
 from crashsift.operators import curves, metrics
 from crashsift.plans.inputs import clean_reports
 from crashsift.rules import COLLISION_TYPES
 from crashsift.sources.tables import read_table
 
 _DECISION = ("actual_type", "predicted_type")
-_RANKING = ("actual_type", "probabilities")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare classifiers by accuracy, balanced accuracy and the macro averages over all types."""
-    return curves.compare_models(_scores(spark, data_dir, *_DECISION, "probabilities"))
+    return curves.compare_models(_usable(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +42,19 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_precision_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each classifier ranks each collision type against the rest."""
-    return curves.average_precision(_scores(spark, data_dir, *_RANKING))
+    return curves.average_precision(_usable(spark, data_dir))
 
 
 def approx_average_precision(
     spark: SparkSession, data_dir: str, *, tolerance: float = 0.01
 ) -> DataFrame:
     """Estimate each classifier's macro average precision without ordering all of its scores."""
-    scores = _scores(spark, data_dir, *_RANKING)
-    return curves.estimate_macro_average_precision(scores, tolerance=tolerance)
+    return curves.estimate_macro_average_precision(_usable(spark, data_dir), tolerance=tolerance)
 
 
 def best_class_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each classifier and collision type the probability threshold with the best F1."""
-    return curves.best_thresholds(_scores(spark, data_dir, *_RANKING))
+    return curves.best_thresholds(_usable(spark, data_dir))
 
 
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +73,17 @@ def prior_corrected_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A type that the archive lacks is never chosen.
     """
-    counts = clean_reports(spark, data_dir).agg(tally("collision_type", COLLISION_TYPES)).first()[0]
-    ratios = (f"probabilities[{at}] / {literal(count or None)}" for at, count in enumerate(counts))
-    decided = (
-        _usable(spark, data_dir)
-        .withColumn("ratios", F.expr(f"array({', '.join(ratios)})"))
-        .withColumn("corrected_type", level_of_largest("ratios", COLLISION_TYPES))
-        .withColumnRenamed("predicted_type", "plain_type")
-    )
-    return metrics.scored_once(decided, "actual_type", "plain_type", "corrected_type")
+    decisions = {
+        "plain_type": F.col("predicted_type"),
+        "corrected_type": metrics.prior_corrected_type(_type_counts(spark, data_dir)),
+    }
+    decided = _usable(spark, data_dir).withColumns(decisions)
+    return metrics.scored_once(decided, "actual_type", *decisions)
+
+
+def _type_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    found = clean_reports(spark, data_dir).groupBy("collision_type").count().collect()
+    return dict.fromkeys(COLLISION_TYPES, 0) | dict(found)
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:

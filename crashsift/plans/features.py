@@ -21,8 +21,8 @@ def prepare_classifier_table(
 ) -> DataFrame:
     """Turn raw reports into the classifiers' table: seven features and seven one-hot targets.
 
-    Writes ``classifier_table``, and ``classifier_columns``, which names the features and the targets
-    in order. The hour stays in the table for reading but is no feature.
+    Writes ``classifier_table``, and ``classifier_columns``, which names the features and the
+    targets in order. The hour stays in the table for reading but is no feature.
     """
     targets = flag_columns("collision_type", COLLISION_TYPES, prefix="type")
     encoded = [name for name in CLASSIFIER_FEATURES if name not in COORDINATES]
@@ -33,7 +33,7 @@ def prepare_classifier_table(
     ]
     rows = model_rows(spark, data_dir).withColumns(targets)
     tables = {
-        "classifier_table": rows.selectExpr("row_id", *COORDINATES, "hour", *encoded, *targets),
+        "classifier_table": rows.select("row_id", *COORDINATES, "hour", *encoded, *targets),
         "classifier_columns": small_frame(spark, roles, "role string, position int, name string"),
     }
     output = OutputFolder(spark, output_dir, "prepare_classifier_table")
@@ -58,7 +58,9 @@ def one_hot_categories(
     return encoded
 
 
-def cluster_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cluster_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the clustering features: standardized place, cyclic hour, severity flags and year.
 
     The fitted means and deviations come in the scaled columns' metadata and, with ``output_dir``,
@@ -80,7 +82,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_accidents(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Split the clean accidents at random, repeatably and with exact sizes, into three sets.
 
-    A fifth of the rows are for testing, a fifth of the rest for validation, the others for training.
+    A fifth of the rows are for testing, a fifth of the rest for validation, all others to train on.
     """
     rows = clean_reports(spark, data_dir).select("row_id", "collision_type")
     return random_split(rows, seed=seed).apply(rows)
@@ -103,7 +105,7 @@ def scale_by_training_split(
     """
     rows = clean_reports(spark, data_dir).select("row_id", *COORDINATES)
     rows = random_split(rows, seed=seed).apply(rows)
-    scaler = fit_scaler(rows.where(f"split = '{TRAIN}'"), COORDINATES)
+    scaler = fit_scaler(rows.where(F.col("split") == TRAIN), COORDINATES)
     _deliver(spark, scaler, output_dir, "scale_by_training_split")
     return rows.select("row_id", "split", *COORDINATES, *map(scaler.apply, COORDINATES))
 

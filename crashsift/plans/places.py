@@ -1,13 +1,13 @@
 """Where accidents happen: coordinates, density grids, hotspots and addresses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashsift.functions.addresses import has_word, standard_address
 from crashsift.functions.tallies import sum_of_tallies, tally
-from crashsift.functions.values import level_of_largest, ordinal
+from crashsift.functions.values import level_of_largest, ordinal, percent, position_of_largest
 from crashsift.operators import grids, summaries
-from crashsift.operators.grids import GRID_BINS, HEXAGONS_ACROSS
+from crashsift.operators.grids import CELL, GRID_BINS, HEXAGONS_ACROSS
 from crashsift.plans.inputs import clean_reports
 from crashsift.rules import COLLISION_TYPES, HOURS, SEVERITIES
 
@@ -38,7 +38,7 @@ def density_grid(spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS) -
 def densest_cell(spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS) -> DataFrame:
     """Locate the accident hotspot: the fullest cell of the density grid."""
     clean = clean_reports(spark, data_dir)
-    return grids.fullest_cell(clean, grids.measure_extent(clean), bins).drop("x_index", "y_index")
+    return grids.fullest_cell(clean, grids.measure_extent(clean), bins).drop(*CELL)
 
 
 def densest_cell_by_type_and_year(
@@ -46,7 +46,8 @@ def densest_cell_by_type_and_year(
 ) -> DataFrame:
     """Follow each collision type's hotspot over the years on one common grid."""
     clean = clean_reports(spark, data_dir)
-    return grids.fullest_cell_by(clean, grids.measure_extent(clean), ["collision_type", "year"], bins)
+    extent = grids.measure_extent(clean)
+    return grids.fullest_cell_by(clean, extent, ["collision_type", "year"], bins)
 
 
 def hexagon_density(
@@ -63,26 +64,26 @@ def hotspot_profiles(
     """Profile the fullest grid cells by time, severity and leading collision type."""
     clean = clean_reports(spark, data_dir)
     extent = grids.measure_extent(clean)
+    by_size = [F.desc("accidents"), *CELL]
     fullest = (
-        grids.with_cell(clean.select("x", "y", "hour", "severity", "collision_type"), extent, bins)
-        .groupBy("x_index", "y_index")
+        grids.with_cell(clean, extent, bins)
+        .groupBy(*CELL)
         .agg(
-            F.expr("count(*) AS accidents"),
-            F.expr("count_if(severity IN ('Injury', 'Fatal')) AS casualties"),
+            F.count("*").alias("accidents"),
+            F.count_if(F.col("severity").isin("Injury", "Fatal")).alias("casualties"),
             tally("hour", HOURS).alias("hours"),
             tally("collision_type", COLLISION_TYPES).alias("types"),
         )
-        .orderBy(F.desc("accidents"), "x_index", "y_index")
+        .orderBy(*by_size)
         .limit(top)
     )
     return fullest.select(
-        F.expr("row_number() OVER (ORDER BY accidents DESC, x_index, y_index) AS hotspot_rank"),
-        "x_index",
-        "y_index",
+        F.row_number().over(Window.orderBy(*by_size)).alias("hotspot_rank"),
+        *CELL,
         "accidents",
-        F.expr(f"100D * accidents / {extent.points} AS percent"),
-        F.expr("100D * casualties / accidents AS casualty_percent"),
-        level_of_largest("hours", HOURS).alias("modal_hour"),
+        percent("accidents", F.lit(extent.points)).alias("percent"),
+        percent("casualties", "accidents").alias("casualty_percent"),
+        position_of_largest("hours").alias("modal_hour"),
         level_of_largest("types", COLLISION_TYPES).alias("leading_type"),
     )
 
@@ -106,9 +107,9 @@ def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spellings.groupBy(standard_address("address").alias("address"))
         .agg(
-            F.expr("sum(accidents) AS accidents"),
-            F.expr("count(*) AS spellings"),
-            F.expr("sum(gravity) AS gravity"),
+            F.sum("accidents").alias("accidents"),
+            F.count("*").alias("spellings"),
+            (F.sum("gravity") / F.sum("accidents")).alias("mean_severity"),
             sum_of_tallies("hours", len(HOURS)).alias("hours"),
             sum_of_tallies("types", len(COLLISION_TYPES)).alias("types"),
         )
@@ -116,8 +117,8 @@ def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             "address",
             "accidents",
             "spellings",
-            F.expr("gravity / accidents AS mean_severity"),
-            level_of_largest("hours", HOURS).alias("modal_hour"),
+            "mean_severity",
+            position_of_largest("hours").alias("modal_hour"),
             level_of_largest("types", COLLISION_TYPES).alias("leading_type"),
         )
     )

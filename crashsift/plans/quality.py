@@ -27,7 +27,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each raw column's distinct values, to tell identifiers, categories and text apart."""
+    """Estimate each column's distinct values, to tell identifiers, categories and text apart."""
     return profiling.estimate_distinct(read_reports(spark, data_dir).drop("row_id"))
 
 
@@ -38,11 +38,9 @@ def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_coordinate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports whose coordinates are missing or outside the road's bounding box."""
-    return (
-        select_required(read_reports(spark, data_dir), ["row_id", REPORT_ID, "x", "y"])
-        .where(validation.invalid_coordinates())
-        .selectExpr("*", "IF(x IS NULL OR y IS NULL, 'missing', 'outside') AS problem")
-    )
+    reports = select_required(read_reports(spark, data_dir), ["row_id", REPORT_ID, "x", "y"])
+    problem = F.when(F.isnull("x") | F.isnull("y"), "missing").otherwise("outside")
+    return reports.where(validation.invalid_coordinates()).withColumn("problem", problem)
 
 
 def out_of_range_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_row": count_repeats(reports, reports.columns, by_digest=True),
         "identifier": count_repeats(reports, [REPORT_ID]),
     }
-    labelled = (counts.selectExpr(f"'{scope}' AS scope", "*") for scope, counts in scopes.items())
+    labelled = (counts.select(F.lit(name).alias("scope"), "*") for name, counts in scopes.items())
     return reduce(DataFrame.union, labelled)
 
 
@@ -85,9 +83,14 @@ def unstated_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm the cleaned table's size and the ranges of its times, hours and coordinates."""
-    return clean_reports(spark, data_dir).selectExpr(
-        "count(*) AS accidents",
-        "min(occurred_at) AS first_time",
-        "max(occurred_at) AS last_time",
-        *(f"{end}({name}) AS {name}_{end}" for name in ("hour", "x", "y") for end in ("min", "max")),
+    extremes = (
+        extreme(name).alias(f"{name}_{suffix}")
+        for name in ("hour", "x", "y")
+        for suffix, extreme in (("min", F.min), ("max", F.max))
+    )
+    return clean_reports(spark, data_dir).agg(
+        F.count("*").alias("accidents"),
+        F.min("occurred_at").alias("first_time"),
+        F.max("occurred_at").alias("last_time"),
+        *extremes,
     )

@@ -7,8 +7,7 @@ the data folder. Their shapes are checked on reading.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal
-from crashsift.learning.classifiers import LINEAR, NETWORK, evaluate, score
+from crashsift.learning.classifiers import LINEAR, NETWORK, evaluate, once_per_model, score
 from crashsift.learning.full_batch import descend, gradient_step
 from crashsift.operators.encoding import with_model_inputs
 from crashsift.operators.selection import select_required
@@ -57,19 +56,17 @@ def predict_collision_types(
     feed = read_table(spark, data_dir, "report_feed")
     records = select_required(feed, ["message_id", "datetime_pst", "severity", "x", "y"])
     records = records.distinct().withColumn("collision_type", F.lit(UNSTATED))
-    predictions = score(with_model_inputs(faultless_rows(records)), models).selectExpr(
-        "message_id", "family", "model_name", "'predicted' AS status", "predicted_type", "confidence"
-    )
+    scored = score(with_model_inputs(faultless_rows(records)), models)
+    outcome = ("message_id", "family", "model_name", "status")
+    predicted = scored.withColumn("status", F.lit("predicted"))
     tables = OutputFolder(spark, output_dir, "predict_collision_types").write_all(
-        {"predictions": predictions, "refused_records": faulty_rows(records).drop("collision_type")}
-    )
-    names = literal([(model.family, model.name) for model in models])
-    refusals = (
-        tables["refused_records"]
-        .selectExpr("*", f"explode(CAST({names} AS array<array<string>>)) AS model")
-        .selectExpr("message_id", "model[0] AS family", "model[1] AS model_name", "fault AS status")
+        {
+            "predictions": predicted.select(*outcome, "predicted_type", "confidence"),
+            "refused_records": faulty_rows(records).drop("collision_type"),
+        }
     )
-    return tables["predictions"].unionByName(refusals, allowMissingColumns=True)
+    refused = once_per_model(tables["refused_records"], models).withColumnRenamed("fault", "status")
+    return tables["predictions"].unionByName(refused.select(*outcome), allowMissingColumns=True)
 
 
 def linear_training_step(
@@ -123,9 +120,9 @@ def continue_network_training(
 
 def _scores(spark: SparkSession, data_dir: str, models_dir: str | None, family: str) -> DataFrame:
     models = read_classifiers(spark, models_dir or data_dir, [family])
-    return score(model_rows(spark, data_dir), models).selectExpr(
-        "row_id", "model_name", "collision_type AS actual_type", "predicted_type", "probabilities"
-    )
+    rows = model_rows(spark, data_dir).withColumnRenamed("collision_type", "actual_type")
+    scored = score(rows, models)
+    return scored.select("row_id", "model_name", "actual_type", "predicted_type", "probabilities")
 
 
 def _continue_training(
@@ -140,6 +137,7 @@ def _continue_training(
     output = OutputFolder(spark, output_dir, f"continue_{family}_training")
     output.require_apart_from(models_dir or data_dir)
     saved = read_classifiers(spark, models_dir or data_dir, [family])
-    trained, curve = descend(model_rows(spark, data_dir), saved, rate, steps, progress=output.progress)
+    rows = model_rows(spark, data_dir)
+    trained, curve = descend(rows, saved, rate, steps, progress=output.progress)
     output.write_all({**classifier_tables(spark, trained, [family]), f"{family}_steps": curve})
     return curve

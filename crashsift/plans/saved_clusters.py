@@ -29,7 +29,7 @@ def assign_saved_clusters(
 def saved_cluster_quality(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
-    """Compare the saved models on the current data by sum of squares, its drop and cluster sizes."""
+    """Compare the saved models on current data by sum of squares, its drop and cluster sizes."""
     return clusters.cluster_quality(_assigned(spark, data_dir, models_dir))
 
 
@@ -46,7 +46,9 @@ def sampled_silhouette(
     return sampled_silhouettes(rows, models, sample_rows=sample_rows).drop("model_no")
 
 
-def cluster_summary(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
+def cluster_summary(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+) -> DataFrame:
     """Describe each saved model's clusters in original units: size, place and hour."""
     described = clusters.describe_clusters(_assigned(spark, data_dir, models_dir))
     return described.drop("severity_percents", "type_percents")
@@ -63,7 +65,7 @@ def cluster_composition(
 def cluster_residuals(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
-    """Show which collision types each cluster has more or less often than independence predicts."""
+    """Show which collision types a cluster has more or less often than independence predicts."""
     return contingency_cells(_assigned(spark, data_dir, models_dir), "cluster", by=["k"])
 
 
@@ -94,7 +96,8 @@ def refine_saved_clusters(
     if models and (row_count := rows.count()):
         with row_blocks(rows, shared_inputs(model.space for model in models), row_count) as blocks:
             fits = settle(blocks, models)
-    output.write("cluster_models", cluster_model_table(spark, [fit.model for fit in fits] or models))
+        models = [fit.model for fit in fits]
+    output.write("cluster_models", cluster_model_table(spark, models))
     return small_frame(
         spark,
         [

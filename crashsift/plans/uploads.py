@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal
-from crashsift.functions.values import ordinal
-from crashsift.operators.validation import FAULTS, LABEL_FAULTS, clean_rows, with_fault
+from crashsift.functions.values import first_match, level_at, ordinal
+from crashsift.operators import validation
+from crashsift.operators.validation import FAULTS, LABEL_FAULTS
 from crashsift.plans.inputs import CLEAN_COLUMNS
 from crashsift.rules import STUDY_COLUMNS, UNSTATED
 from crashsift.session import cached, run_together
@@ -21,6 +21,9 @@ from crashsift.sources.exports import EXPORT_COLUMNS, parse_uploads, read_upload
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_table
 
+_FILE = ("file_id", "file_name")
+_RECORD = ("file_id", "record_no")
+
 
 def load_accident_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_folder: bool = False
@@ -33,19 +36,16 @@ def load_accident_files(
     """
     intake = _Intake(OutputFolder(spark, output_dir, "load_accident_files"), "loaded_uploads")
     with cached(parse_uploads(intake.new_uploads(data_dir, csv_folder))) as parsed:
-        records = parsed.where("size(missing_columns) = 0 AND record_no IS NOT NULL")
-        fitting = records.where("overlong_record IS NULL")
-        overlong = records.where("overlong_record IS NOT NULL")
-        files = parsed.where("coalesce(record_no, 1) = 1")
-        refused = files.where("size(missing_columns) > 0")
-        return intake.commit(
-            {
-                "loaded_accidents": fitting.select("file_id", "record_no", *EXPORT_COLUMNS),
-                "overlong_records": overlong.select("file_id", "record_no", "overlong_record"),
-                "refused_files": refused.select("file_id", "file_name", "empty", "missing_columns"),
-                "loaded_uploads": files.select("file_id", "file_name"),
-            }
-        )["loaded_accidents"]
+        is_refused, is_overlong = F.size("missing_columns") > 0, F.isnotnull("overlong_record")
+        records = parsed.where(~is_refused & F.isnotnull("record_no"))
+        files = parsed.where(F.isnull("record_no") | (F.col("record_no") == 1))
+        tables = {
+            "loaded_accidents": records.where(~is_overlong).select(*_RECORD, *EXPORT_COLUMNS),
+            "overlong_records": records.where(is_overlong).select(*_RECORD, "overlong_record"),
+            "refused_files": files.where(is_refused).select(*_FILE, "empty", "missing_columns"),
+            "loaded_uploads": files.select(*_FILE),
+        }
+        return intake.commit(tables)["loaded_accidents"]
 
 
 def clean_accident_files(
@@ -59,10 +59,10 @@ def clean_accident_files(
     intake = _Intake(OutputFolder(spark, output_dir, "clean_accident_files"), "file_verdicts")
     parsed = parse_uploads(intake.new_uploads(data_dir, csv_folder), STUDY_COLUMNS)
     with cached(parsed) as records, cached(_file_verdicts(records)) as verdicts:
-        accepted = verdicts.where("verdict = 'accepted'")
-        rows = clean_rows(records).join(accepted, "file_id", "left_semi")
+        accepted = verdicts.where(F.col("verdict") == "accepted")
+        rows = validation.clean_rows(records).join(accepted, "file_id", "left_semi")
         tables = {
-            "clean_file_rows": rows.select("file_id", "record_no", *CLEAN_COLUMNS),
+            "clean_file_rows": rows.select(*_RECORD, *CLEAN_COLUMNS),
             "file_verdicts": verdicts,
         }
         return intake.commit(tables)["file_verdicts"].drop("file_name")
@@ -85,7 +85,8 @@ class _Intake:
             uploads = read_table(spark, data_dir, "accident_files")
         if not self._done:
             return uploads
-        handled = self._output.batches(self._ledger).read(self._done, uploads.select("file_id").schema)
+        ledger = self._output.batches(self._ledger)
+        handled = ledger.read(self._done, uploads.select("file_id").schema)
         return uploads.join(handled, "file_id", "left_anti")
 
     def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -100,35 +101,31 @@ class _Intake:
 
 
 def _file_verdicts(records: DataFrame) -> DataFrame:
-    refused_labels = (
-        F.expr(f"sort_array(collect_set({column}) FILTER (WHERE fault = '{fault}')) AS {fault}")
-        for fault, column in LABEL_FAULTS.items()
+    fault_number = F.when(F.isnotnull("record_no"), ordinal("fault", FAULTS))
+    by_file = validation.with_fault(records).groupBy(*_FILE, "empty", "missing_columns")
+    findings = by_file.agg(
+        F.count("record_no").alias("records"),
+        F.count("overlong_record").alias("overlong"),
+        F.count_if(F.col("collision_type") != UNSTATED).alias("stated"),
+        level_at(F.min(fault_number) - 1, FAULTS).alias("first_fault"),
+        *(
+            validation.refused_labels(fault, F.col("fault") == fault).alias(fault)
+            for fault in LABEL_FAULTS
+        ),
+    )
+    first_failure = (
+        F.when(F.col("empty"), "empty")
+        .when(F.col("overlong") > 0, "malformed")
+        .when(F.size("missing_columns") > 0, "missing_columns")
+        .otherwise(F.col("first_fault"))
     )
-    offenders = " ".join(f"WHEN '{name}' THEN {name}" for name in ("missing_columns", *LABEL_FAULTS))
-    return (
-        with_fault(records)
-        .groupBy("file_id", "file_name", "empty", "missing_columns")
-        .agg(
-            F.expr("count(record_no) AS records"),
-            F.expr("count(overlong_record) AS overlong"),
-            F.expr(f"count_if(collision_type <> {literal(UNSTATED)}) AS stated"),
-            F.min(F.when(F.isnotnull("record_no"), ordinal("fault", FAULTS))).alias("first_fault"),
-            *refused_labels,
-        )
-        .selectExpr(
-            "*",
-            f"""CASE WHEN empty THEN 'empty'
-                     WHEN overlong > 0 THEN 'malformed'
-                     WHEN size(missing_columns) > 0 THEN 'missing_columns'
-                     ELSE coalesce(get({literal(FAULTS)}, first_fault - 1), 'accepted')
-                END AS verdict""",
-        )
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "verdict",
-            f"CASE verdict {offenders} ELSE array() END AS offenders",
-            "records",
-            "IF(verdict = 'accepted', stated, 0L) AS clean_rows",
-        )
+    verdict = F.col("verdict")
+    with_offenders = ("missing_columns", *LABEL_FAULTS)
+    offenders = first_match((verdict == name, F.col(name)) for name in with_offenders)
+    return findings.withColumn("verdict", F.coalesce(first_failure, F.lit("accepted"))).select(
+        *_FILE,
+        verdict,
+        offenders.otherwise(F.array()).alias("offenders"),
+        "records",
+        F.when(verdict == "accepted", F.col("stated")).otherwise(0).alias("clean_rows"),
     )

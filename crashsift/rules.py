@@ -53,5 +53,10 @@ class StudyRules:
     y_range: tuple[float, float] = Y_RANGE
     free_form_times: bool = False
 
+    @property
+    def allowed_types(self) -> tuple[str, ...]:
+        """The collision types and the unstated label, which is no fault but of no use either."""
+        return (*self.collision_types, self.unstated)
+
 
 DEFAULT_RULES = StudyRules()

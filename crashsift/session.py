@@ -19,11 +19,22 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "crashsift",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes plans five times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every identifier they have passed on, which outgrows an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    defaults = {"spark.app.name": "crashsift", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -62,13 +73,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few locally computed rows, such as model parameters."""
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """A DataFrame of a few locally computed rows, such as model parameters.
+
+    A row lists its values in the schema's order, or is a dict from which the schema picks them.
+    """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row to select constants from."""
+    return spark.range(0, 1, numPartitions=1)
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all of a table that ought to be small, and fail rather than truncate if it isn't."""
     rows = frame.limit(limit + 1).collect()

@@ -7,10 +7,9 @@ uploads are cut into records and fields with regular expressions, each by its ow
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal, quoted
 from crashsift.rules import STUDY_COLUMNS
 from crashsift.session import small_frame
 from crashsift.sources.files import scratch_folder
@@ -50,9 +49,16 @@ _NUMBER_PATTERNS = {
     "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
 }
 
+# A quote counts only at the start of a field, and a doubled one simply continues the quoted text.
 # Quantifiers are possessive: matching never backtracks and needs no stack, however long a field is.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_QUOTED = r'(?:"[^"]*+")++'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_RECORD = (
+    rf"(?:\A{_BYTE_ORDER_MARK})?+"
+    rf'((?:[^"\r\n]++|(?<![^,\n{_BYTE_ORDER_MARK}]){_QUOTED}|"|\r(?!\n))*+)'
+    r"(?:\r?\n|\z)"
+)
 
 
 def header_name(column: str) -> str:
@@ -69,39 +75,21 @@ def parse_uploads(uploads: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLU
     text if it has more fields than the header. ``empty`` and ``missing_columns`` describe its file.
     A file without records is represented by one row whose ``record_no`` is null.
     """
-    headers = literal([header_name(column) for column in columns])
-    required = literal([header_name(column) for column in STUDY_COLUMNS])
-    files = (
-        uploads.selectExpr(
-            "file_id",
-            "file_name",
-            f"array_remove(regexp_extract_all(csv_text, {literal(_RECORD)}), '') AS lines",
-        )
-        .selectExpr("*", f"coalesce({_fields('get(lines, 0)')}, array()) AS raw_header")
-        .selectExpr("*", f"transform(raw_header, name -> {_unquoted('name')}) AS header")
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "size(header) AS width",
-            f"array_except({required}, header) AS missing_columns",
-            f"transform({headers}, name -> int(array_position(header, name)) - 1) AS positions",
-            "slice(lines, 2, size(lines)) AS lines",
-        )
+    records = (
+        _split_off_header(uploads, columns)
+        .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
+        .withColumn("fields", _fields(F.col("line")))
     )
-    records = files.selectExpr(
-        "* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line)"
-    ).selectExpr("*", f"{_fields('line')} AS fields")
-    texts = records.selectExpr(
+    fields, places = F.col("fields"), F.col("places")
+    return records.select(
         "file_id",
         "file_name",
-        "line_index + 1L AS record_no",
-        "width = 0 AS empty",
+        (F.col("line_index") + 1).cast("long").alias("record_no"),
+        (F.col("width") == 0).alias("empty"),
         "missing_columns",
-        "IF(size(fields) > width, line, NULL) AS overlong_record",
-        f"transform(transform(positions, i -> get(fields, i)), f -> {_unquoted('f')}) AS texts",
+        F.when(F.size(fields) > F.col("width"), F.col("line")).alias("overlong_record"),
+        *(_typed(F.get(fields, F.get(places, at)), column) for at, column in enumerate(columns)),
     )
-    typed = (_typed(f"texts[{i}]", column) for i, column in enumerate(columns))
-    return texts.selectExpr("* EXCEPT (texts)", *typed)
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,15 +98,15 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     The identifier is a hash of name and content, so a corrected file counts as a new upload.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-    filled = files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "string(content) AS csv_text"
+    filled = files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("csv_text"),
     )
     # Spark lists zero-byte files but never scans them; they still deserve a verdict.
     names = [(unquote(path.rsplit("/", 1)[-1]),) for path in files.inputFiles()]
     hollow = small_frame(spark, names, "file_name string").join(filled, "file_name", "left_anti")
-    return filled.unionByName(hollow, allowMissingColumns=True).selectExpr(
-        "xxhash64(file_name, csv_text) AS file_id", "file_name", "csv_text"
-    )
+    uploads = filled.unionByName(hollow, allowMissingColumns=True)
+    return uploads.select(F.xxhash64("file_name", "csv_text").alias("file_id"), "*")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -128,32 +116,50 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     folder, which fixes their numbers and gives later passes a columnar table to read.
     """
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    typed = [
-        _typed(quoted(header_name(column)), column)
-        for column in EXPORT_COLUMNS
-        if header_name(column) in raw.columns
-    ]
+    present = [column for column in EXPORT_COLUMNS if header_name(column) in raw.columns]
+    reports = raw.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        *(_typed(F.col(header_name(column)), column) for column in present),
+    )
     stored = f"{scratch_folder(spark, 'export')}/reports"
-    raw.select(F.monotonically_increasing_id().alias("row_id"), *map(F.expr, typed)).write.parquet(
-        stored
+    reports.write.parquet(stored)
+    return spark.read.schema(reports.schema).parquet(stored)
+
+
+def _split_off_header(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each upload's data ``lines``, its header's ``width``, and the ``places`` of ``columns``."""
+    wanted = F.lit([header_name(column) for column in columns])
+    required = F.lit([header_name(column) for column in STUDY_COLUMNS])
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
+    return (
+        uploads.withColumn("lines", lines)
+        .withColumn("header", F.coalesce(_fields(F.get("lines", 0)), F.array()))
+        .select(
+            "file_id",
+            "file_name",
+            F.size("header").alias("width"),
+            F.array_except(required, "header").alias("missing_columns"),
+            places.alias("places"),
+            F.slice("lines", 2, F.size("lines")).alias("lines"),
+        )
     )
-    return spark.read.parquet(stored)
 
 
-def _fields(line: str) -> str:
-    with_quotes = f"regexp_extract_all(concat(',', {line}), {literal(f',({_FIELD})')})"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+def _fields(line: Column) -> Column:
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    with_quotes = F.transform(as_written, _unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _typed(text: str, column: str) -> str:
+def _typed(text: Column, column: str) -> Column:
+    """Empty text is null, and so is a number that is not written plainly."""
     kind = EXPORT_COLUMNS[column]
     if kind == "string":
-        return f"{text} AS {column}"
-    readable = f"{text} RLIKE {literal(_NUMBER_PATTERNS[kind])}"
-    return f"IF({readable}, try_cast({text} AS {kind}), NULL) AS {column}"
+        return F.when(text != "", text).alias(column)
+    return F.when(F.rlike(text, F.lit(_NUMBER_PATTERNS[kind])), text.try_cast(kind)).alias(column)

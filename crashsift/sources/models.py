@@ -1,7 +1,7 @@
 """Saved models: one table per kind, one row per model, each with its own scaling.
 
 Jobs write models in the form in which they read them, so any output folder can serve as the model
-folder of another job. Weights are stored inputs first, as ``features . weights + bias`` needs them.
+folder of another job. Weights are stored inputs first, for ``features . weights + bias``.
 """
 
 from collections.abc import Sequence
@@ -36,7 +36,9 @@ def read_classifiers(
     ]
 
 
-def read_cluster_models(spark: SparkSession, folder: str, k: int | None = None) -> list[ClusterModel]:
+def read_cluster_models(
+    spark: SparkSession, folder: str, k: int | None = None
+) -> list[ClusterModel]:
     """The saved cluster models in order of size, or only the one with ``k`` clusters."""
     rows = _saved_rows(spark, folder, "cluster_models", _CLUSTER_SCHEMA)
     return [_cluster_model(row) for row in rows if k in (None, row.k)]
@@ -86,7 +88,7 @@ def _classifier(row: Row, family: str) -> Classifier:
         bias = _numbers(row[bias_name], 1, f"{bias_name} of model {name}")
         if len(bias) != weights.shape[1]:
             raise ModelShapeError(f"{bias_name} of model {name} does not match its {weights_name}")
-        layers.append(np.ascontiguousarray(np.vstack([weights, bias]).T))
+        layers.append(np.vstack([weights, bias]))
     vocabularies = {column: tuple(levels) for column, levels in row.vocabularies or ()}
     space = FeatureSpace(CLASSIFIER_FEATURES, _scaler(row), vocabularies)
     return Classifier(name, space, tuple(row.classes or COLLISION_TYPES), layers)
@@ -94,7 +96,7 @@ def _classifier(row: Row, family: str) -> Classifier:
 
 def _classifier_row(model: Classifier) -> tuple:
     scaling = _scaling_values(model.space, CLASSIFIER_FEATURES)
-    tensors = [part.tolist() for layer in model.layers for part in (layer.T[:-1], layer.T[-1])]
+    tensors = [part.tolist() for layer in model.layers for part in (layer[:-1], layer[-1])]
     return (model.name, *scaling, *tensors, model.classes, list(model.space.vocabularies.items()))
 
 

@@ -5,11 +5,11 @@ corrections may come years late, so no watermark is set: results never depend on
 batch boundaries, and the price is one small state entry per identifier that a job passes on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashsift.functions.sql_text import literal
 from crashsift.functions.times import checked_time
+from crashsift.functions.values import percent
 from crashsift.learning.classifiers import NETWORK, score
 from crashsift.learning.clusters import assign
 from crashsift.operators import metrics, validation
@@ -49,23 +49,20 @@ def stream_daily_audit(
 
     Keeps ``daily_audit`` up to date.
     """
-    deadline = checked_time("datetime_pst") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    faultless_kind = f"IF(collision_type = {literal(UNSTATED)}, 'unstated', 'clean')"
+    deadline = checked_time("datetime_pst") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    faultless_kind = F.when(F.col("collision_type") == UNSTATED, "unstated").otherwise("clean")
     messages = validation.with_fault(_feed(spark, data_dir, pace)).select(
         "message_id",
-        F.expr("CAST(sent_at AS date) AS sent_date"),
-        F.expr(f"coalesce(fault, {faultless_kind}) AS kind"),
+        F.col("sent_at").cast("date").alias("sent_date"),
+        F.coalesce("fault", faultless_kind).alias("kind"),
         F.when(F.isnull("fault"), F.col("sent_at") > deadline).alias("is_late"),
     )
     kinds = (*validation.FAULTS, "unstated", "clean")
-    daily = (
-        _once(messages)
-        .groupBy("sent_date")
-        .agg(
-            F.expr("count(*) AS messages"),
-            *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds),
-            F.expr("count_if(is_late) AS late"),
-        )
+    by_day = _once(messages).groupBy("sent_date")
+    daily = by_day.agg(
+        F.count("*").alias("messages"),
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
+        F.count_if("is_late").alias("late"),
     )
     output = OutputFolder(spark, output_dir, "stream_daily_audit")
     return keep_aggregate(output, "daily_audit", daily, pace)
@@ -109,7 +106,6 @@ def stream_cluster_mix(
     models = read_cluster_models(spark, models_dir or data_dir, k)
     output = OutputFolder(spark, output_dir, "stream_cluster_mix")
     output.progress.pin("cluster model", repr([(m.space, m.centres.tolist()) for m in models]))
-    share = "100D * accidents / sum(accidents) OVER (PARTITION BY cluster) AS percent"
     return keep_current_counts(
         output,
         "cluster_mix",
@@ -117,7 +113,7 @@ def stream_cluster_mix(
         pace,
         keys=["cluster", "collision_type"],
         classify=lambda versions: assign(with_model_inputs(_counted_reports(versions)), models),
-        present=lambda counts: counts.where("accidents > 0").selectExpr("*", share),
+        present=_shares_within_clusters,
     )
 
 
@@ -129,7 +125,7 @@ def stream_type_suggestions(
     models_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Suggest a collision type for each arriving report that states none, with every saved network.
+    """Suggest a type for each arriving report that states none, with every saved network.
 
     Appends to ``type_suggestions``.
     """
@@ -139,8 +135,10 @@ def stream_type_suggestions(
         .where(F.col("collision_type") == UNSTATED)
         .select("message_id", REPORT_ID, "x", "y", "hour", "severity")
     )
-    suggestions = score(with_model_inputs(_once(unstated)), models).selectExpr(
-        "message_id", "model_name", REPORT_ID, "predicted_type AS suggested_type", "confidence"
+    suggestions = (
+        score(with_model_inputs(_once(unstated)), models)
+        .withColumnRenamed("predicted_type", "suggested_type")
+        .select("message_id", "model_name", REPORT_ID, "suggested_type", "confidence")
     )
     output = OutputFolder(spark, output_dir, "stream_type_suggestions")
     return append_rows(output, {"type_suggestions": suggestions}, pace)["type_suggestions"]
@@ -154,10 +152,10 @@ def stream_model_accuracy(
     Keeps ``monthly_accuracy`` up to date.
     """
     scores = stream_table(spark, data_dir, "submitted_scores", pace.files_per_batch)
-    month_start = "trunc(CAST(scored_at AS date), 'month') AS month_start"
+    month_start = F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start")
     monthly = (
         metrics.usable_scores(scores)
-        .selectExpr("model_name", "row_id", month_start, "is_right", "loss")
+        .select("model_name", "row_id", month_start, "is_right", "loss")
         .dropDuplicates(["model_name", "row_id"])
         .groupBy("model_name", "month_start")
         .agg(*metrics.accuracy_and_loss())
@@ -176,3 +174,8 @@ def _once(messages: DataFrame) -> DataFrame:
 
 def _counted_reports(versions: DataFrame) -> DataFrame:
     return without_label(versions).withColumn("hour", F.hour("occurred_at"))
+
+
+def _shares_within_clusters(counts: DataFrame) -> DataFrame:
+    share = percent("accidents", F.sum("accidents").over(Window.partitionBy("cluster")))
+    return counts.where(F.col("accidents") > 0).withColumn("percent", share)

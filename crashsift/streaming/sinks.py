@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from crashsift.operators.versions import current_versions, version_changes
-from crashsift.session import cached, small_frame
+from crashsift.session import small_frame
 from crashsift.sources.files import exists
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import table_path
+from crashsift.streaming.version_log import VersionLog
 
 
 @dataclass(frozen=True)
@@ -73,17 +73,16 @@ def keep_current_counts(
     batch harmless. ``classify`` adds the ``keys`` to count by and drops what does not count;
     ``present`` shapes the counts into the published table.
     """
-    log, totals = output.batches(f"{name}_changes"), output.batches(f"{name}_totals")
+    log = VersionLog(output.batches(f"{name}_changes"), output.batches(f"{name}_versions"))
+    totals = output.batches(f"{name}_totals")
 
     def counted(changes: DataFrame, previous: list[int]) -> DataFrame:
-        moves = classify(changes).select(*keys, F.expr("bigint(change) AS accidents"))
+        moves = classify(changes).select(*keys, F.col("change").cast("long").alias("accidents"))
         together = moves.union(totals.read(previous, moves.schema))
         return together.groupBy(*keys).agg(F.sum("accidents").alias("accidents"))
 
     def absorb(batch: DataFrame, number: int) -> None:
-        with cached(current_versions(batch)) as arrivals:
-            history = log.read(list(range(number)), arrivals.schema)
-            changes = log.write(number, version_changes(history, arrivals))
+        changes = log.record(number, batch)
         counts = totals.write(number, counted(changes, [number - 1] if number else []))
         output.write(name, present(counts))
 

@@ -1,0 +1,39 @@
+"""Each report's current version, kept across the micro-batches of a stream."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from crashsift.operators.versions import current_versions, version_changes
+from crashsift.session import cached
+from crashsift.sources.outputs import BatchTable
+
+# After this many micro-batches their changes are folded into a snapshot.
+SNAPSHOT_BATCHES = 50
+
+
+@dataclass(frozen=True)
+class VersionLog:
+    """A log of version changes by micro-batch, with a snapshot now and then.
+
+    Snapshot n holds the current versions from before batch n. A batch reads one snapshot and the
+    changes since, however long the stream has run, and never what it wrote itself. Recording a
+    batch again after a stop therefore gives the same changes.
+    """
+
+    changes: BatchTable
+    snapshots: BatchTable
+
+    def record(self, number: int, versions: DataFrame) -> DataFrame:
+        """Log what batch ``number`` changes, and return that as stored."""
+        if number and number % SNAPSHOT_BATCHES == 0:
+            history = self._history(number - SNAPSHOT_BATCHES, number, versions.schema)
+            self.snapshots.write(number, current_versions(history))
+        history = self._history(number - number % SNAPSHOT_BATCHES, number, versions.schema)
+        with cached(current_versions(versions)) as arrivals:
+            return self.changes.write(number, version_changes(history, arrivals))
+
+    def _history(self, snapshot: int, before: int, schema: StructType) -> DataFrame:
+        known = self.snapshots.read([snapshot] if snapshot else [], schema)
+        return known.union(self.changes.read(list(range(snapshot, before)), schema))

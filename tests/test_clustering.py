@@ -5,6 +5,7 @@ import pytest
 
 from crashsift.errors import InputError
 from crashsift.learning import blocks
+from crashsift.learning.features import Input
 from crashsift.plans.clustering import cluster_count_sweep, cluster_study, fit_accident_clusters
 from crashsift.plans.inputs import clean_reports
 from crashsift.plans.saved_clusters import (
@@ -93,8 +94,8 @@ def test_block_results_merge_as_a_tree_in_block_order(spark, monkeypatch):
     contents = []
     for partitions in (1, 5):
         rows = spark.range(700).toDF("row_id").repartition(partitions)
-        with blocks.row_blocks(rows, ["row_id"], 700) as packed:
-            contents.append(packed.aggregate(lambda n, matrix: [(n, matrix[0].tolist())], lambda a, b: a + b))
+        with blocks.row_blocks(rows, [Input("row_id")], 700) as packed:
+            contents.append(packed.aggregate(lambda n, matrix: [(n, matrix[:, 0].tolist())], lambda a, b: a + b))
     assert contents[0] == contents[1]
     assert [number for number, _ in contents[0]] == list(range(7))
     assert sorted(value for _, values in contents[0] for value in values) == list(range(700))

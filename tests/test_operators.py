@@ -7,7 +7,6 @@ import pytest
 
 from crashsift.errors import InputError, MissingColumnsError, TooManyRowsError
 from crashsift.functions.probabilities import chi_square_tail
-from crashsift.functions.sql_text import literal
 from crashsift.operators import crosstabs, encoding, grids, metrics, summaries
 from crashsift.operators.duplicates import count_repeats
 from crashsift.operators.independence import chi_square_tests, contingency_cells
@@ -28,11 +27,6 @@ def events(spark):
     )
 
 
-def test_literals_survive_the_sql_parser(spark):
-    values = ["it's \\ ${spark.app.name} \n--", 0.1 + 0.2, -1e-300, math.inf, -(2**63), None, ["a", "b"]]
-    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
-
-
 def test_frequencies_and_their_statistics(events):
     table = crosstabs.frequency_table(events, "kind", KINDS)
     assert [(row.kind, row.accidents, row.frequency_rank) for row in table.collect()] == [

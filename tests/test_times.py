@@ -7,7 +7,8 @@ from itertools import product
 import pytest
 
 from crashsift.functions.free_form_times import free_form_time
-from crashsift.functions.times import checked_time_fields, cyclic, is_standard_time, standard_time, time_bin
+from crashsift.functions.times import cyclic, standard_time, time_bin
+from crashsift.operators.validation import clean_rows
 from crashsift.plans.cleaning import parse_free_form_times
 from crashsift.session import small_frame
 from tests.support import accident, data_folder, numbered, rows_of
@@ -52,10 +53,13 @@ def test_standard_times_follow_the_calendar(spark):
     assert {row["text"]: row["time"] for row in parsed} == {text: by_hand(text) for text in candidate_texts()}
 
 
-def test_year_and_hour_read_off_the_text_agree_with_the_timestamp(spark):
-    texts = small_frame(spark, [(text,) for text in candidate_texts()], "text string")
-    for row in rows_of(texts.where(is_standard_time("text")).withColumns(checked_time_fields("text"))):
-        time = by_hand(row["text"])
+def test_the_time_fields_of_clean_rows_follow_the_calendar(spark):
+    reports = [accident(datetime_pst=text) for text in candidate_texts()]
+    schema = "datetime_pst string, severity string, x double, y double, collision_type string"
+    clean = rows_of(clean_rows(small_frame(spark, reports, schema)))
+    assert len(clean) == sum(by_hand(text) is not None for text in candidate_texts())
+    for row in clean:
+        time = by_hand(row["datetime_pst"])
         assert (row["occurred_at"], row["year"], row["hour"]) == (time, time.year, time.hour)
 
 

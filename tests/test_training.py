@@ -9,7 +9,8 @@ import pytest
 
 from crashsift.learning import blocks, experiments
 from crashsift.learning.classifiers import LINEAR, NETWORK, score
-from crashsift.learning.features import FeatureSpace
+from crashsift.learning.epochs import Holdout
+from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Fit, Settings, train
 from crashsift.learning.softmax import backward, forward, initial_layers, targets
 from crashsift.operators.scaling import Scaler
@@ -40,7 +41,7 @@ def held_out_accuracy(predictions: list[dict]) -> float:
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     layers, labels = initial_layers(4, 5, 3, rng), rng.integers(0, 3, 20)
-    features = np.vstack([rng.standard_normal((4, 20)), np.ones(20)])
+    features = np.column_stack([rng.standard_normal((20, 4)), np.ones(20)])
     signals, probabilities = forward(layers, features)
     gradients = backward(layers, signals, probabilities - targets(labels, 3))
     for layer, gradient in zip(layers, gradients, strict=True):
@@ -48,15 +49,15 @@ def test_gradients_match_finite_differences():
             losses = []
             for nudge in (1e-6, -2e-6, 1e-6):
                 layer[index] += nudge
-                losses.append(-np.log(forward(layers, features)[1][labels, range(20)]).sum())
+                losses.append(-np.log(forward(layers, features)[1][range(20), labels]).sum())
             assert gradient[index] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
 def test_starting_weights_have_the_stated_spread():
     rng = np.random.default_rng(0)
     layers = [*initial_layers(200, None, 50, rng), *initial_layers(200, 50, 200, rng)]
-    assert [layer[:, :-1].std() for layer in layers] == pytest.approx([0.01, 0.1, 0.2], rel=0.05)
-    assert not any(layer[:, -1].any() for layer in layers)
+    assert [layer[:-1].std() for layer in layers] == pytest.approx([0.01, 0.1, 0.2], rel=0.05)
+    assert not any(layer[-1].any() for layer in layers)
 
 
 def test_a_tie_is_no_improvement_and_the_best_weights_are_kept():
@@ -70,16 +71,16 @@ def test_a_tie_is_no_improvement_and_the_best_weights_are_kept():
 def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spark, monkeypatch):
     monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 1_700)
     rng, space = np.random.default_rng(1), FeatureSpace(("a", "b"), Scaler({}, {}))
-    inputs = [*space.inputs, "label", "part"]
+    inputs = [*space.inputs, Input("label"), Input("part")]
     records = [(i, rng.normal(i % 3), rng.normal(), i % 3, int(rng.choice([1, 2, 2, 3]))) for i in range(3_300)]
     rows = small_frame(spark, records, "row_id long, a double, b double, label int, part int")
     encode, weights = space.encoder(inputs), np.array([0.5, 1, 2])
     grid = [Settings(0.1, 64, None, 1), Settings(0.02, 64, None, 1), Settings(0.05, 100, 4, 1)]
     fits = [Fit(s, part, initial_layers(2, s.hidden_size, 3, rng)) for s in grid for part in (1, 2)]
-    starts = [[part for layer in fit.layers for part in (layer.T[:-1], layer.T[-1])] for fit in fits]
+    starts = [[part for layer in fit.layers for part in (layer[:-1], layer[-1])] for fit in fits]
     with blocks.row_blocks(rows, inputs, len(records)) as packed:
-        tables = packed.aggregate(lambda _, matrix: [matrix.T], lambda a, b: a + b)
-        list(train(packed, fits, dict.fromkeys((1, 2), (encode, weights)), seed=3))
+        tables = packed.aggregate(lambda _, matrix: [matrix], lambda a, b: a + b)
+        list(train(packed, fits, dict.fromkeys((1, 2), Holdout(encode, weights)), seed=3))
     for fit, start in zip(fits, starts, strict=True):
         outcomes, sizes, figures = [], [], []
         for block, table in enumerate(tables):
@@ -91,7 +92,7 @@ def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spa
                 figures.append(before)
             outcomes.append(np.concatenate(values, axis=None))
             sizes.append(len(table))
-        found = np.concatenate([layer.T for layer in fit.best_layers], axis=None)
+        found = np.concatenate(fit.best_layers, axis=None)
         assert found == pytest.approx(np.average(outcomes, axis=0, weights=sizes), abs=1e-5)
         assert fit.best[:2] == pytest.approx(np.mean(figures, axis=0), abs=1e-5)
 
