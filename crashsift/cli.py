@@ -1,11 +1,11 @@
 """The command line: one subcommand per job, with the job's keyword arguments as options."""
 
-import argparse
 import dataclasses
 import inspect
 import logging
 import sys
 import typing
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     job = JOBS[options.job]
     keywords = {}
     for name, parameter in inspect.signature(job).parameters.items():
@@ -46,20 +46,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return result if output.holds(result) else output.write(options.job, result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="crashsift", description="Road-accident analytics on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="crashsift", description="Road-accident analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("`", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job).replace("`", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder with the input tables, or a CSV export")
-        command.add_argument("output_dir", nargs="?", help="folder for the job's tables and its result")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+        command.add_argument("output_dir", nargs="?", help="folder for the job's tables and result")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         _add_job_options(command, job)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_options(command: ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if dataclasses.is_dataclass(parameter.default):
             for field in dataclasses.fields(parameter.default):
@@ -68,7 +68,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             _add_option(command, name, parameter.annotation, parameter.default)
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+def _add_option(command: ArgumentParser, name: str, annotation: type, default: object) -> None:
     """Plain values become options; anything richer, such as a search grid, needs the Python API."""
     flag = f"--{name.replace('_', '-')}"
     kind, *_ = typing.get_args(annotation) or (annotation,)

@@ -74,6 +74,32 @@ def centre_table(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFra
     return small_frame(spark, rows, "k bigint, cluster int, centre array<double>")
 
 
+def centre_drift(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """One row per model, cluster and numeric feature: the ``centre`` and its members' mean.
+
+    Both are in the model's feature space, and ``drift`` is their difference. A cluster without
+    members has neither mean nor drift.
+    """
+    coordinates = (
+        (model.k, cluster, name, value, *model.space.scaler.fit_of(name))
+        for model in models
+        for cluster, centre in enumerate(model.centres.tolist(), 1)
+        for name, value in zip(model.space.numeric, centre, strict=False)
+    )
+    schema = "k bigint, cluster int, feature string, centre double, origin double, scale double"
+    features = list(dict.fromkeys(name for model in models for name in model.space.numeric))
+    raw_means = F.map_from_arrays(F.lit(features), F.array(*map(F.avg, features)))
+    by_cluster = assign(rows, models).groupBy("k", "cluster")
+    members = by_cluster.agg(raw_means.cast("map<string, double>").alias("raw_means"))
+    member_mean = (F.col("raw_means")[F.col("feature")] - F.col("origin")) / F.col("scale")
+    return (
+        small_frame(rows.sparkSession, coordinates, schema)
+        .join(members, ["k", "cluster"], "left")
+        .select("k", "cluster", "feature", "centre", member_mean.alias("member_mean"))
+        .withColumn("drift", F.col("member_mean") - F.col("centre"))
+    )
+
+
 def describe_clusters(assigned: DataFrame) -> DataFrame:
     """Size, place, hours, and severity and type shares of each cluster that has rows."""
     size = F.count("*")

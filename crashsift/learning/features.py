@@ -75,8 +75,7 @@ class FeatureSpace:
         """The encoder for matrices whose columns are the ``available`` inputs."""
         places = [available.index(needed) for needed in self.inputs]
         count, width = len(self.numeric), self.size + 1
-        means = np.array([self.scaler.means.get(column, 0.0) for column in self.numeric])
-        scales = np.array([self.scaler.scales.get(column, 1.0) for column in self.numeric])
+        means, scales = np.array([self.scaler.fit_of(column) for column in self.numeric]).T
         first_flags = np.cumsum([count, *map(len, self.vocabularies.values())])[:-1]
 
         def encode(matrix: np.ndarray) -> np.ndarray:

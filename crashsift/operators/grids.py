@@ -161,7 +161,9 @@ def hexagon_counts(rows: DataFrame, extent: Extent, across: int = HEXAGONS_ACROS
     )
 
 
-def _occupied_cells(rows: DataFrame, extent: Extent, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def _occupied_cells(
+    rows: DataFrame, extent: Extent, bins: int, by: Sequence[str] = ()
+) -> DataFrame:
     return with_cell(rows, extent, bins).groupBy(*by, *CELL).agg(F.count("*").alias("accidents"))
 
 

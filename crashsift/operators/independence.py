@@ -41,7 +41,10 @@ def contingency_cells(
         .agg(tally(outcome, levels).alias("counts"))
     )
     totals = observed.groupBy(*by).agg(sum_of_tallies("counts", len(levels)).alias("totals"))
-    table = observed.join(totals, list(by)) if by else observed.withColumn("totals", totals.scalar())
+    if by:
+        table = observed.join(totals, list(by))
+    else:
+        table = observed.withColumn("totals", totals.scalar())
     cells = F.inline(F.arrays_zip(F.lit(list(levels)), "counts", "totals"))
     expected = F.col("value_total").cast("double") * F.col("outcome_total") / F.col("grand_total")
     return (

@@ -90,9 +90,11 @@ def confusion_squares(decisions: DataFrame, classes: Sequence[str] = COLLISION_T
     return _confusion_cells(decisions).select("model_name", matrix.alias("confusion"))
 
 
-def decision_metrics(decisions: DataFrame, classes: Sequence[str] = COLLISION_TYPES) -> DataFrame:
-    """One row per model: accuracy, balanced accuracy, and macro precision, recall and F1."""
-    by_model = _class_figures(decisions, classes).groupBy("model_name")
+def decision_metrics(
+    decisions: DataFrame, classes: Sequence[str] = COLLISION_TYPES, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """Accuracy, balanced accuracy, and macro precision, recall and F1 per model and ``by``."""
+    by_model = _class_figures(decisions, classes, by).groupBy("model_name", *by)
     return by_model.agg(
         F.sum("support").alias("scored_rows"),
         _accuracy().alias("accuracy"),
@@ -190,10 +192,12 @@ def _cell_count(actual: Column, predicted: Column) -> Column:
     return F.zeroifnull(F.col("cells")[pair])
 
 
-def _class_figures(decisions: DataFrame, classes: Sequence[str]) -> DataFrame:
+def _class_figures(
+    decisions: DataFrame, classes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """One row per model and ``label`` that it has met or predicted, with its counts and ratios."""
     actual, predicted = F.col("actual_type"), F.col("predicted_type")
-    tallies = decisions.groupBy("model_name").agg(
+    tallies = decisions.groupBy("model_name", *by).agg(
         tally(actual, classes).alias("support"),
         tally(predicted, classes).alias("predicted_rows"),
         tally(F.when(actual == predicted, actual), classes).alias("hits"),
@@ -205,7 +209,7 @@ def _class_figures(decisions: DataFrame, classes: Sequence[str]) -> DataFrame:
         "recall": ratio_or_zero("hits", "support"),
         "f1": ratio_or_zero(2 * F.col("hits"), involved_rows),
     }
-    per_class = tallies.select("model_name", F.inline(lines))
+    per_class = tallies.select("model_name", *by, F.inline(lines))
     return per_class.where(involved_rows > 0).withColumns(ratios)
 
 

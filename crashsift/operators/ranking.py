@@ -100,11 +100,12 @@ class RankedValues:
             span, bins = part.high - part.low, _FINEST_BINS if part.size <= share else share
             return span // bins + 1 if kind == "bigint" else max(span / bins, math.ulp(0))
 
-        return small_frame(
-            self._rows.sparkSession,
-            [(at, part.group, part.low, part.high, bin_width(part)) for at, part in enumerate(ranges)],
-            f"range_no int, group {self._group_type}, low {kind}, high {kind}, width {kind}",
+        rows = (
+            (number, part.group, part.low, part.high, bin_width(part))
+            for number, part in enumerate(ranges)
         )
+        schema = f"range_no int, group {self._group_type}, low {kind}, high {kind}, width {kind}"
+        return small_frame(self._rows.sparkSession, rows, schema)
 
     def _bin_number(self) -> Column:
         if self._value_type == "bigint":

@@ -24,6 +24,10 @@ class Scaler:
     scales: Mapping[str, float | None]
     fitted_rows: int | None = None
 
+    def fit_of(self, column: str) -> tuple[float | None, float | None]:
+        """A column's mean and divisor; 0 and 1 for a column that is not scaled."""
+        return self.means.get(column, 0.0), self.scales.get(column, 1.0)
+
     def apply(self, column: str) -> Column:
         """``column`` standardized, named ``<column>_scaled``, with the fit in its metadata."""
         mean, scale = self.means[column], self.scales[column]

@@ -90,13 +90,14 @@ def approximate_quartiles(
         )
         for column in columns
     )
+    estimates = (F.get("quartiles", at).alias(name) for at, name in enumerate(QUARTILES))
     return (
         select_required(rows, [by, *columns])
         .dropna(subset=[by])
         .rollup(by)
         .agg(F.array(*sketches).alias("sketches"))
         .select(F.coalesce(F.col(by).cast("string"), F.lit("all")).alias(by), F.inline("sketches"))
-        .select(by, "axis", "accidents", *_named_quartiles("quartiles"))
+        .select(by, "axis", "accidents", *estimates)
     )
 
 
@@ -130,17 +131,13 @@ def describe_hours(
     value, count = F.col(hour), F.col("count")
     size, total = F.sum(count), F.sum(count * value)
     squares = F.sum(count * value * value) - total * (total / size)
-    return (
-        counts.groupBy(by)
-        .agg(
-            size.alias("accidents"),
-            (total / size).alias("mean"),
-            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
-            F.min(value).alias("minimum"),
-            F.percentile(value, list(QUARTILES.values()), count).alias("quartiles"),
-            F.max(value).alias("maximum"),
-        )
-        .select(by, "accidents", "mean", "std", "minimum", *_named_quartiles("quartiles"), "maximum")
+    return counts.groupBy(by).agg(
+        size.alias("accidents"),
+        (total / size).alias("mean"),
+        F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
+        F.min(value).alias("minimum"),
+        *(F.percentile(value, quantile, count).alias(name) for name, quantile in QUARTILES.items()),
+        F.max(value).alias("maximum"),
     )
 
 
@@ -176,10 +173,6 @@ def corridor_shape(rows: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     )
 
 
-def _named_quartiles(column: str) -> list[Column]:
-    return [F.get(column, position).alias(name) for position, name in enumerate(QUARTILES)]
-
-
 def _exact_quartiles(ranked: RankedValues) -> dict[Hashable, list[float]]:
     spots = {
         group: [quantile * (size - 1) for quantile in QUARTILES.values()]

@@ -107,7 +107,8 @@ def clean_address_records(
         "y",
         "collision_type",
     )
-    return OutputFolder(spark, output_dir, "clean_address_records").write("address_records", records)
+    output = OutputFolder(spark, output_dir, "clean_address_records")
+    return output.write("address_records", records)
 
 
 def upsert_accident_reports(

@@ -44,4 +44,5 @@ SELECT incidentdetails_id,
     occurred_at, severity, x, y, collision_type
 FROM versions WHERE fault IS NULL AND incidentdetails_id IS NOT NULL
 WINDOW report AS (PARTITION BY incidentdetails_id)
-QUALIFY row_number() OVER (report ORDER BY sent_at DESC NULLS LAST, message_id DESC, row_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    report ORDER BY sent_at DESC NULLS LAST, message_id DESC, row_id DESC) = 1"""

@@ -12,7 +12,7 @@ from crashsift.operators.profiling import audit
 from crashsift.operators.validation import clean_rows
 from crashsift.plans.inputs import clean_reports
 from crashsift.rules import COLLISION_TYPES, HOURS, SEVERITIES, TIME_BINS
-from crashsift.session import cached, run_together
+from crashsift.session import cached, checkpointed, run_together
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_reports
 
@@ -80,6 +80,12 @@ def hourly_pattern_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return _hourly_correlations(clean_reports(spark, data_dir))
 
 
+def yearly_collision_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the mix of collision types holds steady over the years that the study pools."""
+    clean = clean_reports(spark, data_dir)
+    return crosstabs.crosstab(clean, "year", "collision_type", COLLISION_TYPES)
+
+
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare collision types by their shares of each severity, ranked from the smallest share."""
     return _severity_shares(clean_reports(spark, data_dir))
@@ -99,8 +105,8 @@ def association_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe_categories(output: OutputFolder, clean: DataFrame, extent: grids.Extent) -> DataFrame:
-    """Write the frequency, time and severity tables, and return the overview."""
-    hotspot = output.write("densest_cell", grids.fullest_cell(clean, extent).drop(*grids.CELL))
+    """Write the hotspot and the frequency, time and severity tables, and return the overview."""
+    hotspot = checkpointed(grids.fullest_cell(clean, extent).drop(*grids.CELL))
     in_hotspot = grids.is_in_cell(hotspot.first(), extent)
     by_category = clean.groupBy("collision_type", "severity", "hour").agg(
         F.count("*").alias("reports"), rows_where(in_hotspot).alias("in_densest_cell")
@@ -118,7 +124,8 @@ def _describe_categories(output: OutputFolder, clean: DataFrame, extent: grids.E
         "severity_count_correlations": _severity_correlations,
     }
     tables = {name: summarize(counts, weight="reports") for name, summarize in summarizers.items()}
-    return output.write_all({"overview": _overview(counts, extent.points), **tables})["overview"]
+    tables |= {"densest_cell": hotspot, "overview": _overview(counts, extent.points)}
+    return output.write_all(tables)["overview"]
 
 
 def _overview(counts: DataFrame, all_rows: int) -> DataFrame:

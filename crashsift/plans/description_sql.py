@@ -20,7 +20,7 @@ _CORRELATION = """if(min(a.accidents) < max(a.accidents) AND min(b.accidents) <
 
 
 def contingency(observations: str) -> str:
-    """Common table expressions ``crossed`` and ``tests`` over rows of (test, level, collision_type).
+    """Common table expressions ``crossed`` and ``tests`` over (test, level, collision_type).
 
     The p-value integrates the chi-square density beyond the statistic by Simpson's rule, over the
     square root of the variable, where the density has no pole.
@@ -30,7 +30,8 @@ def contingency(observations: str) -> str:
         SELECT test, level, collision_type, coalesce(n, 0) AS observed,
             level_rows::DOUBLE * type_rows / test_rows AS expected
         FROM (SELECT test, level, count(*) AS level_rows FROM observations GROUP BY ALL)
-        JOIN (SELECT test, collision_type, count(*) AS type_rows FROM observations GROUP BY ALL) USING (test)
+        JOIN (SELECT test, collision_type, count(*) AS type_rows FROM observations GROUP BY ALL)
+            USING (test)
         JOIN (SELECT test, count(*) AS test_rows FROM observations GROUP BY ALL) USING (test)
         LEFT JOIN (SELECT test, level, collision_type, count(*) AS n FROM observations GROUP BY ALL)
             USING (test, level, collision_type)),
@@ -43,11 +44,13 @@ def contingency(observations: str) -> str:
     heights AS (
         SELECT test, CASE WHEN i = 0 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END AS weight,
             greatest(sqrt(chi_square), sqrt(dof) - 10, 1e-100) + i * 0.0005::DOUBLE AS root,
-            exp((dof - 1) * ln(root) - root ^ 2 / 2 - (dof / 2 - 1) * ln(2) - lgamma(dof / 2)) AS density
+            exp((dof - 1) * ln(root) - root ^ 2 / 2 - (dof / 2 - 1) * ln(2) - lgamma(dof / 2))
+                AS density
         FROM statistics, range(40000) steps(i) WHERE dof > 0),
     tests AS (
         SELECT statistics.*, coalesce(area, 1) AS p_value FROM statistics
-        LEFT JOIN (SELECT test, sum(weight * density) * 0.0005 / 3 AS area FROM heights GROUP BY test)
+        LEFT JOIN (
+            SELECT test, sum(weight * density) * 0.0005 / 3 AS area FROM heights GROUP BY test)
             USING (test))"""
 
 
@@ -85,12 +88,15 @@ FROM clean GROUP BY collision_type"""
 
 TIME_BIN_DISTRIBUTION = f"""WITH {CLEAN}
 SELECT collision_type,
-    100 * avg((hour // 6 = 0)::INT) AS night_percent, 100 * avg((hour // 6 = 1)::INT) AS morning_percent,
-    100 * avg((hour // 6 = 2)::INT) AS afternoon_percent, 100 * avg((hour // 6 = 3)::INT) AS evening_percent
+    100 * avg((hour // 6 = 0)::INT) AS night_percent,
+    100 * avg((hour // 6 = 1)::INT) AS morning_percent,
+    100 * avg((hour // 6 = 2)::INT) AS afternoon_percent,
+    100 * avg((hour // 6 = 3)::INT) AS evening_percent
 FROM clean GROUP BY collision_type"""
 
 HOURLY_COLLISION_PROFILE = f"""WITH {_HOURLY}
-SELECT *, 100 * accidents / nullif(sum(accidents) OVER (PARTITION BY collision_type), 0) AS percent_of_type
+SELECT *, 100 * accidents / nullif(sum(accidents) OVER (PARTITION BY collision_type), 0)
+    AS percent_of_type
 FROM hourly"""
 
 HOURLY_PATTERN_CORRELATIONS = f"""WITH {_HOURLY}
@@ -98,7 +104,8 @@ SELECT a.collision_type AS type_a, b.collision_type AS type_b, {_CORRELATION} AS
 FROM hourly a JOIN hourly b USING (hour) GROUP BY ALL"""
 
 SEVERITY_DISTRIBUTION = f"""WITH {_BY_SEVERITY}
-SELECT *, (row_number() OVER (PARTITION BY severity ORDER BY percent, collision_type))::INT AS share_rank
+SELECT *, (row_number() OVER (PARTITION BY severity ORDER BY percent, collision_type))::INT
+    AS share_rank
 FROM by_severity"""
 
 SEVERITY_COUNT_CORRELATIONS = f"""WITH {_BY_SEVERITY}
@@ -109,11 +116,18 @@ LEFT JOIN (
 ) USING (severity_a, severity_b)"""
 
 _FACTOR_VALUES = """SELECT * FROM (
-    SELECT unnest(['severity', 'time_bin', 'year', 'weekday', 'weather', 'road', 'location_text']) AS test,
-        unnest([severity, time_bin, year::VARCHAR, dayname(occurred_at), weather, road, location_text])
+    SELECT unnest(['severity', 'time_bin', 'year', 'weekday',
+            'weather', 'road', 'location_text']) AS test,
+        unnest([severity, time_bin, year::VARCHAR, dayname(occurred_at),
+            weather, road, location_text])
             AS level,
         collision_type
     FROM clean) WHERE level IS NOT NULL"""
 
 ASSOCIATION_TESTS = f"""WITH {CLEAN}, {contingency(_FACTOR_VALUES)}
 SELECT test AS factor, accidents, chi_square, dof, p_value, cells_below_five FROM tests"""
+
+YEARLY_COLLISION_SHARES = f"""WITH {CLEAN}
+SELECT year, level AS collision_type, count(*) FILTER (clean.collision_type = level) AS accidents,
+    100 * accidents / count(*) AS percent
+FROM clean, unnest({TYPES}) levels(level) GROUP BY year, level"""

@@ -30,7 +30,9 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(_scores(spark, data_dir, *_DECISION))
 
 
-def baseline_targets(spark: SparkSession, data_dir: str, *, baseline: str = "baseline") -> DataFrame:
+def baseline_targets(
+    spark: SparkSession, data_dir: str, *, baseline: str = "baseline"
+) -> DataFrame:
     """Check that each classifier beats the majority class and the baseline, and misses no type."""
     return metrics.acceptance_targets(_scores(spark, data_dir, *_DECISION), baseline=baseline)
 
@@ -81,6 +83,20 @@ def prior_corrected_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.scored_once(decided, "actual_type", *decisions)
 
 
+def decision_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what correcting for the types' frequencies gains in balance and costs in accuracy.
+
+    One row per classifier and ``rule``: ``plain`` or ``corrected``.
+    """
+    decisions = (
+        prior_corrected_decisions(spark, data_dir)
+        .withColumnsRenamed({"plain_type": "plain", "corrected_type": "corrected"})
+        .unpivot(["model_name", "actual_type"], ["plain", "corrected"], "rule", "predicted_type")
+        .where(F.isnotnull("predicted_type"))
+    )
+    return metrics.decision_metrics(decisions, by=["rule"])
+
+
 def _type_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
     found = clean_reports(spark, data_dir).groupBy("collision_type").count().collect()
     return dict.fromkeys(COLLISION_TYPES, 0) | dict(found)

@@ -13,7 +13,8 @@ def _scaled(column: str) -> str:
 def _flags(column: str) -> str:
     vocabulary = f"""(SELECT coalesce(list(DISTINCT {column} ORDER BY {column}), [])
         FROM accident_reports WHERE {column} IS NOT NULL)"""
-    return f"[(known IS NOT DISTINCT FROM {column})::DOUBLE FOR known IN {vocabulary}] AS {column}_flags"
+    flag = f"(known IS NOT DISTINCT FROM {column})::DOUBLE"
+    return f"[{flag} FOR known IN {vocabulary}] AS {column}_flags"
 
 
 PREPARE_CLASSIFIER_TABLE = f"""WITH {CLEAN}

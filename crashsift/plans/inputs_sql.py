@@ -1,6 +1,8 @@
 """DuckDB SQL for the inputs that many jobs start from; the other ``_sql`` modules build on it."""
 
-TYPES = "['Angle Impact', 'Head-On', 'Hit Object', 'Multiple', 'Rear-End', 'Self-Accident', 'Side Swipe']"
+TYPES = """[
+    'Angle Impact', 'Head-On', 'Hit Object', 'Multiple', 'Rear-End', 'Self-Accident', 'Side Swipe'
+]"""
 SEVERITIES = "['Property', 'Injury', 'Fatal']"
 UNSTATED = "'No Collision Stated'"
 

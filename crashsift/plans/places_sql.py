@@ -55,8 +55,10 @@ QUALIFY row_number() OVER (peers ORDER BY count(*) DESC, x_index, y_index) = 1""
 
 HEXAGON_DENSITY = f"""WITH {CLEAN},
     extent AS (
-        SELECT if(min(x) = max(x), 0.1 * min(x), 0) AS x_room, min(x) - x_room AS x0, max(x) + x_room AS x1,
-            if(min(y) = max(y), 0.1 * min(y), 0) AS y_room, min(y) - y_room AS y0, max(y) + y_room AS y1
+        SELECT if(min(x) = max(x), 0.1 * min(x), 0) AS x_room,
+            min(x) - x_room AS x0, max(x) + x_room AS x1,
+            if(min(y) = max(y), 0.1 * min(y), 0) AS y_room,
+            min(y) - y_room AS y0, max(y) + y_room AS y1
         FROM clean),
     frame AS (
         SELECT x0 - 1e-9 * (x1 - x0) AS west, (x1 + 1e-9 * (x1 - x0) - west) / 45 AS sx,
@@ -64,7 +66,8 @@ HEXAGON_DENSITY = f"""WITH {CLEAN},
         FROM extent),
     offers AS (
         SELECT frame.*, (x - west) / sx AS u, (y - south) / sy AS v,
-            round_even(u, 0) AS u1, round_even(v, 0) AS v1, floor(u) + 0.5 AS u2, floor(v) + 0.5 AS v2,
+            round_even(u, 0) AS u1, round_even(v, 0) AS v1,
+            floor(u) + 0.5 AS u2, floor(v) + 0.5 AS v2,
             (u - u1) ^ 2 + 3 * (v - v1) ^ 2 < (u - u2) ^ 2 + 3 * (v - v2) ^ 2 AS on_first,
             if(on_first, u1, u2) AS cu, if(on_first, v1, v2) AS cv
         FROM clean, frame)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashsift.functions.values import percent
-from crashsift.operators import profiling, validation
+from crashsift.operators import consistency, profiling, validation
 from crashsift.operators.crosstabs import stack_columns
 from crashsift.operators.duplicates import count_repeats, repeated_rows
 from crashsift.operators.selection import rows_outside, select_required
 from crashsift.operators.versions import REPORT_ID
 from crashsift.plans.inputs import clean_reports
-from crashsift.rules import HOURS, STUDY_COLUMNS, UNSTATED
+from crashsift.rules import HOURS, STUDY_COLUMNS, UNSTATED, UTC_OFFSET_HOURS
 from crashsift.sources.tables import read_reports
 
 
@@ -50,6 +50,22 @@ def out_of_range_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_outside(reports.withColumn("written_hour", hour), "written_hour", (0, HOURS[-1]))
 
 
+def utc_time_mismatches(
+    spark: SparkSession, data_dir: str, *, utc_offset_hours: float = UTC_OFFSET_HOURS
+) -> DataFrame:
+    """Find the reports whose local time, which the study uses, disagrees with their UTC time."""
+    conflicting = consistency.clock_conflicts(read_reports(spark, data_dir), utc_offset_hours)
+    return conflicting.select("row_id", "occurred_at", "date_utc", "time_utc", "minutes_ahead")
+
+
+def casualty_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reports whose casualty counts do not add up or contradict their severity."""
+    conflicting = consistency.casualty_conflicts(read_reports(spark, data_dir))
+    return conflicting.select(
+        "row_id", "severity", "implied_severity", "killed_total", "injured_total", "conflicts"
+    )
+
+
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell true duplicates from look-alikes: repeats by study values, whole row and identifier."""
     reports = read_reports(spark, data_dir).drop("row_id")

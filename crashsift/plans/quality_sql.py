@@ -1,6 +1,6 @@
 """The results of the audits in DuckDB SQL."""
 
-from crashsift.plans.inputs_sql import CLEAN, SEVERITIES, TYPES, UNSTATED, X_AND_Y
+from crashsift.plans.inputs_sql import CLEAN, SEVERITIES, TYPES, UNSTATED, X_AND_Y, checked
 from crashsift.sources.exports import EXPORT_COLUMNS
 
 _RAW = f"raw AS (SELECT * REPLACE ({X_AND_Y}) FROM accident_reports)"
@@ -44,7 +44,8 @@ VALIDATION_VERDICT = f"""WITH {CLEAN},
         UNION ALL SELECT 3, 'missing_value', count(*), []
         FROM reports WHERE datetime_pst || severity || collision_type IS NULL OR x + y IS NULL
         UNION ALL SELECT 4, 'out_of_bounds', count(*), [] FROM reports WHERE {_MISPLACED}
-        UNION ALL SELECT 5, 'bad_time', count(datetime_pst), [] FROM reports WHERE occurred_at IS NULL)
+        UNION ALL SELECT 5, 'bad_time', count(datetime_pst), []
+            FROM reports WHERE occurred_at IS NULL)
 SELECT *, check_no IS NOT DISTINCT FROM min(check_no) FILTER (failing_rows > 0) OVER () AS stops_job
 FROM checks"""
 
@@ -88,3 +89,26 @@ SELECT count(*) AS accidents, min(occurred_at) AS first_time, max(occurred_at) A
     min(hour) AS hour_min, max(hour) AS hour_max,
     min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max
 FROM clean"""
+
+UTC_TIME_MISMATCHES = f"""WITH {CLEAN},
+    in_utc AS (SELECT * REPLACE (date_utc || ' ' || time_utc AS datetime_pst) FROM accident_reports)
+SELECT row_id, r.occurred_at, r.date_utc, r.time_utc,
+    trunc(epoch(r.occurred_at - utc.occurred_at) / 60 - 480)::BIGINT AS minutes_ahead
+FROM reports r JOIN {checked("in_utc")} utc USING (row_id) WHERE minutes_ahead <> 0"""
+
+CASUALTY_MISMATCHES = f"""
+SELECT row_id, severity, implied_severity, killed_total, injured_total,
+    [name FOR name IN suspects IF name IS NOT NULL] AS conflicts
+FROM (
+    SELECT *,
+        CASE WHEN killed_total > 0 THEN 'Fatal'
+             WHEN killed_total = 0 AND injured_total > 0 THEN 'Injury'
+             WHEN killed_total = 0 AND injured_total = 0 THEN 'Property' END AS implied_severity,
+        [if(killed_total <> killed_driver::BIGINT + killed_passenger + killed_pedestrian
+                + killed_uncategorized, 'killed_total', NULL),
+         if(injured_total <> injured_driver::BIGINT + injured_passenger + injured_pedestrian
+                + injured_uncategorized, 'injured_total', NULL),
+         if(severity IN {SEVERITIES} AND severity <> implied_severity, 'severity', NULL)
+        ] AS suspects
+    FROM accident_reports)
+WHERE list_count(suspects) > 0"""

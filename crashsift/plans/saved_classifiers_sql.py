@@ -14,19 +14,23 @@ def _layer(inputs: str, weights: str, bias: str) -> str:
 
 def _decisions(family: str) -> str:
     return f"""
-    {family}_powers AS (SELECT *, [exp(s - list_max(scores)) FOR s IN scores] AS powers FROM {family}_scores),
+    {family}_powers AS (
+        SELECT *, [exp(s - list_max(scores)) FOR s IN scores] AS powers FROM {family}_scores),
     {family} AS (
         SELECT *, '{family}' AS family, list_max(probabilities) AS confidence,
             {TYPES}[list_position(probabilities, list_max(probabilities))] AS predicted_type,
-            -ln(least(greatest(probabilities[list_position({TYPES}, collision_type)], 1e-8), 1 - 1e-8))
+            -ln(least(
+                greatest(probabilities[list_position({TYPES}, collision_type)], 1e-8), 1 - 1e-8))
                 AS row_loss,
-            list_transform(probabilities, lambda p, j: p - ({TYPES}[j] = collision_type)::INT) AS errors
-        FROM (SELECT *, [power / list_sum(powers) FOR power IN powers] AS probabilities FROM {family}_powers)
+            list_transform(probabilities, lambda p, j: p - ({TYPES}[j] = collision_type)::INT)
+                AS errors
+        FROM (SELECT *, [power / list_sum(powers) FOR power IN powers] AS probabilities
+            FROM {family}_powers)
     )"""
 
 
 def scored(table: str) -> str:
-    """Common table expressions ``linear`` and ``network``: each row of ``table`` under each model."""
+    """Common table expressions ``linear`` and ``network``: ``table`` under each model."""
     return f"""
     linear_scores AS (
         SELECT *, {_layer("features", "weights", "bias")} AS scores
@@ -44,7 +48,8 @@ SELECT model_name, tensor, (i - 1)::INT AS i, (j - 1)::INT AS j, gradient,
     {value} - 0.05 * gradient AS new_value, loss, accuracy
 FROM (SELECT model_name, tensor, i, j, avg(term) AS gradient FROM terms GROUP BY ALL)
 JOIN {family}_models USING (model_name)
-JOIN (SELECT model_name, avg(row_loss) AS loss, avg((predicted_type = collision_type)::INT) AS accuracy
+JOIN (SELECT model_name, avg(row_loss) AS loss,
+    avg((predicted_type = collision_type)::INT) AS accuracy
       FROM {family} GROUP BY model_name) USING (model_name)"""
 
 
@@ -72,13 +77,16 @@ SELECT family, model_name, count(row_id) AS accidents,
     correct / nullif(accidents, 0) AS accuracy, avg(row_loss) AS loss
 FROM models LEFT JOIN {_BOTH_FAMILIES} USING (family, model_name) GROUP BY family, model_name"""
 
+_UNTYPED_FEED = f"(SELECT DISTINCT * REPLACE ({UNSTATED} AS collision_type) FROM report_feed)"
+
 PREDICT_COLLISION_TYPES = f"""WITH {_MODELS},
-    records AS {checked(f"(SELECT DISTINCT * REPLACE ({UNSTATED} AS collision_type) FROM report_feed)")},
+    records AS {checked(_UNTYPED_FEED)},
     {scored("(SELECT * FROM records WHERE fault IS NULL)")}
 SELECT message_id, family, model_name, 'predicted' AS status, predicted_type, confidence
 FROM {_BOTH_FAMILIES}
 UNION ALL
-SELECT message_id, family, model_name, fault, NULL, NULL FROM records, models WHERE fault IS NOT NULL"""
+SELECT message_id, family, model_name, fault, NULL, NULL
+FROM records, models WHERE fault IS NOT NULL"""
 
 LINEAR_TRAINING_STEP = _step(
     "linear",
@@ -87,7 +95,8 @@ LINEAR_TRAINING_STEP = _step(
     "if(tensor = 'bias', bias[j], weights[i][j])",
 )
 
-_HIDDEN_ERRORS = "list_transform(hidden, lambda unit, h: if(unit > 0, list_dot_product(w2[h], errors), 0))"
+_HIDDEN_ERRORS = """
+    list_transform(hidden, lambda unit, h: if(unit > 0, list_dot_product(w2[h], errors), 0))"""
 
 NETWORK_TRAINING_STEP = _step(
     "network",
@@ -95,5 +104,6 @@ NETWORK_TRAINING_STEP = _step(
     UNION ALL {_outer_product("network", "b1", "[1]", _HIDDEN_ERRORS)}
     UNION ALL {_outer_product("network", "w2", "hidden", "errors")}
     UNION ALL {_outer_product("network", "b2", "[1]", "errors")}""",
-    "CASE tensor WHEN 'w1' THEN w1[i][j] WHEN 'b1' THEN b1[j] WHEN 'w2' THEN w2[i][j] ELSE b2[j] END",
+    """CASE tensor WHEN 'w1' THEN w1[i][j] WHEN 'b1' THEN b1[j]
+        WHEN 'w2' THEN w2[i][j] ELSE b2[j] END""",
 )

@@ -54,6 +54,14 @@ def cluster_summary(
     return described.drop("severity_percents", "type_percents")
 
 
+def cluster_centroids(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+) -> DataFrame:
+    """List each saved centre feature by feature, and how far its members have drifted from it."""
+    models = read_cluster_models(spark, models_dir or data_dir)
+    return clusters.centre_drift(model_rows(spark, data_dir), models)
+
+
 def cluster_composition(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:

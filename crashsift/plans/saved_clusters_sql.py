@@ -18,15 +18,18 @@ def assigned(table: str) -> str:
 
 
 _ASSIGNED = f"{CLEAN}, assigned AS {assigned('clean')}"
-_CROSSED = f"{_ASSIGNED}, {contingency('SELECT k AS test, cluster AS level, collision_type FROM assigned')}"
+_CROSSED = f"""{_ASSIGNED},
+    {contingency("SELECT k AS test, cluster AS level, collision_type FROM assigned")}"""
 
 ASSIGN_SAVED_CLUSTERS = f"""WITH {_ASSIGNED}
 SELECT row_id, collision_type, cluster, squared_distance FROM assigned WHERE k = 2"""
 
 SAVED_CLUSTER_QUALITY = f"""WITH {_ASSIGNED},
-    sized AS (SELECT k, count(*) AS n, sum(squared_distance) AS squares FROM assigned GROUP BY k, cluster)
+    sized AS (
+        SELECT k, count(*) AS n, sum(squared_distance) AS squares FROM assigned GROUP BY k, cluster)
 SELECT k, sum(squares) AS wcss,
-    100 * (1 - sum(squares) / nullif(lag(sum(squares)) OVER (ORDER BY k), 0)) AS wcss_reduction_percent,
+    100 * (1 - sum(squares) / nullif(lag(sum(squares)) OVER (ORDER BY k), 0))
+        AS wcss_reduction_percent,
     count(*) AS used_clusters, min(n) AS min_cluster_size, max(n) AS max_cluster_size
 FROM sized GROUP BY k"""
 
@@ -55,3 +58,19 @@ CLUSTER_CHI_SQUARE = f"""WITH {_CROSSED}
 SELECT test AS k, chi_square, dof, p_value, min_expected, cells_below_five,
     cells_below_five = 0 AS assumption_met, p_value < 0.05 AS associated
 FROM tests"""
+
+CLUSTER_CENTROIDS = f"""WITH {_ASSIGNED},
+    members AS (
+        SELECT k, cluster, [favg((x - x_mean) / x_scale), favg((y - y_mean) / y_scale),
+            favg(sin(2 * pi() * hour / 24)), favg(cos(2 * pi() * hour / 24)),
+            avg((severity = 'Property')::INT), avg((severity = 'Injury')::INT),
+            avg((severity = 'Fatal')::INT)] AS means
+        FROM assigned JOIN cluster_models USING (k) GROUP BY k, cluster),
+    saved AS (
+        SELECT k, generate_subscripts(centres, 1) AS cluster, unnest(centres) AS point
+        FROM cluster_models)
+SELECT k, cluster,
+    ['x', 'y', 'hour_sin', 'hour_cos', 'severity_property', 'severity_injury', 'severity_fatal'][i]
+        AS feature,
+    point[i] AS centre, means[i] AS member_mean, means[i] - point[i] AS drift
+FROM saved LEFT JOIN members USING (k, cluster), range(1, 8) features(i)"""

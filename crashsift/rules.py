@@ -32,6 +32,12 @@ TIME_BINS = {
     "Evening (18-24)": (18, 24),
 }
 
+# The groups by which a report counts its dead and injured.
+ROAD_USERS = ("driver", "passenger", "pedestrian", "uncategorized")
+
+# How far local time is ahead of UTC.
+UTC_OFFSET_HOURS = 8
+
 HOURS = tuple(range(24))
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 

@@ -22,6 +22,7 @@ CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     "spark.app.name": "crashsift",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every identifier they have passed on, which outgrows an executor's heap.

@@ -22,7 +22,8 @@ from crashsift.session import small_frame
 from crashsift.sources.models import read_classifiers, read_cluster_models
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import stream_table
-from crashsift.streaming.sinks import CATCH_UP, Pace, append_rows, keep_aggregate, keep_current_counts
+from crashsift.streaming import sinks
+from crashsift.streaming.sinks import CATCH_UP, Pace
 
 # A message is late when it is sent more than this many hours after its accident.
 LATE_AFTER_HOURS = 168
@@ -37,9 +38,10 @@ def stream_clean_reports(
     """
     feed = _feed(spark, data_dir, pace)
     clean = validation.clean_rows(feed).select("message_id", "sent_at", REPORT_ID, *CLEAN_COLUMNS)
-    streams = {"clean_messages": _once(clean), "faulty_messages": _once(validation.faulty_rows(feed))}
+    faulty = validation.faulty_rows(feed)
+    streams = {"clean_messages": _once(clean), "faulty_messages": _once(faulty)}
     output = OutputFolder(spark, output_dir, "stream_clean_reports")
-    return append_rows(output, streams, pace)["clean_messages"]
+    return sinks.append_rows(output, streams, pace)["clean_messages"]
 
 
 def stream_daily_audit(
@@ -65,7 +67,7 @@ def stream_daily_audit(
         F.count_if("is_late").alias("late"),
     )
     output = OutputFolder(spark, output_dir, "stream_daily_audit")
-    return keep_aggregate(output, "daily_audit", daily, pace)
+    return sinks.keep_aggregate(output, "daily_audit", daily, pace)
 
 
 def stream_hourly_counts(
@@ -78,7 +80,7 @@ def stream_hourly_counts(
     keys = ["hour", "collision_type"]
     cells = [(hour, name) for hour in HOURS for name in COLLISION_TYPES]
     grid = small_frame(spark, cells, "hour int, collision_type string")
-    return keep_current_counts(
+    return sinks.keep_current_counts(
         OutputFolder(spark, output_dir, "stream_hourly_counts"),
         "hourly_counts",
         feed_versions(_feed(spark, data_dir, pace)),
@@ -106,7 +108,7 @@ def stream_cluster_mix(
     models = read_cluster_models(spark, models_dir or data_dir, k)
     output = OutputFolder(spark, output_dir, "stream_cluster_mix")
     output.progress.pin("cluster model", repr([(m.space, m.centres.tolist()) for m in models]))
-    return keep_current_counts(
+    return sinks.keep_current_counts(
         output,
         "cluster_mix",
         feed_versions(_feed(spark, data_dir, pace)),
@@ -141,7 +143,7 @@ def stream_type_suggestions(
         .select("message_id", "model_name", REPORT_ID, "suggested_type", "confidence")
     )
     output = OutputFolder(spark, output_dir, "stream_type_suggestions")
-    return append_rows(output, {"type_suggestions": suggestions}, pace)["type_suggestions"]
+    return sinks.append_rows(output, {"type_suggestions": suggestions}, pace)["type_suggestions"]
 
 
 def stream_model_accuracy(
@@ -161,7 +163,7 @@ def stream_model_accuracy(
         .agg(*metrics.accuracy_and_loss())
     )
     output = OutputFolder(spark, output_dir, "stream_model_accuracy")
-    return keep_aggregate(output, "monthly_accuracy", monthly, pace)
+    return sinks.keep_aggregate(output, "monthly_accuracy", monthly, pace)
 
 
 def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

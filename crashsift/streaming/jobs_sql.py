@@ -9,11 +9,13 @@ _COUNTED = f"""{MESSAGES},
     counted AS (
         SELECT * FROM messages WHERE fault IS NULL AND incidentdetails_id IS NOT NULL
         QUALIFY collision_type <> {UNSTATED}
-            AND row_number() OVER (PARTITION BY incidentdetails_id ORDER BY sent_at DESC, message_id DESC) = 1
+            AND row_number() OVER (
+                PARTITION BY incidentdetails_id ORDER BY sent_at DESC, message_id DESC) = 1
     )"""
 
 STREAM_CLEAN_REPORTS = f"""WITH {MESSAGES}
-SELECT message_id, sent_at, incidentdetails_id, occurred_at, severity, x, y, collision_type, hour, time_bin
+SELECT message_id, sent_at, incidentdetails_id, occurred_at, severity, x, y, collision_type, hour,
+    time_bin
 FROM messages WHERE fault IS NULL AND collision_type <> {UNSTATED}"""
 
 STREAM_DAILY_AUDIT = f"""WITH {MESSAGES}

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crashsift.session import open_session
+from tests.made_up import awkward_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,9 @@ def spark() -> Iterator[SparkSession]:
 def sample_data() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A data folder with the `awkward_tables`, for tests that only read it."""
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -1,6 +1,25 @@
-"""A textbook gradient step, one record per row, to compare the distributed training with."""
+"""Textbook single-machine versions of the models, to compare the distributed ones with."""
 
 import numpy as np
+import pandas as pd
+
+
+def feature_matrix(
+    reports: pd.DataFrame, severities: tuple[str, ...], scaling: dict | None = None
+) -> np.ndarray:
+    """Place, cyclic hour and severity flags; without ``scaling`` the place is standardized."""
+    if scaling:
+        place = [(reports[a] - scaling[f"{a}_mean"]) / scaling[f"{a}_scale"] for a in "xy"]
+    else:
+        place = [standardized(reports[axis]) for axis in "xy"]
+    angle = reports.hour * np.pi / 12
+    flags = [reports.severity == name for name in severities]
+    return np.column_stack([*place, np.sin(angle), np.cos(angle), *flags]).astype(float)
+
+
+def standardized(values: pd.Series) -> pd.Series:
+    """With mean 0 and population deviation 1."""
+    return (values - values.mean()) / values.std(ddof=0)
 
 
 def gradient_step(
@@ -10,7 +29,7 @@ def gradient_step(
     rate: float,
     row_weights: np.ndarray | float = 1.0,
 ) -> tuple[list[np.ndarray], float, float]:
-    """New values of (weights, bias) or (w1, b1, w2, b2), with the loss and accuracy before the step."""
+    """New (weights, bias) or (w1, b1, w2, b2), with the loss and accuracy before the step."""
     top = features if len(values) == 2 else (features @ values[0] + values[1]).clip(min=0)
     scores = top @ values[-2] + values[-1]
     chances = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
@@ -23,3 +42,40 @@ def gradient_step(
     loss = -np.log(chances[truth > 0].clip(1e-8, 1 - 1e-8)).mean()
     moved = [value - rate * gradient for value, gradient in zip(values, gradients, strict=True)]
     return moved, float(loss), float((chances.argmax(axis=1) == labels).mean())
+
+
+def gaps(points: np.ndarray, centres: np.ndarray | list) -> np.ndarray:
+    """Squared distances, points by centres."""
+    return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+
+def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, int]:
+    """The settled centres and the iterations it took."""
+    for iteration in range(1, 301):
+        labels, moved = gaps(points, centres).argmin(axis=1), centres.copy()
+        for cluster in np.unique(labels):
+            moved[cluster] = points[labels == cluster].mean(axis=0)
+        shift, centres = ((moved - centres) ** 2).sum(), moved
+        if shift <= 1e-4 * points.var(axis=0).mean():
+            return centres, iteration
+    return centres, 300
+
+
+def best_wcss(points: np.ndarray, k: int) -> float:
+    """The smallest sum of squares of twenty fits from random points."""
+    rng, distinct = np.random.default_rng(5), np.unique(points, axis=0)
+    fits = (lloyd(points, rng.choice(distinct, k, replace=False))[0] for _ in range(20))
+    return min(gaps(points, centres).min(axis=1).sum() for centres in fits)
+
+
+def silhouette(points: np.ndarray, centres: np.ndarray | list) -> float | None:
+    """The mean silhouette over all points."""
+    labels, scores = gaps(points, centres).argmin(axis=1), []
+    if len(set(labels)) < 2:
+        return None
+    for point, label in zip(points, labels, strict=True):
+        distances, peers = np.linalg.norm(points - point, axis=1), (labels == label).sum() - 1
+        a = distances[labels == label].sum() / max(peers, 1)
+        b = min(distances[labels == other].mean() for other in np.unique(labels) if other != label)
+        scores.append((b - a) / max(a, b) if peers else 0)
+    return float(np.mean(scores))

@@ -1,27 +1,21 @@
-"""Building small data folders and comparing results. All rows built here are made up for the tests."""
+"""Writing small data folders and comparing results."""
 
 import math
-import random
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from crashsift.rules import COLLISION_TYPES, SEVERITIES, UNSTATED
+from crashsift.rules import STUDY_COLUMNS
 from crashsift.sources.exports import EXPORT_COLUMNS
 
 _KINDS = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
 _VECTOR = pa.list_(pa.float64())
 _MATRIX = pa.list_(_VECTOR)
 _SOURCE = {name: _KINDS[kind] for name, kind in EXPORT_COLUMNS.items()}
-_STUDY = {name: _SOURCE[name] for name in ("datetime_pst", "severity", "x", "y", "collision_type")}
-
-SCALING = {"x_mean": 121.02, "x_scale": 0.03, "y_mean": 14.58, "y_scale": 0.05}
-_SCALING = dict.fromkeys(SCALING, pa.float64())
+_SCALING = dict.fromkeys(("x_mean", "x_scale", "y_mean", "y_scale"), pa.float64())
 
 SCHEMAS = {
     "accident_reports": {"row_id": pa.int64(), **_SOURCE},
@@ -30,7 +24,7 @@ SCHEMAS = {
         "message_id": pa.int64(),
         "sent_at": pa.timestamp("us"),
         "incidentdetails_id": pa.string(),
-        **_STUDY,
+        **{name: _SOURCE[name] for name in STUDY_COLUMNS},
     },
     "submitted_scores": {
         "row_id": pa.int64(),
@@ -52,24 +46,6 @@ SCHEMAS = {
 }
 
 
-def accident(**changes) -> dict:
-    """The study columns of a clean report, with ``changes`` applied; ``hour`` sets its time."""
-    hour = changes.pop("hour", 8)
-    return {
-        "datetime_pst": f"2015-03-02 {hour:02}:15:00",
-        "severity": "Property",
-        "x": 121.0,
-        "y": 14.6,
-        "collision_type": "Rear-End",
-        **changes,
-    }
-
-
-def numbered(reports: Iterable[dict]) -> list[dict]:
-    """Archive rows with ``row_id`` counted from 1."""
-    return [{**report, "row_id": number} for number, report in enumerate(reports, 1)]
-
-
 def write_table(path: Path, name: str, rows: Sequence[dict]) -> None:
     """Write one Parquet file in the schema of the table ``name``."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -83,152 +59,30 @@ def data_folder(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def saved_models(seed: int = 0) -> dict[str, list[dict]]:
-    """Model tables with huge scores, tied scores, dead units, a doubled centre and a far-off one."""
-    rng = np.random.default_rng(seed)
-
-    def normal(*shape: int, size: float = 0.5) -> list:
-        return (size * rng.standard_normal(shape)).tolist()
-
-    centres = normal(3, 7)
-    return {
-        "linear_models": [
-            {"model_name": name, **SCALING, "weights": normal(7, 7, size=size), "bias": normal(7, size=size)}
-            for name, size in (("plain", 0.5), ("it's ${huge}", 900), ("undecided", 0))
-        ],
-        "network_models": [
-            {
-                "model_name": name,
-                **SCALING,
-                "w1": normal(7, units),
-                "b1": [-99.0, *normal(units - 1)],
-                "w2": normal(units, 7),
-                "b2": normal(7),
-            }
-            for name, units in (("plain", 3), ("wide", 9))
-        ],
-        "cluster_models": [
-            {"k": len(chosen), **SCALING, "centres": chosen}
-            for chosen in (centres[:1], centres[:2], [*centres, centres[1], [50.0] * 7])
-        ],
-    }
-
-
-def patterned_reports(count: int, seed: int = 0) -> list[dict]:
-    """Clean reports whose type can be learned: mostly by north or south, rare types by severity."""
-    rng = random.Random(seed)
-    reports = []
-    for _ in range(count):
-        north, severity = rng.random() < 0.4, rng.choices(SEVERITIES, (80, 15, 5))[0]
-        usual = {"Fatal": "Head-On"}.get(severity, "Rear-End" if north else "Side Swipe")
-        reports.append(
-            accident(
-                datetime_pst=f"{rng.randint(1, 12)}/{rng.randint(1, 28)}/{rng.randint(2010, 2016)} "
-                f"{rng.randrange(24)}:30",
-                x=rng.gauss(121.05 if north else 120.99, 0.004),
-                y=rng.gauss(14.65 if north else 14.54, 0.004),
-                severity=severity,
-                collision_type=usual if rng.random() < 0.8 else rng.choice(COLLISION_TYPES),
-                road=rng.choice(["Elm", "elm", "Ash", None]),
-            )
-        )
-    return numbered(reports)
-
-
-def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """Tables full of nulls, NaN, near-miss labels, borderline times, ties, copies and hot keys."""
-    rng = random.Random(seed)
-
-    def mostly(usual: Sequence, rare: Sequence):
-        return rng.choice(rare if rng.random() < 0.12 else usual)
-
-    def study_values() -> dict:
-        if rng.random() < 1 / 3:
-            return accident()
-        hour = rng.randrange(24)
-        times = [f"2016-02-29t{hour:02}:00:59", f"3/8/2015 {hour}:30", f"01/2/0900 {hour % 12 + 1}:05:00 pM"]
-        bad_times = [None, "", "2015-02-29 10:00:00", "1/1/0000 1:00", "1/1/2015 24:00", "1/1/2015 1:00\n"]
-        bad_numbers = [None, math.nan, 0.0, -0.0, math.inf]
-        return {
-            "datetime_pst": mostly([*times, "12/31/2014 12:00:00 am"], [*bad_times, "5 June 2013 19:30"]),
-            "severity": mostly(SEVERITIES, [None, "", "fatal", "Injury ", "it's ${odd}\\", "\U0001f697", "ﬁ"]),
-            "x": mostly([120.96, 121.08, 120.96 + rng.randrange(30) * 0.004], [*bad_numbers, 121.0800001]),
-            "y": mostly([14.51, 14.68, rng.uniform(14.51, 14.68)], bad_numbers),
-            "collision_type": mostly([*COLLISION_TYPES[2:], UNSTATED], [None, "", UNSTATED.lower()]),
-        }
-
-    def identifier() -> str | None:
-        return mostly(["hot", f"r{rng.randrange(150)}", f"R{rng.randrange(150)}"], [None, ""])
-
-    reports = [
-        {
-            **study_values(),
-            "incidentdetails_id": identifier(),
-            "address": mostly(
-                ["élm AVE. n.b.", " Élm\tave  (nb)\r\n", "bgy o'NEIL-ñu q.c.", "Ave,\xa0nb S.B. brgy"],
-                [None, "", " \t"],
-            ),
-            "time_utc": mostly(["00:10:00", "23:59:00"], ["24:00", "-3:00", "--:--", " 25:00", "9999999999:"]),
-            "date_utc": mostly(["2015-03-02", "2016-02-28"], [None, "2015-02-30"]),
-            "reporting_agency": rng.choice(["Patrol", "patrol", "", None]),
-            "road": rng.choice(["Elm", None]),
-            "location_text": f"Place {rng.randrange(40)}",
-            "description": rng.choice([None, "", 'said "stop", then\nleft']),
-            "killed_total": rng.choice([None, 0, 0, 1]),
-            "injured_passenger": rng.choice([None, 0, 2]),
-            "injured_total": rng.choice([0, 2]),
-        }
-        for _ in range(400)
-    ]
-    start = datetime(2015, 3, 8, 2, 15)
-    feed = [
-        {
-            "message_id": number,
-            "sent_at": start + timedelta(hours=6 * rng.randrange(12), microseconds=rng.randrange(2)),
-            "incidentdetails_id": identifier(),
-            **study_values(),
-        }
-        for number in range(300)
-    ]
-    broken = [None, [], [0.1] * 8, *([0.1] * 6 + [last] for last in (None, math.nan, -1.0, 1.01))]
-    scores = [
-        {
-            "row_id": row_id,
-            "model_name": model,
-            "scored_at": start + timedelta(days=rng.randrange(70)),
-            "actual_type": mostly(COLLISION_TYPES[1 : 3 + len(model) % 5], [None, UNSTATED]),
-            "probabilities": mostly([[round(rng.random(), digits) for _ in range(6)] + [-0.0]], broken),
-        }
-        for model, digits in (("baseline", 1), ("Zed", 0), ("élan", 9), ("", 2))
-        for row_id in rng.sample(range(450), 150)
-    ]
-    return {
-        "accident_reports": numbered(reports + reports[:9]),
-        "report_feed": feed + feed[:20] + feed[:1] * 100,
-        "submitted_scores": scores + scores[::7] + scores[:1] * 200,
-        **saved_models(seed),
-    }
-
-
 def rows_of(frame: DataFrame) -> list[dict]:
     """A result as plain rows in a fixed order."""
     return in_order(frame.toArrow().to_pylist())
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column of a result, in the order of `rows_of`."""
+    return [row[column] for row in rows_of(frame)]
+
+
 def in_order(rows: Iterable[dict]) -> list[dict]:
     """Rows sorted by their exact columns, so that floating-point noise cannot reorder them."""
 
     def key(row: dict) -> list:
-        return [(name, v) for name, v in row.items() if v is not None and not isinstance(v, float | list)]
+        return [cell for cell in row.items() if not isinstance(cell[1], float | list | None)]
 
     return sorted(rows, key=key)
 
 
 def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
     """Equal rows in any order, with floats equal up to rounding."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(in_order(actual), in_order(expected), strict=True):
-        assert list(found) == list(wanted)
+        assert list(found) == list(wanted), f"columns {list(found)} instead of {list(wanted)}"
         assert _alike(list(found.values()), list(wanted.values())), f"{found} != {wanted}"
 
 

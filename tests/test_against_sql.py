@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with that SQL, on ordinary and on awkward data."""
+"""Every job whose result SQL can state is compared with that SQL, on ordinary and awkward data."""
 
 import importlib
 import importlib.util
@@ -9,21 +9,15 @@ import duckdb
 import pytest
 
 from crashsift.catalog import JOBS
-from tests.support import (
-    SCHEMAS,
-    accident,
-    assert_same_rows,
-    awkward_tables,
-    data_folder,
-    numbered,
-    rows_of,
-    saved_models,
-)
+from tests.made_up import accident, awkward_tables, numbered, saved_models
+from tests.support import SCHEMAS, assert_same_rows, data_folder, rows_of
 
 
 def _statement(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
 
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
@@ -32,7 +26,7 @@ DATA_SETS = {
     "awkward": awkward_tables(),
     "identical_rows": {"accident_reports": numbered([accident(x=121.03)] * 3), **saved_models()},
     "no_rows": saved_models(),
-    "no_models": {name: rows for name, rows in awkward_tables().items() if not name.endswith("_models")},
+    "no_models": {name: rows for name, rows in awkward_tables().items() if "_models" not in name},
 }
 
 # A data set that differs from another only in some tables is tried on the jobs that read those.
@@ -48,7 +42,10 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def folders(sample_data, tmp_path_factory) -> dict[str, str]:
-    built = {name: data_folder(tmp_path_factory.mktemp(name), **tables) for name, tables in DATA_SETS.items()}
+    built = {
+        name: data_folder(tmp_path_factory.mktemp(name), **tables)
+        for name, tables in DATA_SETS.items()
+    }
     return {"sample": str(sample_data / "sf0.01"), **built}
 
 
@@ -59,7 +56,8 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     def run(data: str, name: str) -> list[dict]:
         return rows_of(JOBS[name](spark, folders[data]))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(6)
     yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

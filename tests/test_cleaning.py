@@ -18,13 +18,15 @@ from crashsift.plans.quality import audit_accidents
 from crashsift.rules import UNSTATED, StudyRules
 from crashsift.session import small_frame
 from crashsift.sources.tables import read_reports, read_table
-from tests.support import accident, awkward_tables, data_folder, numbered, rows_of, write_table
+from tests.made_up import accident, awkward_tables, numbered
+from tests.support import data_folder, rows_of, values_of, write_table
 
 
 def test_every_report_is_kept_rejected_or_unstated(spark, tmp_path):
-    reports = [accident(), accident(collision_type=UNSTATED), accident(collision_type=UNSTATED, x=999.0)]
+    unstated = accident(collision_type=UNSTATED)
+    reports = [accident(), unstated, unstated | {"x": 999.0}]
     folder, output = data_folder(tmp_path, accident_reports=numbered(reports)), tmp_path / "out"
-    assert [row["row_id"] for row in rows_of(clean_accidents(spark, folder, output))] == [1]
+    assert values_of(clean_accidents(spark, folder, output), "row_id") == [1]
     rejected = rows_of(read_table(spark, output, "rejected_accidents"))
     assert [(row["row_id"], row["fault"]) for row in rejected] == [(3, "out_of_bounds")]
     assert rows_of(read_table(spark, output, "cleaning_report")) == [
@@ -35,7 +37,8 @@ def test_every_report_is_kept_rejected_or_unstated(spark, tmp_path):
 @pytest.mark.parametrize("job", [clean_accidents, clean_address_records])
 def test_a_rerun_replaces_the_table(spark, tmp_path, job):
     for count in (3, 2):
-        folder = data_folder(tmp_path / str(count), accident_reports=numbered([accident(address="a")] * count))
+        reports = numbered([accident(address="a")] * count)
+        folder = data_folder(tmp_path / str(count), accident_reports=reports)
         assert job(spark, folder, tmp_path / "out").count() == count
 
 
@@ -66,13 +69,16 @@ def test_strict_cleaning_stops_at_the_first_failed_check(spark, tmp_path, first,
 
 
 def test_free_form_times_can_be_accepted(spark, tmp_path):
-    folder = data_folder(tmp_path, accident_reports=numbered([accident(datetime_pst="Apr 2, 2016 4:10 pm")]))
+    reports = numbered([accident(datetime_pst="Apr 2, 2016 4:10 pm")])
+    folder = data_folder(tmp_path, accident_reports=reports)
     assert clean_accidents(spark, folder, strict=True, free_form_times=True).first().hour == 16
 
 
-@pytest.mark.parametrize("job", [clean_accidents, clean_address_records, known_collision_rows, audit_accidents])
-def test_all_absent_columns_are_named(spark, tmp_path, job):
-    reports = read_reports(spark, data_folder(tmp_path / "whole", accident_reports=numbered([accident()])))
+@pytest.mark.parametrize(
+    "job", [clean_accidents, clean_address_records, known_collision_rows, audit_accidents]
+)
+def test_all_absent_columns_are_named(spark, awkward, tmp_path, job):
+    reports = read_reports(spark, awkward)
     reports.drop("severity", "y").write.parquet(str(tmp_path / "accident_reports.parquet"))
     with pytest.raises(MissingColumnsError) as failure:
         job(spark, str(tmp_path))
@@ -82,8 +88,8 @@ def test_all_absent_columns_are_named(spark, tmp_path, job):
 def test_rules_can_describe_another_road(spark, tmp_path):
     reports = [accident(), accident(x=-3.5, y=-40.0, collision_type="Rollover")]
     rules = StudyRules(collision_types=("Rollover",), x_range=(-4.0, -3.5), y_range=(-41.0, -39.0))
-    rows = clean_rows(read_reports(spark, data_folder(tmp_path, accident_reports=numbered(reports))), rules)
-    assert [row.row_id for row in rows.collect()] == [2]
+    folder = data_folder(tmp_path, accident_reports=numbered(reports))
+    assert values_of(clean_rows(read_reports(spark, folder), rules), "row_id") == [2]
 
 
 def test_addresses_get_one_spelling(spark):
@@ -118,9 +124,10 @@ def test_a_stopped_merge_is_repeated_and_bad_messages_are_set_aside(spark, tmp_p
         accident(message_id=3, **sent),
     ]
     archive = numbered([accident(incidentdetails_id="a")])
-    folder, output = data_folder(tmp_path, accident_reports=archive, report_feed=feed * 2), tmp_path / "out"
-    write_table(output / "current_reports.parquet/batch=0/half-written.parquet", "report_feed", feed)
+    folder = data_folder(tmp_path, accident_reports=archive, report_feed=feed * 2)
+    output = tmp_path / "out"
+    write_table(output / "current_reports.parquet/batch=0/unfinished.parquet", "report_feed", feed)
     merged = upsert_accident_reports(spark, folder, output)
     assert [(row.outcome, row.severity) for row in merged.collect()] == [("updated", "Fatal")]
-    faults = [row["fault"] for row in rows_of(read_table(spark, output, "quarantined_messages"))]
+    faults = values_of(read_table(spark, output, "quarantined_messages"), "fault")
     assert faults == ["bad_severity", "missing_identifier"]

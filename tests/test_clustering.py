@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 
 from crashsift.errors import InputError
-from crashsift.learning import blocks
-from crashsift.learning.features import Input
+from crashsift.learning import blocks, kmeans
 from crashsift.plans.clustering import cluster_count_sweep, cluster_study, fit_accident_clusters
 from crashsift.plans.inputs import clean_reports
 from crashsift.plans.saved_clusters import (
@@ -17,109 +16,48 @@ from crashsift.plans.saved_clusters import (
 )
 from crashsift.rules import COLLISION_TYPES, SEVERITIES
 from crashsift.sources.tables import read_table
-from tests.support import (
-    SCALING,
-    accident,
-    assert_same_rows,
-    awkward_tables,
-    data_folder,
-    numbered,
-    patterned_reports,
-    rows_of,
-    saved_models,
-)
+from tests.made_up import SCALING, accident, numbered, patterned_reports, saved_models
+from tests.plain_models import best_wcss, feature_matrix, gaps, lloyd, silhouette, standardized
+from tests.support import assert_same_rows, data_folder, rows_of, values_of
 
 
-def feature_matrix(spark, folder: str, scaling: dict | None = None, *, year: bool = False) -> np.ndarray:
+def points_of(spark, folder: str, scaling: dict | None = None, *, year: bool = False) -> np.ndarray:
     rows = clean_reports(spark, folder).select("row_id", "x", "y", "year", "hour", "severity")
-    table = rows.toArrow().sort_by("row_id").to_pandas()
-
-    def scaled(name: str) -> np.ndarray:
-        if scaling:
-            return (table[name] - scaling[f"{name}_mean"]) / scaling[f"{name}_scale"]
-        return (table[name] - table[name].mean()) / table[name].std(ddof=0)
-
-    angle = table.hour * np.pi / 12
-    columns = [scaled("x"), scaled("y"), np.sin(angle), np.cos(angle)]
-    columns += [table.severity == name for name in SEVERITIES] + ([scaled("year")] if year else [])
-    return np.column_stack(columns).astype(float)
-
-
-def gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
-
+    reports = rows.toArrow().sort_by("row_id").to_pandas()
+    points = feature_matrix(reports, SEVERITIES, scaling)
+    return np.column_stack([points, standardized(reports.year)]) if year else points
 
-def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, int]:
-    for iteration in range(1, 301):
-        labels = gaps(points, centres).argmin(axis=1)
-        moved = np.array([points[labels == c].mean(0) if c in labels else old for c, old in enumerate(centres)])
-        shift, centres = ((moved - centres) ** 2).sum(), moved
-        if shift <= 1e-4 * points.var(axis=0).mean():
-            return centres, iteration
-    return centres, 300
 
-
-def best_wcss(points: np.ndarray, k: int) -> float:
-    rng, distinct = np.random.default_rng(5), np.unique(points, axis=0)
-    fits = (lloyd(points, rng.choice(distinct, k, replace=False))[0] for _ in range(20))
-    return min(gaps(points, centres).min(axis=1).sum() for centres in fits)
-
-
-def silhouette(points: np.ndarray, centres: np.ndarray) -> float | None:
-    labels, scores = gaps(points, centres).argmin(axis=1), []
-    if len(set(labels)) < 2:
-        return None
-    for point, label in zip(points, labels, strict=True):
-        distances, peers = np.linalg.norm(points - point, axis=1), (labels == label).sum() - 1
-        a = distances[labels == label].sum() / max(peers, 1)
-        b = min(distances[labels == other].mean() for other in np.unique(labels) if other != label)
-        scores.append((b - a) / max(a, b) if peers else 0)
-    return float(np.mean(scores))
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def assert_follows_from_its_centres(fit: dict, points: np.ndarray) -> None:
+    table = gaps(points, fit["centres"])
+    sizes = np.bincount(table.argmin(axis=1), minlength=fit["k"])
+    assert (fit["min_cluster_size"], fit["max_cluster_size"]) == (sizes.min(), sizes.max())
+    assert fit["wcss"] == pytest.approx(table.min(axis=1).sum())
+    assert fit["wcss"] <= (1.01 if fit["k"] == 2 else 1.05) * best_wcss(points, fit["k"])
 
 
 @pytest.fixture(scope="module")
 def two_places(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("two_places")
-    return data_folder(folder, accident_reports=patterned_reports(4_500), **saved_models())
-
-
-def test_block_results_merge_as_a_tree_in_block_order(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 100)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    contents = []
-    for partitions in (1, 5):
-        rows = spark.range(700).toDF("row_id").repartition(partitions)
-        with blocks.row_blocks(rows, [Input("row_id")], 700) as packed:
-            contents.append(packed.aggregate(lambda n, matrix: [(n, matrix[:, 0].tolist())], lambda a, b: a + b))
-    assert contents[0] == contents[1]
-    assert [number for number, _ in contents[0]] == list(range(7))
-    assert sorted(value for _, values in contents[0] for value in values) == list(range(700))
-
-
-def test_blocks_stay_bounded_as_rows_grow():
-    for rows in (1, 16_001, 10**6, 10**12):
-        assert rows / blocks.block_count(rows) <= blocks.MOST_BLOCK_ROWS
+    return data_folder(folder, accident_reports=patterned_reports(7_000), **saved_models())
 
 
 def test_refinement_follows_lloyd_step_by_step(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 100)
-    points, expected = feature_matrix(spark, awkward, SCALING), []
+    points, expected = points_of(spark, awkward, SCALING), []
     for model in saved_models()["cluster_models"]:
         centres, iterations = lloyd(points, np.array(model["centres"]))
         table = gaps(points, centres)
         for at, centre in enumerate(centres.tolist()):
             members = table[table.argmin(axis=1) == at, at]
-            values = (model["k"], at + 1, iterations, centre, len(members), float(members.sum()))
-            expected.append(dict(zip(("k", "cluster", "rounds", "centre", "accidents", "wcss"), values)))
+            expected.append(
+                {"k": model["k"], "cluster": at + 1, "rounds": iterations, "centre": centre}
+                | {"accidents": len(members), "wcss": float(members.sum())}
+            )
     refined = rows_of(refine_saved_clusters(spark, awkward, tmp_path))
     assert_same_rows(refined, expected)
-    saved = rows_of(read_table(spark, tmp_path, "cluster_models"))
-    assert [centre for model in saved for centre in model["centres"]] == [row["centre"] for row in refined]
+    saved = values_of(read_table(spark, tmp_path, "cluster_models"), "centres")
+    assert [centre for centres in saved for centre in centres] == [row["centre"] for row in refined]
 
 
 def test_refinement_never_replaces_the_saved_models(spark, awkward):
@@ -128,19 +66,20 @@ def test_refinement_never_replaces_the_saved_models(spark, awkward):
 
 
 def test_the_silhouette_is_exact_when_all_rows_are_taken(spark, awkward):
-    points = feature_matrix(spark, awkward, SCALING)
+    points = points_of(spark, awkward, SCALING)
     expected = [
-        {"k": model["k"], "sample_rows": len(points), "silhouette": silhouette(points, model["centres"])}
-        for model in saved_models()["cluster_models"]
+        {"k": len(centres), "sample_rows": len(points), "silhouette": silhouette(points, centres)}
+        for centres in (model["centres"] for model in saved_models()["cluster_models"])
     ]
     assert_same_rows(rows_of(sampled_silhouette(spark, awkward)), expected)
 
 
 def test_a_sample_estimates_the_silhouette(spark, two_places):
     model = saved_models()["cluster_models"][-1]
-    expected = silhouette(feature_matrix(spark, two_places, SCALING), model["centres"])
+    expected = silhouette(points_of(spark, two_places, SCALING), model["centres"])
     found = rows_of(sampled_silhouette(spark, two_places))[-1]
-    assert found == {"k": model["k"], "sample_rows": 3_000, "silhouette": pytest.approx(expected, abs=0.03)}
+    assert (found["k"], found["sample_rows"]) == (model["k"], 3_000)
+    assert found["silhouette"] == pytest.approx(expected, abs=0.03)
 
 
 def test_a_row_alone_in_its_cluster_scores_zero(spark, tmp_path):
@@ -153,27 +92,36 @@ def test_a_row_alone_in_its_cluster_scores_zero(spark, tmp_path):
 def test_the_final_fit_separates_two_places_and_can_be_reloaded(spark, two_places, tmp_path):
     labelled = rows_of(fit_accident_clusters(spark, two_places, tmp_path))
     assert {(row["cluster"], row["y"] > 14.6) for row in labelled} == {(1, False), (2, True)}
-    reloaded = rows_of(assign_saved_clusters(spark, two_places, models_dir=tmp_path))
-    assert [row["cluster"] for row in reloaded] == [row["cluster"] for row in labelled]
+    reloaded = assign_saved_clusters(spark, two_places, models_dir=tmp_path)
+    assert values_of(reloaded, "cluster") == [row["cluster"] for row in labelled]
 
 
 def test_the_sweep_follows_from_its_centres_and_rivals_an_independent_fit(spark, awkward):
     sweep = rows_of(cluster_count_sweep(spark, awkward))
     for name in ("base", "with_year"):
-        points = feature_matrix(spark, awkward, year=name == "with_year")
+        points = points_of(spark, awkward, year=name == "with_year")
         fits, previous = [row for row in sweep if row["feature_set"] == name], None
         assert [fit["k"] for fit in fits] == list(range(1, 11))
         assert fits[0]["centres"][0] == pytest.approx(points.mean(axis=0), abs=1e-9)
         for fit in fits:
-            table = gaps(points, fit["centres"])
-            sizes, wcss = np.bincount(table.argmin(axis=1), minlength=fit["k"]), table.min(axis=1).sum()
-            assert (fit["min_cluster_size"], fit["max_cluster_size"]) == (sizes.min(), sizes.max())
-            assert fit["wcss"] == pytest.approx(wcss)
-            assert wcss <= (1.01 if fit["k"] == 2 else 1.05) * best_wcss(points, fit["k"])
-            assert fit["wcss_reduction_percent"] == pytest.approx(previous and 100 * (1 - wcss / previous))
+            assert_follows_from_its_centres(fit, points)
+            reduction = previous and 100 * (1 - fit["wcss"] / previous)
+            assert fit["wcss_reduction_percent"] == pytest.approx(reduction)
             assert fit["silhouette"] == pytest.approx(silhouette(points, fit["centres"]))
-            previous = wcss
-        assert [fit for fit in fits if fit["selected"]] == [max(fits[1:], key=lambda fit: fit["silhouette"])]
+            previous = fit["wcss"]
+        best = max(fits[1:], key=lambda fit: fit["silhouette"])
+        assert [fit for fit in fits if fit["selected"]] == [best]
+
+
+def test_a_fit_that_began_with_a_pilot_still_covers_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(kmeans, "LEAST_PILOT_ROWS", 100)
+    reports = numbered([*patterned_reports(3_000), accident(datetime_pst="1/1/9999 1:00")])
+    folder = data_folder(tmp_path, accident_reports=reports)
+    fits = rows_of(cluster_count_sweep(spark, folder, max_k=3).where("feature_set = 'with_year'"))
+    points = points_of(spark, folder, year=True)
+    for fit in fits:
+        assert_follows_from_its_centres(fit, points)
+    assert fits[-1]["min_cluster_size"] == 1
 
 
 def test_the_study_agrees_with_its_saved_model(spark, awkward, tmp_path):
@@ -184,11 +132,13 @@ def test_the_study_agrees_with_its_saved_model(spark, awkward, tmp_path):
     assert_same_rows(rows_of(read_table(spark, tmp_path, "cluster_chi_square")), test)
     labelled = rows_of(read_table(spark, tmp_path, "clustered_accidents"))
     for row in rows_of(study):
-        types = [member["collision_type"] for member in labelled if member["cluster"] == row["cluster"]]
-        assert row["type_percents"] == pytest.approx([100 * types.count(t) / len(types) for t in COLLISION_TYPES])
+        types = [each["collision_type"] for each in labelled if each["cluster"] == row["cluster"]]
+        shares = [100 * types.count(name) / len(types) for name in COLLISION_TYPES]
+        assert row["type_percents"] == pytest.approx(shares)
         assert row["p_value"] == pytest.approx(test[0]["p_value"])
     assert read_table(spark, tmp_path, "cluster_composition").count() == 2 * 34
-    assert read_table(spark, tmp_path, "cluster_residuals").groupBy().sum("observed").first()[0] == len(labelled)
+    observed = values_of(read_table(spark, tmp_path, "cluster_residuals"), "observed")
+    assert sum(observed) == len(labelled)
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3])
@@ -196,7 +146,7 @@ def test_k_never_exceeds_the_distinct_feature_vectors(spark, tmp_path, distinct)
     reports = numbered([accident(x=121.03, hour=hour) for hour in range(distinct)] * 7)
     folder = data_folder(tmp_path, accident_reports=reports, **saved_models())
     sweep = cluster_count_sweep(spark, folder, max_k=4).where("feature_set = 'base'")
-    assert sorted(row.k for row in sweep.collect()) == list(range(1, distinct + 1))
+    assert values_of(sweep, "k") == list(range(1, distinct + 1))
     assert fit_accident_clusters(spark, folder).count() == (len(reports) if distinct > 1 else 0)
     assert cluster_study(spark, folder).count() == (2 if distinct > 1 else 0)
 
@@ -204,4 +154,11 @@ def test_k_never_exceeds_the_distinct_feature_vectors(spark, tmp_path, distinct)
 def test_saved_models_without_rows(spark, tmp_path):
     folder = data_folder(tmp_path, **saved_models())
     assert refine_saved_clusters(spark, folder).collect() == []
-    assert sorted(sampled_silhouette(spark, folder).collect()) == [(1, 0, None), (2, 0, None), (5, 0, None)]
+    silhouettes = sorted(sampled_silhouette(spark, folder).collect())
+    assert silhouettes == [(1, 0, None), (2, 0, None), (5, 0, None)]
+
+
+@pytest.mark.parametrize("job", [refine_saved_clusters, sampled_silhouette])
+def test_rows_without_saved_models(spark, tmp_path, job):
+    folder = data_folder(tmp_path, accident_reports=numbered([accident()]))
+    assert job(spark, folder).collect() == []

@@ -1,8 +1,9 @@
 """The approximate jobs keep within their stated errors."""
 
-import math
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +13,8 @@ from crashsift.plans.inputs import clean_reports
 from crashsift.plans.places import approx_coordinate_quantiles
 from crashsift.plans.quality import approx_distinct_audit
 from crashsift.rules import COLLISION_TYPES
-from tests.support import awkward_tables, data_folder, rows_of
+from tests.made_up import awkward_tables
+from tests.support import data_folder, rows_of
 
 
 @pytest.fixture(params=["sample", "awkward", "no_rows"])
@@ -27,7 +29,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     estimates = approx_distinct_audit(spark, folder).collect()
     assert [row.column_name for row in estimates] == list(columns)
     for name, filled_rows, estimate in estimates:
-        filled = [v for v in columns[name] if v is not None and not (isinstance(v, float) and math.isnan(v))]
+        filled = [value for value in columns[name] if pd.notna(value)]
         assert estimate <= filled_rows == len(filled)
         assert estimate == pytest.approx(len(set(filled)), rel=0.05, abs=2)
 
@@ -36,7 +38,7 @@ def test_quartiles_are_within_their_rank_error(spark, folder):
     clean = clean_reports(spark, folder).select("collision_type", "x", "y").toArrow().to_pandas()
     estimates = approx_coordinate_quantiles(spark, folder).collect()
     groups = {*clean.collision_type, "all"} if len(clean) else set()
-    assert sorted(row[:2] for row in estimates) == sorted((group, axis) for group in groups for axis in "xy")
+    assert sorted(row[:2] for row in estimates) == sorted(product(groups, "xy"))
     for group, axis, count, *quartiles in estimates:
         values = clean[axis][(clean.collision_type == group) | (group == "all")]
         assert count == len(values)
@@ -46,7 +48,7 @@ def test_quartiles_are_within_their_rank_error(spark, folder):
 
 
 def exact_average_precision(scores: np.ndarray, hits: np.ndarray) -> float:
-    """The mean, over the positives, of the precision among all rows that score at least as much."""
+    """The mean, over the positives, of the precision among all rows scoring at least as much."""
     if not hits.any():
         return 0.0
     flagged = len(scores) - np.searchsorted(np.sort(scores), scores[hits])
@@ -56,27 +58,31 @@ def exact_average_precision(scores: np.ndarray, hits: np.ndarray) -> float:
 
 @pytest.fixture(scope="module")
 def hard_scores(tmp_path_factory) -> tuple[str, dict[str, float]]:
-    """Scores that are squeezed into a sliver or heavily tied, with one very rare and one absent type."""
+    """Scores squeezed into a sliver or heavily tied, with one very rare and one absent type."""
     rng = np.random.default_rng(0)
     actual = np.append(rng.choice(5, 12_000, p=[0.6, 0.3, 0.06, 0.03, 0.01]), [5, 5])
     truth = actual[:, None] == np.arange(7)
     plain = (rng.random(truth.shape) + 0.4 * truth) / 1.4
     models = {"plain": plain, "squeezed": 1 / 7 + plain * 1e-9, "tied": plain.round(1)}
+    types = [COLLISION_TYPES[position] for position in actual]
     rows = [
-        {"row_id": i, "model_name": name, "actual_type": COLLISION_TYPES[actual[i]], "probabilities": row}
+        {"row_id": i, "model_name": name, "actual_type": types[i], "probabilities": row}
         for name, table in models.items()
         for i, row in enumerate(table.tolist())
     ]
-    exact = {name: np.mean(list(map(exact_average_precision, p.T, truth.T))) for name, p in models.items()}
-    return data_folder(tmp_path_factory.mktemp("scores"), submitted_scores=rows + rows[:1] * 9_000), exact
+    exact = {
+        name: np.mean(list(map(exact_average_precision, table.T, truth.T)))
+        for name, table in models.items()
+    }
+    with_copies = rows + rows[:1] * 9_000
+    return data_folder(tmp_path_factory.mktemp("scores"), submitted_scores=with_copies), exact
 
 
 def test_average_precision_is_estimated_closely_and_repeatably(spark, hard_scores):
     folder, exact = hard_scores
     estimates = rows_of(approx_average_precision(spark, folder))
-    assert {row["model_name"]: row["macro_average_precision"] for row in estimates} == pytest.approx(
-        exact, abs=0.001
-    )
+    found = {row["model_name"]: row["macro_average_precision"] for row in estimates}
+    assert found == pytest.approx(exact, abs=0.001)
     assert {row["scored_rows"] for row in estimates} == {12_002}
     assert rows_of(approx_average_precision(spark, folder)) == estimates
 
@@ -87,8 +93,8 @@ def test_average_precision_is_exact_where_an_estimate_will_not_do(
 ):
     folder, exact = hard_scores
     monkeypatch.setattr(curves, "MOST_ESTIMATED_CURVES", most_curves)
-    found = approx_average_precision(spark, folder, tolerance=tolerance).drop("scored_rows").collect()
-    assert dict(found) == pytest.approx(exact, abs=2e-9)
+    found = approx_average_precision(spark, folder, tolerance=tolerance).drop("scored_rows")
+    assert dict(found.collect()) == pytest.approx(exact, abs=2e-9)
 
 
 def test_no_scores_give_no_estimates(spark, tmp_path):

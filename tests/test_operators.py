@@ -1,6 +1,7 @@
-"""The descriptive operators on small tables that can be worked out by hand, under other column names."""
+"""The descriptive operators on tables that can be worked out by hand, under other column names."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,10 +11,11 @@ from crashsift.functions.probabilities import chi_square_tail
 from crashsift.operators import crosstabs, encoding, grids, metrics, summaries
 from crashsift.operators.duplicates import count_repeats
 from crashsift.operators.independence import chi_square_tests, contingency_cells
+from crashsift.operators.profiling import profile_columns
 from crashsift.operators.scaling import fit_scaler
 from crashsift.operators.selection import columns_derived_from, rows_outside
 from crashsift.session import small_frame
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 KINDS = ("bump", "crash", "scrape", "never")
 
@@ -21,10 +23,10 @@ KINDS = ("bump", "crash", "scrape", "never")
 @pytest.fixture(scope="module")
 def events(spark):
     kinds = ["bump"] * 3 + ["scrape"] * 2 + ["crash"]
-    rows = [(kind, hour, 10.0 + i, 2.0 * i) for i, (kind, hour) in enumerate(zip(kinds, [3, 9, 9, 15, 21, 3]))]
-    return small_frame(
-        spark, [*rows, (None, 4, math.nan, None)], "kind string, at int, east double, north double"
-    )
+    hours = [3, 9, 9, 15, 21, 3]
+    rows = [(kinds[i], hours[i], 10.0 + i, 2.0 * i) for i in range(6)]
+    schema = "kind string, at int, east double, north double"
+    return small_frame(spark, [*rows, (None, 4, math.nan, None)], schema)
 
 
 def test_frequencies_and_their_statistics(events):
@@ -43,6 +45,24 @@ def test_unlisted_values_count_towards_a_groups_total(events):
     assert [row["kind"] for row in table] == ["bump", "crash", "scrape"]
 
 
+def test_counts_with_a_weight_give_the_same_tables_as_their_rows(events):
+    counts = events.groupBy("kind", "at").count()
+    for summarize in (
+        partial(crosstabs.frequency_table, column="kind", levels=KINDS),
+        partial(crosstabs.crosstab, by="kind", column="at", levels=[3, 9], by_levels=KINDS),
+        partial(crosstabs.count_correlations, column="kind", levels=KINDS, over="at"),
+        partial(summaries.describe_hours, by="kind", hour="at"),
+        partial(summaries.hour_peaks, by="kind", hour="at"),
+    ):
+        assert_same_rows(rows_of(summarize(counts, weight="count")), rows_of(summarize(events)))
+
+
+def test_any_column_name_can_be_profiled(events):
+    names = ["a.b", "c`d", "e f", "count"]
+    profile = profile_columns(events.toDF(*names)).select("column_name", "missing_rows").collect()
+    assert profile == list(zip(names, [1, 0, 1, 1], strict=True))
+
+
 def test_coordinate_summaries_skip_missing_values(events):
     east = summaries.axis_statistics(events, ["east", "north"]).first()
     assert east == ("east", 6, 12.5, 12.5, pytest.approx(3.5**0.5), 10, 15, 5, 2.5)
@@ -54,9 +74,10 @@ def test_coordinate_summaries_skip_missing_values(events):
 def test_the_grid_agrees_with_numpy_on_values_that_lie_on_edges(spark):
     rng = np.random.default_rng(1)
     east, north = rng.choice(np.linspace(120.96, 121.08, 31), 900), rng.integers(0, 61, 900) / 7
-    points = small_frame(spark, zip(east, north), "east double, north double")
+    points = small_frame(spark, zip(east, north, strict=True), "east double, north double")
     cells = rows_of(grids.cell_counts(points, grids.measure_extent(points, "east", "north")))
-    assert [cell["accidents"] for cell in cells] == np.histogram2d(east, north, 30)[0].ravel().tolist()
+    expected, *_ = np.histogram2d(east, north, 30)
+    assert [cell["accidents"] for cell in cells] == expected.ravel().tolist()
 
 
 def test_the_fullest_cell_is_the_first_on_ties(events):
@@ -65,8 +86,15 @@ def test_the_fullest_cell_is_the_first_on_ties(events):
 
 
 def test_hours_are_averaged_on_the_clock_face(spark):
-    groups = {"midnight": [23, 1], "noon": [11, 13], "steady": [8, 8, 8], "opposite": [6, 18], "late": [22, 0]}
-    rows = small_frame(spark, [(name, h) for name in groups for h in groups[name]], "name string, at int")
+    groups = {
+        "midnight": [23, 1],
+        "noon": [11, 13],
+        "steady": [8, 8, 8],
+        "opposite": [6, 18],
+        "late": [22, 0],
+    }
+    pairs = [(name, hour) for name, hours in groups.items() for hour in hours]
+    rows = small_frame(spark, pairs, "name string, at int")
     peaks = summaries.hour_peaks(rows, "name", "at").collect()
     assert {row.name: (row.modal_hour, row.circular_mean_hour) for row in peaks} == {
         "midnight": (1, 0),
@@ -103,8 +131,9 @@ def test_rows_outside_an_inclusive_range(spark):
 
 @pytest.mark.parametrize("by_digest", [False, True])
 def test_repeats_compare_values_and_not_their_joined_text(spark, by_digest):
-    distinct = [("a", None, 1.0), (None, "a", 1.0), ("a", "", 1.0), ("", "a", 1.0), ("a", "null", 1.0)]
-    repeated = [("b", "b", 0.0), ("b", "b", -0.0), ("c", "c", None), ("c", "c", math.nan), ("c", "c", None)]
+    look_alikes = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null")]
+    distinct = [(*texts, 1.0) for texts in look_alikes]
+    repeated = [("b", "b", number) for number in (0.0, -0.0, None, math.nan, None)]
     rows = small_frame(spark, distinct + repeated, "p string, q string, r double")
     assert count_repeats(rows, rows.columns, by_digest=by_digest).first() == (2, 5, 3)
 
@@ -119,7 +148,9 @@ def test_repeats_compare_values_and_not_their_joined_text(spark, by_digest):
     ],
 )
 def test_chi_square_of_small_tables(spark, table, expected):
-    pairs = [(g, KINDS[k]) for g, counts in enumerate(table) for k, n in enumerate(counts) for _ in range(n)]
+    pairs = [
+        (team, KINDS[kind]) for (team, kind), count in np.ndenumerate(table) for _ in range(count)
+    ]
     rows = small_frame(spark, [*pairs, (None, "bump"), (0, None)], "team int, kind string")
     test = chi_square_tests(contingency_cells(rows, "team", "kind", KINDS)).first()
     assert (test.chi_square, test.dof, test.p_value) == pytest.approx(expected, rel=1e-8, abs=0)
@@ -140,9 +171,8 @@ def test_chi_square_tails_match_published_tables(statistic, dof, tail):
 
 
 def test_macro_metrics_of_one_known_error(spark):
-    decisions = small_frame(
-        spark, zip("mmmm", "aabb", "aaab"), "model_name string, actual_type string, predicted_type string"
-    )
+    schema = "model_name string, actual_type string, predicted_type string"
+    decisions = small_frame(spark, zip("mmmm", "aabb", "aaab", strict=True), schema)
     found = metrics.decision_metrics(decisions, ("a", "b", "c")).first()
     assert found[1:] == pytest.approx((4, 0.75, 0.75, (2 / 3 + 1) / 2, 0.75, (0.8 + 2 / 3) / 2))
     assert metrics.confusion_squares(decisions, ("a", "b")).first().confusion == [[2, 0], [1, 1]]

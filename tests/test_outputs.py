@@ -9,23 +9,25 @@ from crashsift.plans.features import cluster_features, one_hot_categories, prepa
 from crashsift.session import cached, checkpoint_folder
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_table
-from tests.support import accident, assert_same_rows, awkward_tables, data_folder, numbered, rows_of
+from tests.made_up import accident, numbered
+from tests.support import assert_same_rows, data_folder, rows_of
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    reports = [accident(), accident(x=121.04, severity="Fatal"), accident(severity="", collision_type=None)]
+    faulty = accident(severity="", collision_type=None)
+    reports = [accident(), accident(x=121.04, severity="Fatal"), faulty]
     return data_folder(tmp_path_factory.mktemp("few"), accident_reports=numbered(reports))
 
 
-def test_the_study_writes_what_the_single_jobs_return(spark, folder, tmp_path):
-    awkward, output = data_folder(tmp_path, **awkward_tables()), tmp_path / "out"
-    describe_accidents(spark, folder, output)
-    describe_accidents(spark, awkward, output)
-    names = {path.stem for path in output.glob("*.parquet")} - {"overview"}
+def test_the_study_writes_what_the_single_jobs_return(spark, folder, awkward, tmp_path):
+    describe_accidents(spark, folder, tmp_path)
+    describe_accidents(spark, awkward, tmp_path)
+    names = {path.stem for path in tmp_path.glob("*.parquet")} - {"overview", "accident_counts"}
     assert len(names) == 14
     for name in names:
-        assert_same_rows(rows_of(read_table(spark, output, name)), rows_of(JOBS[name](spark, awkward)))
+        written, returned = read_table(spark, tmp_path, name), JOBS[name](spark, awkward)
+        assert_same_rows(rows_of(written), rows_of(returned))
 
 
 def test_the_classifier_table_names_its_features_and_targets(spark, folder, tmp_path):
@@ -37,7 +39,8 @@ def test_the_classifier_table_names_its_features_and_targets(spark, folder, tmp_
 
 def test_flag_names_and_scaling_are_delivered(spark, folder, tmp_path):
     names = ["severity_", "severity_Fatal", "severity_Property"]
-    assert one_hot_categories(spark, folder, tmp_path).schema["severity_flags"].metadata == {"names": names}
+    encoded = one_hot_categories(spark, folder, tmp_path)
+    assert encoded.schema["severity_flags"].metadata == {"names": names}
     assert dict(read_table(spark, tmp_path, "flag_names").collect())["severity_flags"] == names
     fit = cluster_features(spark, folder, tmp_path).schema["x_scaled"].metadata
     assert fit == pytest.approx({"mean": 121.02, "scale": 0.02})

@@ -3,17 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashsift.catalog import JOBS
-from tests.support import awkward_tables, data_folder
+from crashsift.operators.curves import threshold_curves
+from crashsift.operators.duplicates import repeated_rows
 
 
 @pytest.fixture
-def plan_of(spark, tmp_path, capsys):
-    folder = data_folder(tmp_path, **awkward_tables())
-
+def plan_of(spark, awkward, capsys):
     def final_plan(name: str) -> str:
-        result = JOBS[name](spark, folder)
+        result = JOBS[name](spark, awkward)
         result.toArrow()
         result.explain("formatted")
         return capsys.readouterr().out
@@ -21,24 +22,65 @@ def plan_of(spark, tmp_path, capsys):
     return final_plan
 
 
+@pytest.fixture
+def as_if_large(spark) -> SparkSession:
+    """A session that shuffles small tables the way it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+def share_of_the_busiest_task(result: DataFrame) -> float:
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_cleaning_reaches_the_scan(plan_of):
     plan = plan_of("collision_frequency")
     read = re.search(r"ReadSchema: struct<(.*)>", plan)[1]
     assert read == "datetime_pst:string,severity:string,x:double,y:double,collision_type:string"
     pushed = re.search(r"PushedFilters: (.*)", plan)[1]
-    assert all(part in pushed for part in ("In(collision_type", "In(severity", "LessThanOrEqual(y,14.68)"))
+    for condition in ("In(collision_type", "In(severity", "LessThanOrEqual(y,14.68)"):
+        assert condition in pushed
 
 
 @pytest.mark.parametrize(
     "name",
-    ["split_accidents", "scale_by_fold", "one_hot_categories", "score_network_models", "assign_saved_clusters"],
+    [
+        "split_accidents",
+        "scale_by_fold",
+        "one_hot_categories",
+        "score_network_models",
+        "assign_saved_clusters",
+    ],
 )
 def test_row_by_row_results_need_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["average_precision_by_class", "association_tests", "cluster_residuals"])
+@pytest.mark.parametrize(
+    "name", ["average_precision_by_class", "association_tests", "cluster_residuals"]
+)
 def test_totals_reuse_the_shuffle_of_their_table(plan_of, name):
     plan = plan_of(name)
     assert "ReusedExchange" in plan
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+
+
+def test_one_large_group_of_copies_is_spread_over_the_tasks(as_if_large):
+    copies = as_if_large.range(20_000).toDF("row_id").withColumn("place", F.col("row_id") < 0)
+    assert share_of_the_busiest_task(repeated_rows(copies, ["place"])) < 0.2
+
+
+def test_one_models_curve_is_spread_over_the_tasks_even_if_its_scores_are_close(as_if_large):
+    chance = 0.5 + F.col("id") * 1e-12
+    scores = as_if_large.range(20_000).select(
+        F.col("id").alias("row_id"),
+        F.lit("only").alias("model_name"),
+        F.lit("hit").alias("actual_type"),
+        F.array(chance).alias("probabilities"),
+    )
+    curve = threshold_curves(scores, ["hit"]).where("flagged_rows > 0")
+    assert share_of_the_busiest_task(curve) < 0.2

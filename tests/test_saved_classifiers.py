@@ -15,13 +15,9 @@ from crashsift.plans.saved_classifiers import (
 from crashsift.rules import COLLISION_TYPES
 from crashsift.sources.models import read_classifiers, read_cluster_models
 from crashsift.sources.tables import read_table
-from tests.plain_models import gradient_step
-from tests.support import SCALING, assert_same_rows, awkward_tables, data_folder, rows_of, saved_models
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+from tests.made_up import SCALING, saved_models
+from tests.plain_models import feature_matrix, gradient_step
+from tests.support import assert_same_rows, data_folder, rows_of
 
 
 @pytest.mark.parametrize(
@@ -48,7 +44,8 @@ def test_a_rerun_doubles_no_prediction(spark, awkward, tmp_path):
     first = rows_of(predict_collision_types(spark, awkward, tmp_path))
     assert rows_of(predict_collision_types(spark, awkward, tmp_path)) == first
     refused = read_table(spark, tmp_path, "refused_records").select("message_id", "fault").collect()
-    assert sorted(refused) == sorted({(r["message_id"], r["status"]) for r in first if not r["confidence"]})
+    undecided = {(row["message_id"], row["status"]) for row in first if not row["confidence"]}
+    assert sorted(refused) == sorted(undecided)
 
 
 @pytest.mark.parametrize(
@@ -63,11 +60,7 @@ def test_further_training_matches_plain_gradient_descent(
 ):
     monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 100)
     rows = clean_reports(spark, awkward).drop("occurred_at").toArrow().to_pandas()
-    features = np.column_stack(
-        [(rows[axis] - SCALING[f"{axis}_mean"]) / SCALING[f"{axis}_scale"] for axis in "xy"]
-        + [wave(rows.hour * np.pi / 12) for wave in (np.sin, np.cos)]
-        + [rows.severity == name for name in ("Fatal", "Injury", "Property")]
-    )
+    features = feature_matrix(rows, ("Fatal", "Injury", "Property"), SCALING)
     labels = np.array([COLLISION_TYPES.index(name) for name in rows.collision_type])
     curve, final = [], []
     for model in saved_models()[table]:
@@ -76,7 +69,8 @@ def test_further_training_matches_plain_gradient_descent(
             values = after
             after, loss, accuracy = gradient_step(values, features, labels, 0.1)
             curve.append({"model_name": name, "step": step, "loss": loss, "accuracy": accuracy})
-        final.append({"model_name": name, **SCALING, **dict(zip(tensors, (v.tolist() for v in values)))})
+        listed = (value.tolist() for value in values)
+        final.append({"model_name": name, **SCALING, **dict(zip(tensors, listed, strict=True))})
     assert_same_rows(rows_of(job(spark, awkward, tmp_path, steps=12)), curve)
     assert_same_rows(rows_of(read_table(spark, tmp_path, table).select(list(final[0]))), final)
 
@@ -95,14 +89,16 @@ def test_a_run_restored_from_a_snapshot_ends_the_same(spark, awkward, tmp_path,
     monkeypatch.setattr(blocks.RowBlocks, "aggregate", stop_at_the_seventh_pass)
     with pytest.raises(InterruptedError):
         continue_network_training(spark, awkward, tmp_path / "stopped", steps=8)
-    assert rows_of(continue_network_training(spark, awkward, tmp_path / "stopped", steps=8)) == unbroken
+    restarted = rows_of(continue_network_training(spark, awkward, tmp_path / "stopped", steps=8))
+    assert restarted == unbroken
     assert len(passes) == 7 + 5
-    saved = [rows_of(read_table(spark, tmp_path / run, "network_models")) for run in ("unbroken", "stopped")]
-    assert saved[0] == saved[1]
+    saved = [read_table(spark, tmp_path / run, "network_models") for run in ("unbroken", "stopped")]
+    assert rows_of(saved[0]) == rows_of(saved[1])
 
 
 def test_trained_models_can_be_evaluated_from_their_output_folder(spark, awkward, tmp_path):
-    curves = [job(spark, awkward, tmp_path, steps=2) for job in (continue_linear_training, continue_network_training)]
+    jobs = (continue_linear_training, continue_network_training)
+    curves = [job(spark, awkward, tmp_path, steps=2) for job in jobs]
     final = [row.loss for curve in curves for row in curve.where("step = 2").collect()]
     evaluated = evaluate_saved_models(spark, awkward, models_dir=tmp_path).collect()
     assert sorted(row.loss for row in evaluated) == pytest.approx(sorted(final))

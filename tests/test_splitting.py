@@ -8,10 +8,16 @@ import numpy as np
 import pytest
 
 from crashsift.operators.ranking import RankedValues, with_bucket
-from crashsift.operators.splitting import deal_folds, random_split
-from crashsift.plans.features import scale_by_fold, scale_by_training_split, split_accidents, stratified_folds
+from crashsift.operators.splitting import deal_folds, random_sample, random_split
+from crashsift.plans.features import (
+    scale_by_fold,
+    scale_by_training_split,
+    split_accidents,
+    stratified_folds,
+)
 from crashsift.session import small_frame
-from tests.support import accident, awkward_tables, data_folder, numbered, rows_of
+from tests.made_up import accident, awkward_tables, numbered
+from tests.support import data_folder, rows_of, values_of
 
 
 def test_ranks_are_exact_for_tied_and_tightly_packed_values(spark):
@@ -21,9 +27,11 @@ def test_ranks_are_exact_for_tied_and_tightly_packed_values(spark):
         "spread": list(2.0 ** rng.integers(-60, 60, 500)),
         "lone": [7.5],
     }
-    rows = small_frame(spark, [(name, v) for name in groups for v in groups[name]], "name string, v double")
-    ranked = RankedValues(rows, "v", "name", {name: (min(v), max(v)) for name, v in groups.items()})
-    wanted = [(name, int(q * (len(v) - 1))) for name, v in groups.items() for q in (0, 0.2, 0.5, 0.9, 1)]
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    bounds = {name: (min(values), max(values)) for name, values in groups.items()}
+    ranked = RankedValues(small_frame(spark, pairs, "name string, v double"), "v", "name", bounds)
+    quantiles = (0, 0.2, 0.5, 0.9, 1)
+    wanted = [(name, int(q * (len(groups[name]) - 1))) for name in groups for q in quantiles]
     assert ranked.at(wanted) == {(name, rank): sorted(groups[name])[rank] for name, rank in wanted}
     with pytest.raises(IndexError):
         ranked.at([("lone", 1)])
@@ -32,7 +40,8 @@ def test_ranks_are_exact_for_tied_and_tightly_packed_values(spark):
 def test_ranks_are_exact_for_integers_beyond_double_precision(spark):
     values = [-(2**63), *range(2**62, 2**62 + 50), 2**63 - 1]
     rows = small_frame(spark, [(0, value) for value in values], "g int, v long")
-    found = RankedValues(rows, "v", "g", {0: (values[0], values[-1])}).at((0, rank) for rank in range(52))
+    ranked = RankedValues(rows, "v", "g", {0: (values[0], values[-1])})
+    found = ranked.at((0, rank) for rank in range(52))
     assert [found[0, rank] for rank in range(52)] == values
 
 
@@ -44,7 +53,14 @@ def test_buckets_count_the_edges_at_or_below_a_value(spark, edges):
 
 @pytest.mark.parametrize(
     ("count", "train", "validation", "test"),
-    [(0, 0, 0, 0), (1, 0, 0, 1), (2, 0, 1, 1), (3, 1, 1, 1), (15, 9, 3, 3), (14_749, 9_439, 2_360, 2_950)],
+    [
+        (0, 0, 0, 0),
+        (1, 0, 0, 1),
+        (2, 0, 1, 1),
+        (3, 1, 1, 1),
+        (15, 9, 3, 3),
+        (14_749, 9_439, 2_360, 2_950),
+    ],
 )
 def test_splits_have_exact_sizes(spark, count, train, validation, test):
     rows = spark.range(count).toDF("row_id")
@@ -76,6 +92,14 @@ def test_folds_are_level_overall_and_within_each_class(spark, sizes):
     assert rows_of(deal_folds(rows.repartition(3), "kind", "abcde").apply(rows)) == folded
 
 
+@pytest.mark.parametrize(("count", "expected"), [(0, 0), (40, 40), (50_000, 100)])
+def test_a_sample_has_its_exact_size_whatever_the_layout(spark, count, expected):
+    rows = spark.range(count).toDF("row_id")
+    sample = rows_of(random_sample(rows, 100))
+    assert len(sample) == expected
+    assert rows_of(random_sample(rows.repartition(3), 100)) == sample
+
+
 def standardized(value: float, fitted_to: list[float]) -> float | None:
     if not fitted_to:
         return None
@@ -96,17 +120,19 @@ def folder(request, tmp_path) -> str:
 def test_only_training_rows_shape_the_scaling(spark, folder):
     scaled = scale_by_training_split(spark, folder)
     rows = rows_of(scaled)
-    assert [row["split"] for row in rows] == [row["split"] for row in rows_of(split_accidents(spark, folder))]
+    assert [row["split"] for row in rows] == values_of(split_accidents(spark, folder), "split")
     for axis in "xy":
         training = [row[axis] for row in rows if row["split"] == "train"]
-        assert [row[f"{axis}_scaled"] for row in rows] == [standardized(row[axis], training) for row in rows]
+        for row in rows:
+            assert row[f"{axis}_scaled"] == standardized(row[axis], training)
         if training:
-            assert scaled.schema[f"{axis}_scaled"].metadata["mean"] == pytest.approx(np.mean(training))
+            fit = scaled.schema[f"{axis}_scaled"].metadata
+            assert fit["mean"] == pytest.approx(np.mean(training))
 
 
 def test_a_held_out_fold_never_shapes_its_scaling(spark, folder):
     rows = rows_of(scale_by_fold(spark, folder))
-    assert [row["fold"] for row in rows] == [row["fold"] for row in rows_of(stratified_folds(spark, folder))]
+    assert [row["fold"] for row in rows] == values_of(stratified_folds(spark, folder), "fold")
     for axis in "xy":
         others = [[row[axis] for row in rows if row["fold"] != fold] for fold in range(1, 6)]
         for row in rows:

@@ -11,9 +11,10 @@ from crashsift.errors import InputError
 from crashsift.operators.validation import faulty_rows
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_table
-from crashsift.streaming import jobs, jobs_sql
+from crashsift.streaming import jobs, jobs_sql, version_log
 from crashsift.streaming.sinks import Pace
-from tests.support import assert_same_rows, awkward_tables, data_folder, rows_of, saved_models, write_table
+from tests.made_up import awkward_tables, saved_models
+from tests.support import assert_same_rows, data_folder, rows_of, write_table
 
 STREAMED = ("report_feed", "submitted_scores")
 PUBLISHED = {
@@ -27,7 +28,7 @@ PUBLISHED = {
 
 
 def deliver(folder: Path, *pieces: int) -> None:
-    """Add thirds of the shuffled tables, so that copies and older versions arrive in other files."""
+    """Add thirds of the shuffled tables, so that copies and older versions come in other files."""
     for name, rows in awkward_tables().items():
         if name not in STREAMED:
             write_table(folder / f"{name}.parquet/all.parquet", name, rows)
@@ -37,6 +38,13 @@ def deliver(folder: Path, *pieces: int) -> None:
             write_table(folder / f"{name}.parquet/{piece}.parquet", name, rows[piece::3])
 
 
+def forget_commit(output: Path, batch: int) -> None:
+    """Make it look as if the job had stopped just after writing ``batch``."""
+    for name in (str(batch), f".{batch}.crc"):
+        for record in output.glob(f"_checkpoints/*/commits/{name}"):
+            record.unlink()
+
+
 def final_table(folder: Path, job: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in awkward_tables():
@@ -49,14 +57,26 @@ def test_a_replayed_batch_and_later_files_lose_and_double_nothing(spark, tmp_pat
     job, folder, output = getattr(jobs, name), tmp_path / "in", tmp_path / "out"
     deliver(folder, 0, 1)
     job(spark, folder, output, pace=Pace(files_per_batch=1))
-    # Without its commit record, the last batch looks as if the job had stopped just after writing it.
-    for commit in [*output.glob("_checkpoints/*/commits/1"), *output.glob("_checkpoints/*/commits/.1.crc")]:
-        commit.unlink()
+    forget_commit(output, 1)
     deliver(folder, 2)
     assert_same_rows(rows_of(job(spark, folder, output)), final_table(folder, name))
     assert_same_rows(rows_of(read_table(spark, output, PUBLISHED[name])), final_table(folder, name))
 
 
+@pytest.mark.parametrize("interval", [1, 2])
+def test_snapshots_of_the_versions_change_no_count(spark, tmp_path, monkeypatch, interval):
+    monkeypatch.setattr(version_log, "SNAPSHOT_BATCHES", interval)
+    folder, output = tmp_path / "in", tmp_path / "out"
+    deliver(folder, 0, 1, 2)
+    jobs.stream_hourly_counts(spark, folder, output, pace=Pace(files_per_batch=1))
+    assert (output / "hourly_counts_versions.parquet/batch=2").exists()
+    forget_commit(output, 2)
+    again = awkward_tables()["report_feed"]
+    write_table(folder / "report_feed.parquet/again.parquet", "report_feed", again)
+    counts = rows_of(jobs.stream_hourly_counts(spark, folder, output))
+    assert_same_rows(counts, final_table(folder, "stream_hourly_counts"))
+
+
 def test_a_failure_before_publishing_is_made_good_on_restart(spark, tmp_path, monkeypatch):
     folder, output = tmp_path / "in", tmp_path / "out"
     deliver(folder, 0, 1, 2)
@@ -72,11 +92,11 @@ def test_a_failure_before_publishing_is_made_good_on_restart(spark, tmp_path, mo
         assert_same_rows(counts, final_table(folder, "stream_hourly_counts"))
 
 
-def test_faulty_messages_are_set_aside_once(spark, tmp_path):
-    folder = data_folder(tmp_path, **awkward_tables())
-    jobs.stream_clean_reports(spark, folder, tmp_path / "out")
-    faulty = faulty_rows(read_table(spark, folder, "report_feed")).select("message_id", "fault").distinct()
-    assert rows_of(read_table(spark, tmp_path / "out", "faulty_messages").select(faulty.columns)) == rows_of(faulty)
+def test_faulty_messages_are_set_aside_once(spark, awkward, tmp_path):
+    jobs.stream_clean_reports(spark, awkward, tmp_path)
+    faulty = faulty_rows(read_table(spark, awkward, "report_feed")).select("message_id", "fault")
+    set_aside = read_table(spark, tmp_path, "faulty_messages").select("message_id", "fault")
+    assert rows_of(set_aside) == rows_of(faulty.distinct())
 
 
 @pytest.mark.parametrize("name", PUBLISHED)
@@ -84,7 +104,8 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
     deliver(tmp_path)
     for table in STREAMED:
         (tmp_path / f"{table}.parquet").mkdir()
-    assert getattr(jobs, name)(spark, tmp_path).count() == (168 if name == "stream_hourly_counts" else 0)
+    expected = 24 * 7 if name == "stream_hourly_counts" else 0
+    assert getattr(jobs, name)(spark, tmp_path).count() == expected
 
 
 def test_a_cluster_mix_cannot_change_its_model_midway(spark, tmp_path):

@@ -11,7 +11,8 @@ from crashsift.functions.times import cyclic, standard_time, time_bin
 from crashsift.operators.validation import clean_rows
 from crashsift.plans.cleaning import parse_free_form_times
 from crashsift.session import small_frame
-from tests.support import accident, data_folder, numbered, rows_of
+from tests.made_up import accident, numbered
+from tests.support import data_folder, rows_of, values_of
 
 SPELLINGS = {
     r"\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d": "%Y-%m-%d %H:%M:%S",
@@ -32,8 +33,10 @@ def by_hand(text: str) -> datetime | None:
 
 
 def candidate_texts() -> list[str]:
-    texts = ["", " 1/1/2015 1:00", "1/1/2015 1:00 ", "1/1/2015 1:00\n", "١/1/2015 1:00", "1/1/15 1:00"]
-    for year, month, day in product((0, 1, 4, 1582, 1900, 2000, 2015, 2016, 9999), range(14), range(33)):
+    texts = ["", " 1/1/2015 1:00", "1/1/2015 1:00 ", "1/1/2015 1:00\n"]
+    texts += ["١/1/2015 1:00", "1/1/15 1:00"]
+    years = (0, 1, 4, 1582, 1900, 2000, 2015, 2016, 9999)
+    for year, month, day in product(years, range(14), range(33)):
         texts += [
             f"{year:04}-{month:02}-{day:02} 02:30:00",
             f"{month}/{day}/{year:04} 2:30",
@@ -42,7 +45,8 @@ def candidate_texts() -> list[str]:
     for hour, rest in product(range(26), ("00:00", "59:59", "60:00", "00:60", "5:00", "12:12")):
         texts += [f"2012-12-12{gap}{hour:02}:{rest}" for gap in " Tt_"]
         for written in (str(hour), f"{hour:02}"):
-            texts += [f"12/12/2012 {written}:{rest}{half}" for half in ("", " AM", " pm", " Pm", "PM")]
+            halves = ("", " AM", " pm", " Pm", "PM")
+            texts += [f"12/12/2012 {written}:{rest}{half}" for half in halves]
             texts.append(f"12/12/2012 {written}:{rest[:-3]}")
     return texts
 
@@ -50,7 +54,8 @@ def candidate_texts() -> list[str]:
 def test_standard_times_follow_the_calendar(spark):
     texts = small_frame(spark, [(text,) for text in candidate_texts()], "text string")
     parsed = rows_of(texts.withColumn("time", standard_time("text")))
-    assert {row["text"]: row["time"] for row in parsed} == {text: by_hand(text) for text in candidate_texts()}
+    expected = {text: by_hand(text) for text in candidate_texts()}
+    assert {row["text"]: row["time"] for row in parsed} == expected
 
 
 def test_the_time_fields_of_clean_rows_follow_the_calendar(spark):
@@ -75,8 +80,9 @@ def test_free_form_times(spark):
         "13/2/99 9:00": datetime(1999, 2, 13, 9, 0),
         "3/8/2015 2:30": datetime(2015, 3, 8, 2, 30),
     }
-    refused = ["30 February 2015 1:00", "May 5, 2015 13:00 pm", "14/31/2012 9:40", "5 May 2015", "###", ""]
-    refused += ["0000-00-00 00:00:00", "5 Mayhem 2015 1:00", "5 May 2015 24:00", "1 Jan 0000 1:00", None]
+    refused = ["30 February 2015 1:00", "14/31/2012 9:40", "0000-00-00 00:00:00", "1 Jan 0000 1:00"]
+    refused += ["May 5, 2015 13:00 pm", "5 May 2015 24:00", "5 May 2015"]
+    refused += ["5 Mayhem 2015 1:00", "###", "", None]
     texts = small_frame(spark, [(text,) for text in [*expected, *refused]], "text string")
     parsed = rows_of(texts.withColumn("time", free_form_time("text")))
     assert {row["text"]: row["time"] for row in parsed} == expected | dict.fromkeys(refused)
@@ -84,8 +90,9 @@ def test_free_form_times(spark):
 
 def test_recovered_times_name_their_layout(spark, tmp_path):
     texts = ["1/2/2016 3:04", "9 June 2014 11:40", "not recorded", None]
-    folder = data_folder(tmp_path, accident_reports=numbered(accident(datetime_pst=t) for t in texts))
-    assert [(r["status"], r["layout"], r["hour"]) for r in rows_of(parse_free_form_times(spark, folder))] == [
+    reports = numbered(accident(datetime_pst=text) for text in texts)
+    parsed = rows_of(parse_free_form_times(spark, data_folder(tmp_path, accident_reports=reports)))
+    assert [(row["status"], row["layout"], row["hour"]) for row in parsed] == [
         ("standard", None, 3),
         ("recovered", "day_name_year", 11),
         ("unparseable", None, None),
@@ -95,11 +102,12 @@ def test_recovered_times_name_their_layout(spark, tmp_path):
 
 def test_time_bins_include_their_lower_edge(spark):
     hours = small_frame(spark, [(hour,) for hour in (-1, 0, 5, 6, 12, 23, 24)], "hour int")
-    labels = [row["bin"] and row["bin"].split()[0] for row in rows_of(hours.withColumn("bin", time_bin()))]
+    bins = values_of(hours.withColumn("bin", time_bin()), "bin")
+    labels = [label and label.split()[0] for label in bins]
     assert labels == [None, "Night", "Night", "Morning", "Afternoon", "Evening", None]
 
 
 def test_cyclic_hours_go_around_the_clock(spark):
-    rows = rows_of(small_frame(spark, [(0,), (6,), (12,), (18,)], "hour int").withColumns(cyclic("hour")))
+    rows = rows_of(spark.range(0, 24, 6).toDF("hour").withColumns(cyclic("hour")))
     assert [row["hour_sin"] for row in rows] == pytest.approx([0, 1, 0, -1])
     assert [row["hour_cos"] for row in rows] == pytest.approx([1, 0, -1, 0])

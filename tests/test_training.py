@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from statistics import fmean, stdev
 
 import numpy as np
@@ -21,8 +22,9 @@ from crashsift.rules import COLLISION_TYPES
 from crashsift.session import small_frame
 from crashsift.sources.models import read_classifiers
 from crashsift.sources.tables import read_table
+from tests.made_up import accident, awkward_tables, numbered, patterned_reports
 from tests.plain_models import gradient_step
-from tests.support import accident, awkward_tables, data_folder, numbered, patterned_reports, rows_of
+from tests.support import data_folder, rows_of, values_of
 
 BRIEF = Settings(learning_rate=0.2, max_epochs=6, patience=3)
 BRIEF_NETWORK = replace(BRIEF, hidden_size=8)
@@ -34,8 +36,9 @@ def folder(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("patterned"), accident_reports=REPORTS)
 
 
-def held_out_accuracy(predictions: list[dict]) -> float:
-    return fmean(r["predicted_type"] == r["actual_type"] for r in predictions if r["split"] == "test")
+def held_out_accuracy(predictions: list[dict], split: str = "test") -> float:
+    held_out = (row for row in predictions if row["split"] == split)
+    return fmean(row["predicted_type"] == row["actual_type"] for row in held_out)
 
 
 def test_gradients_match_finite_differences():
@@ -72,7 +75,8 @@ def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spa
     monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 1_700)
     rng, space = np.random.default_rng(1), FeatureSpace(("a", "b"), Scaler({}, {}))
     inputs = [*space.inputs, Input("label"), Input("part")]
-    records = [(i, rng.normal(i % 3), rng.normal(), i % 3, int(rng.choice([1, 2, 2, 3]))) for i in range(3_300)]
+    parts = rng.choice([1, 2, 2, 3], 3_300).tolist()
+    records = [(i, rng.normal(i % 3), rng.normal(), i % 3, part) for i, part in enumerate(parts)]
     rows = small_frame(spark, records, "row_id long, a double, b double, label int, part int")
     encode, weights = space.encoder(inputs), np.array([0.5, 1, 2])
     grid = [Settings(0.1, 64, None, 1), Settings(0.02, 64, None, 1), Settings(0.05, 100, 4, 1)]
@@ -82,12 +86,13 @@ def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spa
         tables = packed.aggregate(lambda _, matrix: [matrix], lambda a, b: a + b)
         list(train(packed, fits, dict.fromkeys((1, 2), Holdout(encode, weights)), seed=3))
     for fit, start in zip(fits, starts, strict=True):
+        rate, batch_size = fit.settings.learning_rate, fit.settings.batch_size
         outcomes, sizes, figures = [], [], []
         for block, table in enumerate(tables):
             table = table[np.random.default_rng([3, 0, block]).permutation(len(table))]
             table, values = table[table[:, 3] != fit.held_out], start
-            for batch in np.split(table, range(fit.settings.batch_size, len(table), fit.settings.batch_size)):
-                labels, rate = batch[:, 2].astype(int), fit.settings.learning_rate
+            for batch in np.split(table, range(batch_size, len(table), batch_size)):
+                labels = batch[:, 2].astype(int)
                 values, *before = gradient_step(values, batch[:, :2], labels, rate, weights[labels])
                 figures.append(before)
             outcomes.append(np.concatenate(values, axis=None))
@@ -109,7 +114,8 @@ def test_a_trained_model_learns_and_predicts_the_same_when_reloaded(
     spark, folder, tmp_path, job, settings, family
 ):
     predictions = rows_of(job(spark, folder, tmp_path, settings=settings))
-    assert [r["split"] for r in predictions] == [r["split"] for r in rows_of(split_accidents(spark, folder))]
+    splits = values_of(split_accidents(spark, folder), "split")
+    assert [row["split"] for row in predictions] == splits
     assert held_out_accuracy(predictions) > 0.7
     (model,) = read_classifiers(spark, tmp_path, [family])
     reloaded = rows_of(score(model_rows(spark, folder), [model]).select("row_id", "probabilities"))
@@ -117,23 +123,25 @@ def test_a_trained_model_learns_and_predicts_the_same_when_reloaded(
         assert row["probabilities"] == pytest.approx(again["probabilities"], abs=1e-12)
         assert row["predicted_type"] == model.classes[np.argmax(row["probabilities"])]
     (results,) = rows_of(read_table(spark, tmp_path, "training_results"))
-    validation = [r["predicted_type"] == r["actual_type"] for r in predictions if r["split"] == "validation"]
-    assert results["validation_accuracy"] == pytest.approx(fmean(validation))
-    assert results["test_accuracy"] == pytest.approx(held_out_accuracy(predictions))
-    assert read_table(spark, tmp_path, "learning_curves").count() == min(6, results["best_epoch"] + 3)
+    for split in ("validation", "test"):
+        assert results[f"{split}_accuracy"] == pytest.approx(held_out_accuracy(predictions, split))
+    epochs = read_table(spark, tmp_path, "learning_curves").count()
+    assert epochs == min(settings.max_epochs, results["best_epoch"] + settings.patience)
 
 
 def test_test_rows_never_influence_the_model(spark, folder, tmp_path):
-    first = rows_of(training.train_extended_classifier(spark, folder, tmp_path / "a", settings=BRIEF))
+    train_extended = partial(training.train_extended_classifier, spark, settings=BRIEF)
+    first = rows_of(train_extended(folder, tmp_path / "a"))
     tested = {row["row_id"] for row in first if row["split"] == "test"}
     altered = [row | accident(road="Unseen") if row["row_id"] in tested else row for row in REPORTS]
     changed = data_folder(tmp_path, accident_reports=altered)
-    second = rows_of(training.train_extended_classifier(spark, changed, tmp_path / "b", settings=BRIEF))
+    second = rows_of(train_extended(changed, tmp_path / "b"))
     assert len(second) == len(first)
     saved = [rows_of(read_table(spark, tmp_path / run, "linear_models")) for run in "ab"]
     assert saved[0] == saved[1]
     (model,) = read_classifiers(spark, tmp_path / "b", [LINEAR])
-    assert (model.space.vocabularies["road"], model.space.size) == (("Ash", "Elm", "elm"), 7 + 7 + 4 + 3)
+    assert model.space.vocabularies["road"] == ("Ash", "Elm", "elm")
+    assert model.space.size == 7 + 7 + 4 + 3
 
 
 def test_class_weights_get_rare_types_predicted(spark, folder):
@@ -142,7 +150,9 @@ def test_class_weights_get_rare_types_predicted(spark, folder):
     assert head_on.count("Head-On") > 0.4 * len(head_on)
 
 
-@pytest.mark.parametrize(("count", "predicted", "validated"), [(0, 0, 0), (2, 0, 0), (3, 3, 0), (10, 10, 1)])
+@pytest.mark.parametrize(
+    ("count", "predicted", "validated"), [(0, 0, 0), (2, 0, 0), (3, 3, 0), (10, 10, 1)]
+)
 def test_the_fewest_rows_that_can_be_trained_on(spark, tmp_path, count, predicted, validated):
     few = data_folder(tmp_path, accident_reports=numbered([accident()] * count))
     assert training.train_extended_classifier(spark, few, settings=BRIEF).count() == predicted
@@ -155,7 +165,8 @@ def test_learning_curves_end_twenty_epochs_after_the_best(spark, folder):
     assert [curve["model"] for curve in curves] == ["linear", "network"]
     for curve in curves:
         assert curve["best_epoch"] == 1 + np.argmax(curve["validation_accuracies"])
-        assert {len(v) for v in curve.values() if isinstance(v, list)} == {min(300, curve["best_epoch"] + 20)}
+        lengths = {len(series) for series in curve.values() if isinstance(series, list)}
+        assert lengths == {min(300, curve["best_epoch"] + 20)}
         assert curve["train_losses"][-1] < curve["train_losses"][0]
         assert curve["test_accuracy"] > 0.7
 
@@ -211,7 +222,8 @@ def test_the_study_refits_the_winners_and_compares_them_on_one_test_set(spark, f
     ]
     alone = training.train_baseline_classifier(spark, folder).where("split = 'test'").collect()
     cells = Counter((row.actual_type, row.predicted_type) for row in alone)
-    assert study[0]["confusion"] == [[cells[a, p] for p in COLLISION_TYPES] for a in COLLISION_TYPES]
+    for actual, counts in zip(COLLISION_TYPES, study[0]["confusion"], strict=True):
+        assert counts == [cells[actual, predicted] for predicted in COLLISION_TYPES]
     for row in study:
         assert row["test_rows"] == np.sum(row["confusion"]) == len(alone)
         assert row["accuracy"] == np.trace(row["confusion"]) / len(alone) > 0.7

@@ -19,6 +19,12 @@ from tests.support import data_folder, in_order, rows_of
 HEADER = "DATETIME_PST,SEVERITY,X,Y,COLLISION_TYPE"
 GOOD = "1/2/2016 7:05,Injury,121.0,14.6,Head-On"
 UNSTATED = "1/2/2016 7:05,Fatal,121,14.6,No Collision Stated"
+LONG_TEXT = 'long "" text, ' * 9_000
+MISNAMED = ["DATETIME_PST", "SEVERITY", "Y"]
+UNTIMED = "now,Fatal,121,14.6,Head-On"
+NOT_NUMBERS = "now,Fatal,NaN, 14.6,Head-On\nnow,Fatal,1d,0x1,Head-On"
+QUOTES = f'"a ""b"",\r\n\n\\",{GOOD},9\n"",{GOOD}\nc\\,{GOOD}\n5"" by 6",{GOOD}'
+COUNTS = f"007,{GOOD}\n-1,{GOOD}\n1234567890,{GOOD}\n 1,{GOOD}"
 
 # Each file with its verdict, offenders, records and clean rows.
 VERDICTS = {
@@ -27,24 +33,24 @@ VERDICTS = {
     "\ufeff\r\n\n": ("empty", [], 0, 0),
     HEADER: ("accepted", [], 0, 0),
     f"\ufeff\n{HEADER}\r\n\r\n{GOOD}\r\n{GOOD}\n{UNSTATED}\n\n": ("accepted", [], 3, 2),
-    f'\ufeff"DESC",{HEADER},X\n"a ""b"",\r\n\n\\",{GOOD},9\n"",{GOOD}\nc\\,{GOOD}': ("accepted", [], 3, 3),
-    f'DESC,{HEADER}\n"{'long "" text, ' * 9_000}",{GOOD}\n"""""",{GOOD}': ("accepted", [], 2, 2),
-    f"killed_total,{HEADER}\n007,{GOOD}\n-1,{GOOD}\n1234567890,{GOOD}\n 1,{GOOD}": ("accepted", [], 4, 4),
+    f'\ufeff"DESC",{HEADER},X\n{QUOTES}': ("accepted", [], 4, 4),
+    f'DESC,{HEADER}\n"{LONG_TEXT}",{GOOD}\n"""""",{GOOD}': ("accepted", [], 2, 2),
+    f"killed_total,{HEADER}\n{COUNTS}": ("accepted", [], 4, 4),
     f'{HEADER}\n1/2/2016 7:05,"Fatal",+1.21e2,.146E+2,Multiple': ("accepted", [], 1, 1),
     f"{HEADER}\n{GOOD},\n{GOOD}": ("malformed", [], 2, 0),
     "X,y\n1,2,3": ("malformed", [], 1, 0),
-    "y,COLLISION_TYPE,X, SEVERITY\n1,2": ("missing_columns", ["DATETIME_PST", "SEVERITY", "Y"], 1, 0),
+    "y,COLLISION_TYPE,X, SEVERITY\n1,2": ("missing_columns", MISNAMED, 1, 0),
     f"{HEADER}\n,,,,odd\n,b\n,B\n,b": ("bad_severity", ["B", "b"], 4, 0),
     f"{HEADER}\n,,,,odd\n{GOOD} \n,": ("bad_collision_type", ["Head-On ", "odd"], 3, 0),
     f'{HEADER}\n{GOOD}\n""\n ': ("missing_value", [], 3, 0),
-    f"{HEADER}\nnow,Fatal,NaN, 14.6,Head-On\nnow,Fatal,1d,0x1,Head-On": ("missing_value", [], 2, 0),
-    f"{HEADER}\nnow,Fatal,121,14.6,Head-On\n{UNSTATED.replace('121', '1e999')}": ("out_of_bounds", [], 2, 0),
+    f"{HEADER}\n{NOT_NUMBERS}": ("missing_value", [], 2, 0),
+    f"{HEADER}\n{UNTIMED}\n{UNSTATED.replace('121', '1e999')}": ("out_of_bounds", [], 2, 0),
     f"{HEADER}\n{GOOD}\n{UNSTATED.replace('1/2', '2/30')}": ("bad_time", [], 2, 0),
 }
 
 
 def uploads(texts) -> list[dict]:
-    return [{"file_id": i, "file_name": "same.csv", "csv_text": text} for i, text in enumerate(texts)]
+    return [{"file_id": i, "file_name": "a.csv", "csv_text": text} for i, text in enumerate(texts)]
 
 
 def typed(text: str | None, kind: str) -> object:
@@ -52,21 +58,27 @@ def typed(text: str | None, kind: str) -> object:
         return text or None
     if kind == "int":
         return int(text) if re.fullmatch("[0-9]{1,9}", text) else None
-    return float(text) if re.fullmatch(r"[-+]?([0-9]+\.?|[0-9]*\.[0-9]+)([eE][-+]?[0-9]+)?", text) else None
+    decimal = r"[-+]?([0-9]+\.?|[0-9]*\.[0-9]+)([eE][-+]?[0-9]+)?"
+    return float(text) if re.fullmatch(decimal, text) else None
 
 
 def load_by_hand(files: list[dict]) -> list[dict]:
     loaded = []
     for file in files:
         text = (file["csv_text"] or "").removeprefix("\ufeff")
-        header, *records = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields] or [[]]
+        lines = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
+        header, *records = lines or [[]]
         if any(header_name(column) not in header for column in STUDY_COLUMNS):
             continue
         for number, fields in enumerate(records, 1):
-            if len(fields) <= len(header):
-                by_name = {name: fields[at] for name in header if (at := header.index(name)) < len(fields)}
-                values = {c: typed(by_name.get(header_name(c)), kind) for c, kind in EXPORT_COLUMNS.items()}
-                loaded.append({"file_id": file["file_id"], "record_no": number, **values})
+            if len(fields) > len(header):
+                continue
+            by_name = {name: fields[header.index(name)] for name in header[: len(fields)]}
+            values = {
+                column: typed(by_name.get(header_name(column)), kind)
+                for column, kind in EXPORT_COLUMNS.items()
+            }
+            loaded.append({"file_id": file["file_id"], "record_no": number, **values})
     return in_order(loaded)
 
 
@@ -79,9 +91,10 @@ def test_defective_uploads_load_as_a_csv_library_reads_them(spark, tmp_path):
     files, output = uploads(VERDICTS), tmp_path / "out"
     loaded = load_accident_files(spark, data_folder(tmp_path, accident_files=files), output)
     assert rows_of(loaded) == load_by_hand(files)
-    refused = {row.file_id: row.missing_columns for row in read_table(spark, output, "refused_files").collect()}
+    refusals = read_table(spark, output, "refused_files").collect()
+    refused = {row.file_id: row.missing_columns for row in refusals}
     assert sorted(refused) == [0, 1, 2, 10, 11]
-    assert refused[11] == ["DATETIME_PST", "SEVERITY", "Y"]
+    assert refused[11] == MISNAMED
     overlong = read_table(spark, output, "overlong_records").drop("batch").collect()
     assert overlong == [(9, 1, f"{GOOD},")]
 
@@ -108,7 +121,7 @@ def test_the_first_failed_check_refuses_a_file(spark, tmp_path):
         (clean_accident_files, "clean_file_rows", "file_verdicts"),
     ],
 )
-def test_no_upload_is_taken_twice_even_after_a_stop(spark, tmp_path, monkeypatch, job, table, ledger):
+def test_no_upload_is_taken_twice_after_a_stop(spark, tmp_path, monkeypatch, job, table, ledger):
     files, output = uploads([f"{HEADER}\n{GOOD}"] * 3), tmp_path / "out"
     job(spark, data_folder(tmp_path / "first", accident_files=files[:1]), output)
     folder, write = data_folder(tmp_path / "second", accident_files=files), BatchTable.write
@@ -129,13 +142,15 @@ def test_no_upload_is_taken_twice_even_after_a_stop(spark, tmp_path, monkeypatch
 def test_a_folder_of_csv_files_is_read_like_the_table(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "out"
     folder.mkdir()
-    texts = {"a 100%.csv": f"\ufeff{HEADER}\r\n{GOOD}", "b.CSV": "X\n1", "c d.csv": "", "notes.txt": "X"}
+    sound = f"\ufeff{HEADER}\r\n{GOOD}"
+    texts = {"a 100%.csv": sound, "b.CSV": "X\n1", "c d.csv": "", "notes.txt": "X"}
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
     clean_accident_files(spark, folder, output, csv_folder=True)
     (folder / "b.CSV").write_text(f"{HEADER}\n{GOOD}")
     clean_accident_files(spark, folder, output, csv_folder=True)
-    assert sorted(read_table(spark, output, "file_verdicts").select("file_name", "verdict").collect()) == [
+    verdicts = read_table(spark, output, "file_verdicts").select("file_name", "verdict")
+    assert sorted(verdicts.collect()) == [
         ("a 100%.csv", "accepted"),
         ("b.CSV", "accepted"),
         ("b.CSV", "missing_columns"),
@@ -146,7 +161,8 @@ def test_a_folder_of_csv_files_is_read_like_the_table(spark, tmp_path):
 
 def test_a_csv_export_can_stand_in_for_the_archive(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text(f'\ufeffDESC,{HEADER}\n"two\nlines, ""quoted""",{GOOD}\n,{GOOD}\n,{UNSTATED}\n')
+    records = f'"two\nlines, ""quoted""",{GOOD}\n,{GOOD}\n,{UNSTATED}\n'
+    export.write_text(f"\ufeffDESC,{HEADER}\n{records}")
     assert collision_frequency(spark, export).collect() == [("Head-On", 2, 100.0, 1)]
     (tmp_path / "short.csv").write_text("SEVERITY,X,Y\nFatal,121,14.6\n")
     with pytest.raises(MissingColumnsError, match="datetime_pst, collision_type"):
