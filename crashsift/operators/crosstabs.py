@@ -9,6 +9,7 @@ then be derived from one pass over the reports.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,8 +142,9 @@ def stack_columns(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str], name: str
 ) -> DataFrame:
     """One row per filled cell of ``columns``: the column's ``name`` and its ``value`` as text."""
-    as_text = rows.withColumns({column: F.col(column).cast("string") for column in columns})
-    return as_text.unpivot(list(keep), list(columns), name, "value").where(F.isnotnull("value"))
+    pairs = ((F.lit(column), F.col(column).cast("string")) for column in columns)
+    cells = F.stack(F.lit(len(columns)), *chain.from_iterable(pairs)).alias(name, "value")
+    return rows.select(*keep, cells).where(F.isnotnull("value"))
 
 
 def _total_and_counts(column: str, levels: Sequence, weight: str | None = None) -> list[Column]:

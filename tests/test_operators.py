@@ -152,7 +152,7 @@ def test_chi_square_of_small_tables(spark, table, expected):
         (team, KINDS[kind]) for (team, kind), count in np.ndenumerate(table) for _ in range(count)
     ]
     rows = small_frame(spark, [*pairs, (None, "bump"), (0, None)], "team int, kind string")
-    test = chi_square_tests(contingency_cells(rows, "team", "kind", KINDS)).first()
+    test = chi_square_tests(contingency_cells(rows, "team", "kind", KINDS), "kind").first()
     assert (test.chi_square, test.dof, test.p_value) == pytest.approx(expected, rel=1e-8, abs=0)
 
 
