@@ -40,8 +40,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
             keywords[name] = getattr(options, name)
     if not options.output_dir:
         return job(spark, **keywords)
-    output = OutputFolder(spark, options.output_dir, options.job)
-    output.require_apart_from(options.data_dir)
+    output = OutputFolder(spark, options.output_dir, options.job, apart_from=options.data_dir)
     result = job(spark, **keywords)
     return result if output.holds(result) else output.write(options.job, result)
 

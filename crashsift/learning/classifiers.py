@@ -1,7 +1,9 @@
 """Fitted classifiers, and scoring tables or streams with them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.errors import ModelShapeError
-from crashsift.functions.probabilities import cross_entropy
 from crashsift.functions.values import position_of_largest
+from crashsift.learning.blocks import add
 from crashsift.learning.features import (
+    Encoder,
     FeatureSpace,
+    Input,
     as_matrix,
     input_columns,
     shared_inputs,
     slices,
 )
-from crashsift.learning.softmax import Layers, forward
+from crashsift.learning.softmax import Layers, backward, forward, losses_and_hits, targets
 from crashsift.session import one_row
 
 LINEAR, NETWORK = "linear", "network"
@@ -27,6 +31,37 @@ LINEAR, NETWORK = "linear", "network"
 TENSORS = {LINEAR: [("weights", "bias")], NETWORK: [("w1", "b1"), ("w2", "b2")]}
 
 _PROBABILITIES_BY_MODEL = "array<array<double>>"
+_PARTIAL_SUMS = "family string, model_name string, loss double, hits bigint, records bigint"
+
+
+class Learner(NamedTuple):
+    """A classifier as tasks see it when their matrices also hold each record's class."""
+
+    encode: Encoder
+    label_place: int
+    layers: Layers
+
+    def loss_and_hits(self, matrix: np.ndarray) -> np.ndarray:
+        """The summed loss and the number of right decisions."""
+        return sum(
+            losses_and_hits(probabilities, labels).sum(axis=1)
+            for _, probabilities, labels in self._forward(matrix)
+        )
+
+    def gradient_sums(self, matrix: np.ndarray) -> list:
+        """The layers' summed gradients, and the summed loss, hits and records."""
+
+        def sums(signals: Layers, probabilities: np.ndarray, labels: np.ndarray) -> list:
+            totals = np.append(losses_and_hits(probabilities, labels).sum(axis=1), len(labels))
+            errors = probabilities - targets(labels, probabilities.shape[1])
+            return [backward(self.layers, signals, errors), totals]
+
+        return reduce(add, (sums(*outcome) for outcome in self._forward(matrix)))
+
+    def _forward(self, matrix: np.ndarray) -> Iterator[tuple[Layers, np.ndarray, np.ndarray]]:
+        for records in slices(matrix):
+            signals, probabilities = forward(self.layers, self.encode(records))
+            yield signals, probabilities, records[:, self.label_place].astype(int)
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +87,21 @@ class Classifier:
         """``linear`` or ``network``."""
         return LINEAR if len(self.layers) == 1 else NETWORK
 
+    def label_input(self, label: str) -> Input:
+        """The input that numbers the column ``label`` by this model's classes."""
+        return Input(label, self.classes, closed=True)
+
+    def learner(self, inputs: Sequence[Input], label: str) -> Learner:
+        """This model for matrices of `labelled_inputs`."""
+        label_place = inputs.index(self.label_input(label))
+        return Learner(self.space.encoder(inputs), label_place, self.layers)
+
+
+def labelled_inputs(models: Sequence[Classifier], label: str) -> list[Input]:
+    """What tasks need to measure or train ``models``: their features' inputs, and the label."""
+    labels = dict.fromkeys(model.label_input(label) for model in models)
+    return [*shared_inputs(model.space for model in models), *labels]
+
 
 def once_per_model(rows: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     """Repeat each row for every model, adding its ``family`` and ``model_name``."""
@@ -87,26 +137,31 @@ def score(rows: DataFrame, models: Sequence[Classifier]) -> DataFrame:
 def evaluate(
     rows: DataFrame, models: Sequence[Classifier], label: str = "collision_type"
 ) -> DataFrame:
-    """Accuracy and mean clipped cross-entropy of models with equal classes; null without rows."""
-    classes, *other_classes = {model.classes for model in models} or [()]
-    if other_classes:
-        raise ModelShapeError("models that are evaluated together must have the same classes")
-    scored = score(rows, models).select(
-        "family",
-        "model_name",
-        (F.col("predicted_type") == F.col(label)).alias("is_right"),
-        cross_entropy("probabilities", label, classes).alias("loss"),
-    )
-    # A row without a result makes its model appear and adds to no figure.
-    every_model = once_per_model(one_row(rows.sparkSession), models).select("family", "model_name")
+    """Each model's accuracy and mean clipped cross-entropy; null without rows.
+
+    Tasks pass on sums only, so the probabilities never leave them.
+    """
+    inputs = labelled_inputs(models, label)
+    learners = [model.learner(inputs, label) for model in models]
+    names = {"family": [m.family for m in models], "model_name": [m.name for m in models]}
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in (as_matrix(batch.columns) for batch in batches if len(batch) and learners):
+            loss, hits = np.transpose([learner.loss_and_hits(matrix) for learner in learners])
+            counts = {"hits": hits.astype(int), "records": np.full(len(hits), len(matrix))}
+            yield pa.record_batch({**names, "loss": loss, **counts})
+
+    sums = rows.select(*input_columns(rows, inputs)).mapInArrow(partial_sums, _PARTIAL_SUMS)
+    # A row without sums makes its model appear and adds to no figure.
+    every_model = once_per_model(one_row(rows.sparkSession), models).select(*names)
     return (
-        scored.unionByName(every_model, allowMissingColumns=True)
-        .groupBy("family", "model_name")
+        sums.unionByName(every_model, allowMissingColumns=True)
+        .groupBy(*names)
         .agg(
-            F.count("is_right").alias("accidents"),
-            F.count_if("is_right").alias("correct"),
-            F.avg(F.col("is_right").cast("double")).alias("accuracy"),
-            F.avg("loss").alias("loss"),
+            F.zeroifnull(F.sum("records")).alias("accidents"),
+            F.zeroifnull(F.sum("hits")).alias("correct"),
+            (F.sum("hits") / F.sum("records")).alias("accuracy"),
+            (F.sum("loss") / F.sum("records")).alias("loss"),
         )
     )
 

@@ -5,7 +5,7 @@ Tasks return sums over their own rows, so what is shuffled has the size of the m
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.learning.blocks import RowBlocks, add, row_blocks
-from crashsift.learning.classifiers import TENSORS, Classifier
-from crashsift.learning.features import (
-    Encoder,
-    Input,
-    as_matrix,
-    input_columns,
-    shared_inputs,
-    slices,
-)
-from crashsift.learning.softmax import Layers, backward, forward, losses_and_hits, targets
+from crashsift.learning.classifiers import TENSORS, Classifier, Learner, labelled_inputs
+from crashsift.learning.features import as_matrix, input_columns
+from crashsift.learning.softmax import Layers
 from crashsift.operators.profiling import fingerprint
 from crashsift.session import cached, small_frame
 from crashsift.sources.outputs import Progress
 
 SNAPSHOT_STEPS = 25
 
-# What a task needs of a model: its encoder, the place of its label among the inputs, its layers.
-_Learner = tuple[Encoder, int, Layers]
-
 _PARTIAL_SUMS = (
     "model_name string, tensor string, i int, j int, value double, "
     "gradient double, loss double, hits double, records double"
@@ -45,8 +35,8 @@ def gradient_step(
 
     ``loss`` and ``accuracy`` describe the model before the step. Biases have ``i`` = 0.
     """
-    inputs = _inputs(models, label)
-    learners = _learners(models, inputs, label)
+    inputs = labelled_inputs(models, label)
+    learners = [model.learner(inputs, label) for model in models]
     outlines = [(model.name, TENSORS[model.family], model.layers) for model in models]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +74,7 @@ def descend(
     Returns the trained models, and their loss and accuracy after 0..``steps`` steps. With
     ``progress``, snapshots are kept from which a restart reaches exactly the same result.
     """
-    inputs, models, history = _inputs(models, label), list(models), []
+    inputs, models, history = labelled_inputs(models, label), list(models), []
     columns = dict.fromkeys(needed.column for needed in inputs)
     with cached(rows.select("row_id", *columns)) as kept:
         data = fingerprint(kept)
@@ -113,7 +103,7 @@ def _step(
     blocks: RowBlocks, models: list[Classifier], rate: float, label: str
 ) -> tuple[list[Classifier], list[list[float]]]:
     """The models after one step, and the loss and accuracy of each before it."""
-    learners = _learners(models, blocks.inputs, label)
+    learners = [model.learner(blocks.inputs, label) for model in models]
     sums = blocks.aggregate(lambda _, matrix: _sums(learners, matrix))
     moved, figures = [], []
     for model, (gradients, (loss, hits, records)) in zip(models, sums, strict=True):
@@ -142,33 +132,8 @@ def _listed(model: Classifier) -> list:
     return [layer.tolist() for layer in model.layers]
 
 
-def _label(model: Classifier, label: str) -> Input:
-    return Input(label, model.classes, closed=True)
-
-
-def _inputs(models: Sequence[Classifier], label: str) -> list[Input]:
-    labels = dict.fromkeys(_label(model, label) for model in models)
-    return [*shared_inputs(model.space for model in models), *labels]
-
-
-def _learners(models: Sequence[Classifier], inputs: list[Input], label: str) -> list[_Learner]:
-    return [
-        (model.space.encoder(inputs), inputs.index(_label(model, label)), model.layers)
-        for model in models
-    ]
-
-
-def _sums(learners: list[_Learner], matrix: np.ndarray) -> list:
-    """For each model, its layers' summed gradients, and its summed loss, hits and records."""
-
-    def over(encode: Encoder, label_place: int, layers: Layers, records: np.ndarray) -> list:
-        labels = records[:, label_place].astype(int)
-        signals, probabilities = forward(layers, encode(records))
-        totals = np.append(losses_and_hits(probabilities, labels).sum(axis=1), len(records))
-        errors = probabilities - targets(labels, probabilities.shape[1])
-        return [backward(layers, signals, errors), totals]
-
-    return [reduce(add, map(partial(over, *learner), slices(matrix))) for learner in learners]
+def _sums(learners: list[Learner], matrix: np.ndarray) -> list:
+    return [learner.gradient_sums(matrix) for learner in learners]
 
 
 def _parameter_rows(

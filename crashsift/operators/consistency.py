@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.functions.times import standard_time
+from crashsift.functions.times import checked_time, is_standard_time, standard_time
 from crashsift.operators.selection import require_columns
 from crashsift.rules import ROAD_USERS, SEVERITIES, UTC_OFFSET_HOURS
 
@@ -37,22 +37,19 @@ def casualty_conflicts(reports: DataFrame) -> DataFrame:
 
 
 def clock_conflicts(reports: DataFrame, utc_offset_hours: float = UTC_OFFSET_HOURS) -> DataFrame:
-    """The reports whose local time is a minute or more away from their UTC time plus the offset.
+    """The reports with a standard local time that their UTC date and time do not confirm.
 
-    Adds ``occurred_at`` and ``minutes_ahead``, by which it is too late. Reports in which either
-    time is not a standard time are left out.
+    Adds ``expected_utc``, which follows from the local time, and ``seconds_off``, by which the
+    written UTC time is later than that; null if it is missing or unreadable.
     """
     require_columns(reports, ["datetime_pst", "date_utc", "time_utc"])
-    times = {
-        "occurred_at": standard_time("datetime_pst"),
-        "utc": standard_time(F.concat("date_utc", F.lit(" "), "time_utc")),
-    }
-    seconds_ahead = (F.col("occurred_at") - F.col("utc")).cast("long") - utc_offset_hours * 3600
+    offset = F.make_dt_interval(mins=F.lit(round(60 * utc_offset_hours)))
+    written = standard_time(F.concat("date_utc", F.lit(" "), "time_utc"))
     return (
-        reports.withColumns(times)
-        .withColumn("minutes_ahead", (seconds_ahead / 60).cast("long"))
-        .where(F.col("minutes_ahead") != 0)
-        .drop("utc")
+        reports.where(is_standard_time("datetime_pst"))
+        .withColumn("expected_utc", checked_time("datetime_pst") - offset)
+        .withColumn("seconds_off", (written - F.col("expected_utc")).cast("long"))
+        .where(~F.col("seconds_off").eqNullSafe(0))
     )
 
 

@@ -3,6 +3,8 @@
 Rows are ordered by a seeded hash of their identifier and cut at exact ranks. Once the cutting
 keys are known, a row's part is a plain expression of that row. So the table is never sorted or
 shuffled, and the result does not depend on row order or file layout. Identifiers must be unique.
+
+Finding the keys takes a few passes, so cache the identifiers beforehand.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
@@ -16,7 +18,6 @@ from crashsift.errors import InputError
 from crashsift.functions.values import first_match, level_at, ordinal, shuffle_key
 from crashsift.operators.ranking import RankedValues
 from crashsift.rules import COLLISION_TYPES, SEED
-from crashsift.session import cached
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 FOLDS = 5
@@ -49,13 +50,12 @@ def random_split(
     if not (0 <= test_percent <= 100 and 0 <= validation_percent <= 100):
         raise InputError("the shares of test and validation rows must lie within 0..100 percent")
     key = shuffle_key(id_column, seed, "split")
-    with cached(rows.select(key.alias("key"))) as keys:
-        ranked = _ranked_keys(keys.withColumn("group", F.lit(0)), "group", [0])
-        total = ranked.sizes[0]
-        test = _percent_rounded_up(total, test_percent)
-        validation = _percent_rounded_up(total - test, validation_percent)
-        sizes = {TEST: test, VALIDATION: validation, TRAIN: total - test - validation}
-        (last_keys,) = _last_keys(ranked, {0: list(sizes.values())})
+    ranked = _ranked_keys(rows, key, F.lit("all"), ["all"])
+    total = ranked.sizes["all"]
+    test = _percent_rounded_up(total, test_percent)
+    validation = _percent_rounded_up(total - test, validation_percent)
+    sizes = {TEST: test, VALIDATION: validation, TRAIN: total - test - validation}
+    (last_keys,) = _last_keys(ranked, {"all": list(sizes.values())})
     return Assignment("split", sizes, _part_of(key, F.lit(last_keys), list(sizes)))
 
 
@@ -75,15 +75,14 @@ def deal_folds(
     if folds < 2:
         raise InputError("cross-validation needs at least two folds")
     key = shuffle_key(id_column, seed, "fold")
-    with cached(rows.select(key.alias("key"), label)) as keys:
-        ranked = _ranked_keys(keys, label, classes)
-        quotas, dealt = {}, 0
-        for name, size in ranked.sizes.items():
-            # Each class starts at the fold where the one before stopped, which levels the totals.
-            first_turns = [(fold - dealt) % folds for fold in range(folds)]
-            quotas[name] = [len(range(turn, size, folds)) for turn in first_turns]
-            dealt += size
-        last_keys = level_at(ordinal(label, classes) - 1, _last_keys(ranked, quotas))
+    ranked = _ranked_keys(rows, key, F.col(label), classes)
+    quotas, dealt = {}, 0
+    for name, size in ranked.sizes.items():
+        # Each class starts at the fold where the one before stopped, which levels the totals.
+        first_turns = [(fold - dealt) % folds for fold in range(folds)]
+        quotas[name] = [len(range(turn, size, folds)) for turn in first_turns]
+        dealt += size
+    last_keys = level_at(ordinal(label, classes) - 1, _last_keys(ranked, quotas))
     sizes = dict(enumerate(map(sum, zip(*quotas.values(), strict=True)), 1))
     return Assignment("fold", sizes, _part_of(key, last_keys, list(sizes)))
 
@@ -114,9 +113,9 @@ def _percent_rounded_up(count: int, percent: int) -> int:
     return (count * percent + 99) // 100
 
 
-def _ranked_keys(keys: DataFrame, group_column: str, groups: Sequence) -> RankedValues:
-    bounds = dict.fromkeys(groups, (_LOWEST_KEY, _HIGHEST_KEY))
-    return RankedValues(keys, "key", group_column, bounds)
+def _ranked_keys(rows: DataFrame, key: Column, group: Column, groups: Sequence) -> RankedValues:
+    keys = rows.select(key.alias("key"), group.alias("group"))
+    return RankedValues(keys, "key", "group", dict.fromkeys(groups, (_LOWEST_KEY, _HIGHEST_KEY)))
 
 
 def _last_keys(ranked: RankedValues, quotas: Mapping[Hashable, list[int]]) -> list[list]:

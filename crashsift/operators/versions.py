@@ -42,14 +42,18 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def merge_versions(table: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Merge two tables of current versions.
+    """Merge the feed's current versions into a table of current versions.
 
-    Only the reports that ``arrivals`` touches are compared. When the arrivals are few enough for
-    Spark to broadcast them, the rest of the table passes through without a shuffle.
+    Both sides have one row per report, so the join cannot be skewed.
     """
-    touched = table.join(arrivals, REPORT_ID, "left_semi")
-    untouched = table.join(arrivals, REPORT_ID, "left_anti")
-    return untouched.unionByName(current_versions(touched.unionByName(arrivals)))
+    old = table.select(REPORT_ID, "archived", _version().alias("old"))
+    new = arrivals.select(REPORT_ID, _version().alias("new"))
+    return (
+        old.join(new, REPORT_ID, "full")
+        .fillna(False, ["archived"])
+        .withColumn("winner", F.greatest("old", "new"))
+        .select(REPORT_ID, "archived", "winner.*")
+    )
 
 
 def with_outcome(current: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from crashsift.operators.selection import select_required, without_label
 from crashsift.operators.versions import REPORT_ID, REPORT_VALUES
 from crashsift.plans.inputs import CLEAN_COLUMNS
 from crashsift.rules import SEVERITIES, STUDY_COLUMNS, StudyRules
-from crashsift.session import cached, run_together
+from crashsift.session import run_together
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_reports, read_table
 
@@ -73,7 +73,8 @@ def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per report. ``status`` is ``standard``, ``recovered``, ``unparseable`` or ``missing``;
     ``layout`` says in which order a recovered value's date was read.
     """
-    reports = select_required(read_reports(spark, data_dir), ["row_id", "datetime_pst"])
+    archive = read_reports(spark, data_dir, spread=True)
+    reports = select_required(archive, ["row_id", "datetime_pst"])
     status = (
         F.when(F.isnull("datetime_pst"), "missing")
         .when(F.isnull("occurred_at"), "unparseable")
@@ -95,7 +96,8 @@ def clean_address_records(
 
     Reports without an address are dropped; nothing else is validated. Writes ``address_records``.
     """
-    reports = select_required(read_reports(spark, data_dir), ["row_id", "address", *STUDY_COLUMNS])
+    archive = read_reports(spark, data_dir, spread=True)
+    reports = select_required(archive, ["row_id", "address", *STUDY_COLUMNS])
     addressed = reports.where(has_word("address"))
     records = validation.with_time_fields(addressed, standard_time("datetime_pst")).select(
         "row_id",
@@ -124,22 +126,20 @@ def upsert_accident_reports(
     output = OutputFolder(spark, output_dir, "upsert_accident_reports")
     snapshots = output.batches("current_reports")
     feed = read_table(spark, data_dir, "report_feed")
-    finished = snapshots.finished()
+    arrivals = versions.current_versions(versions.feed_versions(feed))
 
-    def store_archive() -> None:
-        if not finished:
+    def merge() -> DataFrame:
+        if not snapshots.finished():
             archive = versions.archive_versions(read_reports(spark, data_dir))
             snapshots.write(0, versions.current_versions(archive))
+        latest = max(snapshots.finished())
+        table = snapshots.read([latest], arrivals.schema)
+        return snapshots.write(latest + 1, versions.merge_versions(table, arrivals))
 
-    def quarantine() -> None:
-        output.write("quarantined_messages", versions.refused_messages(feed))
+    def quarantine() -> DataFrame:
+        return output.write("quarantined_messages", versions.refused_messages(feed))
 
-    with cached(versions.current_versions(versions.feed_versions(feed))) as arrivals:
-        # Counting fills the cache, from whose size Spark decides whether it may broadcast them.
-        run_together(spark, [store_archive, quarantine, arrivals.count])
-        latest = max(finished, default=0)
-        table = snapshots.read([latest], arrivals.schema)
-        merged = snapshots.write(latest + 1, versions.merge_versions(table, arrivals))
+    merged, _ = run_together(spark, [merge, quarantine])
     return versions.with_outcome(merged).select(REPORT_ID, "outcome", *REPORT_VALUES)
 
 

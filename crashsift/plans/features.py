@@ -11,7 +11,7 @@ from crashsift.operators.splitting import FOLDS, TRAIN, deal_folds, random_split
 from crashsift.operators.summaries import column_summary
 from crashsift.plans.inputs import clean_reports, model_rows
 from crashsift.rules import COLLISION_TYPES, SEED
-from crashsift.session import small_frame
+from crashsift.session import cached, small_frame
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_reports
 
@@ -85,7 +85,9 @@ def split_accidents(spark: SparkSession, data_dir: str, *, seed: int = SEED) ->
     A fifth of the rows are for testing, a fifth of the rest for validation, all others to train on.
     """
     rows = clean_reports(spark, data_dir).select("row_id", "collision_type")
-    return random_split(rows, seed=seed).apply(rows)
+    with cached(rows.select("row_id")) as identifiers:
+        split = random_split(identifiers, seed=seed)
+    return split.apply(rows)
 
 
 def stratified_folds(
@@ -93,7 +95,9 @@ def stratified_folds(
 ) -> DataFrame:
     """Deal the clean accidents into shuffled folds that each keep the collision-type mix."""
     rows = clean_reports(spark, data_dir).select("row_id", "collision_type")
-    return deal_folds(rows, folds=folds, seed=seed).apply(rows)
+    with cached(rows) as kept:
+        dealt = deal_folds(kept, folds=folds, seed=seed)
+    return dealt.apply(rows)
 
 
 def scale_by_training_split(
@@ -104,8 +108,9 @@ def scale_by_training_split(
     The fit is delivered as by `cluster_features`.
     """
     rows = clean_reports(spark, data_dir).select("row_id", *COORDINATES)
-    rows = random_split(rows, seed=seed).apply(rows)
-    scaler = fit_scaler(rows.where(F.col("split") == TRAIN), COORDINATES)
+    with cached(rows) as kept:
+        rows = random_split(kept, seed=seed).apply(kept)
+        scaler = fit_scaler(rows.where(F.col("split") == TRAIN), COORDINATES)
     _deliver(spark, scaler, output_dir, "scale_by_training_split")
     return rows.select("row_id", "split", *COORDINATES, *map(scaler.apply, COORDINATES))
 
@@ -115,9 +120,10 @@ def scale_by_fold(
 ) -> DataFrame:
     """Standardize coordinates once per held-out fold, each time by the other folds alone."""
     rows = clean_reports(spark, data_dir).select("row_id", "collision_type", *COORDINATES)
-    dealt = deal_folds(rows, folds=folds, seed=seed)
-    rows = dealt.apply(rows)
-    scalers = fit_scalers_holding_out(rows, COORDINATES, "fold", dealt.sizes)
+    with cached(rows) as kept:
+        dealt = deal_folds(kept, folds=folds, seed=seed)
+        rows = dealt.apply(kept)
+        scalers = fit_scalers_holding_out(rows, COORDINATES, "fold", dealt.sizes)
     scaled = (
         F.array(*(scaler.apply(axis) for scaler in scalers)).alias(f"{axis}_scaled")
         for axis in COORDINATES

@@ -53,9 +53,9 @@ def out_of_range_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def utc_time_mismatches(
     spark: SparkSession, data_dir: str, *, utc_offset_hours: float = UTC_OFFSET_HOURS
 ) -> DataFrame:
-    """Find the reports whose local time, which the study uses, disagrees with their UTC time."""
+    """Find the reports whose UTC time does not confirm the local time that the study uses."""
     conflicting = consistency.clock_conflicts(read_reports(spark, data_dir), utc_offset_hours)
-    return conflicting.select("row_id", "occurred_at", "date_utc", "time_utc", "minutes_ahead")
+    return conflicting.select("row_id", "date_utc", "time_utc", "expected_utc", "seconds_off")
 
 
 def casualty_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

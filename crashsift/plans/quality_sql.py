@@ -92,9 +92,10 @@ FROM clean"""
 
 UTC_TIME_MISMATCHES = f"""WITH {CLEAN},
     in_utc AS (SELECT * REPLACE (date_utc || ' ' || time_utc AS datetime_pst) FROM accident_reports)
-SELECT row_id, r.occurred_at, r.date_utc, r.time_utc,
-    trunc(epoch(r.occurred_at - utc.occurred_at) / 60 - 480)::BIGINT AS minutes_ahead
-FROM reports r JOIN {checked("in_utc")} utc USING (row_id) WHERE minutes_ahead <> 0"""
+SELECT row_id, r.date_utc, r.time_utc, r.occurred_at - INTERVAL 8 HOURS AS expected_utc,
+    epoch(utc.occurred_at - expected_utc)::BIGINT AS seconds_off
+FROM reports r JOIN {checked("in_utc")} utc USING (row_id)
+WHERE expected_utc IS NOT NULL AND seconds_off IS DISTINCT FROM 0"""
 
 CASUALTY_MISMATCHES = f"""
 SELECT row_id, severity, implied_severity, killed_total, injured_total,

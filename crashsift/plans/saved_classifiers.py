@@ -134,9 +134,9 @@ def _continue_training(
     rate: float,
     steps: int,
 ) -> DataFrame:
-    output = OutputFolder(spark, output_dir, f"continue_{family}_training")
-    output.require_apart_from(models_dir or data_dir)
-    saved = read_classifiers(spark, models_dir or data_dir, [family])
+    models_dir = models_dir or data_dir
+    output = OutputFolder(spark, output_dir, f"continue_{family}_training", apart_from=models_dir)
+    saved = read_classifiers(spark, models_dir, [family])
     rows = model_rows(spark, data_dir)
     trained, curve = descend(rows, saved, rate, steps, progress=output.progress)
     output.write_all({**classifier_tables(spark, trained, [family]), f"{family}_steps": curve})

@@ -97,9 +97,9 @@ def refine_saved_clusters(
     The refined models are written as ``cluster_models`` in the output folder, which therefore must
     not be the folder of the saved ones.
     """
-    output = OutputFolder(spark, output_dir, "refine_saved_clusters")
-    output.require_apart_from(models_dir or data_dir)
-    models, rows = read_cluster_models(spark, models_dir or data_dir), model_rows(spark, data_dir)
+    models_dir = models_dir or data_dir
+    output = OutputFolder(spark, output_dir, "refine_saved_clusters", apart_from=models_dir)
+    models, rows = read_cluster_models(spark, models_dir), model_rows(spark, data_dir)
     fits = []
     if models and (row_count := rows.count()):
         with row_blocks(rows, shared_inputs(model.space for model in models), row_count) as blocks:

@@ -82,7 +82,7 @@ class _Intake:
         if csv_folder:
             uploads = read_upload_folder(spark, str(data_dir))
         else:
-            uploads = read_table(spark, data_dir, "accident_files")
+            uploads = read_table(spark, data_dir, "accident_files", spread=True)
         if not self._done:
             return uploads
         ledger = self._output.batches(self._ledger)

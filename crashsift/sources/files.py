@@ -8,7 +8,7 @@ from crashsift.session import checkpoint_folder
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,15 +28,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_address(spark: SparkSession, path: str) -> str:
-    """``path`` in absolute form with its scheme, so that two spellings can be compared."""
+    """``path`` in absolute form with its scheme."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is not a folder."""
+def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are spellings of the same address."""
+    return full_address(spark, first) == full_address(spark, second)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at ``path``; None if there is a folder or nothing."""
     system, location = _locate(spark, path)
-    return system.isFile(location)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:

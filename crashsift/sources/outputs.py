@@ -89,20 +89,20 @@ class OutputFolder:
     """A job's output location, laid out like a data folder so that other jobs can read from it.
 
     Without a location the job gets a new scratch folder, which lasts as long as the application.
+    ``apart_from`` names an input folder whose tables the job would replace if it wrote there.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None, job: str):
+    def __init__(
+        self, spark: SparkSession, location: str | None, job: str, *, apart_from: str | None = None
+    ):
+        if location and apart_from and files.is_same_place(spark, location, apart_from):
+            raise InputError(f"the output folder must not be {apart_from}, which holds the input")
         self.spark = spark
         self.path = str(location).rstrip("/") if location else files.scratch_folder(spark, job)
         self.progress = Progress(spark, f"{self.path}/_progress")
         if not location:
             log.info("%s keeps its tables in %s until the application ends", job, self.path)
 
-    def require_apart_from(self, folder: str) -> None:
-        """Fail if this is ``folder``, whose tables the job would otherwise replace."""
-        if files.full_address(self.spark, self.path) == files.full_address(self.spark, str(folder)):
-            raise InputError(f"the output folder must not be {folder}, which holds the job's input")
-
     def holds(self, frame: DataFrame) -> bool:
         """Whether ``frame`` is read from tables of this folder alone."""
         inside = f"{urlsplit(files.full_address(self.spark, self.path)).path}/"

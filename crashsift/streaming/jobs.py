@@ -23,6 +23,7 @@ from crashsift.sources.models import read_classifiers, read_cluster_models
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import stream_table
 from crashsift.streaming import sinks
+from crashsift.streaming.deliveries import first_deliveries
 from crashsift.streaming.sinks import CATCH_UP, Pace
 
 # A message is late when it is sent more than this many hours after its accident.
@@ -38,8 +39,10 @@ def stream_clean_reports(
     """
     feed = _feed(spark, data_dir, pace)
     clean = validation.clean_rows(feed).select("message_id", "sent_at", REPORT_ID, *CLEAN_COLUMNS)
-    faulty = validation.faulty_rows(feed)
-    streams = {"clean_messages": _once(clean), "faulty_messages": _once(faulty)}
+    streams = {
+        "clean_messages": first_deliveries(clean),
+        "faulty_messages": first_deliveries(validation.faulty_rows(feed)),
+    }
     output = OutputFolder(spark, output_dir, "stream_clean_reports")
     return sinks.append_rows(output, streams, pace)["clean_messages"]
 
@@ -60,7 +63,7 @@ def stream_daily_audit(
         F.when(F.isnull("fault"), F.col("sent_at") > deadline).alias("is_late"),
     )
     kinds = (*validation.FAULTS, "unstated", "clean")
-    by_day = _once(messages).groupBy("sent_date")
+    by_day = first_deliveries(messages).groupBy("sent_date")
     daily = by_day.agg(
         F.count("*").alias("messages"),
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
@@ -138,7 +141,7 @@ def stream_type_suggestions(
         .select("message_id", REPORT_ID, "x", "y", "hour", "severity")
     )
     suggestions = (
-        score(with_model_inputs(_once(unstated)), models)
+        score(with_model_inputs(first_deliveries(unstated)), models)
         .withColumnRenamed("predicted_type", "suggested_type")
         .select("message_id", "model_name", REPORT_ID, "suggested_type", "confidence")
     )
@@ -155,13 +158,10 @@ def stream_model_accuracy(
     """
     scores = stream_table(spark, data_dir, "submitted_scores", pace.files_per_batch)
     month_start = F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start")
-    monthly = (
-        metrics.usable_scores(scores)
-        .select("model_name", "row_id", month_start, "is_right", "loss")
-        .dropDuplicates(["model_name", "row_id"])
-        .groupBy("model_name", "month_start")
-        .agg(*metrics.accuracy_and_loss())
-    )
+    keys = ["model_name", "row_id"]
+    judged = metrics.usable_scores(scores).select(*keys, month_start, "is_right", "loss")
+    by_month = first_deliveries(judged, keys).groupBy("model_name", "month_start")
+    monthly = by_month.agg(*metrics.accuracy_and_loss())
     output = OutputFolder(spark, output_dir, "stream_model_accuracy")
     return sinks.keep_aggregate(output, "monthly_accuracy", monthly, pace)
 
@@ -170,10 +170,6 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "report_feed", pace.files_per_batch)
 
 
-def _once(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(["message_id"])
-
-
 def _counted_reports(versions: DataFrame) -> DataFrame:
     return without_label(versions).withColumn("hour", F.hour("occurred_at"))
 

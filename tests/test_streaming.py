@@ -12,6 +12,7 @@ from crashsift.operators.validation import faulty_rows
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_table
 from crashsift.streaming import jobs, jobs_sql, version_log
+from crashsift.streaming.deliveries import without_nearby_copies
 from crashsift.streaming.sinks import Pace
 from tests.made_up import awkward_tables, saved_models
 from tests.support import assert_same_rows, data_folder, rows_of, write_table
@@ -92,6 +93,13 @@ def test_a_failure_before_publishing_is_made_good_on_restart(spark, tmp_path, mo
         assert_same_rows(counts, final_table(folder, "stream_hourly_counts"))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(0, 30_000, numPartitions=2).selectExpr("least(id, 99) AS message_id")
+    passed_on = [row.message_id for row in without_nearby_copies(flood, ["message_id"]).collect()]
+    assert set(passed_on) == set(range(100))
+    assert passed_on.count(99) < 10
+
+
 def test_faulty_messages_are_set_aside_once(spark, awkward, tmp_path):
     jobs.stream_clean_reports(spark, awkward, tmp_path)
     faulty = faulty_rows(read_table(spark, awkward, "report_feed")).select("message_id", "fault")
