@@ -8,6 +8,7 @@ import typing
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crashsift.catalog import JOBS
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("crashsift").setLevel(logging.INFO)
     try:
         _run(open_session(), options).show(options.show, truncate=40)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -17,6 +17,7 @@ from crashsift.errors import TooManyRowsError
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -34,8 +35,15 @@ SESSION_DEFAULTS = {
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start or join a session.
+
+    Sizing is left to ``spark-submit`` or to ``settings``, except that a local session shuffles
+    into one partition per core unless it is told otherwise.
+    """
+    spark = SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -46,7 +54,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="crashsift-")
     if context.getCheckpointDir() is None:
@@ -104,3 +112,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

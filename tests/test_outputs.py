@@ -4,6 +4,7 @@ import pytest
 
 from crashsift.catalog import JOBS
 from crashsift.cli import main
+from crashsift.errors import InputError
 from crashsift.plans.description import describe_accidents
 from crashsift.plans.features import cluster_features, one_hot_categories, prepare_classifier_table
 from crashsift.session import cached, checkpoint_folder
@@ -77,3 +78,12 @@ def test_the_command_line_reports_bad_input_plainly(folder, capsys):
     assert main(["clean_accidents", folder, "--strict"]) == 1
     assert "check bad_severity failed for 1 rows" in capsys.readouterr().err
     assert main(["clean_accidents", folder, folder]) == 1
+    assert "holds the input" in capsys.readouterr().err
+    assert main(["clean_accidents", f"{folder}/absent"]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("name", ["cluster_study", "train_network_classifier", "classifier_study"])
+def test_a_job_that_writes_models_spares_those_of_its_data_folder(spark, folder, name):
+    with pytest.raises(InputError, match="holds the input"):
+        JOBS[name](spark, folder, folder)
