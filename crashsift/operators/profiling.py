@@ -15,6 +15,9 @@ from crashsift.rules import DEFAULT_RULES, STUDY_COLUMNS, StudyRules
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# One task merges a sketch from every task before it, so larger tables are read by this many.
+MOST_SKETCHING_TASKS = 10_000
+
 
 class Fingerprint(NamedTuple):
     """Tells whether two tables hold the same rows, in whatever order."""
@@ -75,7 +78,7 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
             "distinct_values": F.least(F.hll_sketch_estimate(sketch), F.count(values)),
         }
 
-    return aggregate_each_column(rows, figures)
+    return aggregate_each_column(rows.coalesce(MOST_SKETCHING_TASKS), figures)
 
 
 def audit(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:

@@ -19,6 +19,9 @@ _LEAST_BINS = 1_024
 # A range with no more rows than bins cannot overfill the result, so it is cut as finely as this.
 _FINEST_BINS = 2**40
 
+# More edges travel as a subquery; Spark would print a literal in full each time it revises a plan.
+_MOST_LITERAL_EDGES = 100
+
 
 class _Range(NamedTuple):
     """The rows of a group from ``low`` to ``high``, with the number of rows below them."""
@@ -116,7 +119,11 @@ class RankedValues:
 
 def with_bucket(rows: DataFrame, column: str, edges: Sequence[float], name: str) -> DataFrame:
     """Add ``name``: how many of the ascending ``edges`` lie at or below the row's value."""
-    return with_bucket_among(rows, column, F.lit(np.array(edges, float)), len(edges), name)
+    if len(edges) <= _MOST_LITERAL_EDGES:
+        listed = F.lit(np.array(edges, float))
+    else:
+        listed = small_frame(rows.sparkSession, [(edges,)], "edges array<double>").scalar()
+    return with_bucket_among(rows, column, listed, len(edges), name)
 
 
 def with_bucket_among(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashsift.errors import InputError
 from crashsift.functions.tallies import circular_mean, rows_where, tally
 from crashsift.functions.values import correlation, position_of_largest
-from crashsift.operators.profiling import aggregate_each_column
+from crashsift.operators.profiling import MOST_SKETCHING_TASKS, aggregate_each_column
 from crashsift.operators.ranking import RankedValues
 from crashsift.operators.selection import select_required
 from crashsift.rules import HOURS
@@ -94,6 +94,7 @@ def approximate_quartiles(
     return (
         select_required(rows, [by, *columns])
         .dropna(subset=[by])
+        .coalesce(MOST_SKETCHING_TASKS)
         .rollup(by)
         .agg(F.array(*sketches).alias("sketches"))
         .select(F.coalesce(F.col(by).cast("string"), F.lit("all")).alias(by), F.inline("sketches"))

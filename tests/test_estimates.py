@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crashsift.operators import curves
-from crashsift.plans.evaluation import approx_average_precision
+from crashsift.plans.evaluation import approx_average_precision, model_comparison
 from crashsift.plans.inputs import clean_reports
 from crashsift.plans.places import approx_coordinate_quantiles
 from crashsift.plans.quality import approx_distinct_audit
@@ -97,5 +97,13 @@ def test_average_precision_is_exact_where_an_estimate_will_not_do(
     assert dict(found.collect()) == pytest.approx(exact, abs=2e-9)
 
 
+@pytest.mark.parametrize("bands", [2, 16_384])
+def test_the_number_of_bands_never_affects_the_exact_value(spark, hard_scores, monkeypatch, bands):
+    folder, exact = hard_scores
+    monkeypatch.setattr(curves, "LEAST_BANDS", bands)
+    found = model_comparison(spark, folder).select("model_name", "macro_average_precision")
+    assert dict(found.collect()) == pytest.approx(exact, abs=1e-12)
+
+
 def test_no_scores_give_no_estimates(spark, tmp_path):
     assert approx_average_precision(spark, data_folder(tmp_path)).collect() == []

@@ -45,7 +45,9 @@ def test_ranks_are_exact_for_integers_beyond_double_precision(spark):
     assert [found[0, rank] for rank in range(52)] == values
 
 
-@pytest.mark.parametrize("edges", [[], [2.0], [1.0, 2.0, 2.0, 2.0, 5.0, 6.0, 7.0, 8.0]])
+@pytest.mark.parametrize(
+    "edges", [[], [2.0], [1.0, 2.0, 2.0, 2.0, 5.0, 6.0, 7.0, 8.0], [i / 64 for i in range(500)]]
+)
 def test_buckets_count_the_edges_at_or_below_a_value(spark, edges):
     bucketed = rows_of(with_bucket(spark.range(10), "id", edges, "bucket"))
     assert bucketed == [{"id": value, "bucket": bisect_right(edges, value)} for value in range(10)]
