@@ -131,12 +131,12 @@ def with_bucket_among(
 ) -> DataFrame:
     """Like `with_bucket`, where each row may have its own array of edges.
 
-    This is a binary search. One small projection per halving keeps it in generated code.
+    This is a binary search. One small projection per halving keeps it in generated code. Each
+    names the one before only twice, because Catalyst writes the steps out in full for a join key.
     """
     value, passed = F.col(column), F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(most_edges.bit_length())):
-        further = passed + 2**bit
-        is_reached = F.try_element_at(edges, further) <= value
-        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(passed))
+        is_reached = F.try_element_at(edges, passed + 2**bit) <= value
+        rows = rows.withColumn(name, passed + F.when(is_reached, 2**bit).otherwise(0))
     return rows
