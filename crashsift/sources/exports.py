@@ -110,10 +110,10 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Exports of any size that share one header, as an archive with a ``row_id``.
+    """Exports that share one header, as an archive with a ``row_id``.
 
-    Columns that the header lacks are left out. The rows are stored once in the shared scratch
-    folder, which fixes their numbers and gives later passes a columnar table to read.
+    Columns that the header lacks are left out. Quoted line breaks keep Spark from splitting a file,
+    so the rows are stored once in the shared scratch folder. That also fixes their numbers.
     """
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     present = [column for column in EXPORT_COLUMNS if header_name(column) in raw.columns]

@@ -97,6 +97,7 @@ def test_addresses_get_one_spelling(spark):
         "ELM N.B. Bgy Ashgrove": "Elm (NB) Brgy. Ashgrove",
         "Elm Ave. Q.C.": "Elm Avenue Quezon City.",
         "  élm\t\r\nÑU-o'x  ": "Élm Ñu-o'x",
+        "İZMİR ΟΔΟΣ straße 3RD": "İzmi̇r Οδος Straße 3rd",
         "Avenida Ave, snb ave\xa0sb (sb)": "Avenida Ave, Snb Ave\xa0sb (SB)",
     }
     rows = small_frame(spark, [(text,) for text in expected], "raw string")

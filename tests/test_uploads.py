@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -99,6 +100,23 @@ def test_defective_uploads_load_as_a_csv_library_reads_them(spark, tmp_path):
     assert overlong == [(9, 1, f"{GOOD},")]
 
 
+def test_random_texts_survive_a_round_trip_through_csv(spark, tmp_path):
+    rng, pieces = random.Random(0), ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "a", "é", "🚗"]
+    columns, files, expected = ["description", "road", "address"], [], []
+    for _ in range(300):
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        text = io.StringIO()
+        writer = csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
+        writer.writerow(map(header_name, [*columns, *STUDY_COLUMNS]))
+        for _ in range(rng.randrange(6)):
+            fields = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in columns]
+            writer.writerow(fields)
+            expected.append(tuple(field or None for field in fields))
+        files.append(rng.choice(["", "\ufeff"]) + text.getvalue())
+    loaded = load_accident_files(spark, data_folder(tmp_path, accident_files=uploads(files)))
+    assert loaded.orderBy("file_id", "record_no").select(columns).collect() == expected
+
+
 def test_a_lone_carriage_return_ends_no_record(spark, tmp_path):
     folder = data_folder(tmp_path, accident_files=uploads([f"DESC,{HEADER}\na\rb,{GOOD}"]))
     assert [row.description for row in load_accident_files(spark, folder).collect()] == ["a\rb"]
