@@ -34,7 +34,8 @@ def forward(layers: Layers, features: np.ndarray) -> tuple[list[np.ndarray], np.
     signals = [features]
     for layer in layers[:-1]:
         shape = (features.shape[-2], layer.shape[-1] + 1)
-        hidden = np.ones(layer.shape[:-2] + shape, layer.dtype)
+        hidden = np.empty(layer.shape[:-2] + shape, layer.dtype)
+        hidden[..., -1] = 1
         np.matmul(signals[-1], layer, out=hidden[..., :-1])
         signals.append(np.maximum(hidden, np.zeros(shape, layer.dtype), out=hidden))
     # With one row per class, the sums over a handful of classes run along contiguous records.

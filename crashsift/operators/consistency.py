@@ -39,16 +39,17 @@ def casualty_conflicts(reports: DataFrame) -> DataFrame:
 def clock_conflicts(reports: DataFrame, utc_offset_hours: float = UTC_OFFSET_HOURS) -> DataFrame:
     """The reports with a standard local time that their UTC date and time do not confirm.
 
-    Adds ``expected_utc``, which follows from the local time, and ``seconds_off``, by which the
-    written UTC time is later than that; null if it is missing or unreadable.
+    Adds ``expected_utc``, the text that follows from the local time, and ``seconds_off``, by which
+    the written UTC time is later than that; null if it is missing or unreadable.
     """
     require_columns(reports, ["datetime_pst", "date_utc", "time_utc"])
     offset = F.make_dt_interval(mins=F.lit(round(60 * utc_offset_hours)))
+    expected = checked_time("datetime_pst") - offset
     written = standard_time(F.concat("date_utc", F.lit(" "), "time_utc"))
     return (
         reports.where(is_standard_time("datetime_pst"))
-        .withColumn("expected_utc", checked_time("datetime_pst") - offset)
-        .withColumn("seconds_off", (written - F.col("expected_utc")).cast("long"))
+        .withColumn("expected_utc", expected.cast("string"))
+        .withColumn("seconds_off", (written - expected).cast("long"))
         .where(~F.col("seconds_off").eqNullSafe(0))
     )
 

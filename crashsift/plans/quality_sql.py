@@ -92,8 +92,9 @@ FROM clean"""
 
 UTC_TIME_MISMATCHES = f"""WITH {CLEAN},
     in_utc AS (SELECT * REPLACE (date_utc || ' ' || time_utc AS datetime_pst) FROM accident_reports)
-SELECT row_id, r.date_utc, r.time_utc, r.occurred_at - INTERVAL 8 HOURS AS expected_utc,
-    epoch(utc.occurred_at - expected_utc)::BIGINT AS seconds_off
+SELECT row_id, r.date_utc, r.time_utc,
+    strftime(r.occurred_at - INTERVAL 8 HOURS, '%Y-%m-%d %H:%M:%S') AS expected_utc,
+    epoch(utc.occurred_at - r.occurred_at)::BIGINT + 8 * 3600 AS seconds_off
 FROM reports r JOIN {checked("in_utc")} utc USING (row_id)
 WHERE expected_utc IS NOT NULL AND seconds_off IS DISTINCT FROM 0"""
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from crashsift.operators.versions import current_versions, version_changes
-from crashsift.session import cached
 from crashsift.sources.outputs import BatchTable
 
 # After this many micro-batches their changes are folded into a snapshot.
@@ -31,8 +30,7 @@ class VersionLog:
             history = self._history(number - SNAPSHOT_BATCHES, number, versions.schema)
             self.snapshots.write(number, current_versions(history))
         history = self._history(number - number % SNAPSHOT_BATCHES, number, versions.schema)
-        with cached(current_versions(versions)) as arrivals:
-            return self.changes.write(number, version_changes(history, arrivals))
+        return self.changes.write(number, version_changes(history, current_versions(versions)))
 
     def _history(self, snapshot: int, before: int, schema: StructType) -> DataFrame:
         known = self.snapshots.read([snapshot] if snapshot else [], schema)
