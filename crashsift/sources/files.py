@@ -1,6 +1,8 @@
 """Small file operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new `scratch_folder` that goes as soon as the ``with`` block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
