@@ -14,18 +14,12 @@ from crashsift.learning.blocks import RowBlocks, row_blocks
 from crashsift.learning.clusters import ClusterModel
 from crashsift.learning.features import Encoder, FeatureSpace, shared_inputs, slices
 from crashsift.learning.seeding import spread_seeds
-from crashsift.operators.splitting import random_share
 from crashsift.rules import SEED
 
 STARTS = 20
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
-# On a large table the starts first settle on this share of the rows, kept within these sizes.
-PILOT_SHARE = 1 / 16
-LEAST_PILOT_ROWS = 20_000
-MOST_PILOT_ROWS = 2_000_000
-
 # Squared distances this close are a tie, which goes to the centre with the lower number.
 _TIE = 1e-12
 
@@ -78,23 +72,15 @@ def fit_kmeans(
 ) -> list[Clustering]:
     """For each space and k, the best of ``starts`` fits, with the largest cluster first.
 
-    A k above the number of distinct feature vectors is left out. Every start is seeded from all
-    rows and ends settled on all rows. In between, a pilot on a share of a large table moves the
-    centres most of the way, which saves most of the full passes.
+    A k above the number of distinct feature vectors is left out. Seeding and every round of every
+    start read all rows.
     """
     if min(cluster_counts, default=0) < 1:
         raise InputError("a model needs at least one cluster")
     if not row_count:
         return []
-    inputs = shared_inputs(spaces)
-    pilot_rows = min(int(row_count * PILOT_SHARE), MOST_PILOT_ROWS)
-    with row_blocks(rows, inputs, row_count) as blocks:
-        models = _starting_models(blocks, spaces, cluster_counts, starts, seed)
-        if pilot_rows >= LEAST_PILOT_ROWS:
-            share = random_share(rows, pilot_rows / row_count, seed=seed)
-            with row_blocks(share, inputs, pilot_rows) as pilot:
-                models = [fit.model for fit in settle(pilot, models)]
-        fits = settle(blocks, models)
+    with row_blocks(rows, shared_inputs(spaces), row_count) as blocks:
+        fits = settle(blocks, _starting_models(blocks, spaces, cluster_counts, starts, seed))
     rivals = defaultdict(list)
     for fit in fits:
         rivals[fit.model.space, fit.model.k].append(fit)

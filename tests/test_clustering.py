@@ -5,6 +5,8 @@ import pytest
 
 from crashsift.errors import InputError
 from crashsift.learning import blocks, kmeans
+from crashsift.learning.features import FeatureSpace
+from crashsift.operators.scaling import Scaler
 from crashsift.plans.clustering import cluster_count_sweep, cluster_study, fit_accident_clusters
 from crashsift.plans.inputs import clean_reports
 from crashsift.plans.saved_clusters import (
@@ -113,8 +115,24 @@ def test_the_sweep_follows_from_its_centres_and_rivals_an_independent_fit(spark,
         assert [fit for fit in fits if fit["selected"]] == [best]
 
 
-def test_a_fit_that_began_with_a_pilot_still_covers_all_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(kmeans, "LEAST_PILOT_ROWS", 100)
+def test_every_round_of_every_start_reads_all_rows(spark, monkeypatch):
+    gather, rounds = kmeans._gather_members, []
+
+    def counting(packed, models):
+        members = gather(packed, models)
+        rounds.append([each.sizes.sum() for each in members.values()])
+        return members
+
+    monkeypatch.setattr(kmeans, "_gather_members", counting)
+    rows = spark.range(400_000).selectExpr("id AS row_id", "id % 2 * 9 + sin(id) AS a")
+    (fit,) = kmeans.fit_kmeans(rows, 400_000, [FeatureSpace(("a",), Scaler({}, {}))], [2])
+    assert fit.sizes.tolist() == [200_000, 200_000]
+    assert {size for sizes in rounds for size in sizes} == {400_000}
+    assert len(rounds[0]) == kmeans.STARTS
+    assert len(rounds) <= kmeans.MAX_ITERATIONS + 1
+
+
+def test_a_single_far_row_gets_its_own_cluster(spark, tmp_path):
     reports = numbered([*patterned_reports(3_000), accident(datetime_pst="1/1/9999 1:00")])
     folder = data_folder(tmp_path, accident_reports=reports)
     fits = rows_of(cluster_count_sweep(spark, folder, max_k=3).where("feature_set = 'with_year'"))
