@@ -125,7 +125,7 @@ def _match(
         (first + F.col("length") - 1).alias("last"),
         F.when(skipped >= 0, window).alias("words"),
     )
-    hits = extended.join(windows.select("words", "item_id").distinct(), "words")
+    hits = extended.join(windows.drop("fingerprint", "offset").distinct(), ["length", "words"])
     return marked.select("key", "n_words"), hits
 
 
