@@ -76,10 +76,7 @@ class LicenseScanner:
             raise ValueError("a licence name or template has no words")
         sequences = np.split(words.codes, words.bounds[1:-1])
         self.automaton = SuffixAutomaton([sequence.tolist() for sequence in sequences])
-        self.names_ending = [
-            [number for number, end in ends if self._is_whole_name(number, end)]
-            for ends in self.automaton.ends
-        ]
+        self.names_ending = list(map(self._names_ending, range(len(self.automaton.ends))))
 
     def scan(self, words: Words) -> tuple[list[list[tuple[str, int]]], list[list[Span]]]:
         """For each text, the label and first word of every name, and the spans of templates."""
@@ -96,8 +93,16 @@ class LicenseScanner:
                     self._record(matches[row], state, length, offset + place)
         return mentions, [self._spans(found) if found else [] for found in matches]
 
-    def _is_whole_name(self, number: int, end: int) -> bool:
-        return number < self.name_count and end + 1 == self.sizes[number]
+    def _names_ending(self, state: int) -> list[int]:
+        """The names with which the state's longest run ends."""
+        names = []
+        while state > 0:
+            for number, end in self.automaton.ends[state]:
+                is_whole = end + 1 == self.sizes[number] == self.automaton.longest[state]
+                if is_whole and number < self.name_count:
+                    names.append(number)
+            state = self.automaton.link[state]
+        return names
 
     def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Row, first word and tokens of each run of template words that could hold a match.
