@@ -5,6 +5,7 @@ Each defect, such as junk or abuse, has a logistic model. Its inputs are the mea
 with the defect.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -17,15 +18,21 @@ from crashsift.llm.arrays import bounds_of, count_pairs, list_array, owners, sli
 from crashsift.llm.tables import doc_id, staged, text_bytes
 from crashsift.llm.text_features import FEATURES, measure
 from crashsift.llm.words import Words, split_words
+from crashsift.session import cached
 
 MAX_LABELLED = 20_000
 # The most frequent words among which the markers of one defect are chosen.
-MARKER_CANDIDATES = 1_000
+MARKER_CANDIDATES = 2_000
 
 _MARKER_PRECISION = 0.9
 _MARKER_SUPPORT = 3
-_RIDGE = 0.3
+# About this share of the markers may owe their place to luck.
+_FALSE_DISCOVERIES = 0.02
+# Precisions of the Gaussian prior on the features' weights, among which the sample chooses.
+_RIDGES = (0.1, 1.0, 10.0, 100.0, 10_000.0)
 _NEWTON_STEPS = 50
+# A feature that hardly varies in the sample must not be magnified until its noise decides.
+_LEAST_SCALE = 0.02
 
 
 @dataclass(frozen=True)
@@ -89,8 +96,12 @@ def fit_classifier(
     targets = np.array([row.flags for row in rows], float).reshape(len(rows), len(defects))
     models = {}
     for number, name in enumerate(defects):
-        markers, marked_ids = _markers(sample, F.col("flags")[number])
         known = ~np.isnan(targets[:, number])
+        holders, tried = _marker_candidates(sample, F.col("flags")[number])
+        defective = set(ids[targets[:, number] == 1].tolist())
+        chosen = _choose_markers(holders, tried, defective, known.sum())
+        markers = np.array(chosen, np.int64).view(np.uint64)
+        marked_ids = list(set().union(*(holders[word] for word in chosen)))
         inputs = np.column_stack([features, np.isin(ids, marked_ids)])[known]
         models[name] = DefectModel(markers, *_logistic_fit(inputs, targets[known, number]))
     sound = np.sum(np.nansum(targets, axis=1) == 0)
@@ -118,61 +129,91 @@ def _described(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(describe, schema)
 
 
-def _markers(sample: DataFrame, defective: Column) -> tuple[np.ndarray, list[int]]:
-    """Marker words, and the documents of the sample that hold one.
+def _marker_candidates(
+    sample: DataFrame, defective: Column
+) -> tuple[dict[int, set[int]], dict[int, int]]:
+    """Words that mostly come with the defect, with their documents; and all words' count by support.
 
-    Words are picked greedily by the defective documents that no earlier marker explains. That keeps
-    out words which merely stood beside a real marker.
+    Of words that stand in exactly the same documents, one is enough.
     """
-    candidates = (
-        sample.select("doc_id", defective.alias("defective"), F.explode("words").alias("word"))
-        .where(F.col("defective").isNotNull())
-        .withColumn("hit", F.col("defective").cast("int"))
+    uses = sample.where(defective.isNotNull()).select(
+        "doc_id", defective.cast("int").alias("hit"), F.explode("words").alias("word")
     )
-    precise = (
-        candidates.groupBy("word")
-        .agg(F.sum("hit").alias("support"), F.avg("hit").alias("precision"))
-        .where((F.col("support") >= _MARKER_SUPPORT) & (F.col("precision") >= _MARKER_PRECISION))
-        .orderBy(F.desc("support"), "word")
-        .limit(MARKER_CANDIDATES)
+    tried = (
+        uses.groupBy("word")
+        .agg(F.count("*").alias("support"), F.avg("hit").alias("precision"))
+        .where(F.col("support") >= _MARKER_SUPPORT)
     )
-    uses = candidates.join(F.broadcast(precise), "word")
-    holders = uses.groupBy("word").agg(F.collect_list("doc_id")).collect()
-    unexplained = {word: set(ids) for word, ids in sorted(holders)}
-    markers, marked = [], set()
-    while unexplained:
-        word = max(unexplained, key=lambda word: len(unexplained[word]))
-        markers.append(word)
-        marked |= unexplained[word]
-        rests = ((other, ids - marked) for other, ids in unexplained.items())
-        unexplained = {other: rest for other, rest in rests if len(rest) >= _MARKER_SUPPORT}
-    return np.array(markers, np.int64).view(np.uint64), sorted(marked)
+    with cached(tried):
+        precise = tried.where(F.col("precision") >= _MARKER_PRECISION)
+        commonest = (
+            uses.join(precise, "word", "left_semi")
+            .groupBy("word")
+            .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+            .groupBy("ids")
+            .agg(F.min("word").alias("word"))
+            .orderBy(F.size("ids").desc(), "word")
+            .limit(MARKER_CANDIDATES)
+        )
+        holders = {word: set(ids) for ids, word in commonest.collect()}
+        return holders, dict(tried.groupBy("support").count().collect())
+
+
+def _choose_markers(
+    holders: Mapping[int, set[int]], tried: Mapping[int, int], defective: set[int], labelled: int
+) -> list[int]:
+    """The words that tell of the defect beyond luck, and still do where a stronger one is absent.
+
+    The second condition keeps out words that merely stand beside a marker, as in copies of a text.
+    """
+
+    def log_lucky_words(word: int) -> float:
+        support, hits = len(holders[word]), len(holders[word] & defective)
+        ways = tried[support] * math.comb(support, hits)
+        return math.log(ways) + hits * math.log(len(defective) / labelled)
+
+    def is_telling(ids: set[int]) -> bool:
+        return len(ids & defective) >= max(_MARKER_PRECISION * len(ids), 2)
+
+    markers = []
+    for word in sorted(holders, key=log_lucky_words):
+        if log_lucky_words(word) > math.log(_FALSE_DISCOVERIES * (len(markers) + 1)):
+            break
+        if all(is_telling(holders[word] - holders[marker]) for marker in markers):
+            markers.append(word)
+    return markers
 
 
 def _logistic_fit(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of ridge logistic regression on standardised inputs, by Newton's method."""
+    """Weights and bias of logistic regression, under the ridge with the highest evidence."""
     if not targets.any() or targets.all():
         odds = (targets.sum() + 0.01) / (len(targets) - targets.sum() + 0.99)
         return np.zeros(inputs.shape[1]), float(np.log(odds))
-    means, scales = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1e-3)
+    means, scales = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), _LEAST_SCALE)
     design = np.column_stack([(inputs - means) / scales, np.ones(len(inputs))])
-    weights = np.zeros(design.shape[1])
+    ridges = (np.array([ridge] * len(FEATURES) + [_RIDGES[0]] * 2) for ridge in _RIDGES)
+    _, weights = max((_newton(design, targets, each) for each in ridges), key=lambda fit: fit[0])
+    return weights[:-1] / scales, float(weights[-1] - weights[:-1] @ (means / scales))
+
+
+def _newton(design: np.ndarray, targets: np.ndarray, ridge: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log evidence, in Laplace's approximation, and the most probable weights."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = (1 - 2 * targets) * (design @ weights)
-        return np.logaddexp(0, margins).sum() + _RIDGE / 2 * weights @ weights
+        return np.logaddexp(0, (1 - 2 * targets) * (design @ weights)).sum() + ridge @ weights**2 / 2
 
+    weights = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(design @ weights)
-        slope = design.T @ (chances - targets) + _RIDGE * weights
-        curvature = (design.T * chances * (1 - chances)) @ design + _RIDGE * np.eye(len(weights))
+        slope = design.T @ (chances - targets) + ridge * weights
+        curvature = (design.T * chances * (1 - chances)) @ design + np.diag(ridge)
         step = np.linalg.solve(curvature, slope)
         if step @ slope < 1e-9:
             break
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    return weights[:-1] / scales, float(weights[-1] - weights[:-1] @ (means / scales))
+    return (np.log(ridge).sum() - np.linalg.slogdet(curvature)[1]) / 2 - loss(weights), weights
 
 
 def _holds_any(words: Words, wanted: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ FEATURES = (
     "log_words",
     "words_per_byte",
     "top_word_share",
+    "doubled_word_share",
     "repeated_word_share",
     "repeated_pair_share",
     "repeated_line_share",
@@ -48,6 +49,7 @@ def measure(texts: pa.Array, words: Words) -> np.ndarray:
     top = np.zeros(count, np.int64)
     np.maximum.at(top, word_rows, uses - 1)
     within = rows[1:] == rows[:-1]
+    doubled = within & (words.codes[1:] == words.codes[:-1])
     pairs = (gram_hashes(words.hashes(), 2) >> np.uint64(32)).view(np.int64)
     pair_rows, _, pair_uses = count_pairs(rows[1:][within], pairs[within])
     lines = split_words(texts, b"\n")
@@ -59,6 +61,7 @@ def measure(texts: pa.Array, words: Words) -> np.ndarray:
             np.log1p(words.counts),
             words.counts / size,
             top / length,
+            np.bincount(rows[1:][doubled], minlength=count) / length,
             np.bincount(word_rows, uses - 1, count) / length,
             np.bincount(pair_rows, pair_uses - 1, count) / length,
             np.bincount(line_rows, (line_uses - 1) * line_bytes, count) / size,
