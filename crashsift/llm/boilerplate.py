@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.llm.tables import other_columns, row_key, staged
+from crashsift.llm.skew import drawn_salts, once_per_salt, salted
+from crashsift.llm.tables import other_columns, row_key, staged, unpack_others
 
 MIN_SITES = 5
 # A sketch has 2 ** SKETCH_BITS registers, and is a short list while it has seen few sites.
@@ -46,12 +47,12 @@ def remove_boilerplate(
     places = staged(line_places(docs, site))
     spread = staged(widespread_lines(places, min_sites, sketch_bits))
     removals = (
-        places.join(spread, "line_hash", "left_semi")
+        places.join(once_per_salt(spread), ["line_hash", "salt"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("line_number").alias("removed"))
     )
     rows = docs.select(
-        other_columns(docs, "text", "n_lines", "n_removed").alias("others"),
+        other_columns(docs, "text", "n_lines", "n_removed"),
         row_key().alias("key"),
         "text",
     )
@@ -64,46 +65,48 @@ def remove_boilerplate(
     if spare_mirrors:
         removed = F.when(F.size(removed) < F.col("n_lines"), removed).otherwise(F.array())
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
-    return counted.select(
-        "others.*",
+    cleaned = counted.select(
+        "others",
         F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),
         F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
     )
+    return unpack_others(cleaned)
 
 
 def line_places(docs: DataFrame, site: str | Column = "source") -> DataFrame:
-    """One row per line that is not blank: ``key``, ``site``, ``line_number`` and ``line_hash``."""
+    """Each line that is not blank, `salted`: ``key``, ``site``, ``line_number``, ``line_hash``."""
     site = F.col(site) if isinstance(site, str) else site
     lines = docs.select(
         row_key().alias("key"), site.cast("string").alias("site"), _lines().alias("lines")
     ).select("key", "site", F.posexplode_outer("lines").alias("line_number", "line"))
     line = _trimmed(F.col("line"))
-    return lines.where(line != "").withColumn("line_hash", F.xxhash64(line)).drop("line")
+    hashed = lines.where(line != "").withColumn("line_hash", F.xxhash64(line))
+    return salted(hashed.drop("line"), "key")
 
 
 def widespread_lines(
     places: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """The `line_places` on at least ``min_sites`` sites: ``line_hash``, ``sites`` and ``exact``."""
+    """The ``line_hash`` of the `line_places` that stand on at least ``min_sites`` sites.
+
+    ``sites`` is their number, which may be ``exact``; ``salts`` serves to join them back.
+    """
     if min_sites < 2:
         raise ValueError("a line on fewer than two sites has not spread")
     margin = min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
-    sites = places.where(F.col("site").isNotNull()).select("line_hash", "site")
     # Sketches skip empty strings, so sites enter them as hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("site"), sketch_bits)
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull("site"), F.xxhash64("site")), sketch_bits)
     estimates = staged(
-        sites.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(sketch).alias("sites"))
+        places.groupBy("line_hash")
+        .agg(F.hll_sketch_estimate(sketch).alias("sites"), drawn_salts())
         .where(F.col("sites") >= math.floor(min_sites - margin))
     )
     certain = F.col("sites") > math.ceil(min_sites + margin)
     recounted = (
-        sites.join(estimates.where(~certain), "line_hash", "left_semi")
-        .groupBy(F.struct("line_hash", "site").alias("pair"))
-        .count()
-        .groupBy("pair.line_hash")
-        .agg(F.count("*").alias("sites"))
+        places.join(once_per_salt(estimates.where(~certain)), ["line_hash", "salt"], "left_semi")
+        .groupBy("line_hash")
+        .agg(F.count_distinct("site").alias("sites"), drawn_salts())
         .where(F.col("sites") >= min_sites)
     )
     return recounted.withColumn("exact", F.lit(True)).unionByName(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashsift.llm.feistel import once, permute
 from crashsift.llm.personal_formats import EMAIL, NUMBER_START, NUMBERS, Format, matches, substitute
-from crashsift.llm.tables import other_columns
+from crashsift.llm.tables import other_columns, unpack_others
 
 KINDS = frozenset(form.kind for form in (EMAIL, *NUMBERS))
 
@@ -45,18 +45,19 @@ def pseudonymize(
     # Every format has a digit or an at sign, and looking for those is far cheaper than the pattern.
     candidates = F.when(text.rlike("[0-9@]"), matches(text, pattern)).otherwise(F.array())
     rows = docs.select(
-        other_columns(docs, "text", "n_replaced", "pseudonyms").alias("others"),
+        other_columns(docs, "text", "n_replaced", "pseudonyms"),
         "text",
         F.transform(candidates, lambda old: _replace(old, formats, secret, inverse)).alias("found"),
     )
     replaced = F.filter(found, lambda one: one["kind"].isNotNull())
     rewritten = substitute(text, pattern, found["value"])
-    return rows.select(
-        "others.*",
+    hidden = rows.select(
+        "others",
         F.when(F.size(found) > 0, rewritten).otherwise(text).alias("text"),
         F.size(replaced).cast("long").alias("n_replaced"),
         replaced.alias("pseudonyms"),
     )
+    return unpack_others(hidden)
 
 
 def _any_of(formats: Sequence[Format]) -> str:

@@ -7,7 +7,7 @@ differ, even a large one moves little. The path's posterior rate is then a docum
 Bayes' rule combines it with the evidence of the document's own text.
 
 Texts are read once and never shuffled. All levels come from one partial aggregation, so a host with
-a third of the corpus costs one row per path and task.
+a third of the corpus costs one row per path and task, and they are joined back on a salted key.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.llm.arrays import slices
+from crashsift.llm.skew import drawn_salts, once_per_salt, salted
 from crashsift.llm.tables import row_key, staged, text_bytes, without_rows
 from crashsift.llm.text_classifier import TextClassifier
 
@@ -73,13 +74,10 @@ def drop_low_quality(
 def _posteriors(
     docs: DataFrame, classifier: TextClassifier, host: Column, path: Column
 ) -> DataFrame:
-    evidence = staged(_evidence(docs, classifier, host, path))
+    evidence = salted(staged(_evidence(docs, classifier, host, path)), "key")
     own = F.col("text_score")
-    paths = staged(
-        evidence.groupBy("host", "path").agg(
-            F.count("*").alias("n"), F.sum(own).alias("sound"), F.sum(own * own).alias("squares")
-        )
-    )
+    moments = F.count("*").alias("n"), F.sum(own).alias("sound"), F.sum(own**2).alias("squares")
+    paths = staged(evidence.groupBy("host", "path").agg(*moments, drawn_salts()))
     sums = [F.sum(name).alias(name) for name in ("n", "sound", "squares")]
     n, sound, squares = (value or 0 for value in paths.agg(*sums).first())
     # The labelled sample is the prior of the global rate, which matters only for a tiny corpus.
@@ -103,9 +101,10 @@ def _posteriors(
     sample_odds = math.log(classifier.sound_share / (1 - classifier.sound_share))
     odds = _logit(own, _TEXT_DOUBT) - sample_odds + _logit(path_rate, _ORIGIN_DOUBT)
     origin = F.struct("host", "path").alias("origin")
+    figures = once_per_salt(levels).select(origin, "salt", "n", "sound", "host_n", "host_sound")
     return (
-        evidence.select(origin, "key", "defects", own)
-        .join(levels.select(origin, "n", "sound", "host_n", "host_sound"), "origin", "left")
+        evidence.select(origin, "salt", "key", "defects", own)
+        .join(figures, ["origin", "salt"], "left")
         .select(
             "key",
             "defects",

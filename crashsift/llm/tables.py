@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashsift.operators.selection import column_named
 from crashsift.sources.files import scratch_folder
 
 
@@ -26,7 +27,12 @@ def row_key() -> Column:
 def other_columns(docs: DataFrame, *replaced: str) -> Column:
     """All columns but the ``replaced`` ones as one struct, out of the way of working columns."""
     names = (name for name in docs.columns if name.lower() not in replaced)
-    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in names))
+    return F.struct(*map(column_named, names)).alias("others")
+
+
+def unpack_others(rows: DataFrame) -> DataFrame:
+    """Spread out the `other_columns` held in ``others``, ahead of the remaining columns."""
+    return rows.select("others.*", *rows.drop("others").columns)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
