@@ -1,6 +1,5 @@
 """Rows packed into matrices, for algorithms that pass over them hundreds of times."""
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -34,8 +33,6 @@ MOST_TASKS = 20_000
 # The most partial results that one task, or the caller, combines.
 FAN_IN = 128
 
-_MOST_SWEPT_OBJECTS = 20_000
-
 _NUMBERED_BYTES = StructType().add("number", LongType()).add("payload", BinaryType())
 
 
@@ -65,7 +62,6 @@ class RowBlocks:
         width = len(self.inputs)
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _exempt_libraries_from_collection()
             total = None
             for number, matrix in _unpack(batches, width):
                 result = measure(number, matrix)
@@ -113,7 +109,7 @@ def row_blocks(
         rows.select(number.alias("number"), key.alias("key"), *input_columns(rows, inputs))
         .repartitionById(min(count, MOST_TASKS), "number")
         .groupBy("number")
-        .applyInArrow(_pack, _NUMBERED_BYTES)
+        .applyInArrow(lambda block: _pack(block, inputs), _NUMBERED_BYTES)
     )
     with cached(checkpointed(packed)) as frame:
         yield RowBlocks(frame, list(inputs), count)
@@ -123,8 +119,8 @@ def _numbered(number: int, payload: bytes) -> pa.RecordBatch:
     return pa.record_batch({"number": [number], "payload": [payload]})
 
 
-def _pack(block: pa.Table) -> pa.Table:
-    matrix = as_matrix(block.sort_by("key").drop_columns(["number", "key"]).columns)
+def _pack(block: pa.Table, inputs: Sequence[Input]) -> pa.Table:
+    matrix = as_matrix(block.sort_by("key").drop_columns(["number", "key"]).columns, inputs)
     return pa.table(_numbered(block["number"][0].as_py(), matrix.tobytes("F")))
 
 
@@ -132,9 +128,3 @@ def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int
     for batch in batches:
         for number, payload in zip(batch["number"], batch["payload"], strict=True):
             yield number.as_py(), np.frombuffer(payload.as_buffer()).reshape(-1, width, order="F")
-
-
-def _exempt_libraries_from_collection() -> None:
-    """Spare the worker's sweep after every task, which would take longer than a short pass."""
-    if len(gc.get_objects()) > _MOST_SWEPT_OBJECTS:
-        gc.freeze()

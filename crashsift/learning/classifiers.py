@@ -14,9 +14,9 @@ from crashsift.errors import ModelShapeError
 from crashsift.functions.values import position_of_largest
 from crashsift.learning.blocks import add
 from crashsift.learning.features import (
-    Encoder,
     FeatureSpace,
     Input,
+    SparseEncoder,
     as_matrix,
     input_columns,
     shared_inputs,
@@ -37,31 +37,31 @@ _PARTIAL_SUMS = "family string, model_name string, loss double, hits bigint, rec
 class Learner(NamedTuple):
     """A classifier as tasks see it when their matrices also hold each record's class."""
 
-    encode: Encoder
+    encode: SparseEncoder
     label_place: int
     layers: Layers
 
     def loss_and_hits(self, matrix: np.ndarray) -> np.ndarray:
         """The summed loss and the number of right decisions."""
         return sum(
-            losses_and_hits(probabilities, labels).sum(axis=1)
-            for _, probabilities, labels in self._forward(matrix)
+            losses_and_hits(forward(self.layers, features, flags)[1], labels).sum(axis=1)
+            for features, flags, labels in self._encoded(matrix)
         )
 
     def gradient_sums(self, matrix: np.ndarray) -> list:
         """The layers' summed gradients, and the summed loss, hits and records."""
 
-        def sums(signals: Layers, probabilities: np.ndarray, labels: np.ndarray) -> list:
+        def sums(features: np.ndarray, flags: np.ndarray, labels: np.ndarray) -> list:
+            signals, probabilities = forward(self.layers, features, flags)
             totals = np.append(losses_and_hits(probabilities, labels).sum(axis=1), len(labels))
             errors = probabilities - targets(labels, probabilities.shape[1])
-            return [backward(self.layers, signals, errors), totals]
+            return [backward(self.layers, signals, errors, flags), totals]
 
-        return reduce(add, (sums(*outcome) for outcome in self._forward(matrix)))
+        return reduce(add, (sums(*encoded) for encoded in self._encoded(matrix)))
 
-    def _forward(self, matrix: np.ndarray) -> Iterator[tuple[Layers, np.ndarray, np.ndarray]]:
+    def _encoded(self, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for records in slices(matrix):
-            signals, probabilities = forward(self.layers, self.encode(records))
-            yield signals, probabilities, records[:, self.label_place].astype(int)
+            yield *self.encode(records), records[:, self.label_place].astype(int)
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,7 +94,7 @@ class Classifier:
     def learner(self, inputs: Sequence[Input], label: str) -> Learner:
         """This model for matrices of `labelled_inputs`."""
         label_place = inputs.index(self.label_input(label))
-        return Learner(self.space.encoder(inputs), label_place, self.layers)
+        return Learner(self.space.sparse_encoder(inputs), label_place, self.layers)
 
 
 def labelled_inputs(models: Sequence[Classifier], label: str) -> list[Input]:
@@ -146,7 +146,8 @@ def evaluate(
     names = {"family": [m.family for m in models], "model_name": [m.name for m in models]}
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for matrix in (as_matrix(batch.columns) for batch in batches if len(batch) and learners):
+        for batch in (batch for batch in batches if len(batch) and learners):
+            matrix = as_matrix(batch.columns, inputs)
             loss, hits = np.transpose([learner.loss_and_hits(matrix) for learner in learners])
             counts = {"hits": hits.astype(int), "records": np.full(len(hits), len(matrix))}
             yield pa.record_batch({**names, "loss": loss, **counts})
@@ -170,14 +171,14 @@ def _probabilities(rows: DataFrame, models: Sequence[Classifier]) -> Column:
     if not models:
         return F.array().cast(_PROBABILITIES_BY_MODEL)
     inputs = shared_inputs(model.space for model in models)
-    scorers = [(model.space.encoder(inputs), model.layers) for model in models]
+    scorers = [(model.space.sparse_encoder(inputs), model.layers) for model in models]
     widths = [len(model.classes) for model in models]
 
     @F.arrow_udf(_PROBABILITIES_BY_MODEL)
     def probabilities(*columns: pa.Array) -> pa.Array:
-        matrix = as_matrix(columns)
+        matrix = as_matrix(columns, inputs)
         pieces = [
-            np.hstack([forward(layers, encode(records))[1] for encode, layers in scorers])
+            np.hstack([forward(layers, *encode(records))[1] for encode, layers in scorers])
             for records in slices(matrix)
         ]
         ends = np.append(0, np.tile(widths, len(matrix)).cumsum())

@@ -165,7 +165,7 @@ def _memberships(rows: DataFrame, models: Sequence[ClusterModel]) -> Column:
 
     @F.arrow_udf(_MEMBERSHIPS)
     def memberships(*columns: pa.Array) -> pa.Array:
-        matrix, clusters, gaps = as_matrix(columns), [], []
+        matrix, clusters, gaps = as_matrix(columns, inputs), [], []
         for records in slices(matrix):
             tables = [squared_distances(centres, encode(records)) for encode, centres in labellers]
             clusters.append(np.column_stack([table.argmin(axis=0) + 1 for table in tables]))

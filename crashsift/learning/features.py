@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from crashsift.rules import SEVERITIES
 # Turns a matrix of inputs into a matrix of features with a last column of ones.
 Encoder = Callable[[np.ndarray], np.ndarray]
 
+# The same for the numeric features alone; the flags come as the sparse ``flags`` of `softmax`.
+SparseEncoder = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 COORDINATES = ("x", "y")
 
 # Clusters take the severity flags from the mildest to the gravest, classifiers alphabetically.
@@ -34,7 +38,7 @@ SLICE_RECORDS = 1_000
 
 
 class Input(NamedTuple):
-    """A number that Spark hands to tasks: a column's value, or its position among ``levels``.
+    """A number that tasks read: a column's value, or its position among ``levels``.
 
     Positions count from 0. An unlisted value gets -1 or, if the list is ``closed``, fails the job.
     """
@@ -44,13 +48,20 @@ class Input(NamedTuple):
     closed: bool = False
 
     def expression(self) -> Column:
-        """The input as a column of doubles."""
+        """What Spark hands to tasks. Open lists may be long, so `numbers` looks them up by hash."""
         if self.levels is None:
             return F.col(self.column).cast("double")
-        complaint = f"column {self.column} holds a label that the model does not know"
-        unlisted = F.raise_error(complaint) if self.closed else F.lit(-1)
+        if not self.closed:
+            return F.col(self.column).cast("string")
+        unlisted = F.raise_error(f"column {self.column} holds a label that the model does not know")
         return F.coalesce(ordinal(self.column, self.levels) - 1, unlisted).cast("double")
 
+    def numbers(self, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The input's numbers, from the values of its `expression`."""
+        if self.levels is not None and not self.closed:
+            values = pc.index_in(values, pa.array(self.levels, values.type)).fill_null(-1)
+        return values.to_numpy(zero_copy_only=False)
+
 
 @dataclass(frozen=True, eq=False)
 class FeatureSpace:
@@ -71,20 +82,33 @@ class FeatureSpace:
         categories = (Input(column, values) for column, values in self.vocabularies.items())
         return [*map(Input, self.numeric), *categories]
 
-    def encoder(self, available: Sequence[Input]) -> Encoder:
-        """The encoder for matrices whose columns are the ``available`` inputs."""
+    def sparse_encoder(self, available: Sequence[Input]) -> SparseEncoder:
+        """The sparse encoder for matrices whose columns are the ``available`` inputs."""
         places = [available.index(needed) for needed in self.inputs]
-        count, width = len(self.numeric), self.size + 1
+        count = len(self.numeric)
         means, scales = np.array([self.scaler.fit_of(column) for column in self.numeric]).T
         first_flags = np.cumsum([count, *map(len, self.vocabularies.values())])[:-1]
 
-        def encode(matrix: np.ndarray) -> np.ndarray:
-            features = np.zeros((len(matrix), width), order="F")
+        def encode(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            features = np.ones((len(matrix), count + 1), order="F")
             features[:, :count] = (matrix[:, places[:count]] - means) / scales
-            for place, first_flag in zip(places[count:], first_flags, strict=True):
-                listed = matrix[:, place] >= 0
-                features[listed, first_flag + matrix[listed, place].astype(int)] = 1
-            features[:, -1] = 1
+            levels = matrix[:, places[count:]].astype(int)
+            return features, np.where(levels >= 0, first_flags + levels, -1)
+
+        return encode
+
+    def encoder(self, available: Sequence[Input]) -> Encoder:
+        """The encoder that writes out every flag."""
+        encode_sparsely, count, width = self.sparse_encoder(available), len(self.numeric), self.size
+
+        def encode(matrix: np.ndarray) -> np.ndarray:
+            numeric, flags = encode_sparsely(matrix)
+            if count == width:
+                return numeric
+            features = np.zeros((len(matrix), width + 1), order="F")
+            features[:, [*range(count), -1]] = numeric
+            # An unlisted value points at the last column, which holds ones anyway.
+            np.put_along_axis(features, flags, 1, axis=1)
             return features
 
         return encode
@@ -101,9 +125,10 @@ def input_columns(rows: DataFrame, inputs: Sequence[Input]) -> list[Column]:
     return [needed.expression().alias(f"input_{at}") for at, needed in enumerate(inputs)]
 
 
-def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns as the columns of a matrix."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
+def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray], inputs: Sequence[Input]) -> np.ndarray:
+    """The `input_columns`, as Arrow delivers them, as the columns of a matrix."""
+    pairs = zip(inputs, columns, strict=True)
+    return np.array([needed.numbers(values) for needed, values in pairs], dtype=float).T
 
 
 def slices(matrix: np.ndarray, records: int = SLICE_RECORDS) -> Iterator[np.ndarray]:

@@ -17,7 +17,7 @@ from crashsift.learning.classifiers import TENSORS, Classifier, Learner, labelle
 from crashsift.learning.features import as_matrix, input_columns
 from crashsift.learning.softmax import Layers
 from crashsift.operators.profiling import fingerprint
-from crashsift.session import cached, small_frame
+from crashsift.session import cached, released, small_frame
 from crashsift.sources.outputs import Progress
 
 SNAPSHOT_STEPS = 25
@@ -40,7 +40,8 @@ def gradient_step(
     outlines = [(model.name, TENSORS[model.family], model.layers) for model in models]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = (_sums(learners, as_matrix(batch.columns)) for batch in batches if len(batch))
+        matrices = (as_matrix(batch.columns, inputs) for batch in batches if len(batch))
+        sums = (_sums(learners, matrix) for matrix in matrices)
         if first := next(sums, None):
             for outline, model_sums in zip(outlines, reduce(add, sums, first), strict=True):
                 yield from _parameter_rows(*outline, *model_sums)
@@ -82,7 +83,7 @@ def descend(
         if progress:
             models, history = _restored(progress, run, models, steps)
         if data.rows and models:
-            with row_blocks(kept, inputs, data.rows) as blocks:
+            with row_blocks(kept, inputs, data.rows) as blocks, released(kept):
                 while len(history) < steps:
                     models, figures = _step(blocks, models, rate, label)
                     history.append(figures)

@@ -44,7 +44,7 @@ def sampled_silhouettes(
     inputs = shared_inputs(model.space for model in models)
     needed = rows.select(id_column, *input_columns(rows, inputs))
     drawn = random_sample(needed, sample_rows, id_column=id_column, seed=seed)
-    sample = as_matrix(drawn.toArrow().columns[1:])
+    sample = as_matrix(drawn.toArrow().columns[1:], inputs)
     shares = max(1, math.ceil(len(sample) / _ROWS_PER_TASK))
     labellers = [(model.space.encoder(inputs), model.centres) for model in models]
 

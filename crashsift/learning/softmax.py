@@ -2,6 +2,10 @@
 
 A layer is a matrix of inputs by units whose last row is the bias, so whatever it receives ends in
 a column of ones. Leading axes stack several models of the same shape.
+
+0/1 features need not be written out. ``flags`` then names, for each record and category, the row of
+the first layer that is switched on, or -1 for none, and ``features`` holds only what meets the
+leading rows and the bias. A record thus costs the same however many values a category has.
 """
 
 from collections.abc import Sequence
@@ -13,6 +17,7 @@ from crashsift.functions.probabilities import PROBABILITY_MARGIN
 Layers = Sequence[np.ndarray]
 
 _LINEAR_DEVIATION = 0.01
+_NO_FLAGS = np.zeros(0, int)
 
 
 def initial_layers(
@@ -29,34 +34,54 @@ def initial_layers(
     return [layer(inputs, units, (2 / inputs) ** 0.5) for inputs, units in shapes]
 
 
-def forward(layers: Layers, features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def forward(
+    layers: Layers, features: np.ndarray, flags: np.ndarray = _NO_FLAGS
+) -> tuple[list[np.ndarray], np.ndarray]:
     """What each layer receives, and the class probabilities, which stay finite for any score."""
     signals = [features]
     for layer in layers[:-1]:
         shape = (features.shape[-2], layer.shape[-1] + 1)
         hidden = np.empty(layer.shape[:-2] + shape, layer.dtype)
         hidden[..., -1] = 1
-        np.matmul(signals[-1], layer, out=hidden[..., :-1])
+        np.matmul(signals[-1], layer[_written_rows(signals[-1], flags)], out=hidden[..., :-1])
+        if flags.size:
+            hidden[..., :-1] += _flagged_sums(layer, flags)
         signals.append(np.maximum(hidden, np.zeros(shape, layer.dtype), out=hidden))
+        flags = _NO_FLAGS
     # With one row per class, the sums over a handful of classes run along contiguous records.
-    scores = layers[-1].mT @ signals[-1].mT
+    scores = layers[-1][_written_rows(signals[-1], flags)].mT @ signals[-1].mT
+    if flags.size:
+        scores += _flagged_sums(layers[-1], flags).mT
     scores -= scores.max(axis=-2, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=-2, keepdims=True)
     return signals, scores.mT
 
 
-def backward(layers: Layers, signals: Layers, errors: np.ndarray) -> list[np.ndarray]:
+def backward(
+    layers: Layers, signals: Layers, errors: np.ndarray, flags: np.ndarray = _NO_FLAGS
+) -> list[np.ndarray]:
     """Each layer's gradient, summed over the records, for the given errors of the class scores."""
-    gradients = [signals[-1].mT @ errors]
-    for depth in range(len(layers) - 1, 0, -1):
-        errors = errors @ layers[depth].mT
-        errors *= signals[depth] > 0
-        errors = errors[..., :-1]
-        gradients.insert(0, signals[depth - 1].mT @ errors)
+    gradients = [np.zeros(layer.shape, layer.dtype) for layer in layers]
+    add_gradients(gradients, layers, signals, errors, flags)
     return gradients
 
 
+def add_gradients(
+    totals: Layers, layers: Layers, signals: Layers, errors: np.ndarray, flags: np.ndarray
+) -> None:
+    """Add the gradients of `backward` to ``totals``, which may be the layers themselves."""
+    for depth in range(len(layers) - 1, 0, -1):
+        below = errors @ layers[depth].mT
+        below *= signals[depth] > 0
+        totals[depth] += signals[depth].mT @ errors
+        errors = below[..., :-1]
+    totals[0][_written_rows(signals[0], flags)] += signals[0].mT @ errors
+    if flags.size:
+        shares = errors[..., None, :] * (flags >= 0)[..., None]
+        np.add.at(totals[0], _flagged_rows(totals[0], flags), shares)
+
+
 def targets(labels: np.ndarray, classes: int) -> np.ndarray:
     """One-hot targets, in the shape and memory order of the probabilities."""
     return (labels[..., None, :] == np.arange(classes)[:, None]).mT
@@ -67,3 +92,17 @@ def losses_and_hits(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray
     chances = (probabilities * targets(labels, probabilities.shape[-1])).sum(axis=-1, dtype=float)
     losses = -np.log(chances.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
     return np.array([losses, probabilities.argmax(axis=-1) == labels])
+
+
+def _written_rows(features: np.ndarray, flags: np.ndarray) -> tuple:
+    """The index of a layer's rows that meet written-out features."""
+    return (..., [*range(features.shape[-1] - 1), -1], slice(None)) if flags.size else (...,)
+
+
+def _flagged_rows(layer: np.ndarray, flags: np.ndarray) -> tuple:
+    """The index of a layer's rows by model, record and category."""
+    return (*(axis[..., None, None] for axis in np.indices(layer.shape[:-2], sparse=True)), flags)
+
+
+def _flagged_sums(layer: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    return (layer[_flagged_rows(layer, flags)] * (flags >= 0)[..., None]).sum(axis=-2)

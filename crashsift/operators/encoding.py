@@ -11,7 +11,7 @@ from crashsift.operators.selection import require_columns
 from crashsift.rules import SEVERITIES
 from crashsift.session import collect_at_most
 
-# Every encoded row carries one flag per value, so a column with more values is not a category.
+# Every task holds the vocabularies, so by default a column with more values is no category.
 MOST_VOCABULARY_VALUES = 100_000
 
 
@@ -33,15 +33,17 @@ def with_model_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**cyclic("hour"), **flag_columns("severity", SEVERITIES)})
 
 
-def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """The distinct non-null values of each text column in code-point order, from one pass."""
+def learn_vocabularies(
+    rows: DataFrame, columns: Sequence[str], max_values: int = MOST_VOCABULARY_VALUES
+) -> dict[str, tuple[str, ...]]:
+    """The distinct non-null values of each text column in code-point order, from one pass.
+
+    More than ``max_values`` in all are an error; none is ever left out.
+    """
     require_columns(rows, columns)
     values = rows.select(F.posexplode(F.array(*columns)).alias("source", "value"))
-    found = collect_at_most(
-        values.dropna().distinct(),
-        MOST_VOCABULARY_VALUES,
-        f"distinct values to encode in {', '.join(columns)}",
-    )
+    what = f"distinct values to encode in {', '.join(columns)}"
+    found = collect_at_most(values.dropna().distinct(), max_values, what)
     return {
         column: tuple(sorted(value for source, value in found if source == position))
         for position, column in enumerate(columns)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashsift.learning.features import CLASSIFIER_FEATURES, CLUSTER_FEATURES, COORDINATES
-from crashsift.operators.encoding import flag_columns, learn_vocabularies, one_hot
+from crashsift.operators.encoding import (
+    MOST_VOCABULARY_VALUES,
+    flag_columns,
+    learn_vocabularies,
+    one_hot,
+)
 from crashsift.operators.scaling import Scaler, fit_scaler, fit_scalers_holding_out
 from crashsift.operators.selection import select_required
 from crashsift.operators.splitting import FOLDS, TRAIN, deal_folds, random_split
@@ -41,16 +46,20 @@ def prepare_classifier_table(
 
 
 def one_hot_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_values: int = MOST_VOCABULARY_VALUES,
 ) -> DataFrame:
     """One-hot encode severity and collision type with vocabularies learned from the data itself.
 
     The flag names come in order in each column's metadata and, with ``output_dir``, as the table
-    ``flag_names``.
+    ``flag_names``. More than ``max_values`` flags are an error.
     """
     columns = ["severity", "collision_type"]
     reports = select_required(read_reports(spark, data_dir), ["row_id", *columns])
-    encoded = one_hot(reports, learn_vocabularies(reports, columns))
+    encoded = one_hot(reports, learn_vocabularies(reports, columns, max_values))
     if output_dir:
         names = [(field.name, field.metadata["names"]) for field in encoded.schema[1:]]
         table = small_frame(spark, names, "column_name string, names array<string>")

@@ -18,7 +18,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 SESSION_DEFAULTS = {
     "spark.app.name": "crashsift",
@@ -82,6 +82,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def released(frame: DataFrame) -> Iterator[None]:
+    """Free the cache of ``frame`` for the length of a ``with`` block; its next use refills it."""
+    level = frame.storageLevel
+    frame.unpersist()
+    try:
+        yield
+    finally:
+        if level.useMemory or level.useDisk:
+            frame.persist(level)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
     """A DataFrame of a few locally computed rows, such as model parameters.
 
@@ -109,6 +121,9 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -112,10 +112,9 @@ def test_wide_flags_can_be_picked_by_their_source_column(events):
     assert encoded.groupBy().sum(*flags).first() == (3, 1, 2)
 
 
-def test_a_column_with_too_many_values_is_not_encoded(events, monkeypatch):
-    monkeypatch.setattr(encoding, "MOST_VOCABULARY_VALUES", 2)
+def test_a_column_with_too_many_values_is_not_encoded(events):
     with pytest.raises(TooManyRowsError):
-        encoding.learn_vocabularies(events, ["kind"])
+        encoding.learn_vocabularies(events, ["kind"], max_values=2)
 
 
 def test_scaling_uses_the_population_deviation(events):

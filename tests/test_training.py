@@ -66,40 +66,60 @@ def test_starting_weights_have_the_stated_spread():
 def test_a_tie_is_no_improvement_and_the_best_weights_are_kept():
     fit, stops = Fit(Settings(patience=3), 1, ()), []
     for number, accuracy in enumerate([0.0, 0.0, 0.5, 0.4, 0.5, 0.5], 1):
-        fit.advance([number], carried=0.5, train_figures=(1, 1))
+        fit.advance([number], train_figures=(1, 1))
         stops.append(fit.close_epoch(1, accuracy))
-    assert (stops, fit.best_epoch, fit.best_layers) == ([False] * 5 + [True], 3, [3.5])
+    assert (stops, fit.best_epoch, fit.best_layers) == ([False] * 5 + [True], 3, [3])
 
 
-def test_an_epoch_is_plain_mini_batch_descent_per_block_then_a_weighted_mean(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 1_700)
-    rng, space = np.random.default_rng(1), FeatureSpace(("a", "b"), Scaler({}, {}))
+def test_every_epoch_is_plain_descent_per_block_then_a_weighted_mean(spark, monkeypatch):
+    """The plain version writes out every flag, so this also holds sparse against dense weights."""
+    monkeypatch.setattr(blocks, "LEAST_BLOCK_ROWS", 1_200)
+    rng, epochs = np.random.default_rng(1), 4
+    space = FeatureSpace(("a", "b"), Scaler({}, {}), {"road": tuple("pqrs"), "side": ("n", "s")})
     inputs = [*space.inputs, Input("label"), Input("part")]
-    parts = rng.choice([1, 2, 2, 3], 3_300).tolist()
-    records = [(i, rng.normal(i % 3), rng.normal(), i % 3, part) for i, part in enumerate(parts)]
-    rows = small_frame(spark, records, "row_id long, a double, b double, label int, part int")
-    encode, weights = space.encoder(inputs), np.array([0.5, 1, 2])
-    grid = [Settings(0.1, 64, None, 1), Settings(0.02, 64, None, 1), Settings(0.05, 100, 4, 1)]
-    fits = [Fit(s, part, initial_layers(2, s.hidden_size, 3, rng)) for s in grid for part in (1, 2)]
+    records = [
+        (i, rng.normal(i % 3), rng.normal(), rng.choice([*"pqrst", None]), "ns"[i % 2], i % 3, part)
+        for i, part in enumerate(rng.choice([1, 2, 2, 3], 3_300).tolist())
+    ]
+    schema = "row_id long, a double, b double, road string, side string, label int, part int"
+    holdout = Holdout(space.sparse_encoder(inputs), weights := np.array([0.5, 1, 2]))
+    grid = [Settings(*some, epochs) for some in ((0.1, 64, None), (0.02, 64, None), (0.05, 100, 4))]
+    fits = [Fit(s, part, initial_layers(8, s.hidden_size, 3, rng)) for s in grid for part in (1, 2)]
     starts = [[part for layer in fit.layers for part in (layer[:-1], layer[-1])] for fit in fits]
-    with blocks.row_blocks(rows, inputs, len(records)) as packed:
+    with blocks.row_blocks(small_frame(spark, records, schema), inputs, len(records)) as packed:
         tables = packed.aggregate(lambda _, matrix: [matrix], lambda a, b: a + b)
-        list(train(packed, fits, dict.fromkeys((1, 2), Holdout(encode, weights)), seed=3))
-    for fit, start in zip(fits, starts, strict=True):
+        list(train(packed, fits, dict.fromkeys((1, 2), holdout), seed=3))
+    assert len(tables) == 3
+    for fit, common in zip(fits, starts, strict=True):
         rate, batch_size = fit.settings.learning_rate, fit.settings.batch_size
-        outcomes, sizes, figures = [], [], []
-        for block, table in enumerate(tables):
-            table = table[np.random.default_rng([3, 0, block]).permutation(len(table))]
-            table, values = table[table[:, 3] != fit.held_out], start
-            for batch in np.split(table, range(batch_size, len(table), batch_size)):
-                labels = batch[:, 2].astype(int)
-                values, *before = gradient_step(values, batch[:, :2], labels, rate, weights[labels])
-                figures.append(before)
-            outcomes.append(np.concatenate(values, axis=None))
-            sizes.append(len(table))
-        found = np.concatenate(fit.best_layers, axis=None)
-        assert found == pytest.approx(np.average(outcomes, axis=0, weights=sizes), abs=1e-5)
-        assert fit.best[:2] == pytest.approx(np.mean(figures, axis=0), abs=1e-5)
+        for epoch in range(epochs):
+            outcomes, sizes, figures = [], [], []
+            for block, table in enumerate(tables):
+                table = table[np.random.default_rng([3, epoch, block]).permutation(len(table))]
+                table, values = table[table[:, -1] != fit.held_out], common
+                for batch in np.split(table, range(batch_size, len(table), batch_size)):
+                    dense = np.hstack([batch[:, :2], batch[:, 2:3] == range(4), batch[:, 3:4] == [0, 1]])
+                    labels = batch[:, -2].astype(int)
+                    values, *before = gradient_step(values, dense, labels, rate, weights[labels])
+                    figures.append(before)
+                outcomes.append(values)
+                sizes.append(len(table))
+            common = [np.average(same, axis=0, weights=sizes) for same in zip(*outcomes)]
+            assert fit.epochs[epoch][:2] == pytest.approx(np.mean(figures, axis=0), abs=1e-5)
+        found = np.concatenate(fit.layers, axis=None)
+        assert found == pytest.approx(np.concatenate(common, axis=None), abs=1e-5)
+
+
+@pytest.mark.parametrize("hidden_size", [None, 3])
+def test_sparse_flags_give_the_probabilities_and_gradients_of_dense_ones(hidden_size):
+    rng, space = np.random.default_rng(0), FeatureSpace(("a",), Scaler({}, {}), {"c": tuple("xyz")})
+    matrix = np.column_stack([rng.normal(size=30), rng.integers(-1, 3, 30)])
+    layers = [layer + 0.1 for layer in initial_layers(4, hidden_size, 2, rng)]
+    features, flags = space.sparse_encoder(space.inputs)(matrix)
+    sparse, dense = forward(layers, features, flags), forward(layers, space.encoder(space.inputs)(matrix))
+    assert sparse[1] == pytest.approx(dense[1])
+    for found, wanted in zip(backward(layers, *sparse, flags), backward(layers, *dense)):
+        assert found == pytest.approx(wanted)
 
 
 @pytest.mark.parametrize(
