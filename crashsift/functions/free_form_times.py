@@ -2,7 +2,7 @@
 
 Each value is matched against the known date layouts on its own. The month precedes the day
 wherever both readings are possible. A value must state its time of day: a bare date would put the
-accident at midnight and distort every hourly table.
+accident at midnight and distort every hourly table. A time with a UTC offset becomes local time.
 """
 
 from pyspark.sql import Column
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashsift.functions.times import standard_time
 from crashsift.functions.values import ColumnOrName, as_column, first_match, ordinal
+from crashsift.rules import UTC_OFFSET_HOURS
 
 # English month names; any start of three letters or more is accepted.
 _MONTHS = (
@@ -43,15 +44,19 @@ _DATES = {
     "name_day_year": rf"{_MONTH_NAME}(?:{_GAP})?{_DAY}{_GAP}{_YEAR}",
 }
 _WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[.,\s]+)?"
-_CLOCK = (
-    r"(?<hour>\d\d?)(?=:|\s*[ap])(?::(?<minute>\d\d)(?::(?<second>[0-5]\d(?:\.\d{1,6})?))?)?"
-    r"\s*(?:(?<half>[ap])\.?m\.?)?"
-)
-_LAYOUTS = {
-    name: rf"(?i)^\s*{_WEEKDAY}{date}(?:t|[,\s]+(?:at\s+)?){_CLOCK}\s*\z"
-    for name, date in _DATES.items()
+_SECOND = r"(?<second>[0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d{1,3})?"
+_HALF = r"\s*(?:(?<half>[ap])\.?m\.?)?"
+_ZONE = r"\s*(?<zone>z|(?:utc|gmt)?[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?|utc|gmt)?"
+_CLOCK = rf"(?<hour>\d\d?)(?=:|\s*[ap])(?::(?<minute>\d\d)(?::{_SECOND})?)?{_HALF}{_ZONE}"
+_COMPACT_CLOCK = rf"(?<hour>\d\d)(?<minute>\d\d)(?:{_SECOND})?{_HALF}{_ZONE}"
+_ORDERS = {
+    **{name: rf"{_WEEKDAY}{date}(?:t|[,\s]+(?:at\s+)?){_CLOCK}" for name, date in _DATES.items()},
+    "all_compact": rf"{_DATES['compact']}[t\s]?{_COMPACT_CLOCK}",
+    "name_day_time_year": rf"{_WEEKDAY}{_MONTH_NAME}\s+{_DAY}[,\s]+{_CLOCK}\s+(?<year>\d{{4}})",
+    **{f"time_{name}": rf"{_CLOCK}[,\s]+(?:on\s+)?{_WEEKDAY}{date}" for name, date in _DATES.items()},
 }
-_FIELDS = ("year", "month", "day", "hour", "minute", "second", "half")
+_LAYOUTS = {name: rf"(?i)^\s*{order}\s*\z" for name, order in _ORDERS.items()}
+_FIELDS = ("year", "month", "day", "hour", "minute", "second", "half", "zone")
 
 # Two-digit years from this one on belong to the 1900s, as in POSIX.
 _CENTURY_PIVOT = 69
@@ -77,7 +82,7 @@ def free_form_time(column: ColumnOrName) -> Column:
 
 
 def _timestamp(fields: Column) -> Column:
-    return F.try_make_timestamp_ntz(
+    written = F.try_make_timestamp_ntz(
         _full_year(fields["year"]),
         _month_number(fields["month"]),
         fields["day"].cast("int"),
@@ -85,6 +90,15 @@ def _timestamp(fields: Column) -> Column:
         F.zeroifnull(fields["minute"].try_cast("int")),
         F.zeroifnull(fields["second"].try_cast("decimal(8, 6)")),
     )
+    local = written + F.make_dt_interval(mins=_minutes_behind_local_time(fields["zone"]))
+    return F.when(F.year(local).between(1, 9999), local)
+
+
+def _minutes_behind_local_time(zone: Column) -> Column:
+    digits = F.rpad(F.regexp_replace(zone, r"\D", ""), 4, "0")
+    minutes = 60 * F.left(digits, F.lit(2)).cast("int") + F.right(digits, F.lit(2)).cast("int")
+    offset = F.when(zone.contains("-"), -minutes).otherwise(minutes)
+    return F.when(zone == "", 0).otherwise(60 * UTC_OFFSET_HOURS - offset)
 
 
 def _full_year(digits: Column) -> Column:

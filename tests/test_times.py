@@ -79,9 +79,18 @@ def test_free_form_times(spark):
         "1.2.16 9:00": datetime(2016, 1, 2, 9, 0),
         "13/2/99 9:00": datetime(1999, 2, 13, 9, 0),
         "3/8/2015 2:30": datetime(2015, 3, 8, 2, 30),
+        "2016-01-02T03:04:05Z": datetime(2016, 1, 2, 11, 4, 5),
+        "2016-01-02 03:04:05+08:00": datetime(2016, 1, 2, 3, 4, 5),
+        "2015-03-07 13:00 -0530": datetime(2015, 3, 8, 2, 30),
+        "20160102T030405": datetime(2016, 1, 2, 3, 4, 5),
+        "Sat Jan 2 03:04:05 2016": datetime(2016, 1, 2, 3, 4, 5),
+        "Sat Jan  2 23:04:05 UTC 2016": datetime(2016, 1, 3, 7, 4, 5),
+        "3:04 PM January 2, 2016": datetime(2016, 1, 2, 15, 4),
+        "2016-01-02 03:04:59.999999999": datetime(2016, 1, 2, 3, 4, 59, 999_999),
     }
     refused = ["30 February 2015 1:00", "14/31/2012 9:40", "0000-00-00 00:00:00", "1 Jan 0000 1:00"]
     refused += ["May 5, 2015 13:00 pm", "5 May 2015 24:00", "5 May 2015"]
+    refused += ["2016-01-02 03:04+25:00", "9999-12-31 23:00Z", "2016-01-02 03:04:051"]
     refused += ["5 Mayhem 2015 1:00", "###", "", None]
     texts = small_frame(spark, [(text,) for text in [*expected, *refused]], "text string")
     parsed = rows_of(texts.withColumn("time", free_form_time("text")))
