@@ -87,16 +87,24 @@ def test_average_precision_is_estimated_closely_and_repeatably(spark, hard_score
     assert rows_of(approx_average_precision(spark, folder)) == estimates
 
 
-@pytest.mark.parametrize(("tolerance", "most_curves"), [(1e-9, 100), (0.01, 1)])
+@pytest.mark.parametrize("most_curves", [14, 100])
 def test_average_precision_is_exact_where_an_estimate_will_not_do(
-    spark, hard_scores, monkeypatch, tolerance, most_curves
+    spark, hard_scores, monkeypatch, most_curves
 ):
     folder, exact = hard_scores
     monkeypatch.setattr(curves, "MOST_ESTIMATED_CURVES", most_curves)
-    found = approx_average_precision(spark, folder, tolerance=tolerance).drop("scored_rows")
+    found = approx_average_precision(spark, folder, tolerance=1e-9).drop("scored_rows")
     assert dict(found.collect()) == pytest.approx(exact, abs=2e-9)
 
 
+def test_a_model_gets_the_same_estimate_however_many_there_are(spark, hard_scores, monkeypatch):
+    folder, _ = hard_scores
+    together = rows_of(approx_average_precision(spark, folder))
+    monkeypatch.setattr(curves, "MOST_ESTIMATED_CURVES", 1)
+    monkeypatch.delattr(curves, "macro_average_precision")
+    assert rows_of(approx_average_precision(spark, folder)) == together
+
+
 @pytest.mark.parametrize("bands", [2, 16_384])
 def test_the_number_of_bands_never_affects_the_exact_value(spark, hard_scores, monkeypatch, bands):
     folder, exact = hard_scores
