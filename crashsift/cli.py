@@ -35,7 +35,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     keywords = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if dataclasses.is_dataclass(parameter.default):
-            fields = {field: getattr(options, field) for field in vars(parameter.default)}
+            given = {field: getattr(options, field) for field in vars(parameter.default)}
+            fields = {field: _frozen(value) for field, value in given.items()}
             keywords[name] = dataclasses.replace(parameter.default, **fields)
         elif hasattr(options, name):
             keywords[name] = getattr(options, name)
@@ -46,6 +47,10 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     return result if output.holds(result) else output.write(options.job, result)
 
 
+def _frozen(value: object) -> object:
+    return tuple(value) if isinstance(value, list) else value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="crashsift", description="Road-accident analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -75,4 +80,6 @@ def _add_option(command: ArgumentParser, name: str, annotation: type, default: o
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in (int, float, str):
-        command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+        values = "+" if typing.get_origin(annotation) is tuple else None
+        text = f"default: {default}"
+        command.add_argument(flag, type=kind, nargs=values, default=default, help=text)

@@ -22,6 +22,9 @@ FAULTS = ("bad_severity", "bad_collision_type", "missing_value", "out_of_bounds"
 # The checks that can name the labels they refuse, with the column they look at.
 LABEL_FAULTS = {"bad_severity": "severity", "bad_collision_type": "collision_type"}
 
+# How many refused labels an error names; `verdict` lists them all.
+_NAMED_OFFENDERS = 20
+
 
 def invalid_coordinates(rules: StudyRules = DEFAULT_RULES) -> Column:
     """Whether a row's coordinates are missing or outside the road's box."""
@@ -75,15 +78,15 @@ def with_time_fields(rows: DataFrame, timestamp: Column, hour: Column | None = N
     )
 
 
-def cleaning_counts(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
-    """One row that accounts for every report as rejected, unstated or kept."""
+def cleaning_counts(rules: StudyRules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates over `with_fault` that account for every report as rejected, unstated or kept."""
     faultless, unstated = F.isnull("fault"), F.col("collision_type") == rules.unstated
-    return with_fault(reports, rules).agg(
+    return [
         F.count("*").alias("rows_read"),
         F.count("fault").alias("rejected"),
         F.count_if(faultless & unstated).alias("unstated"),
         F.count_if(faultless & ~unstated).alias("kept"),
-    )
+    ]
 
 
 def refused_labels(fault: str, is_refused: Column) -> Column:
@@ -118,8 +121,9 @@ def verdict(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
 
 
 def require_valid(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> None:
-    """Raise `ValidationError` for the first check that any row fails."""
-    failure = verdict(reports, rules).where("stops_job").first()
+    """Raise `ValidationError` for the first check that any row fails, with its first labels."""
+    failures = verdict(reports, rules).where("stops_job")
+    failure = failures.withColumn("offenders", F.slice("offenders", 1, _NAMED_OFFENDERS)).first()
     if failure:
         raise ValidationError(failure.check_name, failure.failing_rows, failure.offenders)
 

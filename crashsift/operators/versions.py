@@ -41,18 +41,19 @@ def current_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(table: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Merge the feed's current versions into a table of current versions.
+def changed_versions(table: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows that ``arrivals`` add to a table of current versions or alter in it, as merged.
 
     Both sides have one row per report, so the join cannot be skewed.
     """
-    old = table.select(REPORT_ID, "archived", _version().alias("old"))
-    new = arrivals.select(REPORT_ID, _version().alias("new"))
+    old = table.select(REPORT_ID, F.col("archived").alias("was_archived"), _version().alias("old"))
+    new = arrivals.select(REPORT_ID, "archived", _version().alias("new"))
+    is_newer = F.isnull("old") | (F.col("new") > F.col("old"))
     return (
-        old.join(new, REPORT_ID, "full")
-        .fillna(False, ["archived"])
+        new.join(old, REPORT_ID, "left")
+        .where(is_newer | (F.col("archived") & ~F.col("was_archived")))
         .withColumn("winner", F.greatest("old", "new"))
-        .select(REPORT_ID, "archived", "winner.*")
+        .select(REPORT_ID, F.greatest("archived", "was_archived").alias("archived"), "winner.*")
     )
 
 
@@ -63,25 +64,6 @@ def with_outcome(current: DataFrame) -> DataFrame:
     return current.withColumn("outcome", outcome)
 
 
-def version_changes(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What ``arrivals`` (one version per report) change: ``change`` +1 enters, -1 is replaced.
-
-    ``history`` may hold any earlier versions; only those of the arriving reports are combined.
-    An arrival that is older than the current version, or a copy of it, changes nothing.
-    """
-    earlier = current_versions(history.join(arrivals, REPORT_ID, "left_semi"))
-    old = earlier.select(REPORT_ID, _version().alias("old"))
-    new = arrivals.select(REPORT_ID, "archived", _version().alias("new"))
-    changes = F.create_map(F.lit(1), "new", F.lit(-1), "old")
-    return (
-        new.join(old, REPORT_ID, "left")
-        .where(F.isnull("old") | (F.col("new.precedence") > F.col("old.precedence")))
-        .select(REPORT_ID, "archived", F.explode(changes).alias("change", "version"))
-        .where(F.isnotnull("version"))
-        .select(REPORT_ID, "archived", "version.*", "change")
-    )
-
-
 def _version() -> Column:
     return F.struct("precedence", *REPORT_VALUES)
 

@@ -1,8 +1,9 @@
 """From raw reports to study tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crashsift.errors import ValidationError
 from crashsift.functions.addresses import has_word, standard_address
 from crashsift.functions.free_form_times import free_form_time, time_layout
 from crashsift.functions.times import is_standard_time, standard_time
@@ -11,10 +12,12 @@ from crashsift.operators import validation, versions
 from crashsift.operators.selection import select_required, without_label
 from crashsift.operators.versions import REPORT_ID, REPORT_VALUES
 from crashsift.plans.inputs import CLEAN_COLUMNS
-from crashsift.rules import SEVERITIES, STUDY_COLUMNS, StudyRules
-from crashsift.session import run_together
+from crashsift.rules import DEFAULT_RULES, SEVERITIES, STUDY_COLUMNS, StudyRules
+from crashsift.session import cached, run_together, small_frame
+from crashsift.sources.editions import KEPT_EDITIONS, SwitchedTable
+from crashsift.sources.exports import read_export
 from crashsift.sources.outputs import OutputFolder
-from crashsift.sources.tables import read_reports, read_table
+from crashsift.sources.tables import dealt_out, is_export, read_reports, read_table, table_path
 
 _TIME_FIELDS = ("occurred_at", "year", "hour", "time_bin")
 
@@ -25,23 +28,33 @@ def clean_accidents(
     output_dir: str | None = None,
     *,
     strict: bool = False,
-    free_form_times: bool = False,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Turn raw reports into the study table: validate, derive the hour, drop unstated types.
 
     Writes ``clean_accidents``, ``rejected_accidents`` and ``cleaning_report`` (rows read, rejected,
-    unstated and kept). With ``strict``, the first failed check raises and nothing is written.
+    unstated and kept); for a CSV export also its ``overlong_records``. With ``strict``, the first
+    failed check raises and nothing is written.
     """
-    rules = StudyRules(free_form_times=free_form_times)
-    reports = _study_columns(spark, data_dir)
+    if is_export(data_dir):
+        archive, overlong = read_export(spark, str(data_dir))
+        if strict and (malformed := overlong.count()):
+            raise ValidationError("malformed", malformed, [])
+        tables = {"overlong_records": overlong}
+    else:
+        archive, tables = read_reports(spark, data_dir), {}
+    reports = select_required(archive, ["row_id", *STUDY_COLUMNS])
     if strict:
         validation.require_valid(reports, rules)
-    tables = {
-        "clean_accidents": validation.clean_rows(reports, rules).select("row_id", *CLEAN_COLUMNS),
-        "rejected_accidents": validation.faulty_rows(reports, rules),
-        "cleaning_report": validation.cleaning_counts(reports, rules),
-    }
-    return OutputFolder(spark, output_dir, "clean_accidents").write_all(tables)["clean_accidents"]
+    counts = Observation()
+    judged = validation.with_fault(reports, rules).observe(counts, *validation.cleaning_counts(rules))
+    tables["rejected_accidents"] = judged.where(F.isnotnull("fault"))
+    tables["clean_accidents"] = validation.clean_rows(reports, rules).select("row_id", *CLEAN_COLUMNS)
+    output = OutputFolder(spark, output_dir, "clean_accidents")
+    clean = output.write_all(tables)["clean_accidents"]
+    schema = ", ".join(f"{name} bigint" for name in counts.get)
+    output.write("cleaning_report", small_frame(spark, [counts.get], schema))
+    return clean
 
 
 def rejected_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +80,15 @@ def parse_accident_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("row_id", status.alias("status"), *_TIME_FIELDS)
 
 
-def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_free_form_times(
+    spark: SparkSession, data_dir: str, *, tasks: int | None = None
+) -> DataFrame:
     """Recover accident times written outside the standard spellings, such as with month names.
 
     One row per report. ``status`` is ``standard``, ``recovered``, ``unparseable`` or ``missing``;
     ``layout`` says in which order a recovered value's date was read.
     """
-    archive = read_reports(spark, data_dir, spread=True)
+    archive = dealt_out(read_reports(spark, data_dir), tasks)
     reports = select_required(archive, ["row_id", "datetime_pst"])
     status = (
         F.when(F.isnull("datetime_pst"), "missing")
@@ -90,13 +105,13 @@ def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_address_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tasks: int | None = None
 ) -> DataFrame:
     """Build the address-based study table: standard address, hour, time bin, ordinal severity.
 
     Reports without an address are dropped; nothing else is validated. Writes ``address_records``.
     """
-    archive = read_reports(spark, data_dir, spread=True)
+    archive = dealt_out(read_reports(spark, data_dir), tasks)
     reports = select_required(archive, ["row_id", "address", *STUDY_COLUMNS])
     addressed = reports.where(has_word("address"))
     records = validation.with_time_fields(addressed, standard_time("datetime_pst")).select(
@@ -114,34 +129,50 @@ def clean_address_records(
 
 
 def upsert_accident_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    keep_editions: int = KEPT_EDITIONS,
 ) -> DataFrame:
     """Merge new and corrected reports into the archive, giving each report's current version.
 
-    The first run writes the archive's current versions as snapshot 0 of ``current_reports``. Every
-    run merges the feed into the latest complete snapshot and writes the next, so a stop never
-    damages the table and a repeated feed changes nothing. Messages with a fault or without an
-    identifier go to ``quarantined_messages``.
+    Every run merges first the archive and then the feed into ``current_reports``. Only the years
+    in which something changes are written again, beside the last ``keep_editions`` editions, so a
+    stop never damages the table and a repeated input writes nothing. Messages with a fault or
+    without an identifier go to ``quarantined_messages``.
     """
     output = OutputFolder(spark, output_dir, "upsert_accident_reports")
-    snapshots = output.batches("current_reports")
+    table = SwitchedTable(spark, table_path(output.path, "current_reports"), keep_editions)
+    archived = versions.archive_versions(read_reports(spark, data_dir))
     feed = read_table(spark, data_dir, "report_feed")
-    arrivals = versions.current_versions(versions.feed_versions(feed))
 
-    def merge() -> DataFrame:
-        if not snapshots.finished():
-            archive = versions.archive_versions(read_reports(spark, data_dir))
-            snapshots.write(0, versions.current_versions(archive))
-        latest = max(snapshots.finished())
-        table = snapshots.read([latest], arrivals.schema)
-        return snapshots.write(latest + 1, versions.merge_versions(table, arrivals))
+    def merge() -> None:
+        for arrivals in (archived, versions.feed_versions(feed)):
+            _merge_into(table, versions.current_versions(arrivals))
 
-    def quarantine() -> DataFrame:
-        return output.write("quarantined_messages", versions.refused_messages(feed))
+    def quarantine() -> None:
+        output.write("quarantined_messages", versions.refused_messages(feed))
 
-    merged, _ = run_together(spark, [merge, quarantine])
+    run_together(spark, [merge, quarantine])
+    merged = table.read(archived.schema)
     return versions.with_outcome(merged).select(REPORT_ID, "outcome", *REPORT_VALUES)
 
 
+def _merge_into(table: SwitchedTable, arrivals: DataFrame) -> None:
+    """Rewrite the years that a changed report enters or leaves."""
+    year = F.year("occurred_at")
+    if not table.folders():
+        table.replace_parts(arrivals, year, [])
+        return
+    current = table.read(arrivals.schema)
+    with cached(versions.changed_versions(current, arrivals).hint("rebalance")) as changed:
+        replaced = current.join(changed, REPORT_ID, "left_semi")
+        years = [row[0] for row in changed.union(replaced).select(year).distinct().collect()]
+        if years:
+            staying = table.read(arrivals.schema, years).join(changed, REPORT_ID, "left_anti")
+            table.replace_parts(staying.union(changed), year, years)
+
+
 def _study_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_required(read_reports(spark, data_dir), ["row_id", *STUDY_COLUMNS])

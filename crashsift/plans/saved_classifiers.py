@@ -14,6 +14,7 @@ from crashsift.operators.selection import select_required
 from crashsift.operators.validation import faultless_rows, faulty_rows
 from crashsift.plans.inputs import model_rows
 from crashsift.rules import UNSTATED
+from crashsift.session import cached
 from crashsift.sources.models import classifier_tables, read_classifiers
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_table
@@ -55,16 +56,16 @@ def predict_collision_types(
     models = read_classifiers(spark, models_dir or data_dir)
     feed = read_table(spark, data_dir, "report_feed")
     records = select_required(feed, ["message_id", "datetime_pst", "severity", "x", "y"])
-    records = records.distinct().withColumn("collision_type", F.lit(UNSTATED))
-    scored = score(with_model_inputs(faultless_rows(records)), models)
     outcome = ("message_id", "family", "model_name", "status")
-    predicted = scored.withColumn("status", F.lit("predicted"))
-    tables = OutputFolder(spark, output_dir, "predict_collision_types").write_all(
-        {
-            "predictions": predicted.select(*outcome, "predicted_type", "confidence"),
-            "refused_records": faulty_rows(records).drop("collision_type"),
-        }
-    )
+    with cached(records.distinct().withColumn("collision_type", F.lit(UNSTATED))) as records:
+        scored = score(with_model_inputs(faultless_rows(records)), models)
+        predicted = scored.withColumn("status", F.lit("predicted"))
+        tables = OutputFolder(spark, output_dir, "predict_collision_types").write_all(
+            {
+                "predictions": predicted.select(*outcome, "predicted_type", "confidence"),
+                "refused_records": faulty_rows(records).drop("collision_type"),
+            }
+        )
     refused = once_per_model(tables["refused_records"], models).withColumnRenamed("fault", "status")
     return tables["predictions"].unionByName(refused.select(*outcome), allowMissingColumns=True)
 

@@ -19,23 +19,29 @@ from crashsift.rules import STUDY_COLUMNS, UNSTATED
 from crashsift.session import cached, run_together
 from crashsift.sources.exports import EXPORT_COLUMNS, parse_uploads, read_upload_folder
 from crashsift.sources.outputs import OutputFolder
-from crashsift.sources.tables import read_table
+from crashsift.sources.tables import dealt_out, read_table
 
 _FILE = ("file_id", "file_name")
 _RECORD = ("file_id", "record_no")
 
 
 def load_accident_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_folder: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_folder: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Read uploaded CSV exports, each by its own header, into one typed accident table.
 
     Uploads come from the table ``accident_files`` or, with ``csv_folder``, from the CSV files in
     ``data_dir``. Writes ``loaded_accidents``, ``overlong_records`` (more fields than their header),
     ``refused_files`` (with all their missing study columns) and the ledger ``loaded_uploads``.
+    ``tasks`` deals the uploads out anew, if they lie in too few files to keep the cores busy.
     """
     intake = _Intake(OutputFolder(spark, output_dir, "load_accident_files"), "loaded_uploads")
-    with cached(parse_uploads(intake.new_uploads(data_dir, csv_folder))) as parsed:
+    with cached(parse_uploads(intake.new_uploads(data_dir, csv_folder, tasks))) as parsed:
         is_refused, is_overlong = F.size("missing_columns") > 0, F.isnotnull("overlong_record")
         records = parsed.where(~is_refused & F.isnotnull("record_no"))
         files = parsed.where(F.isnull("record_no") | (F.col("record_no") == 1))
@@ -49,7 +55,12 @@ def load_accident_files(
 
 
 def clean_accident_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_folder: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_folder: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Validate and clean each CSV export as a whole: the first failed check refuses the file.
 
@@ -57,7 +68,7 @@ def clean_accident_files(
     and the ledger ``file_verdicts``, which is all that is kept of a refused file.
     """
     intake = _Intake(OutputFolder(spark, output_dir, "clean_accident_files"), "file_verdicts")
-    parsed = parse_uploads(intake.new_uploads(data_dir, csv_folder), STUDY_COLUMNS)
+    parsed = parse_uploads(intake.new_uploads(data_dir, csv_folder, tasks), STUDY_COLUMNS)
     with cached(parsed) as records, cached(_file_verdicts(records)) as verdicts:
         accepted = verdicts.where(F.col("verdict") == "accepted")
         rows = validation.clean_rows(records).join(accepted, "file_id", "left_semi")
@@ -76,18 +87,18 @@ class _Intake:
         self._done = output.batches(ledger).finished()
         self._number = max(self._done, default=-1) + 1
 
-    def new_uploads(self, data_dir: str, csv_folder: bool) -> DataFrame:
+    def new_uploads(self, data_dir: str, csv_folder: bool, tasks: int | None) -> DataFrame:
         """The uploads that no finished run has handled."""
         spark = self._output.spark
         if csv_folder:
             uploads = read_upload_folder(spark, str(data_dir))
         else:
-            uploads = read_table(spark, data_dir, "accident_files", spread=True)
+            uploads = read_table(spark, data_dir, "accident_files")
         if not self._done:
-            return uploads
+            return dealt_out(uploads, tasks)
         ledger = self._output.batches(self._ledger)
         handled = ledger.read(self._done, uploads.select("file_id").schema)
-        return uploads.join(handled, "file_id", "left_anti")
+        return dealt_out(uploads.join(handled, "file_id", "left_anti"), tasks)
 
     def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Add this run's batch to each table, the ledger last, and return the whole tables."""

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from crashsift.errors import InputError
+
 # The columns the study works with.
 STUDY_COLUMNS = ("datetime_pst", "severity", "x", "y", "collision_type")
 
@@ -59,6 +61,10 @@ class StudyRules:
     y_range: tuple[float, float] = Y_RANGE
     free_form_times: bool = False
 
+    def __post_init__(self) -> None:
+        if any(len(pair) != 2 or not pair[0] <= pair[1] for pair in (self.x_range, self.y_range)):
+            raise InputError("the bounds of each axis are a lower and an upper limit")
+
     @property
     def allowed_types(self) -> tuple[str, ...]:
         """The collision types and the unstated label, which is no fault but of no use either."""

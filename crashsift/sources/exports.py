@@ -1,18 +1,24 @@
 """CSV exports of the accident register.
 
-Uploads differ in their columns, while Spark's CSV reader applies one header to all files. So
-uploads are cut into records and fields with regular expressions, each by its own header.
+Exports differ in their columns, while Spark's CSV reader applies one header to all files. So they
+are cut into fields with regular expressions, each by its own header. Small uploads and large files
+differ only in how their records are found.
 """
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashsift.rules import STUDY_COLUMNS
 from crashsift.session import small_frame
-from crashsift.sources.files import scratch_folder
+from crashsift.sources.files import scratch_folder, working_folder
+from crashsift.sources.records import BLOCK, read_records
+
+log = logging.getLogger(__name__)
 
 # The 26 columns of an export, in their usual order.
 EXPORT_COLUMNS = {
@@ -60,6 +66,16 @@ _RECORD = (
     r"(?:\r?\n|\z)"
 )
 
+# Copies of one report that a task numbers at a time.
+_COPIES_PER_RUN = 10_000
+
+
+class Export(NamedTuple):
+    """An export's ``reports``, and its ``overlong`` records: those with more fields than named."""
+
+    reports: DataFrame
+    overlong: DataFrame
+
 
 def header_name(column: str) -> str:
     """What an export's header calls ``column``."""
@@ -75,20 +91,20 @@ def parse_uploads(uploads: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLU
     text if it has more fields than the header. ``empty`` and ``missing_columns`` describe its file.
     A file without records is represented by one row whose ``record_no`` is null.
     """
-    records = (
-        _split_off_header(uploads, columns)
-        .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
-        .withColumn("fields", _fields(F.col("line")))
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
+    split = uploads.select("file_id", "file_name", lines.alias("lines"))
+    data_lines = F.posexplode_outer(F.slice("lines", 2, F.size("lines")))
+    records = _with_layout(split, F.get("lines", 0), columns).select(
+        "*", data_lines.alias("line_index", "text")
     )
-    fields, places = F.col("fields"), F.col("places")
-    return records.select(
+    return _with_values(records, columns).select(
         "file_id",
         "file_name",
         (F.col("line_index") + 1).cast("long").alias("record_no"),
         (F.col("width") == 0).alias("empty"),
         "missing_columns",
-        F.when(F.size(fields) > F.col("width"), F.col("line")).alias("overlong_record"),
-        *(_typed(F.get(fields, F.get(places, at)), column) for at, column in enumerate(columns)),
+        "overlong_record",
+        *columns,
     )
 
 
@@ -109,41 +125,74 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.select(F.xxhash64("file_name", "csv_text").alias("file_id"), "*")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Exports that share one header, as an archive with a ``row_id``.
+def read_export(spark: SparkSession, path: str) -> Export:
+    """Exports of any size as an archive, read by the rules of `parse_uploads`.
 
-    Columns that the header lacks are left out. Quoted line breaks keep Spark from splitting a file,
-    so the rows are stored once in the shared scratch folder. That also fixes their numbers.
+    A column is left out if no header names it, and a study column if any header does not. A
+    report's ``row_id`` is a 64-bit hash of its values and its number among equal reports, so it
+    does not depend on the order of records or files. Both tables are stored in the scratch folder.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    present = [column for column in EXPORT_COLUMNS if header_name(column) in raw.columns]
-    reports = raw.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        *(_typed(F.col(header_name(column)), column) for column in present),
+    columns, folder = list(EXPORT_COLUMNS), scratch_folder(spark, "export")
+    with working_folder(spark, "records") as work:
+        records = _stored(read_records(spark, path), f"{work}/records")
+        first = F.min(F.min(F.struct("block", "line_no", "text"))).over(Window.partitionBy("file"))
+        headers = records.groupBy(*BLOCK).agg(first.alias("first"))
+        layouts = _stored(_with_layout(headers, F.col("first.text"), columns), f"{work}/layouts")
+        data = records.join(layouts, BLOCK).where("(block, line_no) > (first.block, first.line_no)")
+        parsed = _with_values(data, columns).select("file", "overlong_record", *columns)
+        parsed = _stored(parsed, f"{work}/parsed")
+        is_overlong = F.isnotnull("overlong_record")
+        reports = _with_row_ids(parsed.where(~is_overlong).select(_named_columns(layouts, columns)))
+        overlong = parsed.where(is_overlong).select("file", "overlong_record")
+        export = Export(_stored(reports, f"{folder}/reports"), _stored(overlong, f"{folder}/overlong"))
+    if count := export.overlong.count():
+        log.warning("%d records have more fields than their header; see %s/overlong", count, folder)
+    return export
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _named_columns(layouts: DataFrame, columns: Sequence[str]) -> list[str]:
+    findings = (
+        (F.bool_and if column in STUDY_COLUMNS else F.bool_or)(F.get("places", at) >= 0)
+        for at, column in enumerate(columns)
     )
-    stored = f"{scratch_folder(spark, 'export')}/reports"
-    reports.write.parquet(stored)
-    return spark.read.schema(reports.schema).parquet(stored)
+    return [column for column, found in zip(columns, layouts.agg(*findings).first()) if found]
 
 
-def _split_off_header(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each upload's data ``lines``, its header's ``width``, and the ``places`` of ``columns``."""
+def _with_row_ids(reports: DataFrame) -> DataFrame:
+    """Equal reports are counted before the shuffle, and many of them numbered by many tasks."""
+    columns, copies, first = reports.columns, F.col("count"), F.col("first_copy")
+    firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN)))
+    runs = reports.groupBy(*columns).count().where(copies > 0).withColumn("first_copy", firsts)
+    runs = runs.where(first == 0).union(runs.where(first > 0).repartition("first_copy"))
+    numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1))
+    row_id = F.xxhash64(F.to_json(F.struct(*columns, "copy")))
+    return runs.withColumn("copy", numbers).select(row_id.alias("row_id"), *columns)
+
+
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the ``header`` line's ``width``, ``missing_columns`` and the ``places`` of ``columns``."""
     wanted = F.lit([header_name(column) for column in columns])
     required = F.lit([header_name(column) for column in STUDY_COLUMNS])
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
-    return (
-        uploads.withColumn("lines", lines)
-        .withColumn("header", F.coalesce(_fields(F.get("lines", 0)), F.array()))
-        .select(
-            "file_id",
-            "file_name",
-            F.size("header").alias("width"),
-            F.array_except(required, "header").alias("missing_columns"),
-            places.alias("places"),
-            F.slice("lines", 2, F.size("lines")).alias("lines"),
-        )
-    )
+    layout = {
+        "width": F.size("names"),
+        "missing_columns": F.array_except(required, "names"),
+        "places": F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1),
+    }
+    named = files.withColumn("names", F.coalesce(_fields(header), F.array()))
+    return named.withColumns(layout).drop("names")
+
+
+def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the typed ``columns`` and ``overlong_record`` to a record's ``text`` and layout."""
+    fields, places = F.col("fields"), F.col("places")
+    values = {name: _typed(F.get(fields, F.get(places, at)), name) for at, name in enumerate(columns)}
+    values["overlong_record"] = F.when(F.size(fields) > F.col("width"), F.col("text"))
+    return records.withColumn("fields", _fields(F.col("text"))).withColumns(values)
 
 
 def _fields(line: Column) -> Column:
@@ -161,5 +210,5 @@ def _typed(text: Column, column: str) -> Column:
     """Empty text is null, and so is a number that is not written plainly."""
     kind = EXPORT_COLUMNS[column]
     if kind == "string":
-        return F.when(text != "", text).alias(column)
-    return F.when(F.rlike(text, F.lit(_NUMBER_PATTERNS[kind])), text.try_cast(kind)).alias(column)
+        return F.when(text != "", text)
+    return F.when(F.rlike(text, F.lit(_NUMBER_PATTERNS[kind])), text.try_cast(kind))

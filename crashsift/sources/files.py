@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -51,16 +52,18 @@ def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
     return full_address(spark, first) == full_address(spark, second)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in the file at ``path``; None if there is a folder or nothing."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, and not a folder or nothing."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+    return system.isFile(location)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """Names of the folders directly inside ``parent`` that hold a file called ``file_name``."""
-    system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or ()]
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below ``parent``, relative to it, that match a pattern with ``*``."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(parent))
+    system, location = _locate(spark, f"{literal}/{pattern}")
+    paths = (match.getPath().toString() for match in system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -32,8 +32,8 @@ class BatchTable:
 
     def finished(self) -> list[int]:
         """Numbers of the batches that were written to the end, in order."""
-        folders = files.folders_holding(self.spark, self.path, "_SUCCESS")
-        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
+        marks = files.matching(self.spark, self.path, "batch=*/_SUCCESS")
+        return sorted(int(mark.removeprefix("batch=").removesuffix("/_SUCCESS")) for mark in marks)
 
     def write(self, number: int, frame: DataFrame) -> DataFrame:
         """Write one batch and return it as stored."""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashsift.sources.editions import SwitchedTable
 from crashsift.sources.exports import read_export
-from crashsift.sources.files import file_size
+from crashsift.sources.files import is_file
 
 # Declared schemas of the tables that are also read as streams.
 STREAM_SCHEMAS = {
@@ -17,33 +18,36 @@ STREAM_SCHEMAS = {
     ),
 }
 
-# Parquet's usual row group. A file no larger than this is read by a single task.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a data or output folder."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns it really has, so that absent ones can be reported.
 
-    Jobs that work hard on each row pass ``spread``. A table that is one small file is then dealt
-    out to all cores; any other table is never shuffled for this.
+    Of a table that a job keeps current, this is the latest finished edition.
     """
     path = table_path(data_dir, name)
-    table = spark.read.parquet(path)
-    if spread and (size := file_size(spark, path)) and size <= _ROW_GROUP_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+    return spark.read.parquet(*SwitchedTable(spark, path).folders() or [path])
+
+
+def is_export(data_dir: str) -> bool:
+    """Whether a location names CSV exports rather than a data folder."""
+    return str(data_dir).lower().endswith(".csv")
 
 
-def read_reports(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw reports. A location ending in ``.csv`` is read as a CSV export."""
-    if str(data_dir).lower().endswith(".csv"):
-        return read_export(spark, str(data_dir))
-    return read_table(spark, data_dir, "accident_reports", spread=spread)
+    if is_export(data_dir):
+        return read_export(spark, str(data_dir)).reports
+    return read_table(spark, data_dir, "accident_reports")
+
+
+def dealt_out(table: DataFrame, tasks: int | None) -> DataFrame:
+    """``table`` shuffled into so many partitions, for inputs with too few files or row groups."""
+    return table.repartition(tasks) if tasks else table
 
 
 def stream_table(
@@ -54,7 +58,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
-    if file_size(spark, path):
+    if is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     return reader.parquet(path)

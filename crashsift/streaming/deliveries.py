@@ -11,15 +11,19 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str] = ("message_id",)) -
     return without_nearby_copies(stream, keys).dropDuplicates(list(keys))
 
 
-def without_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch, without a shuffle.
+def without_nearby_copies(
+    rows: DataFrame, keys: Sequence[str], highest: str | None = None
+) -> DataFrame:
+    """Keep one row per key of each Arrow batch, without a shuffle: that with the ``highest`` value.
 
-    On a stream, ``dropDuplicates`` sends every row to the task that holds its key's state. This
-    step keeps a flood of copies of one record from all landing on that task.
+    On a stream, a stateful step sends every row to the task that holds its key's state. This step
+    keeps a flood of copies of one record from all landing on that task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if highest:
+                batch = batch.sort_by([(highest, "descending")])
             is_copy = batch.select(list(keys)).to_pandas().duplicated()
             yield batch.filter(~is_copy.to_numpy())
 

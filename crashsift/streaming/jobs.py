@@ -2,7 +2,8 @@
 
 Run again with the same ``output_dir``, a job takes in only the files that are new. Copies and
 corrections may come years late, so no watermark is set: results never depend on arrival order or
-batch boundaries, and the price is one small state entry per identifier that a job passes on.
+batch boundaries, and the price is one small state entry per identifier, kept in RocksDB.
+Tables that are kept up to date switch from edition to edition; read them with `read_table`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ from crashsift.sources.models import read_classifiers, read_cluster_models
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import stream_table
 from crashsift.streaming import sinks
+from crashsift.streaming.corrections import count_changes
 from crashsift.streaming.deliveries import first_deliveries
 from crashsift.streaming.sinks import CATCH_UP, Pace
 
@@ -83,13 +85,12 @@ def stream_hourly_counts(
     keys = ["hour", "collision_type"]
     cells = [(hour, name) for hour in HOURS for name in COLLISION_TYPES]
     grid = small_frame(spark, cells, "hour int, collision_type string")
-    return sinks.keep_current_counts(
+    return sinks.keep_counts(
         OutputFolder(spark, output_dir, "stream_hourly_counts"),
         "hourly_counts",
-        feed_versions(_feed(spark, data_dir, pace)),
+        count_changes(_versions(spark, data_dir, pace), keys),
         pace,
         keys=keys,
-        classify=_counted_reports,
         present=lambda counts: grid.join(counts, keys, "left").fillna(0, ["accidents"]),
     )
 
@@ -111,15 +112,10 @@ def stream_cluster_mix(
     models = read_cluster_models(spark, models_dir or data_dir, k)
     output = OutputFolder(spark, output_dir, "stream_cluster_mix")
     output.progress.pin("cluster model", repr([(m.space, m.centres.tolist()) for m in models]))
-    return sinks.keep_current_counts(
-        output,
-        "cluster_mix",
-        feed_versions(_feed(spark, data_dir, pace)),
-        pace,
-        keys=["cluster", "collision_type"],
-        classify=lambda versions: assign(with_model_inputs(_counted_reports(versions)), models),
-        present=_shares_within_clusters,
-    )
+    keys = ["cluster", "collision_type"]
+    assigned = assign(with_model_inputs(_versions(spark, data_dir, pace)), models)
+    changes = count_changes(assigned, keys)
+    return sinks.keep_counts(output, "cluster_mix", changes, pace, keys=keys, present=_cluster_mix)
 
 
 def stream_type_suggestions(
@@ -170,10 +166,10 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "report_feed", pace.files_per_batch)
 
 
-def _counted_reports(versions: DataFrame) -> DataFrame:
-    return without_label(versions).withColumn("hour", F.hour("occurred_at"))
+def _versions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return feed_versions(_feed(spark, data_dir, pace)).withColumn("hour", F.hour("occurred_at"))
 
 
-def _shares_within_clusters(counts: DataFrame) -> DataFrame:
+def _cluster_mix(counts: DataFrame) -> DataFrame:
     share = percent("accidents", F.sum("accidents").over(Window.partitionBy("cluster")))
-    return counts.where(F.col("accidents") > 0).withColumn("percent", share)
+    return without_label(counts).where(F.col("accidents") > 0).withColumn("percent", share)

@@ -3,19 +3,31 @@
 Each table has its own checkpoint in the output folder.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from crashsift.session import small_frame
+from crashsift.sources.editions import SwitchedTable
 from crashsift.sources.files import exists
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import table_path
-from crashsift.streaming.version_log import VersionLog
+
+# Streams remember every identifier that they have met, which outgrows an executor's heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,49 +58,40 @@ def append_rows(
 
 
 def keep_aggregate(output: OutputFolder, name: str, aggregate: DataFrame, pace: Pace) -> DataFrame:
-    """Rewrite a small table from a streaming aggregation after every micro-batch."""
-
-    def publish(totals: DataFrame, _: int) -> None:
-        output.write(name, totals)
-
-    _run(output, {name: aggregate.writeStream.outputMode("complete").foreachBatch(publish)}, pace)
-    return _stored(output, name, aggregate.schema)
+    """Publish a small table from a streaming aggregation after every micro-batch."""
+    table = SwitchedTable(output.spark, table_path(output.path, name))
+    writer = aggregate.writeStream.outputMode("complete")
+    _run(output, {name: writer.foreachBatch(lambda totals, _: table.publish(totals))}, pace)
+    return table.read(aggregate.schema)
 
 
-def keep_current_counts(
+def keep_counts(
     output: OutputFolder,
     name: str,
-    versions: DataFrame,
+    changes: DataFrame,
     pace: Pace,
     *,
     keys: Sequence[str],
-    classify: Callable[[DataFrame], DataFrame],
     present: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Keep counting reports by their current version, so that a correction moves its report.
+    """Keep a small table of counts by adding each micro-batch's changes of ``accidents`` to it.
 
-    Spark cannot chain a count after a newest-version aggregation. So each micro-batch logs which
-    versions enter and which they replace, and adds that difference to the previous batch's counts.
-    Both are stored under the batch's number and read only earlier numbers, which makes a replayed
-    batch harmless. ``classify`` adds the ``keys`` to count by and drops what does not count;
-    ``present`` shapes the counts into the published table.
+    ``present`` shapes the counts into the published table. Edition n holds batches 0 to n, so a
+    batch that is replayed after it was published is not added again.
     """
-    log = VersionLog(output.batches(f"{name}_changes"), output.batches(f"{name}_versions"))
-    totals = output.batches(f"{name}_totals")
-
-    def counted(changes: DataFrame, previous: list[int]) -> DataFrame:
-        moves = classify(changes).select(*keys, F.col("change").cast("long").alias("accidents"))
-        together = moves.union(totals.read(previous, moves.schema))
-        return together.groupBy(*keys).agg(F.sum("accidents").alias("accidents"))
+    table = SwitchedTable(output.spark, table_path(output.path, name))
+    at_first = present(small_frame(output.spark, [], changes.schema.toDDL()))
 
     def absorb(batch: DataFrame, number: int) -> None:
-        changes = log.record(number, batch)
-        counts = totals.write(number, counted(changes, [number - 1] if number else []))
-        output.write(name, present(counts))
+        if number <= table.edition():
+            # The batch must still run, to bring the state up to date.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        together = batch.union(table.read(at_first.schema).select(batch.columns))
+        table.publish(present(together.groupBy(*keys).agg(F.sum("accidents").alias("accidents"))))
 
-    _run(output, {name: versions.writeStream.foreachBatch(absorb)}, pace)
-    no_changes = small_frame(output.spark, [], f"change int, {versions.schema.toDDL()}")
-    return present(counted(no_changes, totals.finished()[-1:]))
+    _run(output, {name: changes.writeStream.foreachBatch(absorb)}, pace)
+    return table.read(at_first.schema) if table.edition() >= 0 else at_first
 
 
 def _run(output: OutputFolder, writers: Mapping[str, DataStreamWriter], pace: Pace) -> None:
@@ -98,7 +101,8 @@ def _run(output: OutputFolder, writers: Mapping[str, DataStreamWriter], pace: Pa
     try:
         for name, writer in writers.items():
             writer = writer.option("checkpointLocation", f"{output.path}/_checkpoints/{name}")
-            queries.append(writer.trigger(**trigger).start())
+            with _state_off_the_heap(output.spark):
+                queries.append(writer.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -107,6 +111,20 @@ def _run(output: OutputFolder, writers: Mapping[str, DataStreamWriter], pace: Pa
             query.stop()
 
 
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Fill in those `STATE_DEFAULTS` that the caller left open. A query copies them as it starts."""
+    with _STARTING:
+        open_settings = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in open_settings:
+            spark.conf.set(name, STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)
+
+
 def _stored(output: OutputFolder, name: str, schema: StructType) -> DataFrame:
     """A table as stored, or without rows if the stream has not delivered anything yet."""
     if exists(output.spark, table_path(output.path, name)):

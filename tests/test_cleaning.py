@@ -71,7 +71,8 @@ def test_strict_cleaning_stops_at_the_first_failed_check(spark, tmp_path, first,
 def test_free_form_times_can_be_accepted(spark, tmp_path):
     reports = numbered([accident(datetime_pst="Apr 2, 2016 4:10 pm")])
     folder = data_folder(tmp_path, accident_reports=reports)
-    assert clean_accidents(spark, folder, strict=True, free_form_times=True).first().hour == 16
+    rules = StudyRules(free_form_times=True)
+    assert clean_accidents(spark, folder, strict=True, rules=rules).first().hour == 16
 
 
 @pytest.mark.parametrize(
@@ -127,8 +128,39 @@ def test_a_stopped_merge_is_repeated_and_bad_messages_are_set_aside(spark, tmp_p
     archive = numbered([accident(incidentdetails_id="a")])
     folder = data_folder(tmp_path, accident_reports=archive, report_feed=feed * 2)
     output = tmp_path / "out"
-    write_table(output / "current_reports.parquet/batch=0/unfinished.parquet", "report_feed", feed)
+    unfinished = output / "current_reports.parquet/_editions/slot-0/part=2015/unfinished.parquet"
+    write_table(unfinished, "report_feed", feed)
     merged = upsert_accident_reports(spark, folder, output)
     assert [(row.outcome, row.severity) for row in merged.collect()] == [("updated", "Fatal")]
     faults = values_of(read_table(spark, output, "quarantined_messages"), "fault")
     assert faults == ["bad_severity", "missing_identifier"]
+
+
+def test_a_rerun_takes_in_what_the_archive_has_gained(spark, tmp_path):
+    tables = awkward_tables()
+    whole = data_folder(tmp_path / "whole", **tables)
+    early = data_folder(tmp_path / "early", **tables | {"accident_reports": tables["accident_reports"][:50]})
+    before = rows_of(upsert_accident_reports(spark, early, tmp_path / "out"))
+    after = rows_of(upsert_accident_reports(spark, whole, tmp_path / "out"))
+    assert before != after == rows_of(upsert_accident_reports(spark, whole))
+    assert read_table(spark, tmp_path / "out", "current_reports").count() == len(after)
+
+
+def test_a_merge_writes_only_the_years_that_change(spark, tmp_path):
+    def in_year(year: int, report: str, **more) -> dict:
+        return accident(datetime_pst=f"1/1/{year} 1:00", incidentdetails_id=report, **more)
+
+    def stored_files() -> set:
+        return set((tmp_path / "out/current_reports.parquet").rglob("part-*.parquet"))
+
+    archive = numbered([in_year(2010, "a"), in_year(2011, "b"), in_year(2012, "c")])
+    folder = data_folder(tmp_path / "first", accident_reports=archive)
+    upsert_accident_reports(spark, folder, tmp_path / "out")
+    first = stored_files()
+    upsert_accident_reports(spark, folder, tmp_path / "out")
+    assert stored_files() == first
+    feed = [in_year(2012, "b", message_id=1, sent_at=datetime(2016, 1, 1))]
+    folder = data_folder(tmp_path / "second", accident_reports=archive, report_feed=feed)
+    merged = upsert_accident_reports(spark, folder, tmp_path / "out")
+    assert [row["occurred_at"].year for row in rows_of(merged)] == [2010, 2012, 2012]
+    assert {file.parent.name for file in stored_files() - first} == {"part=2012"}

@@ -8,6 +8,8 @@ from crashsift.errors import InputError
 from crashsift.plans.description import describe_accidents
 from crashsift.plans.features import cluster_features, one_hot_categories, prepare_classifier_table
 from crashsift.session import cached, checkpoint_folder
+from crashsift.sources import files
+from crashsift.sources.editions import SwitchedTable
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_table
 from tests.made_up import accident, numbered
@@ -54,6 +56,22 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(checkpoint_folder(spark))
 
 
+def test_a_published_table_stays_readable_and_does_not_pile_up(spark, tmp_path, monkeypatch):
+    table, create_text, seen = SwitchedTable(spark, f"{tmp_path}/live.parquet"), files.create_text, []
+
+    def look_just_before_the_switch(*arguments):
+        seen.append(read_table(spark, tmp_path, "live"))
+        assert [reader.count() for reader in seen[-2:]] == [*range(1, len(seen) + 1)][-2:]
+        create_text(*arguments)
+
+    table.publish(spark.range(1))
+    monkeypatch.setattr(files, "create_text", look_just_before_the_switch)
+    for rows in range(2, 8):
+        table.publish(spark.range(rows))
+    assert (table.edition(), read_table(spark, tmp_path, "live").count()) == (6, 7)
+    assert len(list(tmp_path.glob("live.parquet/_editions/*"))) == table.keep + 1
+
+
 def test_only_a_jobs_own_cache_is_released(spark):
     with cached(spark.range(3)) as outer:
         with cached(spark.range(3)):

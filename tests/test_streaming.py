@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from crashsift.errors import InputError
 from crashsift.operators.validation import faulty_rows
-from crashsift.sources.outputs import OutputFolder
+from crashsift.sources.editions import SwitchedTable
 from crashsift.sources.tables import read_table
-from crashsift.streaming import jobs, jobs_sql, version_log
+from crashsift.streaming import jobs, jobs_sql
 from crashsift.streaming.deliveries import without_nearby_copies
-from crashsift.streaming.sinks import Pace
+from crashsift.streaming.sinks import STATE_DEFAULTS, Pace
 from tests.made_up import awkward_tables, saved_models
 from tests.support import assert_same_rows, data_folder, rows_of, write_table
 
@@ -64,13 +64,10 @@ def test_a_replayed_batch_and_later_files_lose_and_double_nothing(spark, tmp_pat
     assert_same_rows(rows_of(read_table(spark, output, PUBLISHED[name])), final_table(folder, name))
 
 
-@pytest.mark.parametrize("interval", [1, 2])
-def test_snapshots_of_the_versions_change_no_count(spark, tmp_path, monkeypatch, interval):
-    monkeypatch.setattr(version_log, "SNAPSHOT_BATCHES", interval)
+def test_delivering_the_whole_feed_again_changes_no_count(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "out"
     deliver(folder, 0, 1, 2)
     jobs.stream_hourly_counts(spark, folder, output, pace=Pace(files_per_batch=1))
-    assert (output / "hourly_counts_versions.parquet/batch=2").exists()
     forget_commit(output, 2)
     again = awkward_tables()["report_feed"]
     write_table(folder / "report_feed.parquet/again.parquet", "report_feed", again)
@@ -86,13 +83,31 @@ def test_a_failure_before_publishing_is_made_good_on_restart(spark, tmp_path, mo
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(OutputFolder, "write", fail)
+        patch.setattr(SwitchedTable, "_switch", fail)
         jobs.stream_hourly_counts(spark, folder, output)
     for _ in range(2):
         counts = rows_of(jobs.stream_hourly_counts(spark, folder, output))
         assert_same_rows(counts, final_table(folder, "stream_hourly_counts"))
 
 
+@pytest.mark.parametrize("store", ["RocksDB", "HDFSBacked"])
+def test_state_is_off_the_heap_unless_the_caller_chose_a_store(spark, awkward, tmp_path, store):
+    session, (setting, provider) = spark.newSession(), next(iter(STATE_DEFAULTS.items()))
+    chosen = None if store == "RocksDB" else provider.replace("RocksDB", store)
+    if chosen:
+        session.conf.set(setting, chosen)
+    jobs.stream_hourly_counts(session, awkward, tmp_path)
+    assert f"{store}StateStoreProvider" in (tmp_path / "_checkpoints/hourly_counts/offsets/0").read_text()
+    assert session.conf.get(setting, None) == chosen
+
+
+def test_a_busy_report_sends_one_version_per_batch_to_the_shuffle(spark):
+    versions = spark.range(0, 30_000, numPartitions=2).selectExpr("'busy' AS report", "id")
+    passed_on = [row.id for row in without_nearby_copies(versions, ["report"], "id").collect()]
+    assert max(passed_on) == 29_999
+    assert len(passed_on) < 10
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     flood = spark.range(0, 30_000, numPartitions=2).selectExpr("least(id, 99) AS message_id")
     passed_on = [row.message_id for row in without_nearby_copies(flood, ["message_id"]).collect()]

@@ -8,11 +8,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from crashsift.errors import MissingColumnsError
+from crashsift.errors import MissingColumnsError, ValidationError
+from crashsift.plans.cleaning import clean_accidents
 from crashsift.plans.description import collision_frequency
+from crashsift.plans.features import split_accidents
 from crashsift.plans.uploads import clean_accident_files, load_accident_files
 from crashsift.rules import STUDY_COLUMNS
-from crashsift.sources.exports import EXPORT_COLUMNS, header_name
+from crashsift.sources import exports
+from crashsift.sources.exports import EXPORT_COLUMNS, header_name, read_export
 from crashsift.sources.outputs import BatchTable
 from crashsift.sources.tables import read_table
 from tests.support import data_folder, in_order, rows_of
@@ -185,3 +188,47 @@ def test_a_csv_export_can_stand_in_for_the_archive(spark, tmp_path):
     (tmp_path / "short.csv").write_text("SEVERITY,X,Y\nFatal,121,14.6\n")
     with pytest.raises(MissingColumnsError, match="datetime_pst, collision_type"):
         collision_frequency(spark, tmp_path / "short.csv")
+
+
+@pytest.mark.parametrize("block_bytes", [700, 2**27])
+def test_exports_cut_into_any_blocks_give_the_rows_of_uploads(spark, tmp_path, block_bytes):
+    rng, pieces = random.Random(0), ['"', '""', ",", "\n", "\r\n", "\r", '",', ',"', " ", "é"]
+    quoted = io.StringIO()
+    writer = csv.writer(quoted)
+    writer.writerow(["DESC", "ROAD", "DESC", *HEADER.split(",")])
+    for size in (*[6] * 400, 2_000):
+        writer.writerow("".join(rng.choices(pieces, k=rng.randrange(size))) for _ in range(3))
+    refused = ("empty", "missing_columns")
+    texts = [text for text, (verdict, *_) in VERDICTS.items() if verdict not in refused]
+    texts = [text for text in texts if HEADER in text and LONG_TEXT not in text] + [quoted.getvalue()]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    reports, overlong = read_export(session, f"{tmp_path}/*.csv")
+    columns = reports.drop("row_id").columns
+    uploaded = load_accident_files(spark, data_folder(tmp_path, accident_files=uploads(texts)))
+    found, expected = (sorted(map(repr, each.select(columns).collect())) for each in (reports, uploaded))
+    assert found == expected
+    assert reports.select("row_id").distinct().count() == len(found)
+    assert [row.overlong_record for row in overlong.collect()] == [f"{GOOD},"]
+
+
+def test_cleaning_an_export_sets_its_overlong_records_aside(spark, tmp_path):
+    export, output = tmp_path / "export.csv", tmp_path / "out"
+    export.write_text(f'{HEADER},DESC,X\n{GOOD},"{LONG_TEXT}",999\n{GOOD},one,field,too many\n')
+    assert [row.x for row in clean_accidents(spark, export, output).collect()] == [121.0]
+    assert read_table(spark, output, "overlong_records").count() == 1
+    with pytest.raises(ValidationError, match="malformed"):
+        clean_accidents(spark, export, strict=True)
+
+
+def test_reordering_an_export_leaves_its_split_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "_COPIES_PER_RUN", 7)
+    records = [GOOD.replace("121.0", f"121.0{number:03}") for number in range(170)] + [GOOD] * 30
+    splits = []
+    for name, order in (("forward.csv", records), ("backward.csv", records[::-1])):
+        (tmp_path / name).write_text("\n".join([HEADER, *order]))
+        splits.append(rows_of(split_accidents(spark, tmp_path / name)))
+    assert splits[0] == splits[1]
+    assert len({row["row_id"] for row in splits[0]}) == 200
