@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from crashsift.plans import (
+    areas,
     cleaning,
     clustering,
     description,
@@ -26,6 +27,7 @@ _MODULES = (
     quality,
     description,
     places,
+    areas,
     features,
     clustering,
     saved_clusters,

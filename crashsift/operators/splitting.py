@@ -7,7 +7,7 @@ shuffled, and the result does not depend on row order or file layout. Identifier
 Finding the keys takes a few passes, so cache the identifiers beforehand.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -87,6 +87,29 @@ def deal_folds(
     return Assignment("fold", sizes, _part_of(key, last_keys, list(sizes)))
 
 
+def copies_for_equal_classes(
+    rows: DataFrame,
+    label: str,
+    classes: Sequence,
+    target: Callable[[Iterable[int]], int],
+    *,
+    id_column: str = "row_id",
+    seed: int = SEED,
+) -> Column:
+    """How often to use each of ``rows``, so that every occurring class has ``target`` of the sizes.
+
+    A class's rows are all used equally often, except that a random few get one use more.
+    """
+    key = shuffle_key(id_column, seed, "resample")
+    ranked = _ranked_keys(rows, key, F.col(label), classes)
+    wanted = target([size for size in ranked.sizes.values() if size] or [0])
+    turns = {name: divmod(wanted, size) if size else (0, 0) for name, size in ranked.sizes.items()}
+    lucky = _last_keys(ranked, {name: [rest] for name, (_, rest) in turns.items()})
+    place = ordinal(label, classes) - 1
+    once_more = F.when(key <= F.get(level_at(place, lucky), 0), 1).otherwise(0)
+    return level_at(place, [each for each, _ in turns.values()]).cast("long") + once_more
+
+
 def random_share(
     rows: DataFrame, share: float, *, id_column: str = "row_id", seed: int = SEED
 ) -> DataFrame:

@@ -62,7 +62,7 @@ def faultless_rows(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> Dat
 
 def clean_rows(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The rows that pass every check and state a collision type, with their time fields."""
-    return _passing(reports, rules, rules.collision_types)
+    return _passing(reports, rules, rules.stated_types)
 
 
 def with_time_fields(rows: DataFrame, timestamp: Column, hour: Column | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashsift.functions.values import level_at
 from crashsift.learning.features import CLASSIFIER_FEATURES, CLUSTER_FEATURES, COORDINATES
 from crashsift.operators.encoding import (
     MOST_VOCABULARY_VALUES,
@@ -11,7 +12,7 @@ from crashsift.operators.encoding import (
     one_hot,
 )
 from crashsift.operators.scaling import Scaler, fit_scaler, fit_scalers_holding_out
-from crashsift.operators.selection import select_required
+from crashsift.operators.selection import column_named, columns_derived_from, select_required
 from crashsift.operators.splitting import FOLDS, TRAIN, deal_folds, random_split
 from crashsift.operators.summaries import column_summary
 from crashsift.plans.inputs import clean_reports, model_rows
@@ -67,6 +68,34 @@ def one_hot_categories(
     return encoded
 
 
+def select_model_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features: tuple[str, ...] = (*COORDINATES, "hour_sin", "hour_cos", "severity"),
+    targets: tuple[str, ...] = ("collision_type",),
+) -> DataFrame:
+    """One-hot encode the study table into named columns, and pick features and targets by name.
+
+    A name picks the column that it equals and those that start with it and an underscore, so
+    ``severity`` picks a flag for each severity that occurs. Writes ``feature_table`` and
+    ``target_table``, and returns each picked column's role, position and mean (null for text).
+    """
+    categories = ["collision_type", "severity"]
+    plain = ["datetime_pst", *COORDINATES, "hour", "hour_sin", "hour_cos"]
+    output = OutputFolder(spark, output_dir, "select_model_columns")
+    with cached(model_rows(spark, data_dir).select("row_id", *plain, *categories)) as rows:
+        encoded = one_hot(rows, learn_vocabularies(rows, categories), wide=True)
+        picked = {
+            f"{role}_table": map(column_named, columns_derived_from(encoded.drop("row_id"), names))
+            for role, names in (("feature", features), ("target", targets))
+        }
+        tables = output.write_all({name: encoded.select("row_id", *picked[name]) for name in picked})
+    feature_means = _column_means(tables["feature_table"], "feature")
+    return feature_means.union(_column_means(tables["target_table"], "target"))
+
+
 def cluster_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -140,6 +169,22 @@ def scale_by_fold(
     return rows.select("row_id", "fold", *COORDINATES, *scaled)
 
 
+def _column_means(table: DataFrame, role: str) -> DataFrame:
+    kinds = dict(table.drop("row_id").dtypes)
+    means = (F.lit(None) if kinds[name] == "string" else F.avg(column_named(name)) for name in kinds)
+    return (
+        table.groupBy(F.lit(role).alias("role"))
+        .agg(F.array(*means).cast("array<double>").alias("means"))
+        .select("role", F.posexplode("means").alias("place", "mean"))
+        .select(
+            "role",
+            level_at("place", list(kinds)).cast("string").alias("column_name"),
+            (F.col("place") + 1).alias("position"),
+            "mean",
+        )
+    )
+
+
 def _deliver(spark: SparkSession, scaler: Scaler, output_dir: str | None, job: str) -> None:
     if output_dir:
         OutputFolder(spark, output_dir, job).write("scaling", scaler.to_frame(spark))

@@ -20,19 +20,23 @@ _OCCURRED_AT = r"""CASE
     END"""
 
 
-def checked(table: str) -> str:
+def checked(
+    table: str,
+    x_range: str = "120.96 AND 121.08",
+    y_range: str = "14.51 AND 14.68",
+    unstated: str = UNSTATED,
+) -> str:
     """A subquery: the rows of ``table`` with their time fields and first fault."""
     return f"""(
     SELECT *, year(occurred_at)::INT AS year, hour(occurred_at)::INT AS hour,
         ['Night (0-6)', 'Morning (6-12)', 'Afternoon (12-18)', 'Evening (18-24)']
             [hour(occurred_at) // 6 + 1] AS time_bin,
         CASE WHEN severity NOT IN {SEVERITIES} THEN 'bad_severity'
-             WHEN collision_type NOT IN {TYPES} AND collision_type <> {UNSTATED}
+             WHEN collision_type NOT IN {TYPES} AND collision_type <> {unstated}
                  THEN 'bad_collision_type'
              WHEN datetime_pst IS NULL OR severity IS NULL OR collision_type IS NULL
                  OR x IS NULL OR y IS NULL THEN 'missing_value'
-             WHEN x NOT BETWEEN 120.96 AND 121.08 OR y NOT BETWEEN 14.51 AND 14.68
-                 THEN 'out_of_bounds'
+             WHEN x NOT BETWEEN {x_range} OR y NOT BETWEEN {y_range} THEN 'out_of_bounds'
              WHEN occurred_at IS NULL THEN 'bad_time' END AS fault
     FROM (SELECT * REPLACE ({X_AND_Y}), {_OCCURRED_AT} AS occurred_at FROM {table}))"""
 

@@ -15,7 +15,7 @@ def _bins(axis: str) -> str:
 
 
 # Common table expressions: the clean rows with their cell, all cells, and the fullest one.
-GRID = f"""{CLEAN}, {_bins("x")}, {_bins("y")},
+CELLS = f"""{_bins("x")}, {_bins("y")},
     placed AS (
         SELECT clean.*, x_index, y_index FROM clean
         JOIN x_bins ON x >= x_min AND (x < x_max OR x_index = 29)
@@ -24,6 +24,7 @@ GRID = f"""{CLEAN}, {_bins("x")}, {_bins("y")},
         SELECT x_index, y_index, count(row_id) AS accidents, x_min, x_max, y_min, y_max
         FROM (SELECT * FROM x_bins, y_bins) LEFT JOIN placed USING (x_index, y_index) GROUP BY ALL),
     fullest AS (SELECT * FROM cells ORDER BY accidents DESC, x_index, y_index LIMIT 1)"""
+GRID = f"{CLEAN}, {CELLS}"
 
 COORDINATE_STATISTICS = f"WITH {CLEAN} " + " UNION ALL ".join(
     f"""SELECT '{v}' AS axis, count(*) AS accidents, favg({v}) AS mean, median({v}) AS median,

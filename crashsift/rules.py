@@ -65,6 +65,11 @@ class StudyRules:
         if any(len(pair) != 2 or not pair[0] <= pair[1] for pair in (self.x_range, self.y_range)):
             raise InputError("the bounds of each axis are a lower and an upper limit")
 
+    @property
+    def stated_types(self) -> tuple[str, ...]:
+        """The collision types of clean reports; any one may be declared the unstated label."""
+        return tuple(name for name in self.collision_types if name != self.unstated)
+
     @property
     def allowed_types(self) -> tuple[str, ...]:
         """The collision types and the unstated label, which is no fault but of no use either."""

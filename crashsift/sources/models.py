@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from crashsift.errors import ModelShapeError
 from crashsift.learning.classifiers import LINEAR, NETWORK, TENSORS, Classifier
 from crashsift.learning.clusters import ClusterModel
-from crashsift.learning.features import CLASSIFIER_FEATURES, CLUSTER_FEATURES, FeatureSpace
+from crashsift.learning.features import (
+    CLASSIFIER_FEATURES,
+    CLUSTER_FEATURES,
+    COORDINATES,
+    FeatureSpace,
+)
 from crashsift.operators.scaling import Scaler
 from crashsift.rules import COLLISION_TYPES
 from crashsift.session import collect_at_most, small_frame
@@ -22,7 +27,11 @@ from crashsift.sources.tables import table_path
 MOST_MODELS = 1_000
 
 _SCALING = "x_mean double, x_scale double, y_mean double, y_scale double"
-_CLUSTER_SCHEMA = f"k bigint, {_SCALING}, centres array<array<double>>"
+# Tables without the last three columns hold models of the seven base features.
+_CLUSTER_SCHEMA = (
+    f"k bigint, {_SCALING}, centres array<array<double>>, "
+    "features array<string>, year_mean double, year_scale double"
+)
 
 
 def read_classifiers(
@@ -61,7 +70,8 @@ def classifier_tables(
 def cluster_model_table(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFrame:
     """The table ``cluster_models`` in which ``models`` are saved."""
     rows = [
-        (model.k, *_scaling_values(model.space, CLUSTER_FEATURES), model.centres.tolist())
+        {"k": model.k, "centres": model.centres.tolist(), "features": model.space.numeric}
+        | _scaling_values(model.space)
         for model in models
     ]
     return small_frame(spark, rows, _CLUSTER_SCHEMA)
@@ -90,12 +100,14 @@ def _classifier(row: Row, family: str) -> Classifier:
             raise ModelShapeError(f"{bias_name} of model {name} does not match its {weights_name}")
         layers.append(np.vstack([weights, bias]))
     vocabularies = {column: tuple(levels) for column, levels in row.vocabularies or ()}
-    space = FeatureSpace(CLASSIFIER_FEATURES, _scaler(row), vocabularies)
+    space = FeatureSpace(CLASSIFIER_FEATURES, _scaler(row, CLASSIFIER_FEATURES), vocabularies)
     return Classifier(name, space, tuple(row.classes or COLLISION_TYPES), layers)
 
 
 def _classifier_row(model: Classifier) -> tuple:
-    scaling = _scaling_values(model.space, CLASSIFIER_FEATURES)
+    if model.space.numeric != CLASSIFIER_FEATURES:
+        raise ModelShapeError("only classifiers of the standard numeric features can be saved")
+    scaling = _scaling_values(model.space).values()
     tensors = [part.tolist() for layer in model.layers for part in (layer[:-1], layer[-1])]
     return (model.name, *scaling, *tensors, model.classes, list(model.space.vocabularies.items()))
 
@@ -104,21 +116,32 @@ def _cluster_model(row: Row) -> ClusterModel:
     centres = _numbers(row.centres, 2, f"centres of the model with k = {row.k}")
     if len(centres) != row.k:
         raise ModelShapeError(f"the model with k = {row.k} has {len(centres)} centres")
-    return ClusterModel(FeatureSpace(CLUSTER_FEATURES, _scaler(row)), centres)
+    features = tuple(row.features or CLUSTER_FEATURES)
+    return ClusterModel(FeatureSpace(features, _scaler(row, features)), centres)
 
 
-def _scaler(row: Row) -> Scaler:
-    _numbers([row.x_mean, row.x_scale, row.y_mean, row.y_scale], 1, f"scaling of model {row[0]}")
-    if min(row.x_scale, row.y_scale) <= 0:
+def _scaled(features: Sequence[str]) -> tuple[str, ...]:
+    return (*COORDINATES, "year") if "year" in features else COORDINATES
+
+
+def _scaler(row: Row, features: Sequence[str]) -> Scaler:
+    means = {name: row[f"{name}_mean"] for name in _scaled(features)}
+    scales = {name: row[f"{name}_scale"] for name in means}
+    _numbers([*means.values(), *scales.values()], 1, f"scaling of model {row[0]}")
+    if min(scales.values()) <= 0:
         raise ModelShapeError(f"the scales of model {row[0]} must be positive")
-    return Scaler({"x": row.x_mean, "y": row.y_mean}, {"x": row.x_scale, "y": row.y_scale})
+    return Scaler(means, scales)
 
 
-def _scaling_values(space: FeatureSpace, standard_features: tuple[str, ...]) -> tuple:
-    means, scales = space.scaler.means, space.scaler.scales
-    if space.numeric != standard_features or set(means) & set(space.numeric) != {"x", "y"}:
-        raise ModelShapeError("only models of the standard numeric features can be saved")
-    return means["x"], scales["x"], means["y"], scales["y"]
+def _scaling_values(space: FeatureSpace) -> dict[str, float]:
+    scaled = _scaled(space.numeric)
+    if set(space.scaler.means) & set(space.numeric) != set(scaled):
+        raise ModelShapeError(f"a saved model standardizes exactly {', '.join(scaled)}")
+    return {
+        f"{name}_{figure}": value
+        for name in scaled
+        for figure, value in zip(("mean", "scale"), space.scaler.fit_of(name), strict=True)
+    }
 
 
 def _numbers(values: list | None, dimensions: int, what: str) -> np.ndarray:
