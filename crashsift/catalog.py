@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ from crashsift.plans import (
 )
 from crashsift.streaming import jobs as streams
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     uploads,
     cleaning,
@@ -37,10 +40,17 @@ _MODULES = (
     streams,
 )
 
-# Every public function of these modules is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """Every public function that one of the modules defines is a job."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_MODULES)

@@ -11,27 +11,26 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from crashsift.catalog import JOBS
+from crashsift.catalog import JOBS, Jobs
 from crashsift.errors import InputError
 from crashsift.session import open_session
 from crashsift.sources.outputs import OutputFolder
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, show the start of its result, and return the exit status."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("crashsift").setLevel(logging.INFO)
     try:
-        _run(open_session(), options).show(options.show, truncate=40)
+        _run(open_session(), jobs[options.job], options).show(options.show, truncate=40)
     except (InputError, AnalysisException) as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, options: Namespace) -> DataFrame:
-    job = JOBS[options.job]
+def _run(spark: SparkSession, job: Callable, options: Namespace) -> DataFrame:
     keywords = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if dataclasses.is_dataclass(parameter.default):
@@ -51,10 +50,10 @@ def _frozen(value: object) -> object:
     return tuple(value) if isinstance(value, list) else value
 
 
-def _parser() -> ArgumentParser:
+def _parser(jobs: Jobs) -> ArgumentParser:
     parser = ArgumentParser(prog="crashsift", description="Road-accident analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder with the input tables, or a CSV export")

@@ -53,7 +53,10 @@ _ORDERS = {
     **{name: rf"{_WEEKDAY}{date}(?:t|[,\s]+(?:at\s+)?){_CLOCK}" for name, date in _DATES.items()},
     "all_compact": rf"{_DATES['compact']}[t\s]?{_COMPACT_CLOCK}",
     "name_day_time_year": rf"{_WEEKDAY}{_MONTH_NAME}\s+{_DAY}[,\s]+{_CLOCK}\s+(?<year>\d{{4}})",
-    **{f"time_{name}": rf"{_CLOCK}[,\s]+(?:on\s+)?{_WEEKDAY}{date}" for name, date in _DATES.items()},
+    **{
+        f"time_{name}": rf"{_CLOCK}[,\s]+(?:on\s+)?{_WEEKDAY}{date}"
+        for name, date in _DATES.items()
+    },
 }
 _LAYOUTS = {name: rf"(?i)^\s*{order}\s*\z" for name, order in _ORDERS.items()}
 _FIELDS = ("year", "month", "day", "hour", "minute", "second", "half", "zone")

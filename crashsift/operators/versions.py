@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 
 from crashsift.operators.selection import require_columns
 from crashsift.operators.validation import faultless_rows, with_fault
+from crashsift.rules import DEFAULT_RULES, StudyRules
 
 REPORT_ID = "incidentdetails_id"
 REPORT_VALUES = ("occurred_at", "severity", "x", "y", "collision_type")
 
 
-def archive_versions(reports: DataFrame) -> DataFrame:
+def archive_versions(reports: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The archive rows that take part: those with an identifier and without a fault."""
     never_sent = F.lit(None).cast("timestamp_ntz")
-    return _versions(reports, from_feed=False, sent_at=never_sent, serial="row_id")
+    return _versions(reports, from_feed=False, sent_at=never_sent, serial="row_id", rules=rules)
 
 
-def feed_versions(feed: DataFrame) -> DataFrame:
+def feed_versions(feed: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The messages that take part: those with an identifier and without a fault."""
-    return _versions(feed, from_feed=True, sent_at=F.col("sent_at"), serial="message_id")
+    sent_at = F.col("sent_at")
+    return _versions(feed, from_feed=True, sent_at=sent_at, serial="message_id", rules=rules)
 
 
-def refused_messages(feed: DataFrame) -> DataFrame:
+def refused_messages(feed: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The messages that take no part, each once, with their ``fault`` or ``missing_identifier``."""
     reason = F.coalesce("fault", F.when(F.isnull(REPORT_ID), "missing_identifier"))
-    return with_fault(feed).withColumn("fault", reason).where(F.isnotnull("fault")).distinct()
+    judged = with_fault(feed, rules).withColumn("fault", reason)
+    return judged.where(F.isnotnull("fault")).distinct()
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -68,12 +71,14 @@ def _version() -> Column:
     return F.struct("precedence", *REPORT_VALUES)
 
 
-def _versions(rows: DataFrame, *, from_feed: bool, sent_at: Column, serial: str) -> DataFrame:
+def _versions(
+    rows: DataFrame, *, from_feed: bool, sent_at: Column, serial: str, rules: StudyRules
+) -> DataFrame:
     require_columns(rows, [REPORT_ID, serial])
     precedence = F.struct(
         F.lit(from_feed).alias("from_feed"), sent_at.alias("sent_at"), F.col(serial).alias("serial")
     )
-    return faultless_rows(rows.where(F.isnotnull(REPORT_ID))).select(
+    return faultless_rows(rows.where(F.isnotnull(REPORT_ID)), rules).select(
         REPORT_ID,
         F.lit(not from_feed).alias("archived"),
         precedence.alias("precedence"),

@@ -36,7 +36,7 @@ def compare_study_areas(
 ) -> DataFrame:
     """Audit, clean and describe all reports under each area's own bounds and unstated label.
 
-    Areas may overlap. Writes ``area_audits``, ``area_rejects``, ``area_accidents`` (the clean rows),
+    Areas may overlap. Writes ``area_audits``, ``area_rejects``, ``area_accidents`` (clean rows),
     ``area_outcomes`` (rows by first fault, unstated or clean) and ``area_comparison``, which adds
     the commonest type and hour and the densest cell of the clean rows.
     """

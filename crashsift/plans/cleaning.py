@@ -47,9 +47,11 @@ def clean_accidents(
     if strict:
         validation.require_valid(reports, rules)
     counts = Observation()
-    judged = validation.with_fault(reports, rules).observe(counts, *validation.cleaning_counts(rules))
+    judged = validation.with_fault(reports, rules)
+    judged = judged.observe(counts, *validation.cleaning_counts(rules))
     tables["rejected_accidents"] = judged.where(F.isnotnull("fault"))
-    tables["clean_accidents"] = validation.clean_rows(reports, rules).select("row_id", *CLEAN_COLUMNS)
+    clean = validation.clean_rows(reports, rules)
+    tables["clean_accidents"] = clean.select("row_id", *CLEAN_COLUMNS)
     output = OutputFolder(spark, output_dir, "clean_accidents")
     clean = output.write_all(tables)["clean_accidents"]
     schema = ", ".join(f"{name} bigint" for name in counts.get)
@@ -57,15 +59,19 @@ def clean_accidents(
     return clean
 
 
-def rejected_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_accidents(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """List every report that fails validation, with its first fault, for repair at the source."""
-    faulty = validation.faulty_rows(_study_columns(spark, data_dir))
+    faulty = validation.faulty_rows(_study_columns(spark, data_dir), rules)
     return faulty.select("row_id", "fault", *STUDY_COLUMNS)
 
 
-def known_collision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_collision_rows(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Select the study columns and remove only the reports marked as stating no collision type."""
-    return without_label(_study_columns(spark, data_dir))
+    return without_label(_study_columns(spark, data_dir), label=rules.unstated)
 
 
 def parse_accident_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +140,7 @@ def upsert_accident_reports(
     output_dir: str | None = None,
     *,
     keep_editions: int = KEPT_EDITIONS,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge new and corrected reports into the archive, giving each report's current version.
 
@@ -144,15 +151,15 @@ def upsert_accident_reports(
     """
     output = OutputFolder(spark, output_dir, "upsert_accident_reports")
     table = SwitchedTable(spark, table_path(output.path, "current_reports"), keep_editions)
-    archived = versions.archive_versions(read_reports(spark, data_dir))
+    archived = versions.archive_versions(read_reports(spark, data_dir), rules)
     feed = read_table(spark, data_dir, "report_feed")
 
     def merge() -> None:
-        for arrivals in (archived, versions.feed_versions(feed)):
+        for arrivals in (archived, versions.feed_versions(feed, rules)):
             _merge_into(table, versions.current_versions(arrivals))
 
     def quarantine() -> None:
-        output.write("quarantined_messages", versions.refused_messages(feed))
+        output.write("quarantined_messages", versions.refused_messages(feed, rules))
 
     run_together(spark, [merge, quarantine])
     merged = table.read(archived.schema)

@@ -11,7 +11,7 @@ from crashsift.operators.independence import chi_square_tests, contingency_cells
 from crashsift.operators.profiling import audit
 from crashsift.operators.validation import clean_rows
 from crashsift.plans.inputs import clean_reports
-from crashsift.rules import COLLISION_TYPES, HOURS, SEVERITIES, TIME_BINS
+from crashsift.rules import COLLISION_TYPES, DEFAULT_RULES, HOURS, SEVERITIES, TIME_BINS, StudyRules
 from crashsift.session import cached, checkpointed, run_together
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_reports
@@ -21,7 +21,11 @@ FACTORS = ("severity", "time_bin", "year", "weekday", "weather", "road", "locati
 
 
 def describe_accidents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the whole exploratory study and return an overview by collision type.
 
@@ -31,12 +35,12 @@ def describe_accidents(
     """
     output = OutputFolder(spark, output_dir, "describe_accidents")
     reports = read_reports(spark, data_dir)
-    needed = clean_rows(reports).select("collision_type", "severity", "hour", "x", "y")
+    needed = clean_rows(reports, rules).select("collision_type", "severity", "hour", "x", "y")
     with cached(needed) as clean:
         extent = grids.measure_extent(clean)
         parts = [
             lambda: _describe_categories(output, clean, extent),
-            lambda: output.write("audit_accidents", audit(reports)),
+            lambda: output.write("audit_accidents", audit(reports, rules)),
             lambda: output.write("coordinate_statistics", summaries.axis_statistics(clean)),
             lambda: output.write("coordinate_correlation", summaries.corridor_shape(clean)),
             lambda: output.write("hexagon_density", grids.hexagon_counts(clean, extent)),
@@ -45,60 +49,82 @@ def describe_accidents(
     return overview
 
 
-def collision_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_frequency(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Rank collision types by how often they occur, with their shares."""
-    return crosstabs.frequency_table(clean_reports(spark, data_dir))
+    return crosstabs.frequency_table(clean_reports(spark, data_dir, rules))
 
 
-def collision_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_count_statistics(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Measure class imbalance: centre and spread of the collision types' accident counts."""
-    return _count_statistics(clean_reports(spark, data_dir))
+    return _count_statistics(clean_reports(spark, data_dir, rules))
 
 
-def hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_statistics(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Describe each collision type's hours: count, mean, deviation, extremes and quartiles."""
-    return summaries.describe_hours(clean_reports(spark, data_dir))
+    return summaries.describe_hours(clean_reports(spark, data_dir, rules))
 
 
-def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hours(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Give each collision type's commonest hour and its mean hour on the 24-hour clock face."""
-    return summaries.hour_peaks(clean_reports(spark, data_dir))
+    return summaries.hour_peaks(clean_reports(spark, data_dir, rules))
 
 
-def time_bin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_bin_distribution(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Compare collision types by their shares of night, morning, afternoon and evening."""
-    return _time_bin_shares(clean_reports(spark, data_dir))
+    return _time_bin_shares(clean_reports(spark, data_dir, rules))
 
 
-def hourly_collision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_collision_profile(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Count accidents on the full grid of hour by collision type, with each type's percentages."""
-    return _hourly_profile(clean_reports(spark, data_dir))
+    return _hourly_profile(clean_reports(spark, data_dir, rules))
 
 
-def hourly_pattern_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_pattern_correlations(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Show which collision types rise and fall together over the day."""
-    return _hourly_correlations(clean_reports(spark, data_dir))
+    return _hourly_correlations(clean_reports(spark, data_dir, rules))
 
 
-def yearly_collision_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_collision_shares(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Show whether the mix of collision types holds steady over the years that the study pools."""
-    clean = clean_reports(spark, data_dir)
+    clean = clean_reports(spark, data_dir, rules)
     return crosstabs.crosstab(clean, "year", "collision_type", COLLISION_TYPES)
 
 
-def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_distribution(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Compare collision types by their shares of each severity, ranked from the smallest share."""
-    return _severity_shares(clean_reports(spark, data_dir))
+    return _severity_shares(clean_reports(spark, data_dir, rules))
 
 
-def severity_count_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_count_correlations(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Show whether collision types with many accidents of one severity have many of another."""
-    return _severity_correlations(clean_reports(spark, data_dir))
+    return _severity_correlations(clean_reports(spark, data_dir, rules))
 
 
-def association_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_tests(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Screen candidate features by testing each for independence from the collision type."""
-    clean = clean_reports(spark, data_dir).withColumn("weekday", F.weekday("occurred_at"))
+    clean = clean_reports(spark, data_dir, rules).withColumn("weekday", F.weekday("occurred_at"))
     values = crosstabs.stack_columns(clean, FACTORS, keep=["collision_type"], name="factor")
     tests = chi_square_tests(contingency_cells(values, "value", by=["factor"]), by=["factor"])
     return tests.select("factor", "accidents", "chi_square", "dof", "p_value", "cells_below_five")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashsift.operators import curves, metrics
 from crashsift.plans.inputs import clean_reports
-from crashsift.rules import COLLISION_TYPES
+from crashsift.rules import COLLISION_TYPES, DEFAULT_RULES, StudyRules
 from crashsift.sources.tables import read_table
 
 _DECISION = ("actual_type", "predicted_type")
@@ -59,9 +59,11 @@ def best_class_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_thresholds(_usable(spark, data_dir))
 
 
-def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_slices(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Locate each classifier's errors by the severity and time of day of the scored accidents."""
-    accidents = clean_reports(spark, data_dir).select("row_id", "severity", "time_bin")
+    accidents = clean_reports(spark, data_dir, rules).select("row_id", "severity", "time_bin")
     return (
         _scores(spark, data_dir, "is_right", "loss")
         .join(accidents, "row_id")
@@ -70,26 +72,30 @@ def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prior_corrected_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_corrected_decisions(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Give rare types a chance by dividing each probability by the type's count in the archive.
 
     A type that the archive lacks is never chosen.
     """
     decisions = {
         "plain_type": F.col("predicted_type"),
-        "corrected_type": metrics.prior_corrected_type(_type_counts(spark, data_dir)),
+        "corrected_type": metrics.prior_corrected_type(_type_counts(spark, data_dir, rules)),
     }
     decided = _usable(spark, data_dir).withColumns(decisions)
     return metrics.scored_once(decided, "actual_type", *decisions)
 
 
-def decision_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_rule_comparison(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Show what correcting for the types' frequencies gains in balance and costs in accuracy.
 
     One row per classifier and ``rule``: ``plain`` or ``corrected``.
     """
     decisions = (
-        prior_corrected_decisions(spark, data_dir)
+        prior_corrected_decisions(spark, data_dir, rules=rules)
         .withColumnsRenamed({"plain_type": "plain", "corrected_type": "corrected"})
         .unpivot(["model_name", "actual_type"], ["plain", "corrected"], "rule", "predicted_type")
         .where(F.isnotnull("predicted_type"))
@@ -97,8 +103,8 @@ def decision_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.decision_metrics(decisions, by=["rule"])
 
 
-def _type_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    found = clean_reports(spark, data_dir).groupBy("collision_type").count().collect()
+def _type_counts(spark: SparkSession, data_dir: str, rules: StudyRules) -> dict[str, int]:
+    found = clean_reports(spark, data_dir, rules).groupBy("collision_type").count().collect()
     return dict.fromkeys(COLLISION_TYPES, 0) | dict(found)
 
 

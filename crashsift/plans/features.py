@@ -16,14 +16,18 @@ from crashsift.operators.selection import column_named, columns_derived_from, se
 from crashsift.operators.splitting import FOLDS, TRAIN, deal_folds, random_split
 from crashsift.operators.summaries import column_summary
 from crashsift.plans.inputs import clean_reports, model_rows
-from crashsift.rules import COLLISION_TYPES, SEED
+from crashsift.rules import COLLISION_TYPES, DEFAULT_RULES, SEED, StudyRules
 from crashsift.session import cached, small_frame
 from crashsift.sources.outputs import OutputFolder
 from crashsift.sources.tables import read_reports
 
 
 def prepare_classifier_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Turn raw reports into the classifiers' table: seven features and seven one-hot targets.
 
@@ -37,7 +41,7 @@ def prepare_classifier_table(
         for role, names in (("feature", CLASSIFIER_FEATURES), ("target", targets))
         for position, name in enumerate(names)
     ]
-    rows = model_rows(spark, data_dir).withColumns(targets)
+    rows = model_rows(spark, data_dir, rules).withColumns(targets)
     tables = {
         "classifier_table": rows.select("row_id", *COORDINATES, "hour", *encoded, *targets),
         "classifier_columns": small_frame(spark, roles, "role string, position int, name string"),
@@ -75,6 +79,7 @@ def select_model_columns(
     *,
     features: tuple[str, ...] = (*COORDINATES, "hour_sin", "hour_cos", "severity"),
     targets: tuple[str, ...] = ("collision_type",),
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One-hot encode the study table into named columns, and pick features and targets by name.
 
@@ -85,67 +90,86 @@ def select_model_columns(
     categories = ["collision_type", "severity"]
     plain = ["datetime_pst", *COORDINATES, "hour", "hour_sin", "hour_cos"]
     output = OutputFolder(spark, output_dir, "select_model_columns")
-    with cached(model_rows(spark, data_dir).select("row_id", *plain, *categories)) as rows:
+    with cached(model_rows(spark, data_dir, rules).select("row_id", *plain, *categories)) as rows:
         encoded = one_hot(rows, learn_vocabularies(rows, categories), wide=True)
         picked = {
             f"{role}_table": map(column_named, columns_derived_from(encoded.drop("row_id"), names))
             for role, names in (("feature", features), ("target", targets))
         }
-        tables = output.write_all({name: encoded.select("row_id", *picked[name]) for name in picked})
+        tables = {name: encoded.select("row_id", *columns) for name, columns in picked.items()}
+        tables = output.write_all(tables)
     feature_means = _column_means(tables["feature_table"], "feature")
     return feature_means.union(_column_means(tables["target_table"], "target"))
 
 
 def cluster_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the clustering features: standardized place, cyclic hour, severity flags and year.
 
     The fitted means and deviations come in the scaled columns' metadata and, with ``output_dir``,
     as the table ``scaling``.
     """
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, rules)
     scaler = fit_scaler(rows, [*COORDINATES, "year"])
     _deliver(spark, scaler, output_dir, "cluster_features")
     features = (*CLUSTER_FEATURES, "year")
     return rows.select("row_id", *(scaler.apply(f) if f in scaler.means else f for f in features))
 
 
-def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Check the clustering features before fitting: mean, spread, extremes and missing values."""
-    features = cluster_features(spark, data_dir).drop("row_id")
+    features = cluster_features(spark, data_dir, rules=rules).drop("row_id")
     return column_summary(features, features.columns).drop("filled_rows")
 
 
-def split_accidents(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def split_accidents(
+    spark: SparkSession, data_dir: str, *, seed: int = SEED, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Split the clean accidents at random, repeatably and with exact sizes, into three sets.
 
     A fifth of the rows are for testing, a fifth of the rest for validation, all others to train on.
     """
-    rows = clean_reports(spark, data_dir).select("row_id", "collision_type")
+    rows = clean_reports(spark, data_dir, rules).select("row_id", "collision_type")
     with cached(rows.select("row_id")) as identifiers:
         split = random_split(identifiers, seed=seed)
     return split.apply(rows)
 
 
 def stratified_folds(
-    spark: SparkSession, data_dir: str, *, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Deal the clean accidents into shuffled folds that each keep the collision-type mix."""
-    rows = clean_reports(spark, data_dir).select("row_id", "collision_type")
+    rows = clean_reports(spark, data_dir, rules).select("row_id", "collision_type")
     with cached(rows) as kept:
         dealt = deal_folds(kept, folds=folds, seed=seed)
     return dealt.apply(rows)
 
 
 def scale_by_training_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = SEED,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Standardize coordinates by the training rows alone, so that held-out rows leak nothing.
 
     The fit is delivered as by `cluster_features`.
     """
-    rows = clean_reports(spark, data_dir).select("row_id", *COORDINATES)
+    rows = clean_reports(spark, data_dir, rules).select("row_id", *COORDINATES)
     with cached(rows) as kept:
         rows = random_split(kept, seed=seed).apply(kept)
         scaler = fit_scaler(rows.where(F.col("split") == TRAIN), COORDINATES)
@@ -154,10 +178,15 @@ def scale_by_training_split(
 
 
 def scale_by_fold(
-    spark: SparkSession, data_dir: str, *, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Standardize coordinates once per held-out fold, each time by the other folds alone."""
-    rows = clean_reports(spark, data_dir).select("row_id", "collision_type", *COORDINATES)
+    rows = clean_reports(spark, data_dir, rules).select("row_id", "collision_type", *COORDINATES)
     with cached(rows) as kept:
         dealt = deal_folds(kept, folds=folds, seed=seed)
         rows = dealt.apply(kept)
@@ -171,7 +200,10 @@ def scale_by_fold(
 
 def _column_means(table: DataFrame, role: str) -> DataFrame:
     kinds = dict(table.drop("row_id").dtypes)
-    means = (F.lit(None) if kinds[name] == "string" else F.avg(column_named(name)) for name in kinds)
+    means = (
+        F.lit(None) if kind == "string" else F.avg(column_named(name))
+        for name, kind in kinds.items()
+    )
     return (
         table.groupBy(F.lit(role).alias("role"))
         .agg(F.array(*means).cast("array<double>").alias("means"))

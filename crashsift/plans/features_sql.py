@@ -36,12 +36,14 @@ SELECT row_id, {_flags("severity")}, {_flags("collision_type")} FROM accident_re
 
 SELECT_MODEL_COLUMNS = f"""WITH {CLEAN},
     numbers AS (
-        SELECT unnest(['x', 'y', 'hour_sin', 'hour_cos']) AS column_name, unnest([1, 2, 3, 4]) AS place,
+        SELECT unnest(['x', 'y', 'hour_sin', 'hour_cos']) AS column_name,
+            unnest([1, 2, 3, 4]) AS place,
             unnest([favg(x), favg(y), favg(hour_sin), favg(hour_cos)]) AS mean
         FROM (SELECT x, y, {_CYCLIC_HOUR} FROM clean) HAVING count(*) > 0)
 SELECT 'feature' AS role, column_name, place AS position, mean FROM numbers
-UNION ALL SELECT 'feature', 'severity_' || severity, (4 + row_number() OVER (ORDER BY severity))::INT,
-    count(*) / sum(count(*)) OVER () FROM clean GROUP BY severity
+UNION ALL SELECT 'feature', 'severity_' || severity,
+    (4 + row_number() OVER (ORDER BY severity))::INT, count(*) / sum(count(*)) OVER ()
+    FROM clean GROUP BY severity
 UNION ALL SELECT 'target', 'collision_type_' || collision_type,
     (row_number() OVER (ORDER BY collision_type))::INT, count(*) / sum(count(*)) OVER ()
     FROM clean GROUP BY collision_type"""

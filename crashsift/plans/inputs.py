@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashsift.operators.encoding import with_model_inputs
 from crashsift.operators.validation import clean_rows
+from crashsift.rules import DEFAULT_RULES, StudyRules
 from crashsift.sources.tables import read_reports
 
 # The columns of the study table, after the row's identifier.
 CLEAN_COLUMNS = ("occurred_at", "severity", "x", "y", "collision_type", "hour", "time_bin")
 
 
-def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_reports(
+    spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """The archive's faultless rows with a stated collision type; repeated reports all stay."""
-    return clean_rows(read_reports(spark, data_dir))
+    return clean_rows(read_reports(spark, data_dir), rules)
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rows(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The clean reports with the cyclic hour and the severity flags that models read."""
-    return with_model_inputs(clean_reports(spark, data_dir))
+    return with_model_inputs(clean_reports(spark, data_dir, rules))

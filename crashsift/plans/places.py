@@ -9,60 +9,82 @@ from crashsift.functions.values import level_of_largest, ordinal, percent, posit
 from crashsift.operators import grids, summaries
 from crashsift.operators.grids import CELL, GRID_BINS, HEXAGONS_ACROSS
 from crashsift.plans.inputs import clean_reports
-from crashsift.rules import COLLISION_TYPES, HOURS, SEVERITIES
+from crashsift.rules import COLLISION_TYPES, DEFAULT_RULES, HOURS, SEVERITIES, StudyRules
 
 
-def coordinate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_statistics(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Summarize longitude and latitude, with their exact median and interquartile range."""
-    return summaries.axis_statistics(clean_reports(spark, data_dir))
+    return summaries.axis_statistics(clean_reports(spark, data_dir, rules))
 
 
 def approx_coordinate_quantiles(
-    spark: SparkSession, data_dir: str, *, rank_error: float = 0.001
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rank_error: float = 0.001,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Estimate the coordinates' quartiles, overall and by collision type, in a single pass."""
-    return summaries.approximate_quartiles(clean_reports(spark, data_dir), rank_error=rank_error)
+    clean = clean_reports(spark, data_dir, rules)
+    return summaries.approximate_quartiles(clean, rank_error=rank_error)
 
 
-def coordinate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_correlation(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Describe the corridor's direction, and give the aspect factor for maps of it."""
-    return summaries.corridor_shape(clean_reports(spark, data_dir))
+    return summaries.corridor_shape(clean_reports(spark, data_dir, rules))
 
 
-def density_grid(spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS) -> DataFrame:
+def density_grid(
+    spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Count accidents on an equal-width grid over the data's own coordinate range."""
-    clean = clean_reports(spark, data_dir)
+    clean = clean_reports(spark, data_dir, rules)
     return grids.cell_counts(clean, grids.measure_extent(clean), bins)
 
 
-def densest_cell(spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS) -> DataFrame:
+def densest_cell(
+    spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Locate the accident hotspot: the fullest cell of the density grid."""
-    clean = clean_reports(spark, data_dir)
+    clean = clean_reports(spark, data_dir, rules)
     return grids.fullest_cell(clean, grids.measure_extent(clean), bins).drop(*CELL)
 
 
 def densest_cell_by_type_and_year(
-    spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS
+    spark: SparkSession, data_dir: str, *, bins: int = GRID_BINS, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """Follow each collision type's hotspot over the years on one common grid."""
-    clean = clean_reports(spark, data_dir)
+    clean = clean_reports(spark, data_dir, rules)
     extent = grids.measure_extent(clean)
     return grids.fullest_cell_by(clean, extent, ["collision_type", "year"], bins)
 
 
 def hexagon_density(
-    spark: SparkSession, data_dir: str, *, across: int = HEXAGONS_ACROSS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    across: int = HEXAGONS_ACROSS,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count accidents in hexagonal bins, as the data of a density map with a logarithmic scale."""
-    clean = clean_reports(spark, data_dir)
+    clean = clean_reports(spark, data_dir, rules)
     return grids.hexagon_counts(clean, grids.measure_extent(clean), across)
 
 
 def hotspot_profiles(
-    spark: SparkSession, data_dir: str, *, top: int = 10, bins: int = GRID_BINS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top: int = 10,
+    bins: int = GRID_BINS,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Profile the fullest grid cells by time, severity and leading collision type."""
-    clean = clean_reports(spark, data_dir)
+    clean = clean_reports(spark, data_dir, rules)
     extent = grids.measure_extent(clean)
     by_size = [F.desc("accidents"), *CELL]
     fullest = (
@@ -88,13 +110,15 @@ def hotspot_profiles(
     )
 
 
-def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_profiles(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Profile every standardized address by accidents, severity, peak hour and leading type.
 
     Rows are combined by their raw spelling first, so each spelling is standardized only once.
     """
     spellings = (
-        clean_reports(spark, data_dir)
+        clean_reports(spark, data_dir, rules)
         .where(has_word("address"))
         .groupBy("address")
         .agg(

@@ -12,13 +12,15 @@ from crashsift.operators.duplicates import count_repeats, repeated_rows
 from crashsift.operators.selection import rows_outside, select_required
 from crashsift.operators.versions import REPORT_ID
 from crashsift.plans.inputs import clean_reports
-from crashsift.rules import HOURS, STUDY_COLUMNS, UNSTATED, UTC_OFFSET_HOURS
+from crashsift.rules import DEFAULT_RULES, HOURS, STUDY_COLUMNS, UTC_OFFSET_HOURS, StudyRules
 from crashsift.sources.tables import read_reports
 
 
-def audit_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_accidents(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Audit the study columns before anything is removed: gaps, repeats, labels and bad places."""
-    return profiling.audit(read_reports(spark, data_dir))
+    return profiling.audit(read_reports(spark, data_dir), rules)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +33,20 @@ def approx_distinct_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.estimate_distinct(read_reports(spark, data_dir).drop("row_id"))
 
 
-def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_verdict(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Run the strict checks over the archive and say which of them would stop the study."""
-    return validation.verdict(read_reports(spark, data_dir))
+    return validation.verdict(read_reports(spark, data_dir), rules)
 
 
-def invalid_coordinate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_coordinate_rows(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Find the reports whose coordinates are missing or outside the road's bounding box."""
     reports = select_required(read_reports(spark, data_dir), ["row_id", REPORT_ID, "x", "y"])
     problem = F.when(F.isnull("x") | F.isnull("y"), "missing").otherwise("outside")
-    return reports.where(validation.invalid_coordinates()).withColumn("problem", problem)
+    return reports.where(validation.invalid_coordinates(rules)).withColumn("problem", problem)
 
 
 def out_of_range_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +90,13 @@ def apparent_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows(reports, STUDY_COLUMNS)
 
 
-def unstated_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def unstated_share_by_group(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Show how dropping unstated collision types biases the study, by year, severity and agency."""
-    reports = validation.faultless_rows(read_reports(spark, data_dir))
+    reports = validation.faultless_rows(read_reports(spark, data_dir), rules)
     dimensions = ["year", "severity", "reporting_agency"]
-    unstated = F.count_if(F.col("collision_type") == UNSTATED)
+    unstated = F.count_if(F.col("collision_type") == rules.unstated)
     return (
         stack_columns(reports, dimensions, keep=["collision_type"], name="dimension")
         .groupBy("dimension", "value")
@@ -97,14 +105,16 @@ def unstated_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_value_ranges(
+    spark: SparkSession, data_dir: str, *, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
     """Confirm the cleaned table's size and the ranges of its times, hours and coordinates."""
     extremes = (
         extreme(name).alias(f"{name}_{suffix}")
         for name in ("hour", "x", "y")
         for suffix, extreme in (("min", F.min), ("max", F.max))
     )
-    return clean_reports(spark, data_dir).agg(
+    return clean_reports(spark, data_dir, rules).agg(
         F.count("*").alias("accidents"),
         F.min("occurred_at").alias("first_time"),
         F.max("occurred_at").alias("last_time"),

@@ -13,7 +13,7 @@ from crashsift.operators.encoding import with_model_inputs
 from crashsift.operators.selection import select_required
 from crashsift.operators.validation import faultless_rows, faulty_rows
 from crashsift.plans.inputs import model_rows
-from crashsift.rules import UNSTATED
+from crashsift.rules import DEFAULT_RULES, StudyRules
 from crashsift.session import cached
 from crashsift.sources.models import classifier_tables, read_classifiers
 from crashsift.sources.outputs import OutputFolder
@@ -21,24 +21,37 @@ from crashsift.sources.tables import read_table
 
 
 def score_linear_models(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score every clean accident with each saved multinomial logistic model."""
-    return _scores(spark, data_dir, models_dir, LINEAR)
+    return _scores(spark, data_dir, models_dir, LINEAR, rules)
 
 
 def score_network_models(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score every clean accident with each saved one-hidden-layer network."""
-    return _scores(spark, data_dir, models_dir, NETWORK)
+    return _scores(spark, data_dir, models_dir, NETWORK, rules)
 
 
 def evaluate_saved_models(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Measure the cross-entropy and accuracy of every saved classifier on the archive."""
-    return evaluate(model_rows(spark, data_dir), read_classifiers(spark, models_dir or data_dir))
+    models = read_classifiers(spark, models_dir or data_dir)
+    return evaluate(model_rows(spark, data_dir, rules), models)
 
 
 def predict_collision_types(
@@ -47,6 +60,7 @@ def predict_collision_types(
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Take incoming records through validation and every saved classifier to a collision type.
 
@@ -57,13 +71,13 @@ def predict_collision_types(
     feed = read_table(spark, data_dir, "report_feed")
     records = select_required(feed, ["message_id", "datetime_pst", "severity", "x", "y"])
     outcome = ("message_id", "family", "model_name", "status")
-    with cached(records.distinct().withColumn("collision_type", F.lit(UNSTATED))) as records:
-        scored = score(with_model_inputs(faultless_rows(records)), models)
+    with cached(records.distinct().withColumn("collision_type", F.lit(rules.unstated))) as records:
+        scored = score(with_model_inputs(faultless_rows(records, rules)), models)
         predicted = scored.withColumn("status", F.lit("predicted"))
         tables = OutputFolder(spark, output_dir, "predict_collision_types").write_all(
             {
                 "predictions": predicted.select(*outcome, "predicted_type", "confidence"),
-                "refused_records": faulty_rows(records).drop("collision_type"),
+                "refused_records": faulty_rows(records, rules).drop("collision_type"),
             }
         )
     refused = once_per_model(tables["refused_records"], models).withColumnRenamed("fault", "status")
@@ -71,19 +85,29 @@ def predict_collision_types(
 
 
 def linear_training_step(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, rate: float = 0.05
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rate: float = 0.05,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Take one gradient step for each saved linear model with the whole archive as the batch."""
     models = read_classifiers(spark, models_dir or data_dir, [LINEAR])
-    return gradient_step(model_rows(spark, data_dir), models, rate)
+    return gradient_step(model_rows(spark, data_dir, rules), models, rate)
 
 
 def network_training_step(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, rate: float = 0.05
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rate: float = 0.05,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Back-propagate over the whole archive and take one gradient step for each saved network."""
     models = read_classifiers(spark, models_dir or data_dir, [NETWORK])
-    return gradient_step(model_rows(spark, data_dir), models, rate)
+    return gradient_step(model_rows(spark, data_dir, rules), models, rate)
 
 
 def continue_linear_training(
@@ -94,13 +118,14 @@ def continue_linear_training(
     models_dir: str | None = None,
     rate: float = 0.1,
     steps: int = 200,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Train each saved linear model further by full-batch steps, tracking loss and accuracy.
 
     The trained models are written to the output folder, which must not be that of the saved ones.
     A restart carries on from the latest snapshot kept there.
     """
-    return _continue_training(spark, data_dir, output_dir, models_dir, LINEAR, rate, steps)
+    return _continue_training(spark, data_dir, output_dir, models_dir, LINEAR, rate, steps, rules)
 
 
 def continue_network_training(
@@ -111,17 +136,20 @@ def continue_network_training(
     models_dir: str | None = None,
     rate: float = 0.1,
     steps: int = 200,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Train each saved network further by full-batch steps, tracking loss and accuracy.
 
     Outputs and restarts are as in `continue_linear_training`.
     """
-    return _continue_training(spark, data_dir, output_dir, models_dir, NETWORK, rate, steps)
+    return _continue_training(spark, data_dir, output_dir, models_dir, NETWORK, rate, steps, rules)
 
 
-def _scores(spark: SparkSession, data_dir: str, models_dir: str | None, family: str) -> DataFrame:
+def _scores(
+    spark: SparkSession, data_dir: str, models_dir: str | None, family: str, rules: StudyRules
+) -> DataFrame:
     models = read_classifiers(spark, models_dir or data_dir, [family])
-    rows = model_rows(spark, data_dir).withColumnRenamed("collision_type", "actual_type")
+    rows = model_rows(spark, data_dir, rules).withColumnRenamed("collision_type", "actual_type")
     scored = score(rows, models)
     return scored.select("row_id", "model_name", "actual_type", "predicted_type", "probabilities")
 
@@ -134,11 +162,12 @@ def _continue_training(
     family: str,
     rate: float,
     steps: int,
+    rules: StudyRules,
 ) -> DataFrame:
     models_dir = models_dir or data_dir
     output = OutputFolder(spark, output_dir, f"continue_{family}_training", apart_from=models_dir)
     saved = read_classifiers(spark, models_dir, [family])
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, rules)
     trained, curve = descend(rows, saved, rate, steps, progress=output.progress)
     output.write_all({**classifier_tables(spark, trained, [family]), f"{family}_steps": curve})
     return curve

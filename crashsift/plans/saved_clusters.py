@@ -13,24 +13,34 @@ from crashsift.learning.silhouette import SAMPLE_ROWS, sampled_silhouettes
 from crashsift.operators.crosstabs import composition
 from crashsift.operators.independence import chi_square_tests, contingency_cells
 from crashsift.plans.inputs import model_rows
+from crashsift.rules import DEFAULT_RULES, StudyRules
 from crashsift.session import small_frame
 from crashsift.sources.models import cluster_model_table, read_cluster_models
 from crashsift.sources.outputs import OutputFolder
 
 
 def assign_saved_clusters(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, k: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    k: int = 2,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Label every clean accident with its cluster under one saved model, without refitting."""
-    assigned = _assigned(spark, data_dir, models_dir, k)
+    assigned = _assigned(spark, data_dir, models_dir, rules, k)
     return assigned.select("row_id", "collision_type", "cluster", "squared_distance")
 
 
 def saved_cluster_quality(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Compare the saved models on current data by sum of squares, its drop and cluster sizes."""
-    return clusters.cluster_quality(_assigned(spark, data_dir, models_dir))
+    return clusters.cluster_quality(_assigned(spark, data_dir, models_dir, rules))
 
 
 def sampled_silhouette(
@@ -39,49 +49,70 @@ def sampled_silhouette(
     *,
     models_dir: str | None = None,
     sample_rows: int = SAMPLE_ROWS,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Estimate how well each saved model separates the accidents, from a random sample."""
     models = read_cluster_models(spark, models_dir or data_dir)
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, rules)
     return sampled_silhouettes(rows, models, sample_rows=sample_rows).drop("model_no")
 
 
 def cluster_summary(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Describe each saved model's clusters in original units: size, place and hour."""
-    described = clusters.describe_clusters(_assigned(spark, data_dir, models_dir))
+    described = clusters.describe_clusters(_assigned(spark, data_dir, models_dir, rules))
     return described.drop("severity_percents", "type_percents")
 
 
 def cluster_centroids(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """List each saved centre feature by feature, and how far its members have drifted from it."""
     models = read_cluster_models(spark, models_dir or data_dir)
-    return clusters.centre_drift(model_rows(spark, data_dir), models)
+    return clusters.centre_drift(model_rows(spark, data_dir, rules), models)
 
 
 def cluster_composition(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Break each saved model's clusters down by severity, collision type and hour."""
-    assigned = _assigned(spark, data_dir, models_dir)
+    assigned = _assigned(spark, data_dir, models_dir, rules)
     return composition(assigned, ["k", "cluster"], clusters.CLUSTER_DIMENSIONS)
 
 
 def cluster_residuals(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Show which collision types a cluster has more or less often than independence predicts."""
-    return contingency_cells(_assigned(spark, data_dir, models_dir), "cluster", by=["k"])
+    return contingency_cells(_assigned(spark, data_dir, models_dir, rules), "cluster", by=["k"])
 
 
 def cluster_chi_square(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Test whether cluster and collision type are independent under each saved model."""
-    cells = cluster_residuals(spark, data_dir, models_dir=models_dir)
+    cells = cluster_residuals(spark, data_dir, models_dir=models_dir, rules=rules)
     return chi_square_tests(cells, by=["k"]).drop("accidents")
 
 
@@ -91,6 +122,7 @@ def refine_saved_clusters(
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Bring each saved model up to date by running k-means from its centres until they settle.
 
@@ -99,7 +131,7 @@ def refine_saved_clusters(
     """
     models_dir = models_dir or data_dir
     output = OutputFolder(spark, output_dir, "refine_saved_clusters", apart_from=models_dir)
-    models, rows = read_cluster_models(spark, models_dir), model_rows(spark, data_dir)
+    models, rows = read_cluster_models(spark, models_dir), model_rows(spark, data_dir, rules)
     fits = []
     if models and (row_count := rows.count()):
         with row_blocks(rows, shared_inputs(model.space for model in models), row_count) as blocks:
@@ -118,7 +150,11 @@ def refine_saved_clusters(
 
 
 def _assigned(
-    spark: SparkSession, data_dir: str, models_dir: str | None, k: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None,
+    rules: StudyRules,
+    k: int | None = None,
 ) -> DataFrame:
     models = read_cluster_models(spark, models_dir or data_dir, k)
-    return clusters.assign(model_rows(spark, data_dir), models)
+    return clusters.assign(model_rows(spark, data_dir, rules), models)

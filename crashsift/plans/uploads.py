@@ -15,7 +15,7 @@ from crashsift.functions.values import first_match, level_at, ordinal
 from crashsift.operators import validation
 from crashsift.operators.validation import FAULTS, LABEL_FAULTS
 from crashsift.plans.inputs import CLEAN_COLUMNS
-from crashsift.rules import STUDY_COLUMNS, UNSTATED
+from crashsift.rules import DEFAULT_RULES, STUDY_COLUMNS, StudyRules
 from crashsift.session import cached, run_together
 from crashsift.sources.exports import EXPORT_COLUMNS, parse_uploads, read_upload_folder
 from crashsift.sources.outputs import OutputFolder
@@ -61,6 +61,7 @@ def clean_accident_files(
     *,
     csv_folder: bool = False,
     tasks: int | None = None,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Validate and clean each CSV export as a whole: the first failed check refuses the file.
 
@@ -69,9 +70,9 @@ def clean_accident_files(
     """
     intake = _Intake(OutputFolder(spark, output_dir, "clean_accident_files"), "file_verdicts")
     parsed = parse_uploads(intake.new_uploads(data_dir, csv_folder, tasks), STUDY_COLUMNS)
-    with cached(parsed) as records, cached(_file_verdicts(records)) as verdicts:
+    with cached(parsed) as records, cached(_file_verdicts(records, rules)) as verdicts:
         accepted = verdicts.where(F.col("verdict") == "accepted")
-        rows = validation.clean_rows(records).join(accepted, "file_id", "left_semi")
+        rows = validation.clean_rows(records, rules).join(accepted, "file_id", "left_semi")
         tables = {
             "clean_file_rows": rows.select(*_RECORD, *CLEAN_COLUMNS),
             "file_verdicts": verdicts,
@@ -111,13 +112,13 @@ class _Intake:
         return {name: targets[name].read(batches, tables[name].schema) for name in tables}
 
 
-def _file_verdicts(records: DataFrame) -> DataFrame:
+def _file_verdicts(records: DataFrame, rules: StudyRules) -> DataFrame:
     fault_number = F.when(F.isnotnull("record_no"), ordinal("fault", FAULTS))
-    by_file = validation.with_fault(records).groupBy(*_FILE, "empty", "missing_columns")
+    by_file = validation.with_fault(records, rules).groupBy(*_FILE, "empty", "missing_columns")
     findings = by_file.agg(
         F.count("record_no").alias("records"),
         F.count("overlong_record").alias("overlong"),
-        F.count_if(F.col("collision_type") != UNSTATED).alias("stated"),
+        F.count_if(F.col("collision_type") != rules.unstated).alias("stated"),
         level_at(F.min(fault_number) - 1, FAULTS).alias("first_fault"),
         *(
             validation.refused_labels(fault, F.col("fault") == fault).alias(fault)

@@ -1,8 +1,8 @@
 """Tables that are replaced again and again while others read them.
 
-Each edition is written to a slot that no recent edition uses, and only then gets its record. Readers
-follow the newest record, so they never meet a missing or half-written table, and a writer that stops
-midway does no damage. Slots are reused, so old editions do not pile up.
+Each edition is written to a slot that no recent edition uses, and only then gets its record.
+Readers follow the newest record, so they never meet a missing or half-written table, and a writer
+that stops midway does no damage. Slots are reused, so old editions do not pile up.
 """
 
 import json

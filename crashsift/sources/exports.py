@@ -144,7 +144,8 @@ def read_export(spark: SparkSession, path: str) -> Export:
         is_overlong = F.isnotnull("overlong_record")
         reports = _with_row_ids(parsed.where(~is_overlong).select(_named_columns(layouts, columns)))
         overlong = parsed.where(is_overlong).select("file", "overlong_record")
-        export = Export(_stored(reports, f"{folder}/reports"), _stored(overlong, f"{folder}/overlong"))
+        overlong = _stored(overlong, f"{folder}/overlong")
+        export = Export(_stored(reports, f"{folder}/reports"), overlong)
     if count := export.overlong.count():
         log.warning("%d records have more fields than their header; see %s/overlong", count, folder)
     return export
@@ -175,7 +176,7 @@ def _with_row_ids(reports: DataFrame) -> DataFrame:
 
 
 def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
-    """Add the ``header`` line's ``width``, ``missing_columns`` and the ``places`` of ``columns``."""
+    """Add the header's ``width``, its ``missing_columns`` and the ``places`` of ``columns``."""
     wanted = F.lit([header_name(column) for column in columns])
     required = F.lit([header_name(column) for column in STUDY_COLUMNS])
     layout = {
@@ -190,7 +191,8 @@ def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> Da
 def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the typed ``columns`` and ``overlong_record`` to a record's ``text`` and layout."""
     fields, places = F.col("fields"), F.col("places")
-    values = {name: _typed(F.get(fields, F.get(places, at)), name) for at, name in enumerate(columns)}
+    texts = (F.get(fields, F.get(places, at)) for at in range(len(columns)))
+    values = {name: _typed(text, name) for name, text in zip(columns, texts, strict=True)}
     values["overlong_record"] = F.when(F.size(fields) > F.col("width"), F.col("text"))
     return records.withColumn("fields", _fields(F.col("text"))).withColumns(values)
 

@@ -47,7 +47,8 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(*BLOCK).orderBy("line_no")
     in_file = Window.partitionBy("file").orderBy("block")
     so_far = _composed(lines.withColumns(effects), in_block)
-    totals = so_far.groupBy(*BLOCK).agg(*(F.max_by(name, "line_no").alias(name) for name in effects))
+    at_the_end = (F.max_by(name, "line_no").alias(name) for name in effects)
+    totals = so_far.groupBy(*BLOCK).agg(*at_the_end)
     entering = F.lag(_state_after(F.lit(0)), default=0).over(in_file).alias("entering")
     states = so_far.join(_composed(totals, in_file).select(*BLOCK, entering), BLOCK)
     after = _state_after(F.col("entering"))

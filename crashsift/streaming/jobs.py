@@ -6,6 +6,8 @@ batch boundaries, and the price is one small state entry per identifier, kept in
 Tables that are kept up to date switch from edition to edition; read them with `read_table`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from crashsift.operators.encoding import with_model_inputs
 from crashsift.operators.selection import without_label
 from crashsift.operators.versions import REPORT_ID, feed_versions
 from crashsift.plans.inputs import CLEAN_COLUMNS
-from crashsift.rules import COLLISION_TYPES, HOURS, UNSTATED
+from crashsift.rules import COLLISION_TYPES, DEFAULT_RULES, HOURS, StudyRules
 from crashsift.session import small_frame
 from crashsift.sources.models import read_classifiers, read_cluster_models
 from crashsift.sources.outputs import OutputFolder
@@ -33,32 +35,44 @@ LATE_AFTER_HOURS = 168
 
 
 def stream_clean_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Validate and clean report messages as they arrive, passing each on exactly once.
 
     Appends to ``clean_messages`` and, with their fault, to ``faulty_messages``.
     """
     feed = _feed(spark, data_dir, pace)
-    clean = validation.clean_rows(feed).select("message_id", "sent_at", REPORT_ID, *CLEAN_COLUMNS)
+    columns = ("message_id", "sent_at", REPORT_ID, *CLEAN_COLUMNS)
+    clean = validation.clean_rows(feed, rules).select(*columns)
     streams = {
         "clean_messages": first_deliveries(clean),
-        "faulty_messages": first_deliveries(validation.faulty_rows(feed)),
+        "faulty_messages": first_deliveries(validation.faulty_rows(feed, rules)),
     }
     output = OutputFolder(spark, output_dir, "stream_clean_reports")
     return sinks.append_rows(output, streams, pace)["clean_messages"]
 
 
 def stream_daily_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Monitor the feed day by day: faults, unstated types, clean messages and late reports.
 
     Keeps ``daily_audit`` up to date.
     """
     deadline = checked_time("datetime_pst") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    faultless_kind = F.when(F.col("collision_type") == UNSTATED, "unstated").otherwise("clean")
-    messages = validation.with_fault(_feed(spark, data_dir, pace)).select(
+    is_unstated = F.col("collision_type") == rules.unstated
+    faultless_kind = F.when(is_unstated, "unstated").otherwise("clean")
+    messages = validation.with_fault(_feed(spark, data_dir, pace), rules).select(
         "message_id",
         F.col("sent_at").cast("date").alias("sent_date"),
         F.coalesce("fault", faultless_kind).alias("kind"),
@@ -76,7 +90,12 @@ def stream_daily_audit(
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep accidents by hour and collision type current while reports and corrections arrive.
 
@@ -88,7 +107,7 @@ def stream_hourly_counts(
     return sinks.keep_counts(
         OutputFolder(spark, output_dir, "stream_hourly_counts"),
         "hourly_counts",
-        count_changes(_versions(spark, data_dir, pace), keys),
+        count_changes(_versions(spark, data_dir, pace, rules), keys),
         pace,
         keys=keys,
         present=lambda counts: grid.join(counts, keys, "left").fillna(0, ["accidents"]),
@@ -103,6 +122,7 @@ def stream_cluster_mix(
     models_dir: str | None = None,
     k: int = 2,
     pace: Pace = CATCH_UP,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Assign arriving reports to a saved cluster model and keep each cluster's type mix current.
 
@@ -113,9 +133,10 @@ def stream_cluster_mix(
     output = OutputFolder(spark, output_dir, "stream_cluster_mix")
     output.progress.pin("cluster model", repr([(m.space, m.centres.tolist()) for m in models]))
     keys = ["cluster", "collision_type"]
-    assigned = assign(with_model_inputs(_versions(spark, data_dir, pace)), models)
+    assigned = assign(with_model_inputs(_versions(spark, data_dir, pace, rules)), models)
     changes = count_changes(assigned, keys)
-    return sinks.keep_counts(output, "cluster_mix", changes, pace, keys=keys, present=_cluster_mix)
+    mix = partial(_cluster_mix, rules=rules)
+    return sinks.keep_counts(output, "cluster_mix", changes, pace, keys=keys, present=mix)
 
 
 def stream_type_suggestions(
@@ -125,6 +146,7 @@ def stream_type_suggestions(
     *,
     models_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    rules: StudyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Suggest a type for each arriving report that states none, with every saved network.
 
@@ -132,8 +154,8 @@ def stream_type_suggestions(
     """
     models = read_classifiers(spark, models_dir or data_dir, [NETWORK])
     unstated = (
-        validation.faultless_rows(_feed(spark, data_dir, pace))
-        .where(F.col("collision_type") == UNSTATED)
+        validation.faultless_rows(_feed(spark, data_dir, pace), rules)
+        .where(F.col("collision_type") == rules.unstated)
         .select("message_id", REPORT_ID, "x", "y", "hour", "severity")
     )
     suggestions = (
@@ -166,10 +188,12 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "report_feed", pace.files_per_batch)
 
 
-def _versions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return feed_versions(_feed(spark, data_dir, pace)).withColumn("hour", F.hour("occurred_at"))
+def _versions(spark: SparkSession, data_dir: str, pace: Pace, rules: StudyRules) -> DataFrame:
+    versions = feed_versions(_feed(spark, data_dir, pace), rules)
+    return versions.withColumn("hour", F.hour("occurred_at"))
 
 
-def _cluster_mix(counts: DataFrame) -> DataFrame:
+def _cluster_mix(counts: DataFrame, rules: StudyRules) -> DataFrame:
     share = percent("accidents", F.sum("accidents").over(Window.partitionBy("cluster")))
-    return without_label(counts).where(F.col("accidents") > 0).withColumn("percent", share)
+    stated = without_label(counts, label=rules.unstated)
+    return stated.where(F.col("accidents") > 0).withColumn("percent", share)

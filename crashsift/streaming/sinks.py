@@ -113,7 +113,7 @@ def _run(output: OutputFolder, writers: Mapping[str, DataStreamWriter], pace: Pa
 
 @contextmanager
 def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Fill in those `STATE_DEFAULTS` that the caller left open. A query copies them as it starts."""
+    """Fill in the `STATE_DEFAULTS` that the caller left open; a query copies them as it starts."""
     with _STARTING:
         open_settings = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in open_settings:

@@ -139,7 +139,8 @@ def test_a_stopped_merge_is_repeated_and_bad_messages_are_set_aside(spark, tmp_p
 def test_a_rerun_takes_in_what_the_archive_has_gained(spark, tmp_path):
     tables = awkward_tables()
     whole = data_folder(tmp_path / "whole", **tables)
-    early = data_folder(tmp_path / "early", **tables | {"accident_reports": tables["accident_reports"][:50]})
+    tables["accident_reports"] = tables["accident_reports"][:50]
+    early = data_folder(tmp_path / "early", **tables)
     before = rows_of(upsert_accident_reports(spark, early, tmp_path / "out"))
     after = rows_of(upsert_accident_reports(spark, whole, tmp_path / "out"))
     assert before != after == rows_of(upsert_accident_reports(spark, whole))

@@ -7,7 +7,12 @@ from crashsift.errors import InputError
 from crashsift.learning import blocks, kmeans
 from crashsift.learning.features import FeatureSpace
 from crashsift.operators.scaling import Scaler
-from crashsift.plans.clustering import cluster_count_sweep, cluster_study, fit_accident_clusters
+from crashsift.plans.clustering import (
+    cluster_count_sweep,
+    cluster_study,
+    fit_accident_clusters,
+    fit_selected_clusters,
+)
 from crashsift.plans.inputs import clean_reports
 from crashsift.plans.saved_clusters import (
     assign_saved_clusters,
@@ -142,6 +147,39 @@ def test_a_single_far_row_gets_its_own_cluster(spark, tmp_path):
     assert fits[-1]["min_cluster_size"] == 1
 
 
+def test_selected_models_follow_from_their_centres_and_can_be_reloaded(spark, awkward, tmp_path):
+    fits = rows_of(fit_selected_clusters(spark, awkward, tmp_path, max_k=4))
+    selected = rows_of(cluster_count_sweep(spark, awkward, max_k=4).where("selected"))
+    assert selected == rows_of(read_table(spark, tmp_path, "cluster_sweep").where("selected"))
+    raw = clean_reports(spark, awkward).orderBy("row_id").select("x", "y", "year").toPandas()
+    labelled = read_table(spark, tmp_path, "clustered_accidents")
+    for fit, chosen, scaled in zip(fits, selected, (2, 3), strict=True):
+        name = fit["feature_set"]
+        assert (name, fit["k"], fit["accidents"]) == (chosen["feature_set"], chosen["k"], len(raw))
+        assert fit["means"] == pytest.approx(raw.mean().tolist()[:scaled])
+        assert fit["scales"] == pytest.approx(raw.std(ddof=0).tolist()[:scaled])
+        table = gaps(points_of(spark, awkward, year=name == "with_year"), fit["centres"])
+        nearest = table.argmin(axis=1)
+        assert fit["cluster_sizes"] == np.bincount(nearest).tolist()
+        assert fit["mean_years"] == pytest.approx(raw.year.groupby(nearest).mean().tolist())
+        assert fit["wcss"] == pytest.approx(table.min(axis=1).sum())
+        written = labelled.where(f"feature_set = '{name}'")
+        reloaded = assign_saved_clusters(spark, awkward, models_dir=tmp_path / name, k=fit["k"])
+        assert values_of(reloaded, "cluster") == values_of(written, "cluster") == [*nearest + 1]
+
+
+def test_the_caller_may_name_feature_set_and_k(spark, awkward):
+    named = fit_selected_clusters(spark, awkward, feature_set="with_year", k=3)
+    assert named.select("feature_set", "k").collect() == [("with_year", 3)]
+
+
+def test_accidents_that_differ_only_in_their_year_get_no_base_model(spark, tmp_path):
+    reports = numbered([accident(datetime_pst=f"1/1/{year} 1:00") for year in (2010, 2010, 2014)])
+    (fit,) = rows_of(fit_selected_clusters(spark, data_folder(tmp_path, accident_reports=reports)))
+    assert (fit["feature_set"], fit["mean_years"]) == ("with_year", [2010, 2014])
+    assert fit_selected_clusters(spark, data_folder(tmp_path)).collect() == []
+
+
 def test_the_study_agrees_with_its_saved_model(spark, awkward, tmp_path):
     study = cluster_study(spark, awkward, tmp_path)
     summary = cluster_summary(spark, awkward, models_dir=tmp_path).drop("k")

@@ -6,7 +6,12 @@ from crashsift.catalog import JOBS
 from crashsift.cli import main
 from crashsift.errors import InputError
 from crashsift.plans.description import describe_accidents
-from crashsift.plans.features import cluster_features, one_hot_categories, prepare_classifier_table
+from crashsift.plans.features import (
+    cluster_features,
+    one_hot_categories,
+    prepare_classifier_table,
+    select_model_columns,
+)
 from crashsift.session import cached, checkpoint_folder
 from crashsift.sources import files
 from crashsift.sources.editions import SwitchedTable
@@ -40,6 +45,15 @@ def test_the_classifier_table_names_its_features_and_targets(spark, folder, tmp_
     assert [row["name"] for row in roles] == table.drop("row_id", "hour").columns
 
 
+def test_a_name_picks_its_own_column_and_those_that_it_prefixes(spark, folder, tmp_path):
+    names = {"features": ("severity", "hour", "X", "sever"), "targets": ("datetime_pst",)}
+    picked = select_model_columns(spark, folder, tmp_path, **names).orderBy("role", "position")
+    features = ["hour", "hour_sin", "hour_cos", "severity_Fatal", "severity_Property"]
+    assert [row.column_name for row in picked.collect()] == [*features, "datetime_pst"]
+    assert [row.mean for row in picked.collect()][3:] == [0.5, 0.5, None]
+    assert read_table(spark, tmp_path, "feature_table").columns == ["row_id", *features]
+
+
 def test_flag_names_and_scaling_are_delivered(spark, folder, tmp_path):
     names = ["severity_", "severity_Fatal", "severity_Property"]
     encoded = one_hot_categories(spark, folder, tmp_path)
@@ -57,7 +71,8 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
 
 
 def test_a_published_table_stays_readable_and_does_not_pile_up(spark, tmp_path, monkeypatch):
-    table, create_text, seen = SwitchedTable(spark, f"{tmp_path}/live.parquet"), files.create_text, []
+    table = SwitchedTable(spark, f"{tmp_path}/live.parquet")
+    create_text, seen = files.create_text, []
 
     def look_just_before_the_switch(*arguments):
         seen.append(read_table(spark, tmp_path, "live"))
@@ -91,6 +106,13 @@ def test_the_command_line_stores_each_result_once(folder, tmp_path, capsys):
     assert not (output / "train_baseline_classifier.parquet").exists()
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_takes_another_roads_bounds(folder, capsys):
+    assert main(["collision_frequency", folder, "--x-range", "121.03", "122"]) == 0
+    assert "|Rear-End|1|100.0|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["collision_frequency", folder, "--x-range", "122"]) == 1
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_reports_bad_input_plainly(folder, capsys):
     assert main(["clean_accidents", folder, "--strict"]) == 1

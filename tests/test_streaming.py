@@ -97,7 +97,8 @@ def test_state_is_off_the_heap_unless_the_caller_chose_a_store(spark, awkward, t
     if chosen:
         session.conf.set(setting, chosen)
     jobs.stream_hourly_counts(session, awkward, tmp_path)
-    assert f"{store}StateStoreProvider" in (tmp_path / "_checkpoints/hourly_counts/offsets/0").read_text()
+    started_with = (tmp_path / "_checkpoints/hourly_counts/offsets/0").read_text()
+    assert f"{store}StateStoreProvider" in started_with
     assert session.conf.get(setting, None) == chosen
 
 

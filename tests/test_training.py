@@ -8,7 +8,7 @@ from statistics import fmean, stdev
 import numpy as np
 import pytest
 
-from crashsift.learning import blocks, experiments
+from crashsift.learning import blocks, experiments, resampling
 from crashsift.learning.classifiers import LINEAR, NETWORK, score
 from crashsift.learning.epochs import Holdout
 from crashsift.learning.features import FeatureSpace, Input
@@ -98,7 +98,8 @@ def test_every_epoch_is_plain_descent_per_block_then_a_weighted_mean(spark, monk
                 table = table[np.random.default_rng([3, epoch, block]).permutation(len(table))]
                 table, values = table[table[:, -1] != fit.held_out], common
                 for batch in np.split(table, range(batch_size, len(table), batch_size)):
-                    dense = np.hstack([batch[:, :2], batch[:, 2:3] == range(4), batch[:, 3:4] == [0, 1]])
+                    flags = batch[:, 2:3] == range(4), batch[:, 3:4] == range(2)
+                    dense = np.hstack([batch[:, :2], *flags])
                     labels = batch[:, -2].astype(int)
                     values, *before = gradient_step(values, dense, labels, rate, weights[labels])
                     figures.append(before)
@@ -116,7 +117,8 @@ def test_sparse_flags_give_the_probabilities_and_gradients_of_dense_ones(hidden_
     matrix = np.column_stack([rng.normal(size=30), rng.integers(-1, 3, 30)])
     layers = [layer + 0.1 for layer in initial_layers(4, hidden_size, 2, rng)]
     features, flags = space.sparse_encoder(space.inputs)(matrix)
-    sparse, dense = forward(layers, features, flags), forward(layers, space.encoder(space.inputs)(matrix))
+    sparse = forward(layers, features, flags)
+    dense = forward(layers, space.encoder(space.inputs)(matrix))
     assert sparse[1] == pytest.approx(dense[1])
     for found, wanted in zip(backward(layers, *sparse, flags), backward(layers, *dense)):
         assert found == pytest.approx(wanted)
@@ -202,6 +204,36 @@ def test_cross_validation_uses_level_folds_of_the_rows_outside_the_test_set(spar
         assert result["std_accuracy"] == stdev(result["fold_accuracies"])
 
 
+def test_resampling_levels_the_training_rows_and_no_others(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(resampling, "_COPIES_PER_RUN", 4)
+    rows = rows_of(training.resampling_study(spark, folder, tmp_path, folds=2, settings=BRIEF))
+    assert [(row["strategy"], row["fold"]) for row in rows] == [
+        (strategy, fold) for strategy in ("none", "oversample", "undersample") for fold in (1, 2)
+    ]
+    held_out = [np.sum(row["confusion"], axis=1).tolist() for row in rows]
+    assert held_out == held_out[:2] * 3
+    assert {row["pool_rows"] for row in rows} == {np.sum(held_out[:2])}
+    plain = held_out[1::-1]
+    levelled = [[size(counts)] * 7 for size in (max, min) for counts in plain]
+    assert [row["train_counts"] for row in rows] == plain + levelled
+    for row, sizes in zip(rows, held_out, strict=True):
+        assert row["balanced_accuracy"] == pytest.approx(np.mean(np.diag(row["confusion"]) / sizes))
+    with experiments.experiment_on(model_rows(spark, folder), experiments.Task()) as experiment:
+        (usual,) = experiment.cross_validate([BRIEF], folds=2)
+    assert [row["accuracy"] for row in rows[:2]] == usual.accuracies
+    summary = rows_of(read_table(spark, tmp_path, "resampling_summary"))[0]
+    assert summary["std_accuracy"] == pytest.approx(stdev(usual.accuracies))
+
+
+@pytest.mark.parametrize(("count", "expected"), [(9, 0), (10, 9)])
+def test_the_fewest_rows_that_can_be_resampled(spark, tmp_path, count, expected):
+    reports = numbered(accident(collision_type=COLLISION_TYPES[n % 7]) for n in range(count))
+    few = data_folder(tmp_path, accident_reports=reports)
+    rows = rows_of(training.resampling_study(spark, few, settings=replace(BRIEF, max_epochs=1)))
+    assert len(rows) == expected
+    assert all(len(set(row["train_counts"]) - {0}) == 1 for row in rows[3:])
+
+
 def test_a_restarted_search_trains_only_unfinished_settings(spark, folder, tmp_path, monkeypatch):
     grid = [replace(BRIEF, learning_rate=1e-9, max_epochs=1), BRIEF]
     unbroken, trained = rows_of(training.tune_linear_classifier(spark, folder, grid=grid)), []

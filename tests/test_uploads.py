@@ -200,7 +200,8 @@ def test_exports_cut_into_any_blocks_give_the_rows_of_uploads(spark, tmp_path, b
         writer.writerow("".join(rng.choices(pieces, k=rng.randrange(size))) for _ in range(3))
     refused = ("empty", "missing_columns")
     texts = [text for text, (verdict, *_) in VERDICTS.items() if verdict not in refused]
-    texts = [text for text in texts if HEADER in text and LONG_TEXT not in text] + [quoted.getvalue()]
+    texts = [text for text in texts if HEADER in text and LONG_TEXT not in text]
+    texts.append(quoted.getvalue())
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     session = spark.newSession()
@@ -208,8 +209,8 @@ def test_exports_cut_into_any_blocks_give_the_rows_of_uploads(spark, tmp_path, b
     reports, overlong = read_export(session, f"{tmp_path}/*.csv")
     columns = reports.drop("row_id").columns
     uploaded = load_accident_files(spark, data_folder(tmp_path, accident_files=uploads(texts)))
-    found, expected = (sorted(map(repr, each.select(columns).collect())) for each in (reports, uploaded))
-    assert found == expected
+    found = sorted(map(repr, reports.select(columns).collect()))
+    assert found == sorted(map(repr, uploaded.select(columns).collect()))
     assert reports.select("row_id").distinct().count() == len(found)
     assert [row.overlong_record for row in overlong.collect()] == [f"{GOOD},"]
 
