@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.llm.skew import drawn_salts, once_per_salt, salted
-from crashsift.llm.tables import other_columns, row_key, staged, unpack_others
+from crashsift.llm.tables import growing, other_columns, row_key, staged, unpack_others
 
 MIN_SITES = 5
 # A sketch has 2 ** SKETCH_BITS registers, and is a short list while it has seen few sites.
@@ -58,7 +58,7 @@ def remove_boilerplate(
     )
     lines, removed = F.col("lines"), F.coalesce("removed", F.array())
     counted = (
-        rows.join(staged(removals), "key", "left")
+        rows.join(growing(staged(removals)), "key", "left")
         .withColumn("lines", _lines())
         .withColumn("n_lines", F.array_size(F.filter(lines, lambda line: _trimmed(line) != "")))
     )

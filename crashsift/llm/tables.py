@@ -37,10 +37,18 @@ def unpack_others(rows: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose `row_key` is in the column ``key`` of ``rejected``."""
-    keys = staged(rejected.select("key").distinct())
+    keys = growing(staged(rejected.select("key").distinct()))
     return docs.join(keys, row_key() == keys["key"], "left_anti")
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts as one that grows with the corpus.
+
+    It is then never broadcast, so the plan is the same at every size, and texts are not sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def staged(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``frame`` to shared storage, where it outlives any executor, and read it back.
 
