@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return `DOCUMENT_COLUMNS` and ignore any others. Null, empty and repeated rows and empty
-tables are treated as the stage's operator describes.
+but the last return `DOCUMENT_COLUMNS` and ignore any others. Null, empty and repeated rows and
+empty tables are treated as the stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
