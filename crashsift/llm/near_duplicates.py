@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from crashsift.llm.arrays import bounds_of, list_array, owners, slices
 from crashsift.llm.components import LINKS, connected_components
 from crashsift.llm.minhash import Similarity, band_keys, shingle_sets
-from crashsift.llm.tables import doc_id, staged, text_bytes
+from crashsift.llm.skew import drawn_salts, once_per_salt, salted, with_group_figures
+from crashsift.llm.tables import doc_id, growing, staged, text_bytes
 from crashsift.sources.files import working_folder
 
 # A task of step 3 holds two blocks of about this much text.
 BLOCK_BYTES = 3_000_000
 # A document counts as at least this long, which bounds the documents in a block too.
 _LEAST_BYTES = 3_000
+# A centre's text is sent once for about this many members, so a large star fills many tasks.
+_RAYS_PER_COPY = 32
 
 
 def group_near_duplicates(
@@ -53,9 +56,11 @@ def group_near_duplicates(
             copies.withColumnRenamed("node", "doc_id"), ["doc_id", "digest"], "left_anti"
         )
         members = staged(_bucket_members(originals), folder)
-        texts = staged(texts.join(members.select("doc_id").distinct(), "doc_id").distinct(), folder)
-        stars = connected_components(_star_links(members, texts, similarity), folder)
-        circles = staged(_unsettled_circles(members, stars).join(texts, "doc_id"), folder)
+        candidates = growing(members.select("doc_id").distinct())
+        texts = staged(texts.join(candidates, "doc_id").distinct(), folder)
+        edges = staged(_star_edges(members), folder)
+        stars = connected_components(_star_links(edges, texts, similarity), folder)
+        circles = _unsettled_circles(members, stars).join(texts, "doc_id")
         circles = _without_loners(circles, similarity, block_bytes, folder)
         late = _remaining_links(circles, similarity, block_bytes)
         links = copies.drop("digest").unionByName(stars).unionByName(late)
@@ -76,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that are equal in both id and text, one stays.
     """
     groups = group_near_duplicates(docs, similarity)
-    copies = groups.where(~F.col("kept")).select("doc_id")
+    copies = growing(groups.where(~F.col("kept")).select("doc_id"))
     kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
     repeats = groups.groupBy("doc_id").count().where(F.col("count") > 1)
     # Comparing whole rows shuffles every text, which distinct ids make needless.
@@ -103,23 +108,34 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _copy_links(sketches: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
-    firsts = sketches.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("parent"))
-    nodes = sketches.select("digest", F.col("doc_id").alias("node"))
-    return nodes.join(firsts.drop("n_shingles"), "digest").where(F.col("node") != F.col("parent"))
+    copies = with_group_figures(
+        sketches.select("digest", "doc_id"),
+        ["digest"],
+        F.min("doc_id").alias("parent"),
+        F.max("doc_id").alias("last"),
+        having="parent < last",
+    )
+    return copies.where("parent < doc_id").select("digest", F.col("doc_id").alias("node"), "parent")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The members of all buckets of two or more, each with its bucket's size and centre."""
-    places = sketches.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
-    centres = (
-        places.groupBy("band", "bucket")
-        .agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
+    places = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    figures = F.min("doc_id").alias("centre"), F.count("*").alias("size")
+    return with_group_figures(places, ["bucket"], *figures, having="size > 1")
+
+
+def _star_edges(members: DataFrame) -> DataFrame:
+    """Each edge from a member to a centre once, with the ``copy`` of the centre that serves it."""
+    edges = members.where("centre < doc_id").select("doc_id", "centre").distinct()
+    return with_group_figures(edges, ["centre"], F.count("*").alias("rays")).select(
+        F.col("doc_id").alias("node"),
+        F.col("centre").alias("parent"),
+        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rays") / _RAYS_PER_COPY)).alias("copy"),
     )
-    return places.drop("band").join(centres.drop("band").hint("shuffle_hash"), "bucket")
 
 
-def _star_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _star_links(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges from members to their centres that the full sets confirm."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +150,10 @@ def _star_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
             union = np.diff(bounds)[pairs].sum(axis=1) - shared
             yield part.select(["node", "parent"]).filter(similarity.reached(shared, union))
 
-    edges = members.select(F.col("doc_id").alias("node"), F.col("centre").alias("parent"))
-    return (
-        edges.where(F.col("node") != F.col("parent"))
-        .distinct()
-        .join(texts.toDF("node", "text"), "node")
-        .join(texts.toDF("parent", "centre_text"), "parent")
-        .mapInArrow(confirm, LINKS)
-    )
+    copies = edges.select("parent", "copy").distinct()
+    centres = copies.join(texts.toDF("parent", "centre_text"), "parent")
+    pairs = edges.join(texts.toDF("node", "text"), "node").join(centres, ["parent", "copy"])
+    return pairs.mapInArrow(confirm, LINKS)
 
 
 def _unsettled_circles(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -157,14 +169,16 @@ def _unsettled_circles(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     # The complement orders ids backwards, so the smallest component wins a tie.
     share = F.struct("count", F.bitwise_not("component").alias("complement"))
+    placed = salted(placed, "doc_id")
     homes = (
         placed.groupBy("bucket", "size", "component")
-        .count()
+        .agg(F.count("*").alias("count"), drawn_salts())
         .where(F.col("count") < F.col("size"))
-        .groupBy("bucket", "size")
-        .agg(F.max_by("component", share).alias("circle"))
+        .groupBy("bucket")
+        .agg(F.max_by("component", share).alias("circle"), F.bit_or("salts").alias("salts"))
     )
-    return placed.join(homes, "bucket").select("circle", "doc_id", "component").distinct()
+    homed = placed.join(once_per_salt(homes), ["bucket", "salt"])
+    return homed.select("circle", "doc_id", "component").distinct()
 
 
 def _weight() -> Column:
@@ -186,13 +200,13 @@ def _without_loners(
             sets = list_array(shingles.view(np.int64), bounds)
             yield part.drop_columns("text").append_column("shingles", sets)
 
-    weights = circles.groupBy("circle").agg(F.sum(_weight()).alias("weight"))
-    crowds = staged(weights.where(F.col("weight") > 2 * block_bytes), folder)
-    if crowds.isEmpty():
-        return circles
-    member = ["circle", "doc_id", "text_hash"]
+    is_crowded = (F.sum(_weight()) > 2 * block_bytes).alias("is_crowded")
     circles = circles.withColumn("text_hash", F.xxhash64("text"))
-    crowded = circles.join(crowds, "circle", "left_semi").select(*member, "component", "text")
+    circles = staged(with_group_figures(circles, ["circle"], is_crowded), folder)
+    member = ["circle", "doc_id", "text_hash"]
+    crowded = circles.where("is_crowded").select(*member, "component", "text")
+    if crowded.isEmpty():
+        return circles
     schema = "circle long, doc_id long, text_hash long, component long, shingles array<long>"
     uses = crowded.mapInArrow(shingle, schema).select(
         *member,
@@ -200,19 +214,14 @@ def _without_loners(
         F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
-    private = (
-        uses.groupBy(F.struct("circle", "shingle").alias("use"))
-        .agg((F.min("component") == F.max("component")).alias("private"))
-        .where("private")
-        .select("use.*")
-    )
+    is_private = (F.min("component") == F.max("component")).alias("is_private")
     loners = (
-        uses.join(private, ["circle", "shingle"], "left_semi")
+        with_group_figures(uses, ["circle", "shingle"], is_private, having="is_private")
         .groupBy(*member, "size")
         .count()
         .where(~similarity.reached(F.col("size") - F.col("count"), F.col("size")))
     )
-    return staged(circles.join(loners, member, "left_anti").drop("text_hash"), folder)
+    return staged(circles.join(loners, member, "left_anti"), folder)
 
 
 def _remaining_links(circles: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -229,25 +238,18 @@ def _remaining_links(circles: DataFrame, similarity: Similarity, block_bytes: in
         return pa.table({"node": moved[:, 0], "parent": moved[:, 1]})
 
     inside = F.col("component") == F.col("circle")
-    sizes = circles.groupBy("circle").agg(
-        *(
-            F.ceil(F.sum(F.when(side, _weight()).otherwise(0)) / block_bytes).alias(name)
-            for name, side in (("outer", ~inside), ("inner", inside))
-        )
-    )
-    outer, inner = F.col("outer"), F.greatest("inner", F.lit(1))
-    dealt = F.xxhash64("doc_id")
-    blocks = circles.join(sizes.where(outer > 0), "circle").select(
-        "circle",
-        "component",
-        "text",
-        F.when(inside, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias(
-            "other"
-        ),
+    sizes = (
+        F.ceil(F.sum(F.when(side, _weight()).otherwise(0)) / block_bytes).alias(name)
+        for name, side in (("n_outer", ~inside), ("n_inner", inside))
     )
-    tiles = blocks.where(F.col("block") != F.col("other")).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    outer, inner, lot = F.col("n_outer"), F.greatest("n_inner", F.lit(1)), F.xxhash64("doc_id")
+    block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    tiles = (
+        with_group_figures(circles, ["circle"], *sizes, having=outer > 0)
+        .select("circle", "component", "text", block.alias("own"), F.explode(others).alias("other"))
+        .where(F.col("own") != F.col("other"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
     return tiles.groupBy("circle", "low", "high").applyInArrow(settle, LINKS)
 
