@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashsift.llm.feistel import field
+from crashsift.llm.feistel import field, once
 
 MONTHS = (
     "January February March April May June July August September October November December"
@@ -37,6 +37,22 @@ _DATE_PARTS = {
     "d": r"\d\d?",
     ".": r"\.",
 }
+# Lengths of international bank account numbers, with the countries that use each.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 # In an e-mail address, a character is exchanged within its own alphabet.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _SYMBOLS = "".join(_ALPHABETS)
@@ -119,6 +135,24 @@ def _write_card(value: Column, middle: Column) -> Column:
     return substitute(value, r"\d", F.array_append(body, check).cast("array<string>"))
 
 
+def _iban_remainder(iban: Column) -> Column:
+    """The remainder by 97, with the first four characters moved last and A to Z as 10 to 35."""
+    symbols = matches(F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4))), r"\w")
+    numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10))
+    return F.aggregate(numbers, F.lit(0), lambda rest, more: F.concat(rest, more).cast("int") % 97)
+
+
+def _write_iban(iban: Column, digits: Column) -> Column:
+    country = F.left(iban, F.lit(2))
+
+    def with_check_digits(account: Column) -> Column:
+        check = 98 - _iban_remainder(F.concat(country, F.lit("00"), account))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    account = substitute(F.substr(iban, F.lit(5)), r"\d", digits.cast("array<string>"))
+    return once(account, with_check_digits)
+
+
 def _phone_fields(value: Column) -> Column:
     """The last ten digits, so that a number is linked with and without its country code."""
     return _digit_fields(F.reverse(F.slice(F.reverse(_digits(value)), 1, 10)))
@@ -217,6 +251,16 @@ NUMBERS = (
         _phone_fields,
         _write_phone,
     ),
+    Format(
+        "iban",
+        "(?:{}){}".format(
+            "|".join(rf"(?:{c})\d\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, c in _IBAN_COUNTRIES.items()),
+            _NUMBER_END,
+        ),
+        lambda value: _digit_fields(_digits(F.substr(value, F.lit(5)))),
+        _write_iban,
+        lambda value: (_iban_remainder(value) == 1) & ~value.rlike("^..(?:00|01|99)"),
+    ),
     Format(
         "card",
         r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})" + _NUMBER_END,

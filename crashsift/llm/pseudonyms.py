@@ -63,7 +63,7 @@ def pseudonymize(
 def _any_of(formats: Sequence[Format]) -> str:
     choices = [EMAIL.pattern] if EMAIL in formats else []
     if numbers := [form.pattern for form in formats if form is not EMAIL]:
-        choices.append(f"(?=[0-9(+A-S]){NUMBER_START}(?:{'|'.join(numbers)})")
+        choices.append(f"(?=[0-9A-Z(+]){NUMBER_START}(?:{'|'.join(numbers)})")
     return "|".join(choices)
 
 
