@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashsift.llm.skew import join_salted
 from crashsift.llm.tables import staged
 
 LINKS = "node long, parent long"
@@ -65,7 +66,8 @@ def _are_separate_stars(links: DataFrame) -> bool:
 
 def _hook_and_halve(links: DataFrame) -> DataFrame:
     hooks = links.groupBy("node").agg(F.min("parent").alias("hook"))
-    both = links.join(hooks, "node").join(hooks.toDF("parent", "parent_hook"), "parent", "left")
+    both = join_salted(links, hooks, ["node"], by="parent")
+    both = join_salted(both, hooks.toDF("parent", "parent_hook"), ["parent"], by="node", how="left")
     # A node's own hook moves up to its grandparent; any other link moves to the hooks of its ends.
     near = F.when(F.col("parent") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))
     far = F.coalesce("parent_hook", "parent")

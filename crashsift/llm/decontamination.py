@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.llm.arrays import bounds_of, list_array, owners, ranges, run_starts, slices
+from crashsift.llm.skew import join_salted
 from crashsift.llm.tables import row_key, staged, text_bytes, without_rows
 from crashsift.llm.words import Words, gram_hashes, split_words
 
@@ -115,17 +116,20 @@ def _match(
     marked = staged(_document_marks(docs, windows, winnowing))
     # A fingerprint has few offsets however many items share it, so this join cannot multiply rows.
     anchors = windows.select("length", "fingerprint", "offset").distinct()
-    met = marked.select("key", F.inline("marks")).join(anchors, ["length", "fingerprint"])
+    marks = marked.select("key", F.inline("marks"))
+    met = join_salted(marks, anchors, ["length", "fingerprint"], by="key")
     skipped = F.col("lead") - F.col("offset")
     first = F.col("position") - F.col("offset")
     window = F.slice("context", (skipped + 1).cast("int"), F.col("length").cast("int"))
     extended = met.select(
         "key",
+        "length",
         first.alias("first"),
         (first + F.col("length") - 1).alias("last"),
         F.when(skipped >= 0, window).alias("words"),
     )
-    hits = extended.join(windows.drop("fingerprint", "offset").distinct(), ["length", "words"])
+    items = windows.select("length", "words", "item_id").distinct()
+    hits = join_salted(staged(extended), items, ["length", "words"], by="key")
     return marked.select("key", "n_words"), hits
 
 

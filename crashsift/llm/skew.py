@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashsift.llm.tables import growing
+
 _SALTS = 64
 
 
@@ -26,7 +28,7 @@ def drawn_salts() -> Column:
 def once_per_salt(groups: DataFrame) -> DataFrame:
     """Repeat each group for every ``salt`` among its `drawn_salts`."""
     every_salt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return every_salt.where(F.bit_get("salts", "salt") == 1).drop("salts")
+    return growing(every_salt.where(F.bit_get("salts", "salt") == 1).drop("salts"))
 
 
 def with_group_figures(
@@ -36,3 +38,12 @@ def with_group_figures(
     rows = salted(rows, "doc_id")
     groups = rows.groupBy(*keys).agg(drawn_salts(), *figures).where(having)
     return rows.join(once_per_salt(groups), [*keys, "salt"]).drop("salt")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a ``lookup`` table, for ``rows`` that may crowd on one key."""
+    rows = salted(rows, by)
+    wanted = rows.groupBy(*keys).agg(drawn_salts()).join(lookup, list(keys), how)
+    return rows.join(once_per_salt(wanted), [*keys, "salt"]).drop("salt")

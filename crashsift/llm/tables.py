@@ -42,9 +42,9 @@ def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def growing(table: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join with texts as one that grows with the corpus.
+    """Mark the smaller side of a join as one that grows with the corpus.
 
-    It is then never broadcast, so the plan is the same at every size, and texts are not sorted.
+    Neither side is then broadcast or sorted, and the plan is the same at every size.
     """
     return table.hint("shuffle_hash")
 
