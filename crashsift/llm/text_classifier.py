@@ -132,7 +132,7 @@ def _described(labelled: DataFrame) -> DataFrame:
 def _marker_candidates(
     sample: DataFrame, defective: Column
 ) -> tuple[dict[int, set[int]], dict[int, int]]:
-    """Words that mostly come with the defect, with their documents; and all words' count by support.
+    """Words that mostly come with the defect, with their documents; and word counts by support.
 
     Of words that stand in exactly the same documents, one is enough.
     """
@@ -200,7 +200,8 @@ def _newton(design: np.ndarray, targets: np.ndarray, ridge: np.ndarray) -> tuple
     """The log evidence, in Laplace's approximation, and the most probable weights."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * targets) * (design @ weights)).sum() + ridge @ weights**2 / 2
+        misfit = np.logaddexp(0, (1 - 2 * targets) * (design @ weights)).sum()
+        return misfit + ridge @ weights**2 / 2
 
     weights = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):

@@ -86,7 +86,8 @@ def decode_file(content: bytes | memoryview, ranked: np.ndarray) -> Iterator[pa.
     """Each block of one file in the columns of `read_token_files`; needs no Spark session."""
     at = 0
     while at < len(content):
-        magic, documents, control_bytes, data_bytes, start = struct.unpack_from(_HEADER, content, at)
+        header = struct.unpack_from(_HEADER, content, at)
+        magic, documents, control_bytes, data_bytes, start = header
         if magic != _MAGIC:
             raise ValueError(f"no block of token ids begins at byte {at}")
         at += struct.calcsize(_HEADER)
