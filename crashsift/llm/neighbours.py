@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, through an inverted multi-index.
 
-Every vector is filed under its cell, and the cells are packed into blocks of bounded size; a crowded
-cell fills several. A query visits cells in order of distance until they hold its budget of entries.
-Queries travel in batches to the blocks of their cells, where the entries are reranked exactly.
+Every vector is filed under its cell, and the cells are packed into blocks of bounded size; a
+crowded cell fills several. A query visits cells in order of distance until they hold its budget of
+entries. Queries travel in batches to the blocks of their cells, where entries are reranked exactly.
 
 How many entries a query must see depends on how clustered the data are. So the budget is not a
 guess: it is measured on a sample of the queries, against an exhaustive search.
@@ -63,12 +63,12 @@ def nearest_neighbours(
     """Each query's ``k`` nearest ``vectors``, searched deep enough to find ``recall`` of them.
 
     Both tables have ``vec_id`` and ``embedding``, and no query finds its own id. Returns
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double precision.
-    Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all.
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
+    precision. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets all.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
-    component, take no part. Of rows that share an id, the greatest vector counts. Vectors of unequal
-    length are filled up with zeros. An empty table gives no rows, and other columns are ignored.
+    component, take no part. Of rows that share an id, the greatest vector counts. Shorter vectors
+    are filled up with zeros. An empty table gives no rows, and other columns are ignored.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall a share above 0")
@@ -204,7 +204,9 @@ def _visits(index: MultiIndex, queries: DataFrame, budget: int) -> DataFrame:
                         }
                     )
 
-    return queries.mapInArrow(route, "block long, query_ids binary, queries binary, probes binary")
+    # Queries are small to read but slow to route, so their number sets the number of tasks.
+    batched = queries.repartition(queries.count() // batch_queries + 1, "vec_id")
+    return batched.mapInArrow(route, "block long, query_ids binary, queries binary, probes binary")
 
 
 def _probe(codebooks: Codebooks, sizes: list[int], query: np.ndarray, budget: int) -> np.ndarray:
