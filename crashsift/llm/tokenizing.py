@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,8 @@ from crashsift.llm.words import WHITE_SPACE, among, cut_words
 _VOCABULARY_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
 _LETTERS = string.ascii_letters.encode()
-_SENTENCE_MARKS = b".,;:!?"
+# Marks that end a word; none of them is part of a special token such as <|endoftext|> or [SEP].
+_CLOSING_MARKS = b'.,;:!?)"#$%&*'
 
 _Tokens = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
@@ -31,8 +32,8 @@ def tokenize(
     Returns rows of ``doc_id`` and ``ids``, the bytes of an array, and the type of that array.
 
     ``by_word`` encodes each distinct word of a batch once, which is several times faster. It gives
-    the same ids if the tokenizer drops white space and never joins a letter to a following sentence
-    mark, as those with end-of-word suffixes do; it does not suit byte-level tokenizers.
+    the same ids if the tokenizer drops white space and never joins a letter to the punctuation
+    after it, as those with end-of-word suffixes do; it does not suit byte-level tokenizers.
 
     Null and empty texts are the end id alone, long ones are encoded whole, and bytes that are not
     UTF-8 read as the replacement character. Every row is encoded, whatever its id, and other
@@ -78,18 +79,41 @@ def _by_word(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[_Tokens]:
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content, bounds = flat_bytes(texts)
-    marks = among(content, _SENTENCE_MARKS) & np.roll(among(content, _LETTERS), 1)
+    marks = among(content, _CLOSING_MARKS) & np.roll(among(content, _LETTERS), 1)
     return cut_words(content, bounds, WHITE_SPACE, cuts=marks)
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
+    """The ragged ids of each word.
+
+    One text of many words is encoded twice as fast as the same words one by one. Words of letters
+    alone take that way, because their end-of-word suffixes show where each of them ends.
+    """
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+    is_final = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    is_final[[n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def one_by_one(group: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.int64)
+
+    def together(group: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (encoding,) = tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ended = bounds_of(is_final[ids])
+        return (ids, ended[:-1]) if ended[-1] == len(group) else one_by_one(group)
+
+    all_ids, owners = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for first in range(0, len(words), _WORDS_PER_CALL):
         group = _strings(words.slice(first, _WORDS_PER_CALL))
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        np.add.at(counts, np.array(encoding.word_ids, np.int64) + first, 1)
-    return np.concatenate(ids), bounds_of(counts)
+        is_plain = np.fromiter(map(str.isalpha, group), bool)
+        for encode, chosen in ((together, is_plain), (one_by_one, ~is_plain)):
+            ids, places = encode(list(compress(group, chosen.tolist())))
+            all_ids.append(ids)
+            owners.append(first + np.flatnonzero(chosen)[places])
+    owners = np.concatenate(owners)
+    in_order = np.concatenate(all_ids)[np.argsort(owners, kind="stable")]
+    return in_order, bounds_of(np.bincount(owners, minlength=len(words)))
 
 
 def _strings(values: pa.Array) -> list[str]:
