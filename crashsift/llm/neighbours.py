@@ -32,7 +32,7 @@ _HITS = "query_id long, vec_id long, score double, cell long"
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Sizes of the index. Only the two samples reach the driver; every row is indexed."""
+    """Sizes of the index. Only the two samples are ever collected; every row is indexed."""
 
     entries_per_cell: int = 32
     max_centroids: int = 1_024
@@ -164,7 +164,9 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
                 fields = {name: batch[name][row].as_buffer() for name in batch.schema.names}
                 yield _rerank(fields, dimensions, k)
 
-    meetings = _visits(index, queries, max(budget, k + 1)).join(index.blocks, "block").drop("block")
+    # Both sides are far larger than Spark's estimates, so neither may be broadcast.
+    visits = _visits(index, queries, max(budget, k + 1)).hint("merge")
+    meetings = visits.join(index.blocks, "block").drop("block")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         meetings.mapInArrow(rerank, _HITS)

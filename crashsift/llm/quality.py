@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.llm.arrays import slices
-from crashsift.llm.skew import drawn_salts, once_per_salt, salted
+from crashsift.llm.skew import drawn_salts, join_salted, once_per_salt, salted
 from crashsift.llm.tables import row_key, staged, text_bytes, without_rows
 from crashsift.llm.text_classifier import TextClassifier
 
@@ -87,7 +87,7 @@ def _posteriors(
     hosts = paths.where(F.col("host").isNotNull()).groupBy("host").agg(*sums)
     host_strength = _prior_strength(hosts, F.lit(overall), variance)
     hosts = hosts.select("host", F.col("n").alias("host_n"), F.col("sound").alias("host_sound"))
-    levels = staged(paths.join(hosts, "host"))
+    levels = staged(join_salted(paths, hosts, ["host"], by="path"))
     around = _shrunk(
         F.col("host_sound") - F.col("sound"), F.col("host_n") - F.col("n"), overall, host_strength
     )

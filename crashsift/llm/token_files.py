@@ -30,6 +30,7 @@ from crashsift.sources.files import create_text, read_text, working_folder
 IDS_PER_SHARD = 2**24
 BLOCKS_PER_FILE = 16
 
+_DRAWS_PER_SHARD = 1_000
 _MAGIC = b"TOK1"
 _HEADER = "<4sIIIQ"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
@@ -50,7 +51,7 @@ def write_token_files(
         n_tokens = (F.length("ids") / id_type.itemsize).cast("long")
         tokens = staged(tokens.select("doc_id", "ids", n_tokens.alias("n_tokens")), scratch)
         ranked, total = _ranked_ids(tokens, id_type)
-        shard = _shard(_shard_limits(tokens, math.ceil(total / ids_per_shard)))
+        shard = _shard(_shard_limits(tokens, total, ids_per_shard))
         sizes = sorted(tokens.groupBy(shard.alias("shard")).agg(F.sum("n_tokens")).collect())
         starts = dict(zip((n for n, _ in sizes), bounds_of([size for _, size in sizes]).tolist()))
         ordered = (
@@ -124,12 +125,18 @@ def _ranked_ids(tokens: DataFrame, id_type: np.dtype) -> tuple[np.ndarray, int]:
     return ranked["id"].to_numpy(), int(ranked["count"].to_numpy().sum())
 
 
-def _shard_limits(tokens: DataFrame, shards: int) -> list[int]:
-    """Ids that cut the documents into about equal shards; they affect only the balance."""
+def _shard_limits(tokens: DataFrame, total: int, ids_per_shard: int) -> list[int]:
+    """Values of ``doc_id`` that cut the ids into about equal shards; they affect only the balance.
+
+    They are quantiles of documents drawn with chances in proportion to their length.
+    """
+    shards = math.ceil(total / ids_per_shard)
     if shards < 2:
         return []
-    shares = [number / shards for number in range(1, shards)]
-    limits = tokens.agg(F.percentile_approx("doc_id", shares, 20 * shards)).first()[0]
+    lot = F.pmod(F.xxhash64("doc_id"), math.ceil(ids_per_shard / _DRAWS_PER_SHARD))
+    shares = F.lit(np.arange(1, shards) / shards)
+    quantiles = F.percentile_approx("doc_id", shares, 20 * shards)
+    (limits,) = tokens.where(lot < F.col("n_tokens")).agg(quantiles).first()
     return sorted(set(limits or ()))
 
 
