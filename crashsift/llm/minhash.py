@@ -62,6 +62,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], bounds_of(distinct)[bounds]
 
 
+def paired_sets(left: pa.Array, right: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The `shingle_sets` of two columns of texts, row by row. A repeated text is read once."""
+    distinct = pa.concat_arrays([left, right]).fill_null(b"").dictionary_encode()
+    shingles, bounds = shingle_sets(distinct.dictionary, width)
+    sets = np.split(shingles, bounds[1:-1])
+    return [(sets[a], sets[b]) for a, b in distinct.indices.to_numpy().reshape(2, -1).T]
+
+
 def signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     """One row of ``bins`` minima per set; zeros for an empty set.
 

@@ -4,11 +4,9 @@
 2. Each band of a signature names a bucket. Members are compared with their bucket's centre only, so
    a bucket of n documents yields n - 1 candidates. Candidates are confirmed on the full sets.
 3. A star misses links between two members that are both unlike the centre. So buckets whose members
-   still lie in several components are settled by further stars, inside tasks of bounded size.
+   still lie in several components are settled by further stars, as `circles` describes.
 
-No link between documents that share a bucket is lost, and nothing is capped. Step 3 alone can grow
-faster than its input: with a crowd of texts that all just miss the threshold with each other and
-have next to no wording of their own.
+No link between documents that share a bucket is lost, and nothing is capped.
 """
 
 from collections.abc import Iterator
@@ -16,26 +14,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashsift.llm.arrays import bounds_of, list_array, owners, slices
+from crashsift.llm.arrays import list_array, slices
+from crashsift.llm.circles import BLOCK_DIFFERENCES, hidden_links
 from crashsift.llm.components import LINKS, connected_components
-from crashsift.llm.minhash import Similarity, band_keys, shingle_sets
-from crashsift.llm.skew import drawn_salts, once_per_salt, salted, with_group_figures
+from crashsift.llm.minhash import Similarity, band_keys, paired_sets, shingle_sets
+from crashsift.llm.skew import with_group_figures
 from crashsift.llm.tables import doc_id, growing, staged, text_bytes
 from crashsift.sources.files import working_folder
 
-# A task of step 3 holds two blocks of about this much text.
-BLOCK_BYTES = 3_000_000
-# A document counts as at least this long, which bounds the documents in a block too.
-_LEAST_BYTES = 3_000
 # A centre's text is sent once for about this many members, so a large star fills many tasks.
 _RAYS_PER_COPY = 32
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_DIFFERENCES
 ) -> DataFrame:
     """Give every row of ``docs`` the smallest ``doc_id`` that links of alike texts lead to.
 
@@ -60,10 +55,8 @@ def group_near_duplicates(
         texts = staged(texts.join(candidates, "doc_id").distinct(), folder)
         edges = staged(_star_edges(members), folder)
         stars = connected_components(_star_links(edges, texts, similarity), folder)
-        circles = _unsettled_circles(members, stars).join(texts, "doc_id")
-        circles = _without_loners(circles, similarity, block_bytes, folder)
-        late = _remaining_links(circles, similarity, block_bytes)
-        links = copies.drop("digest").unionByName(stars).unionByName(late)
+        hidden = hidden_links(members, stars, texts, similarity, folder, block_size)
+        links = copies.drop("digest").unionByName(stars).unionByName(hidden)
         components = connected_components(links, folder).withColumnRenamed("node", "doc_id")
         return staged(
             sketches.join(components, "doc_id", "left").select(
@@ -140,151 +133,12 @@ def _star_links(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, ("text", "centre_text")):
-            distinct = pa.concat_arrays([part["text"], part["centre_text"]]).dictionary_encode()
-            shingles, bounds = shingle_sets(distinct.dictionary, similarity.shingle_words)
-            sets = np.split(shingles, bounds[1:-1])
-            pairs = distinct.indices.to_numpy().reshape(2, -1).T
-            shared = np.array(
-                [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs]
-            )
-            union = np.diff(bounds)[pairs].sum(axis=1) - shared
+            pairs = paired_sets(part["text"], part["centre_text"], similarity.shingle_words)
+            shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+            union = np.array([len(one) + len(other) for one, other in pairs]) - shared
             yield part.select(["node", "parent"]).filter(similarity.reached(shared, union))
 
-    copies = edges.select("parent", "copy").distinct()
-    centres = copies.join(texts.toDF("parent", "centre_text"), "parent")
-    pairs = edges.join(texts.toDF("node", "text"), "node").join(centres, ["parent", "copy"])
-    return pairs.mapInArrow(confirm, LINKS)
-
-
-def _unsettled_circles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that may hide further links, gathered into circles.
-
-    A bucket joins the circle of the component that has most of its members. The many buckets of one
-    group of similar texts thus become one circle, and each text travels there once.
-    """
-    placed = (
-        members.where(F.col("size") > 2)
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("bucket", "size", "doc_id", F.coalesce("parent", "doc_id").alias("component"))
-    )
-    # The complement orders ids backwards, so the smallest component wins a tie.
-    share = F.struct("count", F.bitwise_not("component").alias("complement"))
-    placed = salted(placed, "doc_id")
-    homes = (
-        placed.groupBy("bucket", "size", "component")
-        .agg(F.count("*").alias("count"), drawn_salts())
-        .where(F.col("count") < F.col("size"))
-        .groupBy("bucket")
-        .agg(F.max_by("component", share).alias("circle"), F.bit_or("salts").alias("salts"))
-    )
-    homed = placed.join(once_per_salt(homes), ["bucket", "salt"])
-    return homed.select("circle", "doc_id", "component").distinct()
-
-
-def _weight() -> Column:
-    return F.greatest(F.length("text"), F.lit(_LEAST_BYTES))
-
-
-def _without_loners(
-    circles: DataFrame, similarity: Similarity, block_bytes: int, folder: str
-) -> DataFrame:
-    """Thin out circles of several blocks, such as pages that fill one template differently.
-
-    A document can link to another component only if enough of its shingles occur in other
-    components of its circle at all. The rest are left out, which loses no link.
-    """
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            shingles, bounds = shingle_sets(part["text"], similarity.shingle_words)
-            sets = list_array(shingles.view(np.int64), bounds)
-            yield part.drop_columns("text").append_column("shingles", sets)
-
-    is_crowded = (F.sum(_weight()) > 2 * block_bytes).alias("is_crowded")
-    circles = circles.withColumn("text_hash", F.xxhash64("text"))
-    circles = staged(with_group_figures(circles, ["circle"], is_crowded), folder)
-    member = ["circle", "doc_id", "text_hash"]
-    crowded = circles.where("is_crowded").select(*member, "component", "text")
-    if crowded.isEmpty():
-        return circles
-    schema = "circle long, doc_id long, text_hash long, component long, shingles array<long>"
-    uses = crowded.mapInArrow(shingle, schema).select(
-        *member,
-        "component",
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("shingle"),
-    )
-    is_private = (F.min("component") == F.max("component")).alias("is_private")
-    loners = (
-        with_group_figures(uses, ["circle", "shingle"], is_private, having="is_private")
-        .groupBy(*member, "size")
-        .count()
-        .where(~similarity.reached(F.col("size") - F.col("count"), F.col("size")))
-    )
-    return staged(circles.join(loners, member, "left_anti"), folder)
-
-
-def _remaining_links(circles: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Links between components within each circle, from tasks that hold two blocks of it.
-
-    The component that a circle is named after fills blocks of its own, which never need to meet.
-    """
-
-    def settle(tile: pa.Table) -> pa.Table:
-        texts = tile["text"].combine_chunks()
-        before = tile["component"].to_numpy()
-        after = _merge_by_stars(*shingle_sets(texts, similarity.shingle_words), before, similarity)
-        moved = np.unique(np.column_stack([before, after])[before != after], axis=0)
-        return pa.table({"node": moved[:, 0], "parent": moved[:, 1]})
-
-    inside = F.col("component") == F.col("circle")
-    sizes = (
-        F.ceil(F.sum(F.when(side, _weight()).otherwise(0)) / block_bytes).alias(name)
-        for name, side in (("n_outer", ~inside), ("n_inner", inside))
-    )
-    outer, inner, lot = F.col("n_outer"), F.greatest("n_inner", F.lit(1)), F.xxhash64("doc_id")
-    block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tiles = (
-        with_group_figures(circles, ["circle"], *sizes, having=outer > 0)
-        .select("circle", "component", "text", block.alias("own"), F.explode(others).alias("other"))
-        .where(F.col("own") != F.col("other"))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    )
-    return tiles.groupBy("circle", "low", "high").applyInArrow(settle, LINKS)
-
-
-def _merge_by_stars(
-    shingles: np.ndarray, bounds: np.ndarray, components: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """Make each set in turn the centre of the later ones that are not yet in its component."""
-    components, sizes = components.copy(), np.diff(bounds)
-    bits = _shared_shingle_bits(shingles, bounds)
-    shareable = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    hopeful = np.flatnonzero((sizes > 0) & similarity.reached(shareable, sizes))
-    for turn, centre in enumerate(hopeful[:-1], start=1):
-        rays = hopeful[turn:]
-        most = np.minimum(shareable[rays], shareable[centre])
-        possible = similarity.reached(most, sizes[rays] + sizes[centre] - most)
-        rays = rays[possible & (components[rays] != components[centre])]
-        if not len(rays):
-            continue
-        cells = np.flatnonzero(bits[centre])
-        common = bits[np.ix_(rays, cells)] & bits[centre, cells]
-        shared = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-        linked = rays[similarity.reached(shared, sizes[rays] + sizes[centre] - shared)]
-        merging = components[np.append(linked, centre)]
-        components[np.isin(components, merging)] = merging.min()
-    return components
-
-
-def _shared_shingle_bits(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each set as a row of bits, over the shingles that are in more than one of the sets."""
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    repeated = np.bincount(codes) > 1
-    kept = repeated[codes]
-    places = bounds_of(repeated)[codes[kept]]
-    bits = np.zeros((len(bounds) - 1, repeated.sum() // 64 + 1), np.uint64)
-    flags = np.uint64(1) << (places % 64).astype(np.uint64)
-    np.bitwise_or.at(bits, (owners(bounds)[kept], places // 64), flags)
-    return bits
+    copies = growing(edges.select("parent", "copy").distinct())
+    centres = texts.toDF("parent", "centre_text").join(copies, "parent")
+    rays = texts.toDF("node", "text").join(growing(edges), "node")
+    return rays.join(centres, ["parent", "copy"]).mapInArrow(confirm, LINKS)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crashsift.llm import near_duplicates
+from crashsift.llm import circles, near_duplicates
 from crashsift.llm.components import LINKS, connected_components
 from crashsift.llm.minhash import Similarity, shingle_sets, signatures
 from crashsift.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -71,9 +71,9 @@ def test_components_of_a_long_path_a_star_and_random_links(spark, links_per_task
 
 
 @pytest.mark.parametrize(
-    ("similarity", "block_bytes"), [(Similarity(3, 0.85), 60_000), (Similarity(), 3_000_000)]
+    ("similarity", "block_size"), [(Similarity(3, 0.85), 2_000), (Similarity(), 400_000)]
 )
-def test_crowds_around_the_threshold_lose_no_link(spark, similarity, block_bytes):
+def test_crowds_around_the_threshold_lose_no_link(spark, similarity, block_size):
     rng, texts = random.Random(0), []
     for length, copies in ((100, 250), (30, 40), (400, 30)):
         family = [prose(rng, length)]
@@ -81,7 +81,7 @@ def test_crowds_around_the_threshold_lose_no_link(spark, similarity, block_bytes
             family.append(edited(rng, rng.choice(family[:15]), rng.randrange(2 + length // 40)))
         texts += map(" ".join, family[15:])
     rng.shuffle(texts)
-    found = group_near_duplicates(corpus(spark, enumerate(texts)), similarity, block_bytes)
+    found = group_near_duplicates(corpus(spark, enumerate(texts)), similarity, block_size)
     expected = by_all_pairs(texts, similarity)
     assert 20 < sum(row[3] for row in expected) < len(texts) - 20
     assert sorted(found.collect()) == expected
@@ -93,22 +93,22 @@ def test_members_that_are_unlike_every_centre_still_find_each_other(spark, monke
     rng = random.Random(1)
     base = prose(rng, 300)
     texts = [" ".join(edited(rng, base, 2)) for _ in range(40)]
-    found = group_near_duplicates(corpus(spark, enumerate(texts)), block_bytes=20_000)
+    found = group_near_duplicates(corpus(spark, enumerate(texts)), block_size=700)
     assert {row.component_id for row in found.collect()} == {0}
 
 
 def test_pages_that_fill_one_template_are_never_compared_in_blocks(spark, monkeypatch):
-    remaining_links, compared = near_duplicates._remaining_links, []
+    settled, compared = circles._settled, []
 
-    def counting(circles, *rest):
-        compared.append(circles.count())
-        return remaining_links(circles, *rest)
+    def counting(members, *rest):
+        compared.append(members.where("doc_id <> circle").count())
+        return settled(members, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_remaining_links", counting)
+    monkeypatch.setattr(circles, "_settled", counting)
     rng = random.Random(2)
     template = prose(rng, 150)
     texts = [" ".join(template + prose(rng, 50)) for _ in range(300)]
-    found = group_near_duplicates(corpus(spark, enumerate(texts)), block_bytes=4_000)
+    found = group_near_duplicates(corpus(spark, enumerate(texts)))
     assert (found.where("kept").count(), compared) == (300, [0])
 
 
