@@ -1,8 +1,9 @@
 """A classifier of defects in a text, learned from a bounded sample of labelled documents.
 
 Each defect, such as junk or abuse, has a logistic model. Its inputs are the measures of
-`text_features` and whether the text holds a marker: a word that, in the sample, next to always came
-with the defect.
+`text_features` and the strength of the text's markers: words that, in the sample, next to always
+came with the defect. The model learns how far to trust markers on documents that had no part in
+choosing them.
 """
 
 import math
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ from crashsift.llm.words import Words, split_words
 from crashsift.session import cached
 
 MAX_LABELLED = 20_000
-# The most frequent words among which the markers of one defect are chosen.
+# A defect's markers are chosen among its most frequent telling words, which are first thinned to
+# candidates that differ in their documents.
+MARKER_WORDS = 100_000
 MARKER_CANDIDATES = 2_000
 
-_MARKER_PRECISION = 0.9
+_MARKER_PRECISION, _CANDIDATE_PRECISION = 0.8, 0.5
+_MARKER_FOLDS = 10
 _MARKER_SUPPORT = 3
 # About this share of the markers may owe their place to luck.
 _FALSE_DISCOVERIES = 0.02
@@ -37,16 +42,21 @@ _LEAST_SCALE = 0.02
 
 @dataclass(frozen=True)
 class DefectModel:
-    """Hashes of the marker words; weights of the features and, last, of holding a marker."""
+    """The strength of each marker, by the hash of its word, and the weights of `_inputs`."""
 
-    markers: np.ndarray
+    markers: Mapping[int, float]
     weights: np.ndarray
     bias: float
 
-    def probabilities(self, features: np.ndarray, marked: np.ndarray) -> np.ndarray:
-        """The probability of the defect for each row."""
-        inputs = np.column_stack([features, marked])
-        return _sigmoid((inputs * self.weights).sum(axis=1) + self.bias)
+    def probabilities(self, features: np.ndarray, words: Words) -> np.ndarray:
+        """The probability of the defect in each text."""
+        known = pa.array(list(self.markers), pa.int64())
+        places = pc.index_in(words.vocabulary_hashes.view(np.int64), known).fill_null(-1).to_numpy()
+        uses = np.flatnonzero((places >= 0)[words.codes])
+        rows = np.searchsorted(words.bounds, uses, side="right") - 1
+        rows, markers, _ = count_pairs(rows, places[words.codes[uses]])
+        strengths = np.bincount(rows, np.array([*self.markers.values()])[markers], len(features))
+        return _sigmoid((_inputs(features, strengths) * self.weights).sum(axis=1) + self.bias)
 
 
 @dataclass(frozen=True)
@@ -59,11 +69,8 @@ class TextClassifier:
     def probabilities(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """For each defect, its probability in each text."""
         words = split_words(texts)
-        features, hashes = measure(texts, words), words.vocabulary_hashes
-        return {
-            name: model.probabilities(features, _holds_any(words, np.isin(hashes, model.markers)))
-            for name, model in self.defects.items()
-        }
+        features = measure(texts, words)
+        return {name: model.probabilities(features, words) for name, model in self.defects.items()}
 
 
 def fit_classifier(
@@ -97,17 +104,38 @@ def fit_classifier(
     models = {}
     for number, name in enumerate(defects):
         known = ~np.isnan(targets[:, number])
-        holders, tried = _marker_candidates(sample, F.col("flags")[number])
-        defective = set(ids[targets[:, number] == 1].tolist())
-        chosen = _choose_markers(holders, tried, defective, known.sum())
-        markers = np.array(chosen, np.int64).view(np.uint64)
-        marked_ids = list(set().union(*(holders[word] for word in chosen)))
-        inputs = np.column_stack([features, np.isin(ids, marked_ids)])[known]
-        models[name] = DefectModel(markers, *_logistic_fit(inputs, targets[known, number]))
+        candidates = _marker_candidates(sample, F.col("flags")[number])
+        models[name] = _fit_defect(ids[known], features[known], targets[known, number], *candidates)
     sound = np.sum(np.nansum(targets, axis=1) == 0)
     return TextClassifier(models, float((sound + 1) / (len(rows) + 2)))
 
 
+def _fit_defect(
+    ids: np.ndarray,
+    features: np.ndarray,
+    targets: np.ndarray,
+    holders: Mapping[int, set[int]],
+    tried: Mapping[int, int],
+) -> DefectModel:
+    def markers_without(held_out: np.ndarray) -> dict[int, float]:
+        unseen, defective = set(ids[held_out].tolist()), set(ids[targets == 1].tolist())
+        seen = {word: docs - unseen for word, docs in holders.items()}
+        return _choose_markers(seen, tried, defective - unseen, len(ids) - len(unseen))
+
+    strengths, folds = np.zeros(len(ids)), np.arange(len(ids)) % _MARKER_FOLDS
+    for held_out in (folds == fold for fold in range(_MARKER_FOLDS)):
+        for word, strength in markers_without(held_out).items():
+            strengths[held_out] += strength * np.isin(ids[held_out], list(holders[word]))
+    weights, bias = _logistic_fit(_inputs(features, strengths), targets)
+    return DefectModel(markers_without(np.zeros(len(ids), bool)), weights, bias)
+
+
+def _inputs(features: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """The features, then the markers' evidence; a stray marker is likelier in a longer text."""
+    marked, length = strengths > 0, features[:, FEATURES.index("log_words")]
+    return np.column_stack([features, marked, marked * length, np.log1p(strengths)])
+
+
 def _described(labelled: DataFrame) -> DataFrame:
     """Each labelled row with its features and the hashes of its distinct words."""
 
@@ -145,9 +173,10 @@ def _marker_candidates(
         .where(F.col("support") >= _MARKER_SUPPORT)
     )
     with cached(tried):
-        precise = tried.where(F.col("precision") >= _MARKER_PRECISION)
+        precise = tried.where(F.col("precision") >= _CANDIDATE_PRECISION)
+        precise = precise.orderBy(F.desc("support"), "word").limit(MARKER_WORDS)
         commonest = (
-            uses.join(precise, "word", "left_semi")
+            uses.join(F.broadcast(precise), "word", "left_semi")
             .groupBy("word")
             .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
             .groupBy("ids")
@@ -161,26 +190,29 @@ def _marker_candidates(
 
 def _choose_markers(
     holders: Mapping[int, set[int]], tried: Mapping[int, int], defective: set[int], labelled: int
-) -> list[int]:
+) -> dict[int, float]:
     """The words that tell of the defect beyond luck, and still do where a stronger one is absent.
 
     The second condition keeps out words that merely stand beside a marker, as in copies of a text.
+    A marker's strength is the smoothed log odds of the defect among its documents.
     """
 
     def log_lucky_words(word: int) -> float:
         support, hits = len(holders[word]), len(holders[word] & defective)
-        ways = tried[support] * math.comb(support, hits)
+        ways = tried.get(support, 1) * math.comb(support, hits)
         return math.log(ways) + hits * math.log(len(defective) / labelled)
 
     def is_telling(ids: set[int]) -> bool:
         return len(ids & defective) >= max(_MARKER_PRECISION * len(ids), 2)
 
-    markers = []
-    for word in sorted(holders, key=log_lucky_words):
+    markers = {}
+    frequent = (word for word, ids in holders.items() if len(ids) >= _MARKER_SUPPORT)
+    for word in sorted((w for w in frequent if is_telling(holders[w])), key=log_lucky_words):
         if log_lucky_words(word) > math.log(_FALSE_DISCOVERIES * (len(markers) + 1)):
             break
-        if all(is_telling(holders[word] - holders[marker]) for marker in markers):
-            markers.append(word)
+        ids = holders[word]
+        if all(is_telling(ids - holders[marker]) for marker in markers):
+            markers[word] = math.log((len(ids & defective) + 1) / (len(ids - defective) + 1))
     return markers
 
 
@@ -191,7 +223,8 @@ def _logistic_fit(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
         return np.zeros(inputs.shape[1]), float(np.log(odds))
     means, scales = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), _LEAST_SCALE)
     design = np.column_stack([(inputs - means) / scales, np.ones(len(inputs))])
-    ridges = (np.array([ridge] * len(FEATURES) + [_RIDGES[0]] * 2) for ridge in _RIDGES)
+    free = [_RIDGES[0]] * (design.shape[1] - len(FEATURES))
+    ridges = (np.array([ridge] * len(FEATURES) + free) for ridge in _RIDGES)
     _, weights = max((_newton(design, targets, each) for each in ridges), key=lambda fit: fit[0])
     return weights[:-1] / scales, float(weights[-1] - weights[:-1] @ (means / scales))
 
@@ -217,9 +250,5 @@ def _newton(design: np.ndarray, targets: np.ndarray, ridge: np.ndarray) -> tuple
     return (np.log(ridge).sum() - np.linalg.slogdet(curvature)[1]) / 2 - loss(weights), weights
 
 
-def _holds_any(words: Words, wanted: np.ndarray) -> np.ndarray:
-    return np.diff(bounds_of(wanted[words.codes])[words.bounds]) > 0
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
