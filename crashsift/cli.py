@@ -7,6 +7,7 @@ import sys
 import typing
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from types import UnionType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +76,11 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
 def _add_option(command: ArgumentParser, name: str, annotation: type, default: object) -> None:
     """Plain values become options; anything richer, such as a search grid, needs the Python API."""
     flag = f"--{name.replace('_', '-')}"
-    kind, *_ = typing.get_args(annotation) or (annotation,)
+    container = typing.get_origin(annotation)
+    kind = typing.get_args(annotation)[0] if container in (tuple, UnionType) else annotation
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in (int, float, str):
-        values = "+" if typing.get_origin(annotation) is tuple else None
+        values = "+" if container is tuple else None
         text = f"default: {default}"
         command.add_argument(flag, type=kind, nargs=values, default=default, help=text)

@@ -47,7 +47,8 @@ def current_versions(versions: DataFrame) -> DataFrame:
 def changed_versions(table: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows that ``arrivals`` add to a table of current versions or alter in it, as merged.
 
-    Both sides have one row per report, so the join cannot be skewed.
+    ``formerly`` is the accident time that the table had for the report. Both sides have one row per
+    report, so the join cannot be skewed.
     """
     old = table.select(REPORT_ID, F.col("archived").alias("was_archived"), _version().alias("old"))
     new = arrivals.select(REPORT_ID, "archived", _version().alias("new"))
@@ -56,7 +57,8 @@ def changed_versions(table: DataFrame, arrivals: DataFrame) -> DataFrame:
         new.join(old, REPORT_ID, "left")
         .where(is_newer | (F.col("archived") & ~F.col("was_archived")))
         .withColumn("winner", F.greatest("old", "new"))
-        .select(REPORT_ID, F.greatest("archived", "was_archived").alias("archived"), "winner.*")
+        .withColumn("archived", F.greatest("archived", "was_archived"))
+        .select(REPORT_ID, "archived", "winner.*", F.col("old.occurred_at").alias("formerly"))
     )
 
 

@@ -173,12 +173,12 @@ def _merge_into(table: SwitchedTable, arrivals: DataFrame) -> None:
         table.replace_parts(arrivals, year, [])
         return
     current = table.read(arrivals.schema)
-    with cached(versions.changed_versions(current, arrivals).hint("rebalance")) as changed:
-        replaced = current.join(changed, REPORT_ID, "left_semi")
-        years = [row[0] for row in changed.union(replaced).select(year).distinct().collect()]
+    with cached(versions.changed_versions(current, arrivals)) as changed:
+        touched = changed.select(F.explode(F.array(year, F.year("formerly")))).dropna().distinct()
+        years = [touched_year for (touched_year,) in touched.collect()]
         if years:
             staying = table.read(arrivals.schema, years).join(changed, REPORT_ID, "left_anti")
-            table.replace_parts(staying.union(changed), year, years)
+            table.replace_parts(staying.union(changed.drop("formerly")), year, years)
 
 
 def _study_columns(spark: SparkSession, data_dir: str) -> DataFrame:

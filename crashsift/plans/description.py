@@ -33,6 +33,7 @@ def describe_accidents(
     from ``accident_counts`` (by type, severity and hour). Each table is written under the name of
     the job that returns it on its own.
     """
+    rules.require_study_labels()
     output = OutputFolder(spark, output_dir, "describe_accidents")
     reports = read_reports(spark, data_dir)
     needed = clean_rows(reports, rules).select("collision_type", "severity", "hour", "x", "y")

@@ -15,6 +15,7 @@ def clean_reports(
     spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """The archive's faultless rows with a stated collision type; repeated reports all stay."""
+    rules.require_study_labels()
     return clean_rows(read_reports(spark, data_dir), rules)
 
 

@@ -65,6 +65,12 @@ class StudyRules:
         if any(len(pair) != 2 or not pair[0] <= pair[1] for pair in (self.x_range, self.y_range)):
             raise InputError("the bounds of each axis are a lower and an upper limit")
 
+    def require_study_labels(self) -> None:
+        """Fail if these rules admit labels that the study's tables and models have no place for."""
+        foreign = {*self.severities} - {*SEVERITIES} | {*self.stated_types} - {*COLLISION_TYPES}
+        if foreign:
+            raise InputError(f"only validation takes other labels: {', '.join(sorted(foreign))}")
+
     @property
     def stated_types(self) -> tuple[str, ...]:
         """The collision types of clean reports; any one may be declared the unstated label."""

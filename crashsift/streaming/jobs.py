@@ -189,6 +189,7 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _versions(spark: SparkSession, data_dir: str, pace: Pace, rules: StudyRules) -> DataFrame:
+    rules.require_study_labels()
     versions = feed_versions(_feed(spark, data_dir, pace), rules)
     return versions.withColumn("hour", F.hour("occurred_at"))
 

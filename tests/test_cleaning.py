@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from crashsift.errors import MissingColumnsError, ValidationError
+from crashsift.errors import InputError, MissingColumnsError, ValidationError
 from crashsift.functions.addresses import capitalized_words, standard_address
 from crashsift.operators.validation import clean_rows
 from crashsift.plans.cleaning import (
@@ -14,7 +14,7 @@ from crashsift.plans.cleaning import (
     known_collision_rows,
     upsert_accident_reports,
 )
-from crashsift.plans.quality import audit_accidents
+from crashsift.plans.quality import audit_accidents, clean_value_ranges
 from crashsift.rules import UNSTATED, StudyRules
 from crashsift.session import small_frame
 from crashsift.sources.tables import read_reports, read_table
@@ -91,6 +91,9 @@ def test_rules_can_describe_another_road(spark, tmp_path):
     rules = StudyRules(collision_types=("Rollover",), x_range=(-4.0, -3.5), y_range=(-41.0, -39.0))
     folder = data_folder(tmp_path, accident_reports=numbered(reports))
     assert values_of(clean_rows(read_reports(spark, folder), rules), "row_id") == [2]
+    assert values_of(clean_accidents(spark, folder, rules=rules), "row_id") == [2]
+    with pytest.raises(InputError, match="Rollover"):
+        clean_value_ranges(spark, folder, rules=rules)
 
 
 def test_addresses_get_one_spelling(spark):
