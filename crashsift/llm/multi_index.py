@@ -36,15 +36,18 @@ class Codebooks:
         first, second = np.array_split(vectors, 2, axis=1)
         return _nearest(first, self.first) * len(self.second) + _nearest(second, self.second)
 
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each half of a query to the centroids of that half."""
+        first, second = np.array_split(query, 2)
+        return -(self.first * first).sum(axis=1), -(self.second * second).sum(axis=1)
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by rising summed distance, without ranking more of them than are asked for.
 
         With both codebooks sorted by distance, a pair can come only after its predecessor in its
         row, and a row only after the row before it. A heap holds that frontier.
         """
-        first, second = np.array_split(query, 2)
-        row_order, down = _by_distance(self.first, first)
-        column_order, across = _by_distance(self.second, second)
+        (row_order, down), (column_order, across) = map(_in_order, self.distances(query))
         frontier = [(down[0] + across[0], 0, 0)]
         while frontier:
             _, row, column = heapq.heappop(frontier)
@@ -55,8 +58,7 @@ class Codebooks:
                 heapq.heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
 
 
-def _by_distance(centroids: np.ndarray, half: np.ndarray) -> tuple[list[int], list[float]]:
-    distances = -(centroids * half).sum(axis=1)
+def _in_order(distances: np.ndarray) -> tuple[list[int], list[float]]:
     order = np.argsort(distances, kind="stable")
     return order.tolist(), distances[order].tolist()
 

@@ -27,6 +27,8 @@ from crashsift.llm.tables import staged
 
 log = logging.getLogger(__name__)
 
+# Queries that each visit very many cells and blocks travel in smaller batches.
+_PROBES_PER_BATCH = 2_000_000
 _HITS = "query_id long, vec_id long, score double, cell long"
 
 
@@ -128,21 +130,16 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
 def calibrate(index: MultiIndex, queries: DataFrame, k: int, recall: float) -> int:
     """The least budget with which a sample of the queries finds ``recall`` of its neighbours."""
-    total = int(index.cell_sizes.sum())
-    sample = staged(_shuffled(queries).limit(index.settings.calibration_queries))
+    total, limit = int(index.cell_sizes.sum()), index.settings.calibration_queries
+    sample = staged(_shuffled(queries).limit(limit))
     wanted = defaultdict(list)
     for query_id, cell in search(index, sample, k, total).select("query_id", "cell").collect():
         wanted[query_id].append(cell)
-    needs, sizes = [], index.cell_sizes.tolist()
-    for query_id, query in zip(*_sample(sample, len(wanted), index.dimensions)):
-        missing, seen = wanted[query_id], 0
-        for cell in index.codebooks.traverse(query):
-            if cell in missing:
-                needs += [seen + 1] * missing.count(cell)
-                missing = [other for other in missing if other != cell]
-            if not missing:
-                break
-            seen += sizes[cell]
+    needs, sizes = [], index.cell_sizes
+    for query_id, query in zip(*_sample(sample, limit, index.dimensions)):
+        distances = np.add.outer(*index.codebooks.distances(query)).ravel()
+        for cell in wanted[query_id]:
+            needs.append(int(sizes[distances <= distances[cell]].sum() - sizes[cell]) + 1)
     if not needs:
         return total
     budget = sorted(needs)[math.ceil(recall * len(needs)) - 1]
@@ -178,7 +175,9 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
 def _visits(index: MultiIndex, queries: DataFrame, budget: int) -> DataFrame:
     """One row per batch of queries and block: who comes, and to which of its cells."""
     codebooks, cell_sizes, dimensions = index.codebooks, index.cell_sizes, index.dimensions
-    block_entries, batch_queries = index.settings.block_entries, index.settings.batch_queries
+    block_entries = index.settings.block_entries
+    probes = budget * (len(cell_sizes) / max(cell_sizes.sum(), 1) + 1 / block_entries)
+    batch_queries = min(index.settings.batch_queries, math.ceil(_PROBES_PER_BATCH / probes))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, places = cell_sizes.tolist(), bounds_of(cell_sizes)
