@@ -28,6 +28,8 @@ from crashsift.llm.tables import staged
 from crashsift.sources.files import create_text, read_text, working_folder
 
 IDS_PER_SHARD = 2**24
+# Every task knows all shards' limits, so a huge corpus gets larger shards rather than more.
+MOST_SHARDS = 50_000
 BLOCKS_PER_FILE = 16
 
 _DRAWS_PER_SHARD = 1_000
@@ -51,6 +53,7 @@ def write_token_files(
         n_tokens = (F.length("ids") / id_type.itemsize).cast("long")
         tokens = staged(tokens.select("doc_id", "ids", n_tokens.alias("n_tokens")), scratch)
         ranked, total = _ranked_ids(tokens, id_type)
+        ids_per_shard = max(ids_per_shard, math.ceil(total / MOST_SHARDS))
         shard = _shard(_shard_limits(tokens, total, ids_per_shard))
         sizes = sorted(tokens.groupBy(shard.alias("shard")).agg(F.sum("n_tokens")).collect())
         starts = dict(zip((n for n, _ in sizes), bounds_of([size for _, size in sizes]).tolist()))
