@@ -25,8 +25,9 @@ def pseudonymize(
 
     A value is linked across its spellings: a card with or without spaces, a phone number with or
     without country code, a day in any layout, an address in any case. With ``inverse`` the same key
-    brings the values back; only a date with slashes and the year last may then change its layout.
-    A digest of the key is part of the query plan, so guard plans and event logs like the key.
+    brings the values back. Dates with slashes and the year last are the exception: they may gain a
+    leading zero, and are read month first wherever that is possible. A digest of the key is part of
+    the query plan, so guard plans and event logs like the key.
 
     Returns every row with its other columns, then ``text``, ``n_replaced`` and ``pseudonyms`` (kind
     and new value, in text order); input columns of these names are replaced.
