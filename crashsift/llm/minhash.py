@@ -77,23 +77,17 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarra
     borrows from the first filled one on its own random probe sequence, which all sets share
     (optimal densification; Shrivastava, 2017).
     """
-    cells = owners(bounds) * bins + _bin_of(shingles, bins)
-    least = run_starts(cells)
+    rows, columns = owners(bounds), _bin_of(shingles, bins)
+    least = run_starts(rows * bins + columns)
+    rows, filled = rows[least], columns[least]
     minima = np.zeros((len(bounds) - 1, bins), np.uint64)
-    filled = np.zeros(minima.shape, bool)
-    minima.ravel()[cells[least]] = shingles[least]
-    filled.ravel()[cells[least]] = True
-    rows, empty = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
-    seeds = np.arange(bins, dtype=np.uint64)[:, None] << np.uint64(32)
-    tried = 0
-    while len(rows):
-        attempts = np.arange(tried, tried + min(tried + 1, 128), dtype=np.uint64)
-        probes = _bin_of(scramble(seeds | attempts), bins)[empty]
-        hits = filled[rows[:, None], probes]
-        found = hits.any(axis=1)
-        donors = probes[found, hits[found].argmax(axis=1)]
-        minima[rows[found], empty[found]] = minima[rows[found], donors]
-        rows, empty, tried = rows[~found], empty[~found], tried + len(attempts)
+    minima[rows, filled] = shingles[least]
+    probes, every_bin = _probe_sequences(bins), np.arange(bins)
+    turns = np.argsort(probes, axis=0).astype(np.min_scalar_type(bins))
+    for row, (start, end) in enumerate(pairwise(bounds_of(np.bincount(rows)).tolist())):
+        if 0 < end - start < bins:
+            first_hits = turns.take(filled[start:end], axis=0).min(axis=0)
+            minima[row] = minima[row].take(probes[first_hits, every_bin])
     return minima
 
 
@@ -106,5 +100,12 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, similarity: Similarity)
     return keys.view(np.int64)
 
 
+def _probe_sequences(bins: int) -> np.ndarray:
+    """A column for each bin: itself, and then all others in a fixed random order."""
+    lots = scramble(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
+    np.fill_diagonal(lots, 0)
+    return np.argsort(lots, axis=0)
+
+
 def _bin_of(hashes: np.ndarray, bins: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)).view(np.int64) * bins) >> 32
