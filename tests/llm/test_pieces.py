@@ -1,6 +1,7 @@
 """N-best segmentation, against an exhaustive search and the SentencePiece library."""
 
 import random
+import struct
 from functools import cache
 
 import pytest
@@ -58,6 +59,24 @@ def test_the_segmentations_are_the_best_there_are(spark, model, library, n_best)
         assert {library.decode(path.ids) or "" for path in found} == {text}
 
 
+def test_a_unigram_model_gives_the_librarys_own_n_best(spark, tmp_path):
+    def message(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    # A made-up model file: the unknown piece, 256 bytes, a few pieces, and byte fallback on.
+    rng, file = random.Random(0), tmp_path / "unigram.model"
+    parts = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    parts += [piece(text, rng.uniform(-9, -2), 1) for text in "▁ a b ▁a ab ba ▁ba aba bb".split()]
+    file.write_bytes(b"".join(parts) + message(2, b"\x98\x02\x01"))
+    text = "abab ba aabba"
+    paths = spell_out(encode_pieces(corpus(spark, [(1, text)]), PieceModel(file), 3)).collect()
+    expected = SentencePieceProcessor(str(file)).nbest_encode_as_ids(text, 3)
+    assert [path.ids for path in paths] == expected
+
+
 def test_odd_rows_and_long_texts_come_back_exactly(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, " a ▁ <s> b  "), *[(1, "some words\n" * 250_000)] * 2]
     encoded = encode_pieces(corpus(spark, rows), model)
