@@ -92,7 +92,8 @@ def parse_free_form_times(
     """Recover accident times written outside the standard spellings, such as with month names.
 
     One row per report. ``status`` is ``standard``, ``recovered``, ``unparseable`` or ``missing``;
-    ``layout`` says in which order a recovered value's date was read.
+    ``layout`` says in which order a recovered value's date was read. ``tasks`` deals the reports
+    out anew, if they lie in too few files to keep the cores busy.
     """
     archive = dealt_out(read_reports(spark, data_dir), tasks)
     reports = select_required(archive, ["row_id", "datetime_pst"])
@@ -116,6 +117,7 @@ def clean_address_records(
     """Build the address-based study table: standard address, hour, time bin, ordinal severity.
 
     Reports without an address are dropped; nothing else is validated. Writes ``address_records``.
+    ``tasks`` deals the reports out anew, if they lie in too few files to keep the cores busy.
     """
     archive = dealt_out(read_reports(spark, data_dir), tasks)
     reports = select_required(archive, ["row_id", "address", *STUDY_COLUMNS])
