@@ -15,6 +15,9 @@ from crashsift.operators.selection import (
 # One salt per bit of a long, so that the salts of a group fit in a fixed-size aggregate.
 _SALTS = 64
 
+# Copies of one row that a task makes at a time.
+COPIES_PER_RUN = 10_000
+
 
 def count_repeats(rows: DataFrame, columns: Sequence[str], *, by_digest: bool = False) -> DataFrame:
     """One row: the sets of rows equal in ``columns``, their members, and those beyond the first.
@@ -68,6 +71,19 @@ def repeated_rows(rows: DataFrame, columns: Sequence[str], id_column: str = "row
     )
 
 
+def numbered_copies(rows: DataFrame, count: Column) -> DataFrame:
+    """Repeat each row ``count`` times, numbering its ``copy`` from 0.
+
+    Very many copies of one row are made by many tasks; the other rows are not shuffled.
+    """
+    first = F.col("first_copy")
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_RUN)))
+    runs = rows.where(count > 0).withColumn("first_copy", firsts)
+    runs = runs.where(first == 0).union(runs.where(first > 0).repartition(*runs.columns))
+    numbers = F.explode(F.sequence(first, F.least(first + COPIES_PER_RUN, count) - 1))
+    return runs.withColumn("copy", numbers).drop("first_copy")
+
+
 def _digest(rows: DataFrame) -> Column:
     # Adding zero turns -0.0 into 0.0.
     signless = {name: column_named(name) + 0.0 for name in floating_columns(rows)}

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashsift.operators.duplicates import numbered_copies
 from crashsift.rules import STUDY_COLUMNS
 from crashsift.session import small_frame
 from crashsift.sources.files import scratch_folder, working_folder
@@ -66,9 +67,6 @@ _RECORD = (
     r"(?:\r?\n|\z)"
 )
 
-# Copies of one report that a task numbers at a time.
-_COPIES_PER_RUN = 10_000
-
 
 class Export(NamedTuple):
     """An export's ``reports``, and its ``overlong`` records: those with more fields than named."""
@@ -166,13 +164,9 @@ def _named_columns(layouts: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def _with_row_ids(reports: DataFrame) -> DataFrame:
     """Equal reports are counted before the shuffle, and many of them numbered by many tasks."""
-    columns, copies, first = reports.columns, F.col("count"), F.col("first_copy")
-    firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN)))
-    runs = reports.groupBy(*columns).count().where(copies > 0).withColumn("first_copy", firsts)
-    runs = runs.where(first == 0).union(runs.where(first > 0).repartition("first_copy"))
-    numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1))
-    row_id = F.xxhash64(F.to_json(F.struct(*columns, "copy")))
-    return runs.withColumn("copy", numbers).select(row_id.alias("row_id"), *columns)
+    copies = numbered_copies(reports.groupBy(*reports.columns).count(), F.col("count"))
+    row_id = F.xxhash64(F.to_json(F.struct(*reports.columns, "copy")))
+    return copies.select(row_id.alias("row_id"), *reports.columns)
 
 
 def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:

@@ -8,12 +8,13 @@ from statistics import fmean, stdev
 import numpy as np
 import pytest
 
-from crashsift.learning import blocks, experiments, resampling
+from crashsift.learning import blocks, experiments
 from crashsift.learning.classifiers import LINEAR, NETWORK, score
 from crashsift.learning.epochs import Holdout
 from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Fit, Settings, train
 from crashsift.learning.softmax import backward, forward, initial_layers, targets
+from crashsift.operators import duplicates
 from crashsift.operators.scaling import Scaler
 from crashsift.plans import training
 from crashsift.plans.features import split_accidents
@@ -205,7 +206,7 @@ def test_cross_validation_uses_level_folds_of_the_rows_outside_the_test_set(spar
 
 
 def test_resampling_levels_the_training_rows_and_no_others(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(resampling, "_COPIES_PER_RUN", 4)
+    monkeypatch.setattr(duplicates, "COPIES_PER_RUN", 4)
     rows = rows_of(training.resampling_study(spark, folder, tmp_path, folds=2, settings=BRIEF))
     assert [(row["strategy"], row["fold"]) for row in rows] == [
         (strategy, fold) for strategy in ("none", "oversample", "undersample") for fold in (1, 2)

@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from crashsift.errors import MissingColumnsError, ValidationError
+from crashsift.operators import duplicates
 from crashsift.plans.cleaning import clean_accidents
 from crashsift.plans.description import collision_frequency
 from crashsift.plans.features import split_accidents
 from crashsift.plans.uploads import clean_accident_files, load_accident_files
 from crashsift.rules import STUDY_COLUMNS
-from crashsift.sources import exports
 from crashsift.sources.exports import EXPORT_COLUMNS, header_name, read_export
 from crashsift.sources.outputs import BatchTable
 from crashsift.sources.tables import read_table
@@ -188,6 +188,9 @@ def test_a_csv_export_can_stand_in_for_the_archive(spark, tmp_path):
     (tmp_path / "short.csv").write_text("SEVERITY,X,Y\nFatal,121,14.6\n")
     with pytest.raises(MissingColumnsError, match="datetime_pst, collision_type"):
         collision_frequency(spark, tmp_path / "short.csv")
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(MissingColumnsError, match="datetime_pst, severity, x, y, collision_type"):
+        collision_frequency(spark, tmp_path / "empty.csv")
 
 
 @pytest.mark.parametrize("block_bytes", [700, 2**27])
@@ -225,7 +228,7 @@ def test_cleaning_an_export_sets_its_overlong_records_aside(spark, tmp_path):
 
 
 def test_reordering_an_export_leaves_its_split_unchanged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "_COPIES_PER_RUN", 7)
+    monkeypatch.setattr(duplicates, "COPIES_PER_RUN", 7)
     records = [GOOD.replace("121.0", f"121.0{number:03}") for number in range(170)] + [GOOD] * 30
     splits = []
     for name, order in (("forward.csv", records), ("backward.csv", records[::-1])):
