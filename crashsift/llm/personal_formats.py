@@ -13,6 +13,7 @@ from crashsift.llm.feistel import field, once
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [month[:3] for month in MONTHS]
 
 # The 73,049 days of these two centuries are 17 times 4,297, which gives the network its halves.
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
@@ -24,13 +25,18 @@ _DATE_LAYOUTS = (
     "MM/dd/yyyy",
     "M/d/yyyy",
     "dd/MM/yyyy",
+    "d/M/yyyy",
     "dd.MM.yyyy",
+    "d.M.yyyy",
     "MMMM d, yyyy",
+    "MMM d, yyyy",
     "d MMMM yyyy",
+    "d MMM yyyy",
 )
 _DATE_PARTS = {
     "yyyy": r"\d{4}",
     "MMMM": f"(?:{'|'.join(MONTHS)})",
+    "MMM": f"(?:{'|'.join(_SHORT_MONTHS)})",
     "MM": r"\d\d",
     "dd": r"\d\d",
     "M": r"\d\d?",
@@ -54,9 +60,23 @@ _IBAN_COUNTRIES = {
     31: "MT",
 }
 # In an e-mail address, a character is exchanged within its own alphabet.
-_ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_SYMBOLS = "".join(_ALPHABETS)
-_SYMBOL = f"[{_SYMBOLS}{_SYMBOLS.upper()}]"
+_ALPHABETS = (
+    "0-9",
+    *("a-z", "à-ö", "ø-þ"),  # Latin
+    *("α-ρ", "σ-ω"),  # Greek
+    *("а-я", "ѐ-џ"),  # Cyrillic
+    "\u05d0-\u05ea",  # Hebrew
+    *("\u0621-\u063a", "\u0641-\u064a"),  # Arabic
+    "अ-ह",  # Devanagari
+    "ก-ฮ",  # Thai
+    *("ぁ-ゖ", "ァ-ヺ"),  # Kana
+    "一-龥",  # Han
+    "가-힣",  # Hangul
+)
+_SYMBOL = f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS).upper()}]"
+# A group of an IPv6 address, and one that is not zero; only those take part in the permutation.
+_HEXTET = r"\p{XDigit}{1,4}"
+_NONZERO_HEXTET = r"0*[1-9A-Fa-f]\p{XDigit}*"
 
 # A number is not part of a longer word, of a decimal fraction or of a dotted version.
 NUMBER_START = r"(?<![0-9A-Za-z])(?<!\d\.)"
@@ -170,25 +190,43 @@ def _social_security_fields(value: Column) -> Column:
     )
 
 
+def _ipv6_fields(address: Column) -> Column:
+    """Each group keeps its number of digits, and the first stays in the global range 2000::/3."""
+    edges = [0x1, 0x10, 0x100, 0x1000, 0x2000, 0x4000, 0x10000]
+    numbers = F.transform(matches(address, _NONZERO_HEXTET), lambda group: F.conv(group, 16, 10))
+    return F.transform(numbers.cast("array<int>"), lambda number: _field_between(number, edges))
+
+
+def _write_ipv6(address: Column, numbers: Column) -> Column:
+    groups = F.zip_with(
+        matches(address, _NONZERO_HEXTET),
+        numbers,
+        lambda old, new: F.lpad(F.hex(new), F.length(old), "0"),
+    )
+    return once(
+        substitute(address, _NONZERO_HEXTET, groups),
+        lambda new: F.when(address.rlike("[A-F]"), new).otherwise(F.lower(new)),
+    )
+
+
 def _mailbox(address: Column) -> Column:
     """An e-mail address without its top-level domain."""
     return F.regexp_replace(address, r"\.[^.]+$", ".")
 
 
 def _email_fields(address: Column) -> Column:
-    edges = [*(_SYMBOLS.index(alphabet) + 1 for alphabet in _ALPHABETS), len(_SYMBOLS) + 1]
-    return F.transform(
-        matches(_mailbox(address), _SYMBOL),
-        lambda symbol: _field_between(F.position(F.lower(symbol), F.lit(_SYMBOLS)), edges),
-    )
+    edges = [edge for first, _, last in _ALPHABETS for edge in (ord(first), ord(last) + 1)]
+    symbols = matches(_mailbox(address), _SYMBOL)
+    points = F.transform(symbols, lambda symbol: F.ascii(F.lower(symbol)))
+    return F.transform(points, lambda point: _field_between(point, edges))
 
 
-def _write_email(address: Column, places: Column) -> Column:
-    def in_same_case(old: Column, place: Column) -> Column:
-        new = F.substring(F.lit(_SYMBOLS), place, 1)
+def _write_email(address: Column, points: Column) -> Column:
+    def in_same_case(old: Column, point: Column) -> Column:
+        new = F.decode(F.unhex(F.lpad(F.hex(point), 4, "0")), "UTF-16BE")
         return F.when(old == F.lower(old), new).otherwise(F.upper(new))
 
-    symbols = F.zip_with(matches(_mailbox(address), _SYMBOL), places, in_same_case)
+    symbols = F.zip_with(matches(_mailbox(address), _SYMBOL), points, in_same_case)
     mailbox = substitute(_mailbox(address), _SYMBOL, symbols)
     return F.concat(mailbox, F.substring_index(address, ".", -1))
 
@@ -200,8 +238,8 @@ def _date_format(layout: str) -> Format:
 
     def day_of(value: Column) -> Column:
         year, month, day = (F.split(value, r"\W+")[order.index(part)] for part in "yMd")
-        if "MMMM" in layout:
-            month = F.find_in_set(month, F.lit(",".join(MONTHS))).cast("string")
+        if "MMM" in layout:
+            month = F.array_position(F.lit(_SHORT_MONTHS), month.substr(1, 3)).cast("string")
         return F.concat_ws("-", year, month, day).try_cast("date")
 
     def fields(value: Column) -> Column:
@@ -222,7 +260,8 @@ def _date_format(layout: str) -> Format:
 
 EMAIL = Format(
     "email",
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}",
+    r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++"
+    r"@(?:[\p{L}\p{M}\p{N}-]++\.){1,8}[\p{L}\p{M}]{2,}",
     _email_fields,
     _write_email,
 )
@@ -244,6 +283,15 @@ NUMBERS = (
         _write_groups,
         lambda value: F.array_max(_groups(value)) < 256,
     ),
+    Format(
+        "ip_address",
+        rf"[23]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}"
+        rf"|(?::{_HEXTET}){{1,6}}::(?:{_HEXTET}(?::{_HEXTET}){{0,4}})?)"
+        rf"(?!:\p{{XDigit}}){_NUMBER_END}",
+        _ipv6_fields,
+        _write_ipv6,
+        lambda value: ~value.contains("::") | (F.size(matches(value, _HEXTET)) < 8),
+    ),
     Format(
         "phone",
         r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14})"

@@ -24,10 +24,14 @@ def pseudonymize(
     """Replace the valid values of the given ``kinds`` in ``text``; all else stays as it is.
 
     A value is linked across its spellings: a card with or without spaces, a phone number with or
-    without country code, a day in any layout, an address in any case. With ``inverse`` the same key
-    brings the values back. Dates with slashes and the year last are the exception: they may gain a
-    leading zero, and are read month first wherever that is possible. A digest of the key is part of
-    the query plan, so guard plans and event logs like the key.
+    without country code, a day in any layout, an address in any case, an IPv6 address with or
+    without its zeros. An e-mail address keeps its top-level domain, and letters such as ß or ł that
+    belong to none of the alphabets in `personal_formats`.
+
+    With ``inverse`` the same key brings the values back, in their old spelling unless the pseudonym
+    fits two: a date may then gain a leading zero or its month's full name, one with slashes and the
+    year last is read month first wherever that is possible, and an IPv6 address may turn to lower
+    case. A digest of the key is part of the query plan, so guard plans and event logs like the key.
 
     Returns every row with its other columns, then ``text``, ``n_replaced`` and ``pseudonyms`` (kind
     and new value, in text order); input columns of these names are replaced.

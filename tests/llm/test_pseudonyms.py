@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -42,6 +43,10 @@ INVALID = (
     "666-12-3456",
     "1.2.3.256",
     "1.2.3.4.5",
+    "2016:10:15",
+    "2001:db8:1:2:3::4:5:6",
+    "2001:db8:1:2:3:4:5:6:7",
+    "Feb 30, 2016",
     "2001 2002 2003 2005",
     "1700000000001",
     "3.1415926535897932",
@@ -129,6 +134,47 @@ def test_different_values_never_collide_and_the_key_restores_them(spark):
     assert [row.text for row in restored.orderBy("doc_id").collect()] == texts
 
 
+def rewritten(spark, texts: list[str], **options) -> list[str]:
+    rows = pseudonymize(corpus(spark, enumerate(texts)), KEY, **options).select("doc_id", "text")
+    return [text for _, text in sorted(rows.collect())]
+
+
+def test_addresses_in_other_scripts_are_hidden_within_their_script(spark):
+    def scripts(text: str) -> list[tuple]:
+        return [(unicodedata.name(symbol).split()[0], symbol.isupper()) for symbol in text]
+
+    names = ["Иван.Семёнов", "Σοφια", "יונתן", "فاطمة", "अनीता", "สมชาย", "たなかユキ", "王小明", "김민수"]
+    texts = [f"{name}@пример.рф" for name in names]
+    hidden = rewritten(spark, texts)
+    for name, old, new in zip(names, texts, hidden):
+        assert name not in new and "пример" not in new and new.endswith(".рф")
+        assert scripts(new) == scripts(old)
+    assert rewritten(spark, hidden, inverse=True) == texts
+
+
+def test_ipv6_addresses_stay_valid_distinct_and_linked_across_spellings(spark):
+    texts = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "2001:db8::"]
+    texts += [f"2001:db8::{n:x}" for n in range(1, 300)]
+    hidden = rewritten(spark, texts)
+    addresses = list(map(ipaddress.ip_address, hidden))
+    assert addresses[0] == addresses[1] and len(set(addresses)) == len(texts) - 1
+    assert all(address in ipaddress.ip_network("2000::/3") for address in addresses)
+    assert all(new != old and len(new) == len(old) for old, new in zip(texts, hidden))
+    assert rewritten(spark, hidden, inverse=True) == texts
+
+
+def test_short_layouts_name_the_same_day(spark):
+    layouts = {
+        "2016-03-25": "%Y-%m-%d",
+        "25/3/2016": "%d/%m/%Y",
+        "25.3.2016": "%d.%m.%Y",
+        "Mar 25, 2016": "%b %d, %Y",
+        "25 Mar 2016": "%d %b %Y",
+    }
+    (day,) = set(map(datetime.strptime, rewritten(spark, list(layouts)), layouts.values()))
+    assert day != datetime(2016, 3, 25)
+
+
 def test_odd_rows_long_texts_and_chosen_kinds(spark, results):
     long = "word " * 300_000
     rows = [*enumerate(ODD_TEXTS), (None, "192.0.2.17"), *[(1, f"{long}2016-02-29")] * 2]
