@@ -2,11 +2,13 @@
 
 import string
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,8 +16,9 @@ from crashsift.llm.arrays import binary_array, bounds_of, flat_bytes, slices, ta
 from crashsift.llm.tables import doc_id, text_bytes
 from crashsift.llm.words import WHITE_SPACE, among, cut_words
 
-# Text within which each distinct word is tokenized only once.
-_VOCABULARY_BYTES = 48 * 2**20
+# Text that is split into words at a time, and the bytes of distinct words that a task remembers.
+_BATCH_BYTES = 16 * 2**20
+LEXICON_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
 _LETTERS = string.ascii_letters.encode()
 # Marks that end a word; none of them is part of a special token such as <|endoftext|> or [SEP].
@@ -31,7 +34,7 @@ def tokenize(
 
     Returns rows of ``doc_id`` and ``ids``, the bytes of an array, and the type of that array.
 
-    ``by_word`` encodes each distinct word of a batch once, which is several times faster. It gives
+    ``by_word`` encodes each distinct word of a task once, which is several times faster. It gives
     the same ids if the tokenizer drops white space and never joins a letter to the punctuation
     after it, as those with end-of-word suffixes do; it does not suit byte-level tokenizers.
 
@@ -48,8 +51,9 @@ def tokenize(
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in slices(batches, size=_VOCABULARY_BYTES):
-            for part, ids, bounds in (_by_word if by_word else _by_text)(tokenizer, batch):
+        tokens_of = Lexicon(tokenizer).encode if by_word else partial(_by_text, tokenizer)
+        for batch in slices(batches, size=_BATCH_BYTES):
+            for part, ids, bounds in tokens_of(batch):
                 ids = np.insert(ids, bounds[1:], end_id).astype(id_type)
                 packed = binary_array(ids, bounds + np.arange(len(bounds)))
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": packed})
@@ -58,6 +62,54 @@ def tokenize(
     return texts.mapInArrow(encode, "doc_id long, ids binary"), id_type
 
 
+class Lexicon:
+    """Encodes texts word by word, and remembers the ids of words from one batch to the next.
+
+    Beyond ``most_bytes`` of words it forgets those that it met last, which tend to be the rarest.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, most_bytes: int = LEXICON_BYTES):
+        self.tokenizer, self.most_bytes = tokenizer, most_bytes
+        self.words = pa.array([], pa.binary())
+        self._ids, self._id_bounds = np.zeros(0, np.uint32), bounds_of([])
+        vocabulary = tokenizer.get_vocab()
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+        self._is_final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_final[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, batch: pa.RecordBatch) -> Iterator[_Tokens]:
+        """Parts of a batch, each with the ragged ids of its ``text``."""
+        parts = list(slices([batch]))
+        words, word_bounds = zip(*(_words(part["text"]) for part in parts))
+        words = pa.concat_arrays(words).dictionary_encode()
+        entries = self._entries(words.dictionary)
+        ends = np.cumsum([bounds[-1] for bounds in word_bounds])
+        word_codes = np.split(words.indices.to_numpy(), ends)
+        for part, codes, bounds in zip(parts, word_codes, word_bounds):
+            tokens, token_bounds = take_rows(self._ids, self._id_bounds, entries[codes])
+            yield part, tokens, token_bounds[bounds]
+        self._forget()
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in ``words``, to which the new ones are added."""
+        met = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new))
+        ids, id_bounds = _encode_each(self.tokenizer, new, self._is_final)
+        self.words = pa.concat_arrays([self.words, new])
+        self._id_bounds = np.append(self._id_bounds, len(self._ids) + id_bounds[1:])
+        self._ids = np.append(self._ids, ids)
+        return entries
+
+    def _forget(self) -> None:
+        sizes = pc.binary_length(self.words).to_numpy().cumsum()
+        kept = np.searchsorted(sizes, self.most_bytes, side="right")
+        self.words, self._id_bounds = self.words[:kept], self._id_bounds[: kept + 1]
+        self._ids = self._ids[: self._id_bounds[-1]]
+
+
 def _by_text(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[_Tokens]:
     for part in slices([batch]):
         texts = _strings(part["text"].fill_null(b""))
@@ -65,33 +117,20 @@ def _by_text(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[_Tokens]:
         yield part, np.fromiter(chain(*rows), np.uint32), bounds_of(list(map(len, rows)))
 
 
-def _by_word(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[_Tokens]:
-    parts = list(slices([batch]))
-    words, word_bounds = zip(*(_words(part["text"]) for part in parts))
-    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    del words
-    ids, id_bounds = _encode_each(tokenizer, encoded.dictionary)
-    ends = np.cumsum([bounds[-1] for bounds in word_bounds])
-    for part, codes, bounds in zip(parts, np.split(encoded.indices.to_numpy(), ends), word_bounds):
-        tokens, token_bounds = take_rows(ids, id_bounds, codes)
-        yield part, tokens, token_bounds[bounds]
-
-
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content, bounds = flat_bytes(texts)
     marks = among(content, _CLOSING_MARKS) & np.roll(among(content, _LETTERS), 1)
     return cut_words(content, bounds, WHITE_SPACE, cuts=marks)
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_each(
+    tokenizer: Tokenizer, words: pa.Array, is_final: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The ragged ids of each word.
 
     One text of many words is encoded twice as fast as the same words one by one. Words of letters
-    alone take that way, because their end-of-word suffixes show where each of them ends.
+    alone take that way, because each ends in the only one of its ids that ``is_final``.
     """
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
-    is_final = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
-    is_final[[n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def one_by_one(group: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)

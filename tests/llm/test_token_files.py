@@ -7,17 +7,18 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from crashsift.llm import jobs, presets, token_files, varbyte
+from crashsift.llm import jobs, presets, token_files, tokenizing, varbyte
 from crashsift.llm.token_files import decode_file, read_token_files, write_token_files
-from crashsift.llm.tokenizing import tokenize
+from crashsift.llm.tokenizing import Lexicon, tokenize
 from crashsift.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, corpus, in_any_order
+from tests.llm.corpora import ODD_TEXTS, corpus, in_any_order, prose
 
 VALUES = st.integers(0, 4).flatmap(lambda size: st.integers(0, 256**size - 1))
 
@@ -67,6 +68,27 @@ def test_the_ids_are_those_of_the_library(spark, name, by_word, end_id):
     assert found == ids_by_library(texts, name, end_id)
 
 
+@pytest.mark.parametrize("most_bytes", [0, 300, 10**6])
+def test_a_lexicon_of_any_size_gives_the_same_ids(most_bytes, monkeypatch):
+    encode_each, asked = tokenizing._encode_each, Counter()
+
+    def counting(tokenizer, words, is_final):
+        asked.update(words.to_pylist())
+        return encode_each(tokenizer, words, is_final)
+
+    monkeypatch.setattr(tokenizing, "_encode_each", counting)
+    rng = random.Random(0)
+    batches = [[" ".join(prose(rng, 50, vocabulary=400)) for _ in range(5)] for _ in range(4)]
+    tokenizer = Tokenizer.from_file(str(presets.tokenizer_file(presets.WORD_TOKENIZER)))
+    lexicon = Lexicon(tokenizer, most_bytes)
+    for texts in ([None], *batches, ODD_TEXTS, [""], batches[0]):
+        ((_, ids, bounds),) = lexicon.encode(pa.record_batch({"text": pa.array(texts, "binary")}))
+        found = [[*row.tolist(), 1] for row in np.split(ids, bounds[1:-1])]
+        assert found == ids_by_library(texts)
+        assert sum(map(len, lexicon.words.to_pylist())) <= most_bytes
+    assert (max(asked.values()) == 1) == (most_bytes == 10**6)
+
+
 def test_files_hold_all_rows_in_order_of_their_ids(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCKS_PER_FILE", 1)
     rng, folder = random.Random(0), tmp_path / "tokens"
