@@ -166,7 +166,10 @@ def _sum_members(
     for encode, stacks in work:
         features = encode(matrix)
         summands = np.column_stack([features, np.square(features[:, :-1]).sum(axis=1)])
-        totals += [_sum_by_nearest(centres, summands) for centres in stacks]
+        for centres in stacks:
+            # Starts that have arrived at the same centres are measured once.
+            distinct, twins = np.unique(centres, axis=0, return_inverse=True)
+            totals.append(_sum_by_nearest(distinct, summands)[twins.ravel()])
     return totals
 
 
