@@ -40,6 +40,11 @@ def measure_extent(rows: DataFrame, x: str = "x", y: str = "y") -> Extent:
     """Find the extent in one pass; grids that share it have the same cells."""
     points = select_required(rows, [x, y]).dropna()
     *limits, count = points.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count("*")).first()
+    return extent_within(x, y, limits, count)
+
+
+def extent_within(x: str, y: str, limits: Sequence[float | None], count: int) -> Extent:
+    """The extent of ``count`` points with the given least and greatest x, then y."""
     x_low, x_high, y_low, y_high = (float(limit or 0) for limit in limits)
     if not math.isfinite(x_high - x_low) or not math.isfinite(y_high - y_low):
         raise InputError("a grid needs finite coordinates")

@@ -7,6 +7,8 @@ themselves, ``weight`` names the column that holds them.
 
 import math
 from collections.abc import Hashable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from crashsift.errors import InputError
 from crashsift.functions.tallies import circular_mean, rows_where, tally
 from crashsift.functions.values import correlation, position_of_largest
+from crashsift.operators.grids import Extent, extent_within
 from crashsift.operators.profiling import MOST_SKETCHING_TASKS, aggregate_each_column
 from crashsift.operators.ranking import RankedValues
 from crashsift.operators.selection import select_required
@@ -28,31 +31,47 @@ _AXIS_SCHEMA = (
 )
 
 
+class PointSummary(NamedTuple):
+    """The points' extent, the `column_summary` of both axes, and their `corridor_shape`."""
+
+    extent: Extent
+    axes: list[Row]
+    shape: DataFrame
+
+
 def column_summary(rows: DataFrame, columns: Sequence[str], heading: str = "feature") -> DataFrame:
     """One row per column: mean, deviation, extremes, and its missing and filled rows."""
+    return aggregate_each_column(select_required(rows, columns), partial(_column_figures, heading))
+
 
-    def figures(name: str, values: Column) -> dict[str, Column]:
-        numbers = values.cast("double")
-        return {
-            heading: F.lit(name),
-            "mean": F.avg(numbers),
-            "std": F.stddev_samp(numbers),
-            "minimum": F.min(numbers),
-            "maximum": F.max(numbers),
-            "missing_rows": rows_where(F.isnull(numbers)),
-            "filled_rows": F.count(numbers),
-        }
+def summarize_points(rows: DataFrame, x: str = "x", y: str = "y") -> PointSummary:
+    """All that one pass tells about the rows that have both coordinates."""
 
-    return aggregate_each_column(select_required(rows, columns), figures)
+    def axis(name: str) -> Column:
+        figures = _column_figures("axis", name, F.col(name))
+        return F.struct(*(figure.alias(label) for label, figure in figures.items()))
 
+    points = select_required(rows, [x, y]).dropna()
+    summary = points.agg(F.array(axis(x), axis(y)).alias("axes"), *_corridor_figures(x, y))
+    axes, *shape = summary.first()
+    limits = [limit for each in axes for limit in (each.minimum, each.maximum)]
+    return PointSummary(
+        extent_within(x, y, limits, axes[0].filled_rows),
+        axes,
+        small_frame(rows.sparkSession, [shape], summary.drop("axes").schema.toDDL()),
+    )
 
-def axis_statistics(rows: DataFrame, columns: Sequence[str] = ("x", "y")) -> DataFrame:
+
+def axis_statistics(
+    rows: DataFrame, columns: Sequence[str] = ("x", "y"), *, summaries: Sequence[Row] = ()
+) -> DataFrame:
     """One row per column with its exact median and interquartile range among the usual figures.
 
     Spark's exact percentile gathers every distinct value in one task; this uses `RankedValues`.
+    The columns' ``summaries`` from `summarize_points` spare one pass.
     """
     with cached(select_required(rows, columns)) as values:
-        summaries = column_summary(values, columns, "axis").collect()
+        summaries = summaries or column_summary(values, columns, "axis").collect()
         bounds = {row.axis: (row.minimum, row.maximum) for row in summaries if row.filled_rows}
         if not all(math.isfinite(high - low) for low, high in bounds.values()):
             raise InputError("quantiles need finite values")
@@ -166,12 +185,28 @@ def hour_peaks(
 
 def corridor_shape(rows: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """One row: the correlation of longitude and latitude, and the aspect factor for a map."""
-    points = select_required(rows, [x, y]).dropna()
-    return points.agg(
+    return select_required(rows, [x, y]).dropna().agg(*_corridor_figures(x, y))
+
+
+def _column_figures(heading: str, name: str, values: Column) -> dict[str, Column]:
+    numbers = values.cast("double")
+    return {
+        heading: F.lit(name),
+        "mean": F.avg(numbers),
+        "std": F.stddev_samp(numbers),
+        "minimum": F.min(numbers),
+        "maximum": F.max(numbers),
+        "missing_rows": rows_where(F.isnull(numbers)),
+        "filled_rows": F.count(numbers),
+    }
+
+
+def _corridor_figures(x: str, y: str) -> list[Column]:
+    return [
         F.count("*").alias("accidents"),
         correlation(x, y).alias("correlation"),
         (1 / F.cos(F.radians(F.avg(y)))).alias("aspect_factor"),
-    )
+    ]
 
 
 def _exact_quartiles(ranked: RankedValues) -> dict[Hashable, list[float]]:

@@ -38,12 +38,14 @@ def describe_accidents(
     reports = read_reports(spark, data_dir)
     needed = clean_rows(reports, rules).select("collision_type", "severity", "hour", "x", "y")
     with cached(needed) as clean:
-        extent = grids.measure_extent(clean)
+        extent, axes, shape = summaries.summarize_points(clean)
         parts = [
             lambda: _describe_categories(output, clean, extent),
             lambda: output.write("audit_accidents", audit(reports, rules)),
-            lambda: output.write("coordinate_statistics", summaries.axis_statistics(clean)),
-            lambda: output.write("coordinate_correlation", summaries.corridor_shape(clean)),
+            lambda: output.write(
+                "coordinate_statistics", summaries.axis_statistics(clean, summaries=axes)
+            ),
+            lambda: output.write("coordinate_correlation", shape),
             lambda: output.write("hexagon_density", grids.hexagon_counts(clean, extent)),
         ]
         overview, *_ = run_together(spark, parts)
