@@ -23,10 +23,13 @@ from crashsift.llm.components import LINKS, connected_components
 from crashsift.llm.minhash import Similarity, band_keys, paired_sets, shingle_sets
 from crashsift.llm.skew import with_group_figures
 from crashsift.llm.tables import doc_id, growing, staged, text_bytes
+from crashsift.session import SHUFFLE_SETTING
 from crashsift.sources.files import working_folder
 
 # A centre's text is sent once for about this many members, so a large star fills many tasks.
 _RAYS_PER_COPY = 32
+# One task writes all copies of a centre, so beyond these each copy serves more members instead.
+_COPIES_PER_PARTITION = 4
 
 
 def group_near_duplicates(
@@ -121,10 +124,12 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 def _star_edges(members: DataFrame) -> DataFrame:
     """Each edge from a member to a centre once, with the ``copy`` of the centre that serves it."""
     edges = members.where("centre < doc_id").select("doc_id", "centre").distinct()
+    most_copies = _COPIES_PER_PARTITION * int(members.sparkSession.conf.get(SHUFFLE_SETTING))
+    copies = F.least(F.ceil(F.col("rays") / _RAYS_PER_COPY), F.lit(most_copies))
     return with_group_figures(edges, ["centre"], F.count("*").alias("rays")).select(
         F.col("doc_id").alias("node"),
         F.col("centre").alias("parent"),
-        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rays") / _RAYS_PER_COPY)).alias("copy"),
+        F.pmod(F.xxhash64("doc_id"), copies).alias("copy"),
     )
 
 

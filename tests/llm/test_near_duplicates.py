@@ -112,6 +112,14 @@ def test_pages_that_fill_one_template_are_never_compared_in_blocks(spark, monkey
     assert (found.where("kept").count(), compared) == (300, [0])
 
 
+def test_a_huge_star_keeps_every_edge_on_few_copies_of_its_centre(spark):
+    members = spark.range(200_001).selectExpr("id AS doc_id", "0L AS centre")
+    copies = near_duplicates._star_edges(members).groupBy("copy").count().collect()
+    rays = [copy["count"] for copy in copies]
+    assert (sum(rays), len(rays)) == (200_000, 32)
+    assert max(rays) < 1.2 * min(rays)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(22)]
     texts = [" ".join(part) for part in (words, words[:19], words[4:])]
