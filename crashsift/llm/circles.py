@@ -89,7 +89,9 @@ def _differences(circles: DataFrame, texts: DataFrame, similarity: Similarity) -
         .groupBy("circle")
         .agg(F.min("text").alias("model"))
     )
-    members = texts.join(growing(join_salted(circles, models, ["circle"], by="doc_id")), "doc_id")
+    # Both sides hold whole texts, and unlike a hash table a sort can spill them.
+    modelled = join_salted(circles, models, ["circle"], by="doc_id").hint("merge")
+    members = texts.join(modelled, "doc_id")
     member = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("member")
     return members.select("circle", "component", member, "text", "model").mapInArrow(
         compare,
