@@ -9,7 +9,7 @@ import pytest
 
 from crashsift.learning import blocks, epochs
 from crashsift.learning.features import FeatureSpace, Input
-from crashsift.learning.softmax import initial_layers
+from crashsift.learning.softmax import initial_layers, losses_and_hits
 from crashsift.operators.scaling import Scaler
 
 SPACE = FeatureSpace(("a", "b"), Scaler({"a": 0.5}, {"a": 2.0}), {"side": ("n", "s")})
@@ -19,8 +19,8 @@ HOLDOUT = epochs.Holdout(SPACE.sparse_encoder(INPUTS), np.array([0.5, 1, 2]))
 
 def random_blocks(sizes: Sequence[int]) -> list[tuple[int, np.ndarray]]:
     rng = np.random.default_rng(0)
-    columns = ([rng.normal(size=(n, 2)), rng.integers([-1, 0, 1], [2, 3, 4], (n, 3))] for n in sizes)
-    return list(enumerate(np.asfortranarray(np.hstack(each)) for each in columns))
+    drawn = ([rng.normal(size=(n, 2)), rng.integers([-1, 0, 1], [2, 3, 4], (n, 3))] for n in sizes)
+    return list(enumerate(np.asfortranarray(np.hstack(columns)) for columns in drawn))
 
 
 def epoch_of(hidden_size: int | None, *, train_figures: bool = False) -> partial:
@@ -47,3 +47,20 @@ def test_the_blocks_of_a_task_step_together_and_end_as_if_alone(monkeypatch, hid
     steps_alone = step.call_count
     assert flattened(run(own)) == pytest.approx(flattened(alone), rel=1e-6)
     assert step.call_count - steps_alone < steps_alone / 10
+
+
+def test_classes_are_searched_only_for_ties_which_go_to_the_first():
+    searches = []
+
+    class Watched(np.ndarray):
+        def argmax(self, axis):
+            searches.append(axis)
+            return np.asarray(self).argmax(axis)
+
+    chances = np.array([[0.2, 0.7, 0.1], [0.0, 0.4, 0.6], *[[0.2, 0.4, 0.4]] * 2]).view(Watched)
+    labels = np.array([1, 0, 1, 2])
+    assert losses_and_hits(chances[:2], labels[:2])[1].tolist() == [1, 0]
+    assert not searches
+    losses, hits = losses_and_hits(chances, labels).tolist()
+    assert hits == [1, 0, 1, 0]
+    assert losses == pytest.approx(-np.log([0.7, 1e-8, 0.4, 0.4]))
