@@ -1,5 +1,6 @@
 """What a pass over many blocks costs, and that sharing the work changes no result."""
 
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 from unittest.mock import Mock
@@ -7,10 +8,12 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from crashsift.learning import blocks, epochs
+from crashsift.learning import blocks, epochs, experiments
 from crashsift.learning.features import FeatureSpace, Input
+from crashsift.learning.mini_batch import Settings, train
 from crashsift.learning.softmax import initial_layers, losses_and_hits
 from crashsift.operators.scaling import Scaler
+from crashsift.session import small_frame
 
 SPACE = FeatureSpace(("a", "b"), Scaler({"a": 0.5}, {"a": 2.0}), {"side": ("n", "s")})
 INPUTS = [*SPACE.inputs, Input("label"), Input("part")]
@@ -64,3 +67,30 @@ def test_classes_are_searched_only_for_ties_which_go_to_the_first():
     losses, hits = losses_and_hits(chances, labels).tolist()
     assert hits == [1, 0, 1, 0]
     assert losses == pytest.approx(-np.log([0.7, 1e-8, 0.4, 0.4]))
+
+
+def test_resampling_keeps_the_cache_and_code_that_the_jvm_compiles(spark, monkeypatch, capsys):
+    rows = spark.range(700).selectExpr("id AS row_id", "sin(id) AS a", "chr(97 + id % 9 % 7) AS c")
+    task, kept = experiments.Task("c", tuple("abcdefg"), ("a",), ("a",)), []
+
+    def watching(*arguments, **options):
+        kept.append(experiment._source.storageLevel.useMemory)
+        return train(*arguments, **options)
+
+    monkeypatch.setattr(experiments, "train", watching)
+    with experiments.experiment_on(rows, task) as experiment:
+        (run,) = experiment.cross_validate([Settings(max_epochs=1)], 3, "oversample")
+        assert len(run.rows.collect()) > 700
+        run.rows.explain("codegen")
+    lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, lengths)) < 8_000
+    assert kept == [True]
+
+
+def test_small_whole_numbers_take_one_byte_and_no_value_changes(spark):
+    records = [(n, n % 2, n - 128, n - 127, n / 2, float("nan")) for n in range(256)]
+    rows = small_frame(spark, records, "row_id long, a int, b int, c int, d double, e double")
+    with blocks.row_blocks(rows, list(map(Input, rows.columns)), len(records)) as packed:
+        assert len(packed.frame.first().payload) == 256 * (4 * 8 + 2) + 6
+        matrix = packed.aggregate(lambda _, matrix: matrix)
+    np.testing.assert_array_equal(matrix[matrix[:, 0].argsort()], records)
