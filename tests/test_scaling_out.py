@@ -8,18 +8,36 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from crashsift.learning import blocks, epochs, experiments
+from crashsift.learning import blocks, epochs, experiments, full_batch
+from crashsift.learning.classifiers import Classifier
 from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Settings, train
 from crashsift.learning.softmax import initial_layers, losses_and_hits
 from crashsift.operators.scaling import Scaler
 from crashsift.session import small_frame
+from tests.plain_models import gradient_step
 
 SPACE = FeatureSpace(("a", "b"), Scaler({"a": 0.5}, {"a": 2.0}), {"side": ("n", "s")})
 INPUTS = [*SPACE.inputs, Input("label"), Input("part")]
 HOLDOUT = epochs.Holdout(SPACE.sparse_encoder(INPUTS), np.array([0.5, 1, 2]))
 
 
+@pytest.fixture
+def collected(spark, monkeypatch) -> list[int]:
+    """For each pass over blocks, how many partial results reach the caller."""
+    frame_type, counts = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def counting(frame):
+        table = to_arrow(frame)
+        if "payload" in table.column_names:
+            counts.append(len(table))
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", counting)
+    return counts
+
+
 def random_blocks(sizes: Sequence[int]) -> list[tuple[int, np.ndarray]]:
     rng = np.random.default_rng(0)
     drawn = ([rng.normal(size=(n, 2)), rng.integers([-1, 0, 1], [2, 3, 4], (n, 3))] for n in sizes)
@@ -94,3 +112,15 @@ def test_small_whole_numbers_take_one_byte_and_no_value_changes(spark):
         assert len(packed.frame.first().payload) == 256 * (4 * 8 + 2) + 6
         matrix = packed.aggregate(lambda _, matrix: matrix)
     np.testing.assert_array_equal(matrix[matrix[:, 0].argsort()], records)
+
+
+@pytest.mark.parametrize("count", [72, 400])
+def test_few_gradients_reach_the_caller_however_many_blocks(spark, monkeypatch, collected, count):
+    monkeypatch.setattr(blocks, "block_count", lambda _: count)
+    rows = spark.range(2_000).selectExpr("id AS row_id", "sin(id) AS a", "string(id % 3) AS c")
+    (layer,), ids = initial_layers(1, None, 3, np.random.default_rng(0)), np.arange(2_000)
+    model = Classifier("model", FeatureSpace(("a",), Scaler({}, {})), tuple("012"), [layer])
+    (moved,), _ = full_batch.descend(rows, [model], 0.1, 1, label="c")
+    wanted, _, _ = gradient_step([layer[:-1], layer[-1]], np.sin(ids)[:, None], ids % 3, 0.1)
+    assert moved.layers[0] == pytest.approx(np.vstack(wanted), abs=1e-12)
+    assert max(collected) <= 32
