@@ -14,8 +14,11 @@ from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Settings, train
 from crashsift.learning.softmax import initial_layers, losses_and_hits
 from crashsift.operators.scaling import Scaler
+from crashsift.plans.clustering import cluster_count_sweep
 from crashsift.session import small_frame
+from tests.made_up import accident, numbered
 from tests.plain_models import gradient_step
+from tests.support import data_folder, rows_of
 
 SPACE = FeatureSpace(("a", "b"), Scaler({"a": 0.5}, {"a": 2.0}), {"side": ("n", "s")})
 INPUTS = [*SPACE.inputs, Input("label"), Input("part")]
@@ -124,3 +127,19 @@ def test_few_gradients_reach_the_caller_however_many_blocks(spark, monkeypatch,
     wanted, _, _ = gradient_step([layer[:-1], layer[-1]], np.sin(ids)[:, None], ids % 3, 0.1)
     assert moved.layers[0] == pytest.approx(np.vstack(wanted), abs=1e-12)
     assert max(collected) <= 32
+
+
+@pytest.fixture
+def night_and_noon(tmp_path, monkeypatch) -> str:
+    """A data folder of 300 accidents at midnight and 100 at noon, to be dealt into 72 blocks."""
+    monkeypatch.setattr(blocks, "block_count", lambda _: 72)
+    reports = numbered([accident(hour=0)] * 300 + [accident(hour=12)] * 100)
+    return data_folder(tmp_path, accident_reports=reports)
+
+
+def test_a_sweep_counts_all_rows_from_few_partial_sums(spark, night_and_noon, collected):
+    sweep = rows_of(cluster_count_sweep(spark, night_and_noon, max_k=2))
+    sizes = [(fit["min_cluster_size"], fit["max_cluster_size"]) for fit in sweep]
+    assert sizes == [(400, 400), (100, 300)] * 2
+    assert [fit["wcss"] for fit in sweep] == pytest.approx([300, 0] * 2, abs=1e-9)
+    assert max(collected) <= 32
