@@ -14,7 +14,7 @@ from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Settings, train
 from crashsift.learning.softmax import initial_layers, losses_and_hits
 from crashsift.operators.scaling import Scaler
-from crashsift.plans.clustering import cluster_count_sweep
+from crashsift.plans.clustering import cluster_count_sweep, fit_selected_clusters
 from crashsift.session import small_frame
 from tests.made_up import accident, numbered
 from tests.plain_models import gradient_step
@@ -143,3 +143,9 @@ def test_a_sweep_counts_all_rows_from_few_partial_sums(spark, night_and_noon, co
     assert sizes == [(400, 400), (100, 300)] * 2
     assert [fit["wcss"] for fit in sweep] == pytest.approx([300, 0] * 2, abs=1e-9)
     assert max(collected) <= 32
+
+
+def test_selected_models_label_all_rows_from_few_partial_sums(spark, night_and_noon, collected):
+    fits = rows_of(fit_selected_clusters(spark, night_and_noon, max_k=2))
+    assert [(fit["k"], fit["cluster_sizes"]) for fit in fits] == [(2, [300, 100])] * 2
+    assert max(collected) <= 32
