@@ -14,6 +14,7 @@ from crashsift.errors import ModelShapeError
 from crashsift.functions.values import position_of_largest
 from crashsift.learning.blocks import add
 from crashsift.learning.features import (
+    SLICE_RECORDS,
     FeatureSpace,
     Input,
     SparseEncoder,
@@ -30,6 +31,9 @@ LINEAR, NETWORK = "linear", "network"
 # The names of each layer's weights and bias, by family.
 TENSORS = {LINEAR: [("weights", "bias")], NETWORK: [("w1", "b1"), ("w2", "b2")]}
 
+# Values of a model's widest layer per matrix product, few enough to stay in the CPU cache.
+_SLICE_VALUES = 32_000
+
 _PROBABILITIES_BY_MODEL = "array<array<double>>"
 _PARTIAL_SUMS = "family string, model_name string, loss double, hits bigint, records bigint"
 
@@ -60,7 +64,8 @@ class Learner(NamedTuple):
         return reduce(add, (sums(*encoded) for encoded in self._encoded(matrix)))
 
     def _encoded(self, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for records in slices(matrix):
+        units = max(layer.shape[-1] for layer in self.layers)
+        for records in slices(matrix, max(_SLICE_VALUES // units, SLICE_RECORDS)):
             yield *self.encode(records), records[:, self.label_place].astype(int)
 
 

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from crashsift.learning import blocks, epochs, experiments, full_batch
+from crashsift.learning import blocks, classifiers, epochs, experiments, full_batch
 from crashsift.learning.classifiers import Classifier
 from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Settings, train
@@ -149,3 +149,15 @@ def test_selected_models_label_all_rows_from_few_partial_sums(spark, night_and_n
     fits = rows_of(fit_selected_clusters(spark, night_and_noon, max_k=2))
     assert [(fit["k"], fit["cluster_sizes"]) for fit in fits] == [(2, [300, 100])] * 2
     assert max(collected) <= 32
+
+
+def test_a_narrow_model_takes_its_gradient_in_few_long_slices(monkeypatch):
+    monkeypatch.setattr(classifiers, "forward", forward := Mock(wraps=classifiers.forward))
+    ((_, matrix),) = random_blocks([20_000])
+    (layer,) = initial_layers(SPACE.size, None, 3, np.random.default_rng(0))
+    (gradient,), totals = classifiers.Learner(HOLDOUT.encode, 3, [layer]).gradient_sums(matrix)
+    dense = np.column_stack([(matrix[:, 0] - 0.5) / 2, matrix[:, 1], matrix[:, 2:3] == range(2)])
+    moved, *figures = gradient_step([layer[:-1], layer[-1]], dense, matrix[:, 3].astype(int), 1)
+    assert layer - gradient / len(matrix) == pytest.approx(np.vstack(moved), abs=1e-12)
+    assert totals / len(matrix) == pytest.approx([*figures, 1], abs=1e-12)
+    assert forward.call_count <= 5
