@@ -11,7 +11,7 @@ import pytest
 from crashsift.learning import blocks, classifiers, epochs, experiments, full_batch
 from crashsift.learning.classifiers import Classifier
 from crashsift.learning.features import FeatureSpace, Input
-from crashsift.learning.mini_batch import Settings, train
+from crashsift.learning.mini_batch import Fit, Settings, train
 from crashsift.learning.softmax import initial_layers, losses_and_hits
 from crashsift.operators.scaling import Scaler
 from crashsift.plans.clustering import cluster_count_sweep, fit_selected_clusters
@@ -161,3 +161,20 @@ def test_a_narrow_model_takes_its_gradient_in_few_long_slices(monkeypatch):
     assert layer - gradient / len(matrix) == pytest.approx(np.vstack(moved), abs=1e-12)
     assert totals / len(matrix) == pytest.approx([*figures, 1], abs=1e-12)
     assert forward.call_count <= 5
+
+
+def test_learning_curves_do_not_depend_on_how_tasks_share_blocks(spark, monkeypatch, collected):
+    monkeypatch.setattr(blocks, "block_count", lambda _: 56)
+    features = ("sin(id) + id % 3 AS a", "cos(id) AS b", "if(id % 4 = 0, 'n', 's') AS side")
+    rows = spark.range(6_000).selectExpr("id row_id", *features, "id % 3 label", "id % 5 part")
+
+    def curves() -> np.ndarray:
+        rng, grid = np.random.default_rng(0), [Settings(0.1, 16, size, 2) for size in (None, 4)]
+        fits = [Fit(each, 1, initial_layers(SPACE.size, each.hidden_size, 3, rng)) for each in grid]
+        with blocks.row_blocks(rows, INPUTS, 6_000) as packed:
+            return np.array([fit.epochs for fit in train(packed, fits, {1: HOLDOUT}, seed=3)])
+
+    shared = curves()
+    assert set(collected) == {24}
+    monkeypatch.setattr(blocks, "TASK_BLOCKS", 1)
+    assert shared == pytest.approx(curves(), abs=1e-7)
