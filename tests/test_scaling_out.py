@@ -145,6 +145,35 @@ def test_a_sweep_counts_all_rows_from_few_partial_sums(spark, night_and_noon, co
     assert max(collected) <= 32
 
 
+@pytest.mark.parametrize("count", [8, 400])
+def test_large_sums_reach_the_caller_as_one_and_unchanged(spark, monkeypatch, collected, count):
+    monkeypatch.setattr(blocks, "block_count", lambda _: count)
+
+    def measure(_block: int, matrix: np.ndarray) -> np.ndarray:
+        return np.sin(np.arange(30_000) + matrix.sum())
+
+    with blocks.row_blocks(spark.range(2_000).toDF("row_id"), [Input("row_id")], 2_000) as packed:
+        first, second = packed.aggregate(measure), packed.aggregate(measure)
+    assert collected[1:] == [1]
+    np.testing.assert_array_equal(first, second)
+
+
+@pytest.fixture
+def ten_accidents_repeated(tmp_path, monkeypatch) -> str:
+    """A data folder with enough distinct accidents for every k, to be dealt into 8 blocks."""
+    monkeypatch.setattr(blocks, "block_count", lambda _: 8)
+    reports = numbered([accident(hour=hour) for hour in range(10)] * 20)
+    return data_folder(tmp_path, accident_reports=reports)
+
+
+def test_a_full_sweep_merges_its_sums_on_the_executors(spark, ten_accidents_repeated, collected):
+    sweep = rows_of(cluster_count_sweep(spark, ten_accidents_repeated))
+    assert [fit["k"] for fit in sweep] == list(range(1, 11)) * 2
+    assert (sweep[-1]["min_cluster_size"], sweep[-1]["max_cluster_size"]) == (20, 20)
+    # Ten passes draw the seeds, and the next one shows how large the sums are.
+    assert collected[11] == 1
+
+
 def test_selected_models_label_all_rows_from_few_partial_sums(spark, night_and_noon, collected):
     fits = rows_of(fit_selected_clusters(spark, night_and_noon, max_k=2))
     assert [(fit["k"], fit["cluster_sizes"]) for fit in fits] == [(2, [300, 100])] * 2
