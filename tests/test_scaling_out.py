@@ -1,6 +1,7 @@
 """What a pass over many blocks costs, and that sharing the work changes no result."""
 
 import re
+import tracemalloc
 from collections.abc import Sequence
 from functools import partial, reduce
 from unittest.mock import Mock
@@ -8,7 +9,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from crashsift.learning import blocks, classifiers, epochs, experiments, full_batch
+from crashsift.learning import blocks, classifiers, epochs, experiments, full_batch, softmax
 from crashsift.learning.classifiers import Classifier
 from crashsift.learning.features import FeatureSpace, Input
 from crashsift.learning.mini_batch import Fit, Settings, train
@@ -207,3 +208,43 @@ def test_learning_curves_do_not_depend_on_how_tasks_share_blocks(spark, monkeypa
     assert set(collected) == {24}
     monkeypatch.setattr(blocks, "TASK_BLOCKS", 1)
     assert shared == pytest.approx(curves(), abs=1e-7)
+
+
+@pytest.mark.parametrize("hidden_size", [None, 4])
+@pytest.mark.parametrize("categories", [0, 1])
+def test_a_descent_in_reused_arrays_takes_the_plain_steps(hidden_size, categories):
+    rng = np.random.default_rng(0)
+    starts = [initial_layers(2 + 2 * categories, hidden_size, 3, rng) for _ in range(2)]
+    moved, wanted = ([np.stack(same) for same in zip(*starts, strict=True)] for _ in range(2))
+    descent, seen = softmax.Descent(moved, 5), np.empty((3, 10))
+    for _ in range(4):
+        features = np.dstack([rng.normal(size=(2, 5, 2)), np.ones((2, 5))])
+        flags, pulls = rng.choice([-1, 2, 3], (2, 5, categories)), rng.random((2, 5, 1))
+        goals = np.eye(3)[rng.integers(3, size=(2, 5))]
+        epochs._step(descent, features, flags, goals.reshape(10, 3).T, pulls.ravel(), seen)
+        signals, chances = softmax.forward(wanted, features, flags)
+        softmax.add_gradients(wanted, wanted, signals, (goals - chances) * pulls, flags)
+        assert seen.T == pytest.approx(chances.reshape(10, 3), abs=1e-12)
+        assert flattened(moved) == pytest.approx(flattened(wanted), abs=1e-12)
+
+
+def test_a_training_step_makes_no_array_of_hidden_values(monkeypatch):
+    step, peaks = epochs._step, []
+
+    def traced(*arguments):
+        tracemalloc.start()
+        step(*arguments)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    monkeypatch.setattr(epochs, "_step", traced)
+    encode = FeatureSpace(SPACE.numeric, SPACE.scaler).sparse_encoder(INPUTS)
+    layers = [layer[None] for layer in initial_layers(2, 256, 3, np.random.default_rng(0))]
+    epochs.run_epoch(
+        random_blocks([2_000]),
+        stacks=[epochs.Stack(layers, np.array([1]), np.array([0.1]), 256)],
+        holdouts={1: HOLDOUT._replace(encode=encode)},
+        seed=(3, 0),
+        train_figures=True,
+    )
+    assert max(peaks) < np.empty((256, 256), np.float32).nbytes
