@@ -181,6 +181,13 @@ def test_selected_models_label_all_rows_from_few_partial_sums(spark, night_and_n
     assert max(collected) <= 32
 
 
+def test_selecting_models_merges_sums_on_the_executors(spark, ten_accidents_repeated, collected):
+    (fit,) = rows_of(fit_selected_clusters(spark, ten_accidents_repeated, feature_set="base"))
+    assert fit["accidents"] == sum(fit["cluster_sizes"]) == 200
+    assert len(fit["centres"]) == fit["k"]
+    assert collected[11] == 1
+
+
 def test_a_narrow_model_takes_its_gradient_in_few_long_slices(monkeypatch):
     monkeypatch.setattr(classifiers, "forward", forward := Mock(wraps=classifiers.forward))
     ((_, matrix),) = random_blocks([20_000])
